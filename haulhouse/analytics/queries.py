@@ -68,9 +68,7 @@ def cargo_mix_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def cost_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost cube over year, origin region, vehicle type and customer type, as stored beside the star."""
     star = extract_star(spark, data_dir, FACT_SHIPMENT)
-    cube = star.replace("cost_cube", costs.cost_cube(star))
-    star.commit()
-    return cube
+    return star.save("cost_cube", costs.cost_cube(star))
 
 
 def route_toll_variance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import partial
+from operator import call
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,16 +22,21 @@ def merge_batch(store: Store, batch: DataFrame) -> None:
     The newest record of each shipment wins, so batches may come in any order and any number of times.
     What is written is proportional to the batch, not to the tables. Unusable records are quarantined.
     """
-    winners = log_winners(store, batch)
-    changed_ids = winners.select("shipment_id")
     targets = [table for table in feed.CHANGED_TABLES if table.name in store]
-    in_parallel(store.spark, lambda table: store.upsert(table.name, feed.rows_of(winners, table), changed_ids), targets)
+    if not targets:
+        raise ValueError(f"{store.root} holds no table that the feed changes.")
+    with store.transaction():
+        winners = log_winners(store, batch)
+        changed = winners.select("shipment_id")
+        upserts = [partial(store.upsert, table.name, feed.rows_of(winners, table), changed) for table in targets]
+        in_parallel(store.spark, call, [*upserts, partial(_quarantine, store, batch)])
+
 
+def _quarantine(store: Store, batch: DataFrame) -> None:
     refused = feed.unusable(batch)
     if QUARANTINE in store:
         refused = refused.join(store[QUARANTINE], "feed_id", "left_anti")
     store.append(QUARANTINE, refused)
-    store.commit()
 
 
 def log_winners(store: Store, batch: DataFrame) -> DataFrame:

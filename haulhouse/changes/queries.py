@@ -40,10 +40,8 @@ def shipment_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipment_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shipment's statuses as versions with validity periods, read from the stored history."""
-    store = scratch_store(spark)
-    stored = store.replace("shipment_status_history", history.status_history(Extract(spark, data_dir)[FEED.name]))
-    store.commit()
-    return stored
+    versions = history.status_history(Extract(spark, data_dir)[FEED.name])
+    return scratch_store(spark).save("shipment_status_history", versions)
 
 
 def shipment_backlog_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,13 +24,13 @@ def publish(reports: Mapping[str, Callable[[Tables], DataFrame]], tables: Tables
 
     Each result is one folder, whose files hold the report's sort order when taken by name.
     """
-    in_parallel(output.spark, lambda name: output.replace(name, reports[name](tables)), reports)
-    output.commit()
+    with output.transaction():
+        in_parallel(output.spark, lambda name: output.replace(name, reports[name](tables)), reports)
     return row_counts(output, reports, "report")
 
 
 def load_refresh_report(
-    spark: SparkSession, extract: Tables, root: str, calendar: Calendar, options: ReportOptions = ReportOptions()
+    spark: SparkSession, extract: Tables, root: str, calendar: Calendar, options: ReportOptions, *, strict: bool = True
 ) -> DataFrame:
     """Load the source, refresh the star from the loaded rows and publish all twelve reports.
 
@@ -38,8 +38,8 @@ def load_refresh_report(
     commits nothing and stops the later ones. Returns the row count of each output by ``layer``.
     """
     source = Store(spark, f"{root}/source")
-    reload_source(extract, source)
-    star = refresh(spark, source, f"{root}/star", calendar)
+    reload_source(extract, source, strict=strict)
+    star = refresh(spark, source, f"{root}/star", calendar, strict=strict)
     reports = source_reports.all_reports(options) | star_reports.all_reports(options)
     layers = {
         "source": row_counts(source, [table.name for table in SOURCE_TABLES]),

@@ -1,4 +1,7 @@
-"""The load jobs, ready to run on an extract. What they store lasts until the application ends."""
+"""Trial runs of the load jobs on an extract. What they store lasts until the application ends.
+
+Nobody reads from a trial run, so a broken constraint is logged and recorded instead of ending it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +31,7 @@ from haulhouse.warehouse.facts import monthly_control_totals
 def source_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, loaded and rejected when the eleven source tables are loaded under their constraints."""
     extract, store = Extract(spark, data_dir), scratch_store(spark)
-    reload_source(extract, store)
+    reload_source(extract, store, strict=False)
     return load_summary(extract, store)
 
 
@@ -42,14 +45,14 @@ def bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the ten star tables after a full, checked refresh."""
-    star = refresh(spark, Extract(spark, data_dir), scratch_folder(spark, "star"), Calendar(EXTRACT_DAY))
+    star = refresh(spark, Extract(spark, data_dir), scratch_folder(spark, "star"), Calendar(EXTRACT_DAY), strict=False)
     return row_counts(star, star)
 
 
 def refresh_warehouse_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals of a star whose refresh stopped after the fact and was finished by a second run."""
     root = scratch_folder(spark, "star")
-    refresh(spark, Extract(spark, data_dir), root, Calendar(EXTRACT_DAY), stop_after="fact")
+    refresh(spark, Extract(spark, data_dir), root, Calendar(EXTRACT_DAY), stop_after="fact", strict=False)
     return monthly_control_totals(resume(spark, Extract(spark, data_dir), root)).drop("shipments")
 
 
@@ -82,4 +85,5 @@ def star_reports_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_refresh_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of all 33 outputs of a run from the extract to the published reports."""
-    return load_refresh_report(spark, Extract(spark, data_dir), scratch_folder(spark, "run"), Calendar(EXTRACT_DAY))
+    extract, root = Extract(spark, data_dir), scratch_folder(spark, "run")
+    return load_refresh_report(spark, extract, root, Calendar(EXTRACT_DAY), ReportOptions(), strict=False)

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
-from haulhouse.audits.constraints import require_integrity
+from haulhouse.audits.constraints import check_integrity
 from haulhouse.defaults import EXTRACT_DAY
 from haulhouse.model import star as model
 from haulhouse.model.table import Table, Tables
@@ -26,22 +26,31 @@ STAGES = {
 }
 
 
-def refresh(spark: SparkSession, source: Tables, root: str, calendar: Calendar, stop_after: str | None = None) -> Store:
+def refresh(
+    spark: SparkSession,
+    source: Tables,
+    root: str,
+    calendar: Calendar,
+    *,
+    stop_after: str | None = None,
+    strict: bool = True,
+) -> Store:
     """Rebuild all ten tables of the warehouse under ``root``, or the stages up to ``stop_after``.
 
     Each stage is committed as a draft, which :func:`resume` can take up. Readers keep seeing the
-    previous star until the new one is complete and has passed its constraints.
+    previous star until the new one is complete and has passed its constraints. If not ``strict``, it is
+    published even with breaches, which are then recorded in the store's notes.
     """
     if stop_after not in (None, *STAGES):
         raise ValueError(f"The stages are {', '.join(STAGES)}, not {stop_after}.")
     star = Store(spark, root, drafts=True)
     star.clear()
-    star.commit(draft=True, calendar=calendar.to_note(), finished_stages=[])
+    star.commit(draft=True, calendar=calendar.to_note(), strict=strict, finished_stages=[])
     return _run_stages(source, star, stop_after)
 
 
 def resume(spark: SparkSession, source: Tables, root: str) -> Store:
-    """Finish the refresh that last began under ``root``, for its calendar. Committed stages stay untouched.
+    """Finish the refresh that last began under ``root``, with its settings. Committed stages stay untouched.
 
     ``source`` has to be the one that the refresh began with.
     """
@@ -77,7 +86,7 @@ def _run_stages(source: Tables, star: Store, stop_after: str | None = None) -> S
             star.commit(draft=True, finished_stages=[*star.notes["finished_stages"], stage])
         if stage == stop_after:
             return star
-    require_integrity(star.spark, star, model.STAR_TABLES)
+    check_integrity(star, model.STAR_TABLES, strict=star.notes["strict"])
     star.commit()
     return star
 

@@ -20,20 +20,21 @@ QUARANTINE = "rejected_rows"
 REASONS = ("missing", "limit", "orphan")
 
 
-def reload_source(extract: Tables, store: Store) -> None:
+def reload_source(extract: Tables, store: Store, *, strict: bool = True) -> None:
     """Replace all source tables in one commit, with empty text as null and bad rows in quarantine.
 
     A row is rejected if a required value is ``missing``, else if a value is over its ``limit``, else if it
     is an ``orphan`` of the loaded parents. Parents load first, so a rejection passes down to their
-    children. A repeated primary key fails the whole load, since nothing says which row is right.
+    children. Nothing says which row of a repeated primary key is right, so that fails the whole load
+    or, if not ``strict``, is recorded in the store's notes.
     """
-    store.clear()
-    rejected = []
-    for level in LOAD_LEVELS:
-        rejected += in_parallel(store.spark, partial(_load, extract, store), level)
-    constraints.require_unique_keys(store, SOURCE_TABLES)
-    store.replace(QUARANTINE, union_all(rejected))
-    store.commit()
+    with store.transaction():
+        store.clear()
+        rejected = []
+        for level in LOAD_LEVELS:
+            rejected += in_parallel(store.spark, partial(_load, extract, store), level)
+        store.replace(QUARANTINE, union_all(rejected))
+        constraints.check_integrity(store, SOURCE_TABLES, strict=strict, only_keys=True)
 
 
 def load_summary(extract: Tables, store: Store) -> DataFrame:

@@ -14,10 +14,8 @@ from haulhouse.sources.store import scratch_store
 
 def approx_customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct customers per destination region by month, year and all time, from stored sketches."""
-    store = scratch_store(spark)
-    sketches = store.replace("customer_sketches", summaries.monthly_customer_sketches(Extract(spark, data_dir)))
-    store.commit()
-    return summaries.customer_reach(sketches)
+    sketches = summaries.monthly_customer_sketches(Extract(spark, data_dir))
+    return summaries.customer_reach(scratch_store(spark).save("customer_sketches", sketches))
 
 
 def approx_trip_hour_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

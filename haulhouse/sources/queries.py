@@ -25,10 +25,7 @@ def conform_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipments, with empty text as null, as read back from a store."""
-    store = scratch_store(spark)
-    stored = store.replace(SHIPMENTS.name, conform(Extract(spark, data_dir)[SHIPMENTS.name], SHIPMENTS))
-    store.commit()
-    return stored
+    return scratch_store(spark).save(SHIPMENTS.name, conform(Extract(spark, data_dir)[SHIPMENTS.name], SHIPMENTS))
 
 
 def replace_tables(spark: SparkSession, data_dir: str) -> DataFrame:

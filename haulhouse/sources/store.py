@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -48,9 +49,13 @@ class Store(Mapping[str, DataFrame]):
         self.spark = spark
         self.root = root
         self._commits = Folder(spark, f"{root}/_commits")
+        self._sees_drafts = drafts
+        self._open_last_commit()
+
+    def _open_last_commit(self) -> None:
         self._version = _last_in_use(lambda version: self._commits.holds(f"{version}.json"))
         saved = (json.loads(self._commits.read_text(f"{v}.json")) for v in range(self._version, 0, -1))
-        current = next((commit for commit in saved if drafts or not commit["draft"]), {})
+        current = next((commit for commit in saved if self._sees_drafts or not commit["draft"]), {})
         self.notes: dict[str, Any] = current.get("notes", {})
         self._layouts = {name: _Layout(**layout) for name, layout in current.get("tables", {}).items()}
         self._opened: dict[str, DataFrame] = {}
@@ -119,6 +124,21 @@ class Store(Mapping[str, DataFrame]):
         self._commits.create_text(f"{self._version + 1}.json", content)
         self._version += 1
 
+    @contextmanager
+    def transaction(self) -> Iterator[None]:
+        """Commit what the block writes. If the block fails, forget it all, so that it can simply be run again."""
+        try:
+            yield
+            self.commit()
+        except BaseException:
+            self._open_last_commit()
+            raise
+
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace one table in a commit of its own, and return it as stored."""
+        with self.transaction():
+            return self.replace(name, rows)
+
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table. After a replace or a compaction it is one plain Parquet folder."""
         return [self._folder(name, part) for part in self._layouts[name].parts]

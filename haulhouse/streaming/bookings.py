@@ -6,6 +6,8 @@ so a watermark can give out each result once and then drop its state.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,13 +82,9 @@ def match_departures(inbox: Inbox, store: Store, within_days: int = 7) -> None:
 
 
 def _open(inbox: Inbox) -> DataFrame:
-    """The inbox as a stream in a session of its own.
-
-    Each shuffle partition keeps a state store, so unless a number of partitions is set, there is one per core.
-    """
-    spark, setting = inbox.spark, "spark.sql.shuffle.partitions"
-    partitions = spark.conf.get(setting, None) or str(spark.sparkContext.defaultParallelism)
-    return Inbox(child_session(spark, {**_EVENT_TIME_SETTINGS, setting: partitions}), inbox.folder).records_and_clock()
+    """The inbox as a stream, in a session that is set up for event time."""
+    sizing = {"spark.sql.shuffle.partitions": str(inbox.state_partitions)} if inbox.state_partitions else {}
+    return replace(inbox, spark=child_session(inbox.spark, _EVENT_TIME_SETTINGS | sizing)).records_and_clock()
 
 
 def _bookings(inbox: Inbox) -> DataFrame:

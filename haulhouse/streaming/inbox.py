@@ -18,14 +18,20 @@ from haulhouse.sources.store import Store
 CLOCK = "delivered_until"
 
 _END_OF_TIME = datetime(9999, 1, 1)
+_RECORDS_PER_STATE_PARTITION = 100_000
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder of Parquet files with feed records. Deliveries come in order of receipt, between runs of a job."""
+    """A folder of Parquet files with feed records. Deliveries come in order of receipt, between runs of a job.
+
+    ``state_partitions`` is how many state stores an event-time job spreads this feed over, fixed by the job's
+    first run. By default it is the session's number of shuffle partitions.
+    """
 
     spark: SparkSession
     folder: str
+    state_partitions: int | None = None
 
     def deliver(self, records: DataFrame) -> None:
         records.write.mode("append").parquet(self.folder)
@@ -59,8 +65,9 @@ def drain(stream: DataFrame, store: Store, write: Callable[[DataFrame], None]) -
 
     def commit_once(batch: DataFrame, number: int) -> None:
         if number > store.notes.get("last_batch", -1):
-            write(batch)
-            store.commit(last_batch=number)
+            with store.transaction():
+                write(batch)
+                store.notes["last_batch"] = number
         else:
             # Stateful operators save their state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
@@ -71,7 +78,10 @@ def drain(stream: DataFrame, store: Store, write: Callable[[DataFrame], None]) -
 
 def replay(feed: DataFrame, job: Job, store: Store, deliveries: int = 3) -> Store:
     """Backfill ``store`` from an archived feed, running ``job`` after each of several deliveries in order of receipt."""
-    inbox = Inbox(store.spark, scratch_folder(store.spark, "inbox"))
+    # Adaptive execution does not resize stateful streams, and every partition writes files in every batch.
+    most_partitions = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(2 + feed.count() // _RECORDS_PER_STATE_PARTITION, most_partitions)
+    inbox = Inbox(store.spark, scratch_folder(store.spark, "inbox"), partitions)
     *earlier, last = split_by_receipt(feed, deliveries)
     for delivery in earlier:
         inbox.deliver(delivery)

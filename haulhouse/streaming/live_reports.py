@@ -50,16 +50,17 @@ class LiveReport:
     contributions: Callable[[Tables], DataFrame]
     draw: Callable[[DataFrame, Tables], DataFrame]
 
-    def start_from(self, source: Tables, store: Store) -> None:
-        """Compute the report from the shipments as they stand before the feed."""
-        ledger = store.replace(LEDGER, self.contributions(source))
-        totals = store.replace(TOTALS, self._net(ledger, *self.cell))
-        store.replace(REPORT, self.draw(totals, source))
-        store.commit()
-
-    def follow(self, master_data: Tables, inbox: Inbox, store: Store) -> None:
-        """Bring the stored report up to date with the inbox."""
-        drain(inbox.records().select(*_FEED_COLUMNS), store, lambda batch: self._post(batch, master_data, store))
+    def follow(self, source: Tables, inbox: Inbox, store: Store) -> None:
+        """Bring the stored report up to date with the inbox.
+
+        The first run starts from the shipments in ``source``; later runs read only its master data.
+        """
+        if REPORT not in store:
+            with store.transaction():
+                ledger = store.replace(LEDGER, self.contributions(source))
+                totals = store.replace(TOTALS, self._net(ledger, *self.cell))
+                store.replace(REPORT, self.draw(totals, source))
+        drain(inbox.records().select(*_FEED_COLUMNS), store, lambda batch: self._post(batch, source, store))
 
     def _post(self, batch: DataFrame, master_data: Tables, store: Store) -> None:
         winners = log_winners(store, batch)

@@ -62,6 +62,4 @@ def _replayed(spark: SparkSession, data_dir: str, job: Job) -> Store:
 
 
 def _kept_current(spark: SparkSession, data_dir: str, report: live_reports.LiveReport) -> DataFrame:
-    extract, store = Extract(spark, data_dir), scratch_store(spark)
-    report.start_from(extract, store)
-    return replay(extract[FEED.name], partial(report.follow, extract), store)[live_reports.REPORT]
+    return _replayed(spark, data_dir, partial(report.follow, Extract(spark, data_dir)))[live_reports.REPORT]

@@ -57,6 +57,7 @@ def raise_overdue_alerts(inbox: Inbox, store: Store, grace_hours: int = 2) -> No
             .select("shipment_id", "start.plate", "start.deadline", "cleared_at")
             .join(touched, "shipment_id", "left")
             .filter(F.col("is_touched") | ((deadline >= then) & (deadline < now)))
+            .drop("is_touched")
         )
         overdue = (deadline < now) & (F.isnull("cleared_at") | (F.col("cleared_at") > deadline))
         store.upsert(ALERTS, to_decide.filter(overdue), to_decide.select("shipment_id"))
