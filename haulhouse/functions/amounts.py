@@ -18,7 +18,7 @@ def or_zero(number: ColumnOrName) -> Column:
 
 def total_cost() -> Column:
     """A shipment's toll, fuel and other costs together, missing ones as 0. It cannot overflow."""
-    return or_zero("toll_cost").cast("decimal(10,0)") + or_zero("fuel_cost") + or_zero("other_cost")
+    return F.expr("coalesce(toll_cost, 0)::DECIMAL(10, 0) + coalesce(fuel_cost, 0) + coalesce(other_cost, 0)")
 
 
 def strict_cast(value: ColumnOrName, data_type: T.DataType, name: str) -> Column:

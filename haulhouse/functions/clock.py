@@ -26,7 +26,7 @@ def day_literal(day: date) -> Column:
 
 def midnight(day: date | ColumnOrName) -> Column:
     """The first instant of a day."""
-    return (day_literal(day) if isinstance(day, date) else as_column(day)).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{day}'") if isinstance(day, date) else as_column(day).cast("timestamp_ntz")
 
 
 def hours(count: int) -> Column:
@@ -34,10 +34,9 @@ def hours(count: int) -> Column:
     return F.expr(f"INTERVAL {count:d} HOURS")
 
 
-def parse_minute(text: ColumnOrName) -> Column:
-    """The time that ``text`` names if it is exactly a real ``yyyy-MM-dd HH:mm``, otherwise null."""
-    text = as_column(text)
-    return F.when(text.rlike(_MINUTE_SHAPE), text.try_cast("timestamp_ntz"))
+def parse_minute(column: str) -> Column:
+    """The time that a text column names if it is exactly a real ``yyyy-MM-dd HH:mm``, otherwise null."""
+    return F.expr(f"if(`{column}` RLIKE r'{_MINUTE_SHAPE}', try_cast(`{column}` AS TIMESTAMP_NTZ), NULL)")
 
 
 def elapsed_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
@@ -118,4 +117,4 @@ def distinct_days(time: ColumnOrName) -> Column:
 
 
 def _pick(names: Sequence[str], position: Column) -> Column:
-    return F.element_at(F.lit(list(names)), position)
+    return F.element_at(F.expr(f"array({', '.join(map(repr, names))})"), position)

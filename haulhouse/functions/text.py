@@ -8,14 +8,12 @@ from haulhouse.functions import ColumnOrName, as_column
 
 def label(column: str, name: str | None = None) -> Column:
     """The column with empty text as null, under its own name or ``name``. Nothing is trimmed."""
-    value = F.col(column)
-    return F.when(value != "", value).alias(name or column)
+    return F.expr(f"if(`{column}` = '', NULL, `{column}`) AS `{name or column}`")
 
 
-def is_empty(text: ColumnOrName) -> Column:
+def is_empty(column: str) -> Column:
     """True for null and for empty text, false for anything else, blanks included."""
-    text = as_column(text)
-    return text.isNull() | (text == "")
+    return F.expr(f"`{column}` IS NULL OR `{column}` = ''")
 
 
 def full_name(first: ColumnOrName = "first_name", last: ColumnOrName = "last_name") -> Column:

@@ -28,12 +28,12 @@ def customer_segments(shipments: DataFrame, segments: int = 5, seed: int = 1) ->
     )
     last_day = activity.agg(F.max("last_day")).first()[0]
     profiles = activity.withColumn("idle_days", F.lit(last_day or 0) - F.col("last_day")).drop("last_day")
-    if last_day is None:
-        return profiles.withColumn("segment", F.lit(0))
 
     axes = [F.log("shipments"), F.log("mean_tons"), F.log1p("idle_days")]
     moments = profiles.agg(*(F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
-    scaled = ((axis - mean) / spread if spread > 1e-12 else F.lit(0.0) for axis, (mean, spread) in zip(axes, moments))
+    scaled = [(axis - mean) / spread for axis, (mean, spread) in zip(axes, moments) if spread and spread > 1e-12]
+    if not scaled:
+        return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
 
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005).fit(points)

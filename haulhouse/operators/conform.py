@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from haulhouse.functions import ColumnOrName
 from haulhouse.functions.clock import parse_minute
-from haulhouse.functions.text import is_empty
+from haulhouse.functions.text import is_empty, label
 from haulhouse.model.table import Field, Table
 
 
@@ -26,16 +27,16 @@ def conform(rows: DataFrame, table: Table, keep: Sequence[str] = ()) -> DataFram
     absent = [field.name for field in table.required if field.name not in given]
     if absent:
         raise ValueError(f"{table.name} requires the columns {', '.join(absent)}")
-    return rows.select(*keep, *(_converted(f, given.get(f.name)).alias(f.name) for f in table.fields))
+    return rows.select(*keep, *(_converted(field, given.get(field.name)) for field in table.fields))
 
 
-def _converted(field: Field, given: T.DataType | None) -> Column:
-    if given is None:
-        return F.lit(None).cast(field.data_type)
+def _converted(field: Field, given: T.DataType | None) -> ColumnOrName:
+    if given == field.data_type:
+        return label(field.name) if field.is_text else field.name
     if field.is_time and isinstance(given, T.StringType):
-        return parse_minute(field.name)
-    value = F.col(field.name) if given == field.data_type else F.col(field.name).try_cast(field.data_type)
-    return F.when(value != "", value) if field.is_text else value
+        return parse_minute(field.name).alias(field.name)
+    value = F.lit(None) if given is None else F.col(field.name)
+    return value.try_cast(field.data_type.simpleString()).alias(field.name)
 
 
 def is_missing(field: Field) -> Column:
@@ -51,12 +52,12 @@ def is_unparsable(field: Field) -> Column:
 def limit_breaches(field: Field) -> dict[str, Column]:
     """The column's size rule, if it has one, with the condition under which a value breaks it."""
     if field.max_bytes:
-        return {"too_long": F.octet_length(field.name) > field.max_bytes}
+        return {"too_long": F.expr(f"octet_length({field.name}) > {field.max_bytes}")}
     if field.max_chars:
-        return {"too_long": F.length(field.name) > field.max_chars}
+        return {"too_long": F.expr(f"length({field.name}) > {field.max_chars}")}
     if field.max_digits:
         largest = 10**field.max_digits - 1
-        return {"too_large": ~F.col(field.name).between(-largest, largest)}
+        return {"too_large": F.expr(f"{field.name} NOT BETWEEN {-largest} AND {largest}")}
     return {}
 
 

@@ -73,7 +73,7 @@ def _contract(nodes: DataFrame, edges: DataFrame, choose: Callable[[DataFrame, i
     clusters = loop.save("nodes", nodes.select("node", F.col("node").alias("cluster")))
     for merges in history[:-1]:
         clusters = _relabelled(clusters, "cluster", merges)
-    return loop.finish(clusters)
+    return loop.finish(clusters.select("node", "cluster"))
 
 
 def _relabelled(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:

@@ -66,15 +66,13 @@ def heavy_routes(links: DataFrame, min_share: float = 0.0005, error: float = 0.0
     # A Misra-Gries sketch with m counters overestimates by at most 3.5 / m of the total.
     counters = max(math.ceil(3.5 / error), most_listed)
 
-    partial = links.groupBy(F.spark_partition_id() % _MERGE_TASKS).agg(
-        F.call_function("approx_top_k_accumulate", "route_id", F.lit(counters)).alias("sketch"), F.count("*").alias("n")
-    )
-    merged = partial.agg(
-        F.call_function("approx_top_k_combine", "sketch", F.lit(counters)).alias("sketch"), F.sum("n").alias("total_links")
-    )
-    leaders = F.call_function("approx_top_k_estimate", "sketch", F.lit(most_listed))
     return (
-        merged.select(F.inline(leaders).alias("route_id", "links"), "total_links")
+        links.groupBy(F.spark_partition_id() % _MERGE_TASKS)
+        .agg(F.expr(f"approx_top_k_accumulate(route_id, {counters})").alias("sketch"), F.count("*").alias("n"))
+        # Unlike a global aggregate, a single group gives no row where there is no sketch to combine.
+        .groupBy(F.lit(True))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("n").alias("total_links"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_listed})) AS (route_id, links)", "total_links")
         .filter(F.col("links") / F.col("total_links") >= min_share)
     )
 
@@ -83,16 +81,16 @@ def column_profile(rows: DataFrame, table: Table) -> DataFrame:
     """For each column: rows, missing values, the longest text in bytes and an estimate of distinct values."""
 
     def profile(field: Field) -> Column:
-        present = ~is_missing(field)
-        size = F.octet_length(field.name) if field.is_text else F.lit(None).cast("int")
-        sketch = F.hll_sketch_agg(F.when(present, F.xxhash64(field.name)), _HLL_BITS)
-        return F.struct(
-            F.lit(table.name).alias("table_name"),
-            F.lit(field.name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(~present).alias("missing"),
-            F.max(F.when(present, size)).alias("max_bytes"),
-            F.hll_sketch_estimate(sketch).alias("distinct_values"),
+        value = f"nullif({field.name}, '')" if field.is_text else field.name
+        return F.expr(
+            f"""struct(
+                '{table.name}' AS table_name,
+                '{field.name}' AS column_name,
+                count(*) AS row_count,
+                count(*) - count({value}) AS missing,
+                max(octet_length({value if field.is_text else "NULL"})) AS max_bytes,
+                hll_sketch_estimate(hll_sketch_agg(nvl2({value}, xxhash64({field.name}), NULL), {_HLL_BITS}))
+                    AS distinct_values)"""
         )
 
     return rows.agg(F.array(*map(profile, table.fields)).alias("profiles")).select(F.inline("profiles"))

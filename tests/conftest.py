@@ -65,3 +65,9 @@ def extract(spark: SparkSession, tmp_path: Path) -> Callable[..., Extract]:
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Runs a test on the sample extract and on the awkward one."""
+    return request.getfixturevalue(f"{request.param}_dir")
