@@ -8,7 +8,7 @@ from haulhouse.functions.amounts import or_zero
 from haulhouse.functions.text import label
 from haulhouse.model import views
 from haulhouse.model.table import Tables
-from haulhouse.operators.combine import join_groups
+from haulhouse.operators.combine import lookup
 from haulhouse.operators.quantiles import distribution, median, percentile
 from haulhouse.reports.shared import UNDERUSED_BELOW_DAYS
 from haulhouse.sources.scratch import materialize
@@ -153,12 +153,12 @@ def fuel_outliers(source: Tables, deviations: int = 5) -> DataFrame:
         .join(source["vehicles"].select("plate", label("vehicle_type")), "plate")
         .select("shipment_id", "plate", "vehicle_type", F.expr("1000L * fuel_used DIV km").alias("ml_per_km"))
     )
-    centered = _with_type_median(usage, F.col("ml_per_km"), "type_median")
     excess = F.col("ml_per_km") - F.col("type_median")
-    return _with_type_median(centered, F.abs(excess), "type_mad").filter(excess > deviations * F.col("type_mad"))
+    medians = _lower_medians(usage, ["vehicle_type"], F.col("ml_per_km"), "type_median")
+    norms = _lower_medians(lookup(usage, medians, ["vehicle_type"]), medians.columns, F.abs(excess), "type_mad")
+    return lookup(usage, norms, ["vehicle_type"]).filter(excess > deviations * F.col("type_mad"))
 
 
-def _with_type_median(rows: DataFrame, value: Column, name: str) -> DataFrame:
-    values = distribution(rows.withColumn("value", value), ["vehicle_type"], "value")
-    medians = materialize(values.groupBy("vehicle_type").agg(percentile("value", 50).alias(name)))
-    return join_groups(rows, medians, ["vehicle_type"])
+def _lower_medians(rows: DataFrame, groups: list[str], value: Column, name: str) -> DataFrame:
+    values = distribution(rows.withColumn("value", value), groups, "value")
+    return materialize(values.groupBy(groups).agg(percentile("value", 50).alias(name)))

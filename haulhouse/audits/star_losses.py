@@ -18,9 +18,7 @@ def route_copies(source: Tables) -> DataFrame:
     counts = ["origin_centers", "destination_centers", "destination_customers"]
     dim_rows = F.greatest("origin_centers", F.lit(1)) * views.destination_copies()
     return (
-        views.located_routes(source)
-        .join(views.destination_occupants(source), "destination_id", "left")
-        .join(origin_centers, "origin_id", "left")
+        views.located_routes(source, origin_centers, views.destination_occupants(source))
         .select("route_id", *counts, dim_rows.alias("dim_rows"))
         .fillna(0, counts)
     )

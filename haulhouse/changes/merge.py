@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.changes import feed
-from haulhouse.operators.combine import in_parallel
+from haulhouse.operators.combine import in_parallel, matching
 from haulhouse.sources.store import Store
 
 APPLIED = "applied_changes"
@@ -48,7 +48,7 @@ def log_winners(store: Store, batch: DataFrame) -> DataFrame:
     winners = feed.latest_changes(batch)
     if APPLIED in store:
         # Narrowed to the batch's shipments first, so that a small batch never shuffles the whole log.
-        applied = store[APPLIED].join(batch, "shipment_id", "left_semi")
+        applied = matching(store[APPLIED], batch, "shipment_id")
         applied = applied.select(F.col("shipment_id").alias("applied_id"), feed.version().alias("applied_version"))
         outdated = [F.col("shipment_id") == F.col("applied_id"), feed.version() <= F.col("applied_version")]
         winners = winners.join(applied, outdated, "left_anti")

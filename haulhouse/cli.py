@@ -16,6 +16,7 @@ from haulhouse.model.table import Tables
 from haulhouse.operators.combine import row_counts
 from haulhouse.plans import refresh as full_refresh
 from haulhouse.plans.bulk_load import append_new_shipments
+from haulhouse.plans.options import LoadOptions
 from haulhouse.plans.publish import load_refresh_report, publish
 from haulhouse.plans.roll_forward import roll_forward
 from haulhouse.plans.source_reload import load_summary, reload_source
@@ -69,13 +70,13 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _run(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load an extract, refresh the star and publish all twelve reports."""
     extract, calendar = Extract(spark, options.input), _calendar(options)
-    return load_refresh_report(spark, extract, options.output, calendar, _reporting(options), strict=options.strict)
+    return load_refresh_report(spark, extract, options.output, calendar, _loading(options), _reporting(options))
 
 
 def _load_source(spark: SparkSession, options: Namespace) -> DataFrame:
     """Replace the stored source tables with the valid rows of an extract."""
     extract, source = Extract(spark, options.input), Store(spark, options.source)
-    reload_source(extract, source, strict=options.strict)
+    reload_source(extract, source, _loading(options))
     return load_summary(extract, source)
 
 
@@ -92,8 +93,8 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rebuild the star from the source."""
-    settings = {"calendar": _calendar(options), "stop_after": options.stop_after, "strict": options.strict}
-    star = full_refresh.refresh(spark, _source(spark, options), options.warehouse, **settings)
+    source, calendar = _source(spark, options), _calendar(options)
+    star = full_refresh.refresh(spark, source, options.warehouse, calendar, _loading(options), options.stop_after)
     return row_counts(star, star)
 
 
@@ -181,6 +182,10 @@ def _calendar(options: Namespace) -> Calendar:
     return Calendar(options.as_of, options.days)
 
 
+def _loading(options: Namespace) -> LoadOptions:
+    return LoadOptions(options.strict, options.buckets)
+
+
 def _reporting(options: Namespace) -> ReportOptions:
     return ReportOptions(options.role, options.below_days, options.ranks)
 
@@ -199,6 +204,7 @@ def _parser() -> ArgumentParser:
         "--days": {"type": int, "default": FIVE_YEARS, "help": "length of the calendar (%(default)s)"},
         "--stop-after": {"choices": full_refresh.STAGES, "help": "leave the later stages to resume"},
         "--lenient": {"dest": "strict", "action": "store_false", "help": "publish despite broken constraints"},
+        "--buckets": {"type": int, "help": "store the large tables in this many buckets, to join without shuffles"},
         "--role": {"default": ReportOptions.role, "help": "crew role whose trips are rated (%(default)s)"},
         "--below-days": {"type": int, "default": ReportOptions.below_days, "help": "underuse limit (%(default)s)"},
         "--ranks": {"type": int, "default": ReportOptions.ranks, "help": "route ranks to show (%(default)s)"},
@@ -206,13 +212,14 @@ def _parser() -> ArgumentParser:
         "name": {"choices": sorted(ready_made_queries()), "metavar": "name", "help": "one of %(choices)s"},
         "store": {"help": "folder of the store"},
     }
-    calendar, reporting = ["--as-of", "--days"], ["--role", "--below-days", "--ranks"]
+    calendar, loading = ["--as-of", "--days"], ["--lenient", "--buckets"]
+    reporting = ["--role", "--below-days", "--ranks"]
     commands = {
-        "run": (_run, ["--input", "--output", *calendar, *reporting, "--lenient"]),
-        "load-source": (_load_source, ["--input", "--source", "--lenient"]),
+        "run": (_run, ["--input", "--output", *calendar, *reporting, *loading]),
+        "load-source": (_load_source, ["--input", "--source", *loading]),
         "bulk-load": (_bulk_load, ["--batch", "--source"]),
         "merge": (_merge, ["--batch", "--source"]),
-        "refresh": (_refresh, ["--source", "--warehouse", *calendar, "--stop-after", "--lenient"]),
+        "refresh": (_refresh, ["--source", "--warehouse", *calendar, "--stop-after", *loading]),
         "resume": (_resume, ["--source", "--warehouse"]),
         "roll-forward": (_roll_forward, ["--source", "--warehouse", "--batch", *calendar]),
         "publish-source": (_publish_source, ["--source", "--output", *reporting]),

@@ -7,7 +7,7 @@ from haulhouse.functions.amounts import or_zero
 from haulhouse.functions.clock import elapsed_hours
 from haulhouse.learning.features import with_routes_and_vehicle
 from haulhouse.model.table import Tables
-from haulhouse.operators.combine import join_groups
+from haulhouse.operators.combine import lookup
 from haulhouse.sources.scratch import materialize
 
 _PEERS = ["vehicle_type", "distance_band"]
@@ -49,7 +49,7 @@ def anomaly_scores(source: Tables) -> DataFrame:
     compared = observed
     for level, peers in {"close": _PEERS, "wide": _PEERS[1:]}.items():
         norms = observed.groupBy(*peers).agg(*(_norm(name).alias(f"{level}_{name}") for name in measures))
-        compared = join_groups(compared, materialize(norms), peers)
+        compared = lookup(compared, materialize(norms), peers)
 
     deviations = compared.select("shipment_id", *(_deviation(name).alias(f"{name}_deviation") for name in measures))
     sizes = {name: F.abs(f"{name}_deviation") for name in measures}

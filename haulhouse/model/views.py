@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from haulhouse.functions.text import label
 from haulhouse.model.table import Tables
 from haulhouse.model.vocabulary import MAIN_DRIVER, SOURCE_DESTINATIONS, DestinationLabels
+from haulhouse.operators.combine import lookup
 
 
 def trips(shipments: DataFrame) -> DataFrame:
@@ -52,10 +53,16 @@ def route_destinations(source: Tables) -> DataFrame:
     return located.select("route_id", "destination_region")
 
 
-def located_routes(source: Tables) -> DataFrame:
-    """Routes whose two ends are known, with the :func:`places` of both."""
-    with_origin = source["routes"].drop("notes").join(places(source, "origin"), "origin_id")
-    return with_origin.join(places(source, "destination"), "destination_id")
+def located_routes(source: Tables, origins: DataFrame | None = None, destinations: DataFrame | None = None) -> DataFrame:
+    """Routes whose two ends are known, with the :func:`places` of both.
+
+    ``origins`` and ``destinations`` may hold further columns for some ``origin_id`` or ``destination_id``.
+    """
+    routes = source["routes"].drop("notes")
+    for end, details in {"origin": origins, "destination": destinations}.items():
+        ends = places(source, end)
+        routes = lookup(routes, ends if details is None else ends.join(details, f"{end}_id", "left"), [f"{end}_id"])
+    return routes
 
 
 def route_lanes(source: Tables) -> DataFrame:
@@ -93,12 +100,8 @@ def destination_copies() -> Column:
 
 def route_destination_types(source: Tables) -> DataFrame:
     """Each ``route_id`` with its ``destination_type`` in the source's words and its number of ``copies``."""
-    return (
-        source["routes"]
-        .join(destination_occupants(source), "destination_id", "left")
-        .select(
-            "route_id",
-            destination_type(SOURCE_DESTINATIONS).alias("destination_type"),
-            destination_copies().alias("copies"),
-        )
+    return lookup(source["routes"], destination_occupants(source), ["destination_id"], "left").select(
+        "route_id",
+        destination_type(SOURCE_DESTINATIONS).alias("destination_type"),
+        destination_copies().alias("copies"),
     )

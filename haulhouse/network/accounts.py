@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from haulhouse.functions.amounts import or_zero
 from haulhouse.functions.text import is_empty
 from haulhouse.model.table import Tables
+from haulhouse.operators.combine import lookup
 from haulhouse.operators.graph.contraction import connected_components
 
 
@@ -19,7 +20,7 @@ def identity_groups(source: Tables) -> DataFrame:
     values = F.posexplode(F.array("tax_id", F.col("phone").cast("string"))).alias("kind", "value")
     identifiers = customers.select(F.col("customer_id").alias("src"), values).filter(~is_empty("value"))
     firsts = identifiers.groupBy("kind", "value").agg(F.min("src").alias("dst"), F.count("*").alias("accounts"))
-    ties = identifiers.join(firsts.filter(F.col("accounts") > 1), ["kind", "value"])
+    ties = lookup(identifiers, firsts.filter(F.col("accounts") > 1), ["kind", "value"])
     clusters = connected_components(customers.select(F.col("customer_id").alias("node")), ties)
 
     shipments = source["shipments"].groupBy(F.col("customer_id").alias("node")).count()
@@ -32,4 +33,4 @@ def identity_groups(source: Tables) -> DataFrame:
             or_zero(F.sum("count")).alias("firm_shipments"),
         )
     )
-    return clusters.join(firms, "cluster").select(F.col("node").alias("customer_id"), "firm_id", "firm_accounts", "firm_shipments")
+    return lookup(clusters, firms, ["cluster"]).select(F.col("node").alias("customer_id"), "firm_id", "firm_accounts", "firm_shipments")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from haulhouse.functions.amounts import or_zero
 from haulhouse.model import views
 from haulhouse.model.table import Tables
+from haulhouse.operators.combine import lookup
 from haulhouse.operators.graph.chains import order_chains
 from haulhouse.operators.graph.contraction import communities, connected_components
 from haulhouse.operators.graph.pagerank import pagerank
@@ -17,7 +18,7 @@ def components(source: Tables) -> DataFrame:
     """Each location's connected part of the network, ignoring direction: its smallest id and its size."""
     clusters = connected_components(_nodes(source), _edges(source))
     parts = clusters.groupBy("cluster").agg(F.min("node").alias("component_id"), F.count("*").alias("component_size"))
-    return clusters.join(parts, "cluster").select(F.col("node").alias("location_id"), "component_id", "component_size")
+    return lookup(clusters, parts, ["cluster"]).select(F.col("node").alias("location_id"), "component_id", "component_size")
 
 
 def hub_distances(source: Tables) -> DataFrame:
@@ -82,7 +83,7 @@ def territories(source: Tables, resolution: float = 1.0) -> DataFrame:
         )
     )
     named = clusters.groupBy("cluster").agg(F.min("node").alias("territory_id"), F.count("*").alias("territory_size"))
-    return clusters.join(named.join(legs, "cluster", "left"), "cluster").select(
+    return lookup(clusters, named.join(legs, "cluster", "left"), ["cluster"]).select(
         F.col("node").alias("location_id"),
         "territory_id",
         "territory_size",

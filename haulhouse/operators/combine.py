@@ -21,11 +21,24 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join on grouping columns, in which null matches null. The result has ``left``'s copy of them."""
-    renamed = {column: f"_right_{column}" for column in on}
-    condition = [F.col(column).eqNullSafe(F.col(other)) for column, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a ``table`` that was just grouped or joined by the columns ``on``. Null matches null.
+
+    Adaptive execution splits a hot key over many tasks only if both sides of a join come straight from a
+    shuffle. A plain join would reuse the table's partitioning and leave the key in one task. Matching
+    nulls partitions differently, so the table, the small side, is shuffled again and the key can be split.
+    """
+    renamed = {column: f"_looked_up_{column}" for column in on}
+    condition = F.expr(" AND ".join(f"`{column}` <=> `{other}`" for column, other in renamed.items()))
+    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def matching(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``others``.
+
+    Spark cannot split a hot key on the right side of a semi-join, so that side is made distinct first.
+    """
+    return rows.join(others.select(*key).distinct(), list(key), "left_semi")
 
 
 def row_counts(tables: Tables, names: Iterable[str], name_column: str = "table_name") -> DataFrame:

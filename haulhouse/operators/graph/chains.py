@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.functions.amounts import or_zero
+from haulhouse.operators.combine import lookup
 from haulhouse.sources.scratch import materialize
 
 
@@ -16,7 +17,7 @@ def order_chains(edges: DataFrame, group: str) -> DataFrame:
     finds the start of its path by pointer jumping, so a path of n edges takes log n joins and is never
     held in one task. Groups of one edge, usually most of them, take no part in that.
     """
-    sized = materialize(edges.join(edges.groupBy(group).agg(F.count("*").alias("size")), group))
+    sized = materialize(lookup(edges, edges.groupBy(group).agg(F.count("*").alias("size")), [group]))
     is_path = F.col("src") != F.col("dst")
     single = sized.filter(F.col("size") == 1).select(
         *edges.columns,
@@ -31,7 +32,7 @@ def order_chains(edges: DataFrame, group: str) -> DataFrame:
 def _ranked_paths(edges: DataFrame, group: str) -> DataFrame:
     """``position`` and ``total_length`` by ``group`` and ``dst``, for the groups that are paths."""
     stretches = materialize(
-        edges.join(_path_starts(edges, group), group).select(
+        lookup(edges, _path_starts(edges, group), [group]).select(
             group, "size", "start", "src", "dst", F.lit(1).alias("position"), F.col("length").cast("long").alias("total_length")
         )
     )

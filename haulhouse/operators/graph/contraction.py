@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulhouse.operators.combine import lookup
 from haulhouse.sources.scratch import Loop
 
 
@@ -21,7 +22,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     def luckiest_nearby(graph: DataFrame, step: int) -> DataFrame:
         own, other = (F.struct(F.xxhash64(F.lit(step), end).alias("draw"), F.col(end).alias("node")) for end in ("src", "dst"))
         adjacent = graph.groupBy("dst").agg(F.min(F.least(own, other)).alias("winner"))
-        two_away = graph.join(adjacent, "dst").groupBy("src").agg(F.min("winner")["node"])
+        two_away = lookup(graph, adjacent, ["dst"]).groupBy("src").agg(F.min("winner")["node"])
         return two_away.toDF("node", "cluster")
 
     return _contract(nodes, edges.withColumn("weight", F.lit(1)), luckiest_nearby, keep_loops=False)
@@ -40,8 +41,7 @@ def communities(nodes: DataFrame, edges: DataFrame, resolution: float = 1.0) ->
         gain = F.col("weight") - resolution * F.col("src_volume") * F.col("dst_volume") / total_volume
         size, partner_size = (F.struct(F.col(f"{end}_volume").alias("volume"), F.col(end).alias("node")) for end in ("src", "dst"))
         wishes = (
-            graph.join(volumes, "src")
-            .join(volumes.toDF("dst", "dst_volume"), "dst")
+            lookup(lookup(graph, volumes, ["src"]), volumes.toDF("dst", "dst_volume"), ["dst"])
             .filter((F.col("src") != F.col("dst")) & (gain > 0))
             .groupBy("src")
             .agg(F.max(F.struct(gain, "dst", (size < partner_size).alias("is_larger"))).alias("partner"))
@@ -49,7 +49,7 @@ def communities(nodes: DataFrame, edges: DataFrame, resolution: float = 1.0) ->
             .select(F.col("src").alias("node"), F.col("partner.dst").alias("cluster"))
         )
         # The smaller side moves, and only to a partner that stays. The best pair of all always merges.
-        return wishes.join(wishes.select(F.col("node").alias("cluster")), "cluster", "left_anti")
+        return lookup(wishes, wishes.select(F.col("node").alias("cluster")), ["cluster"], "left_anti")
 
     return _contract(nodes, edges, best_partners, keep_loops=True)
 

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulhouse.operators.combine import lookup
 from haulhouse.sources.scratch import Loop
 
 _STEPS_PER_SAVE = 12
@@ -28,7 +29,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     loop = Loop(nodes.sparkSession)
     state = loop.save("state", nodes.select("node", F.lit(0.0).alias("x"), F.lit(1.0).alias("residual")))
     weighted = loop.save("weighted", edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-    passing = weighted.join(weighted.groupBy("src").agg(F.sum("weight").alias("outflow")), "src").select(
+    passing = lookup(weighted, weighted.groupBy("src").agg(F.sum("weight").alias("outflow")), ["src"]).select(
         "src", "dst", damping * F.col("weight") / F.col("outflow"), F.lit(0.0)
     )
     # A second kind of edge, from each node to itself, carries its earlier results along.
@@ -59,7 +60,7 @@ def _residual_terms(state: DataFrame, links: DataFrame) -> DataFrame:
     receiver = F.col("dst").alias("node")
     terms = state.select("node", "x", *(F.col("residual").alias(term) for term in _TERMS))
     for _ in earlier:
-        terms = terms.join(links, "node").groupBy(receiver).agg(*step)
+        terms = lookup(links, terms, ["node"]).groupBy(receiver).agg(*step)
     return terms
 
 

@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulhouse.operators.combine import lookup
 from haulhouse.sources.scratch import Loop
 
 _HOPS_PER_SAVE = 4
@@ -38,10 +39,10 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
     best, moves = F.col("best"), F.col("src") != F.col("dst")
     offer = _offer(best["distance"] + F.col("length"), best["source"], best["legs"] + F.col("legs"), moves)
-    worth_passing_on = (F.col("node") == F.col("src")) & (best["is_new"] | ~moves)
+    worth_making, receiver = best["is_new"] | ~moves, F.col("dst").alias("node")
     for save in count(1):
         for _ in range(_HOPS_PER_SAVE):
-            offers = reached.join(roads, worth_passing_on).select(F.col("dst").alias("node"), offer)
+            offers = lookup(roads, reached.toDF("src", "best"), ["src"]).filter(worth_making).select(receiver, offer)
             reached = offers.groupBy("node").agg(F.min("best").alias("best"))
         reached = loop.save("reached", reached)
         if reached.filter("best.is_new").isEmpty():
@@ -80,11 +81,12 @@ def _bypass_some_nodes(edges: DataFrame, draw: int) -> DataFrame:
         .filter((F.col("edges") <= _MAX_EDGES_TO_BYPASS) & (ticket("via") < F.col("rival")))
         .select("via")
     )
-    arriving = edges.toDF("src", "via", "length_in", "legs_in").join(bypassed, "via")
+    arriving = lookup(edges.toDF("src", "via", "length_in", "legs_in"), bypassed, ["via"])
     shortcuts = (
         arriving.join(edges.withColumnRenamed("src", "via"), "via")
         .filter(F.col("src") != F.col("dst"))
         .select("src", "dst", F.col("length_in") + F.col("length"), F.col("legs_in") + F.col("legs"))
     )
-    untouched = edges.join(bypassed.toDF("src"), "src", "left_anti").join(bypassed.toDF("dst"), "dst", "left_anti")
-    return _shortest(untouched.select(*edges.columns).union(shortcuts))
+    for end in ("src", "dst"):
+        edges = lookup(edges, bypassed.toDF(end), [end], "left_anti")
+    return _shortest(edges.union(shortcuts))

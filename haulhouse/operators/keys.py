@@ -23,14 +23,16 @@ def with_dense_key(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str,
     """
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     stored = materialize(ordered.withColumn("_row", F.monotonically_increasing_id()))
-    ranged = stored.withColumn("_range", F.shiftright("_row", _PLACE_BITS))
+    place = F.col("_row").bitwiseAND(2**_PLACE_BITS - 1)
+    if len(stored.inputFiles()) == 1:
+        return stored.select((place + start).alias(name), *rows.columns)
 
-    # One row per shuffle partition, however many rows there are.
+    # The window and the broadcast hold one row per shuffle partition, however many rows there are.
+    ranged = stored.withColumn("_range", F.shiftright("_row", _PLACE_BITS))
     sizes = ranged.groupBy("_range").count()
     rows_before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
     first_keys = sizes.select("_range", (rows_before + start).alias("_first_key"))
-
-    key = F.col("_first_key") + F.col("_row").bitwiseAND(2**_PLACE_BITS - 1)
+    key = F.col("_first_key") + place
     return ranged.join(F.broadcast(first_keys), "_range").select(key.alias(name), *rows.columns)
 
 

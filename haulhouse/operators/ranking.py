@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulhouse.operators.combine import join_groups
+from haulhouse.operators.combine import lookup
 from haulhouse.operators.scan import before, scan
 
 
@@ -40,4 +40,4 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], key: str, size: in
 
     sizes = rows.groupBy(*strata).agg(F.count("*").alias("stratum_size"))
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))
-    return join_groups(drawn, sizes, strata).select(*rows.columns, "stratum_size", weight.alias("sample_weight"))
+    return lookup(drawn, sizes, strata).select(*rows.columns, "stratum_size", weight.alias("sample_weight"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from haulhouse.functions import ColumnOrName
 from haulhouse.functions.amounts import or_zero
-from haulhouse.operators.combine import join_groups
+from haulhouse.operators.combine import lookup
 from haulhouse.sources.scratch import materialize
 
 Aggregate = Callable[[ColumnOrName], Column]
@@ -73,7 +73,7 @@ def scan(rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[str],
         fold.combine(F.col(f"_carried_{name}"), fold.aggregate(fold.value).over(fold.window(piece, order_by)))
         for name, fold in folds.items()
     )
-    carried = join_groups(sliced, F.broadcast(_carries(sliced, partition_by, folds)), piece, "left")
+    carried = lookup(sliced, F.broadcast(_carries(sliced, partition_by, folds)), piece, "left")
     return carried.select(*rows.columns, *(result.alias(name) for name, result in zip(folds, results)))
 
 

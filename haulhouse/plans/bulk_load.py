@@ -12,7 +12,7 @@ from haulhouse.model.source import FEED_LISTS, SHIPMENTS
 from haulhouse.model.table import Tables
 from haulhouse.model.vocabulary import INSERT
 from haulhouse.operators import conform
-from haulhouse.operators.combine import in_parallel, union_all
+from haulhouse.operators.combine import in_parallel, matching, union_all
 from haulhouse.sources.scratch import materialize
 from haulhouse.sources.store import Store
 
@@ -38,11 +38,11 @@ def append_new_shipments(store: Store, batch: DataFrame, master_data: Tables) ->
         additions = {table.name: feed.rows_of(accepted, table) for table in feed.CHANGED_TABLES}
         additions[QUARANTINE] = judged.filter(F.col("verdict") != LOADED)
         in_parallel(store.spark, lambda name: store.append(name, additions[name]), additions)
-    return store[VERDICTS].join(batch, "feed_id", "left_semi")
+    return matching(store[VERDICTS], batch, "feed_id")
 
 
 def _judge(records: DataFrame, shipments: DataFrame, master_data: Tables) -> DataFrame:
-    taken = shipments.join(records, "shipment_id", "left_semi").select("shipment_id", F.lit(True).alias("is_taken"))
+    taken = matching(shipments, records, "shipment_id").select("shipment_id", F.lit(True).alias("is_taken"))
     objection = (
         F.when(conform.lacks_required_value(SHIPMENTS), "missing")
         .when(conform.has_unparsable_time(SHIPMENTS), "bad_time")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from haulhouse.model.source import SOURCE_TABLES
 from haulhouse.model.table import Tables
 from haulhouse.operators.combine import in_parallel, row_counts, union_all
+from haulhouse.plans.options import LoadOptions
 from haulhouse.plans.refresh import refresh
 from haulhouse.plans.source_reload import reload_source
 from haulhouse.reports import source as source_reports
@@ -30,7 +31,7 @@ def publish(reports: Mapping[str, Callable[[Tables], DataFrame]], tables: Tables
 
 
 def load_refresh_report(
-    spark: SparkSession, extract: Tables, root: str, calendar: Calendar, options: ReportOptions, *, strict: bool = True
+    spark: SparkSession, extract: Tables, root: str, calendar: Calendar, loading: LoadOptions, reporting: ReportOptions
 ) -> DataFrame:
     """Load the source, refresh the star from the loaded rows and publish all twelve reports.
 
@@ -38,9 +39,9 @@ def load_refresh_report(
     commits nothing and stops the later ones. Returns the row count of each output by ``layer``.
     """
     source = Store(spark, f"{root}/source")
-    reload_source(extract, source, strict=strict)
-    star = refresh(spark, source, f"{root}/star", calendar, strict=strict)
-    reports = source_reports.all_reports(options) | star_reports.all_reports(options)
+    reload_source(extract, source, loading)
+    star = refresh(spark, source, f"{root}/star", calendar, loading)
+    reports = source_reports.all_reports(reporting) | star_reports.all_reports(reporting)
     layers = {
         "source": row_counts(source, [table.name for table in SOURCE_TABLES]),
         "star": row_counts(star, star),

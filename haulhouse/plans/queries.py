@@ -14,6 +14,7 @@ from haulhouse.model.vocabulary import INSERT, UPDATE
 from haulhouse.operators.combine import row_counts
 from haulhouse.plans.bulk_load import append_new_shipments
 from haulhouse.plans.late_members import upsert_customers
+from haulhouse.plans.options import LENIENT
 from haulhouse.plans.publish import load_refresh_report, publish
 from haulhouse.plans.refresh import extract_star, refresh, resume
 from haulhouse.plans.roll_forward import roll_forward
@@ -31,7 +32,7 @@ from haulhouse.warehouse.facts import monthly_control_totals
 def source_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, loaded and rejected when the eleven source tables are loaded under their constraints."""
     extract, store = Extract(spark, data_dir), scratch_store(spark)
-    reload_source(extract, store, strict=False)
+    reload_source(extract, store, LENIENT)
     return load_summary(extract, store)
 
 
@@ -45,14 +46,14 @@ def bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the ten star tables after a full, checked refresh."""
-    star = refresh(spark, Extract(spark, data_dir), scratch_folder(spark, "star"), Calendar(EXTRACT_DAY), strict=False)
+    star = refresh(spark, Extract(spark, data_dir), scratch_folder(spark, "star"), Calendar(EXTRACT_DAY), LENIENT)
     return row_counts(star, star)
 
 
 def refresh_warehouse_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals of a star whose refresh stopped after the fact and was finished by a second run."""
     root = scratch_folder(spark, "star")
-    refresh(spark, Extract(spark, data_dir), root, Calendar(EXTRACT_DAY), stop_after="fact", strict=False)
+    refresh(spark, Extract(spark, data_dir), root, Calendar(EXTRACT_DAY), LENIENT, stop_after="fact")
     return monthly_control_totals(resume(spark, Extract(spark, data_dir), root)).drop("shipments")
 
 
@@ -86,4 +87,4 @@ def star_reports_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_refresh_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of all 33 outputs of a run from the extract to the published reports."""
     extract, root = Extract(spark, data_dir), scratch_folder(spark, "run")
-    return load_refresh_report(spark, extract, root, Calendar(EXTRACT_DAY), ReportOptions(), strict=False)
+    return load_refresh_report(spark, extract, root, Calendar(EXTRACT_DAY), LENIENT, ReportOptions())

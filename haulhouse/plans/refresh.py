@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import asdict
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from haulhouse.audits.constraints import check_integrity
 from haulhouse.defaults import EXTRACT_DAY
@@ -12,7 +13,9 @@ from haulhouse.model import star as model
 from haulhouse.model.table import Table, Tables
 from haulhouse.operators.combine import in_parallel
 from haulhouse.operators.keys import with_sparse_key
+from haulhouse.plans.options import STRICT, LoadOptions
 from haulhouse.sources.extract import Extract
+from haulhouse.sources.scratch import materialize
 from haulhouse.sources.store import Store, scratch_store
 from haulhouse.warehouse import dimensions, facts
 from haulhouse.warehouse.calendar import Calendar, date_dimension
@@ -31,21 +34,19 @@ def refresh(
     source: Tables,
     root: str,
     calendar: Calendar,
-    *,
+    options: LoadOptions = STRICT,
     stop_after: str | None = None,
-    strict: bool = True,
 ) -> Store:
     """Rebuild all ten tables of the warehouse under ``root``, or the stages up to ``stop_after``.
 
     Each stage is committed as a draft, which :func:`resume` can take up. Readers keep seeing the
-    previous star until the new one is complete and has passed its constraints. If not ``strict``, it is
-    published even with breaches, which are then recorded in the store's notes.
+    previous star until the new one is complete and its constraints have been checked.
     """
     if stop_after not in (None, *STAGES):
         raise ValueError(f"The stages are {', '.join(STAGES)}, not {stop_after}.")
     star = Store(spark, root, drafts=True)
     star.clear()
-    star.commit(draft=True, calendar=calendar.to_note(), strict=strict, finished_stages=[])
+    star.commit(draft=True, calendar=calendar.to_note(), options=asdict(options), finished_stages=[])
     return _run_stages(source, star, stop_after)
 
 
@@ -68,7 +69,7 @@ def partial_star(spark: SparkSession, source: Tables, calendar: Calendar, *wante
             needed.update(field.parent for field in table.references)
     star = scratch_store(spark)
     for level in (model.DIMENSIONS, [model.FACT_SHIPMENT], model.BRIDGES):
-        _load(source, star, calendar, needed.intersection(level))
+        _load(source, star, calendar, needed.intersection(level), LoadOptions())
     star.commit(calendar=calendar.to_note())
     return star
 
@@ -79,19 +80,19 @@ def extract_star(spark: SparkSession, data_dir: str, *wanted: Table) -> Store:
 
 
 def _run_stages(source: Tables, star: Store, stop_after: str | None = None) -> Store:
-    calendar = Calendar.from_note(star.notes["calendar"])
+    calendar, options = Calendar.from_note(star.notes["calendar"]), LoadOptions(**star.notes["options"])
     for stage, tables in STAGES.items():
         if stage not in star.notes["finished_stages"]:
-            _load(source, star, calendar, tables)
+            _load(source, star, calendar, tables, options)
             star.commit(draft=True, finished_stages=[*star.notes["finished_stages"], stage])
         if stage == stop_after:
             return star
-    check_integrity(star, model.STAR_TABLES, strict=star.notes["strict"])
+    check_integrity(star, model.STAR_TABLES, strict=options.strict)
     star.commit()
     return star
 
 
-def _load(source: Tables, star: Store, calendar: Calendar, tables: Iterable[Table]) -> None:
+def _load(source: Tables, star: Store, calendar: Calendar, tables: Iterable[Table], options: LoadOptions) -> None:
     """Store ``tables`` side by side. Everything they refer to must be in ``star`` already."""
     builders = {
         model.DIM_DATE: lambda: date_dimension(calendar.dates(star.spark)),
@@ -101,9 +102,15 @@ def _load(source: Tables, star: Store, calendar: Calendar, tables: Iterable[Tabl
         model.DIM_WORKER: lambda: dimensions.worker_dimension(source),
         model.DIM_CUSTOMER: lambda: dimensions.customer_dimension(source),
         model.DIM_ROUTE: lambda: dimensions.route_dimension(source),
-        # Gap-free keys would cost the largest table a global sort and a second write.
-        model.FACT_SHIPMENT: lambda: with_sparse_key(facts.fact_rows(source, star, calendar), "shipment_key"),
+        model.FACT_SHIPMENT: lambda: _keyed_fact(facts.fact_rows(source, star, calendar), options),
         model.BRIDGE_CREW: lambda: facts.crew_bridge(source, star),
         model.BRIDGE_CARGO: lambda: facts.cargo_bridge(source, star),
     }
-    in_parallel(star.spark, lambda table: star.replace(table.name, builders[table]()), tables)
+    in_parallel(star.spark, lambda t: star.replace(t.name, builders[t](), buckets=options.buckets_of(t)), tables)
+
+
+def _keyed_fact(rows: DataFrame, options: LoadOptions) -> DataFrame:
+    """Gap-free keys would cost the largest table a global sort and a second write, so it gets sparse ones."""
+    keyed = with_sparse_key(rows, "shipment_key")
+    # Bucketing shuffles by the key, so the key must be settled first: a retried task may number rows differently.
+    return materialize(keyed) if options.buckets else keyed

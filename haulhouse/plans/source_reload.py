@@ -13,6 +13,7 @@ from haulhouse.model.source import LOAD_LEVELS, SOURCE_TABLES
 from haulhouse.model.table import Table, Tables
 from haulhouse.operators import conform
 from haulhouse.operators.combine import in_parallel, row_counts, union_all
+from haulhouse.plans.options import STRICT, LoadOptions
 from haulhouse.sources.scratch import materialize
 from haulhouse.sources.store import Store
 
@@ -20,21 +21,21 @@ QUARANTINE = "rejected_rows"
 REASONS = ("missing", "limit", "orphan")
 
 
-def reload_source(extract: Tables, store: Store, *, strict: bool = True) -> None:
+def reload_source(extract: Tables, store: Store, options: LoadOptions = STRICT) -> None:
     """Replace all source tables in one commit, with empty text as null and bad rows in quarantine.
 
     A row is rejected if a required value is ``missing``, else if a value is over its ``limit``, else if it
     is an ``orphan`` of the loaded parents. Parents load first, so a rejection passes down to their
-    children. Nothing says which row of a repeated primary key is right, so that fails the whole load
-    or, if not ``strict``, is recorded in the store's notes.
+    children. Nothing says which row of a repeated primary key is right, so that rejects no row but counts
+    as a broken constraint.
     """
     with store.transaction():
         store.clear()
         rejected = []
         for level in LOAD_LEVELS:
-            rejected += in_parallel(store.spark, partial(_load, extract, store), level)
+            rejected += in_parallel(store.spark, partial(_load, extract, store, options), level)
         store.replace(QUARANTINE, union_all(rejected))
-        constraints.check_integrity(store, SOURCE_TABLES, strict=strict, only_keys=True)
+        constraints.check_integrity(store, SOURCE_TABLES, strict=options.strict, only_keys=True)
 
 
 def load_summary(extract: Tables, store: Store) -> DataFrame:
@@ -50,7 +51,7 @@ def load_summary(extract: Tables, store: Store) -> DataFrame:
     )
 
 
-def _load(extract: Tables, store: Store, table: Table) -> DataFrame:
+def _load(extract: Tables, store: Store, options: LoadOptions, table: Table) -> DataFrame:
     """Store the good rows of one table, and return the others as quarantine rows."""
     reason = (
         F.when(conform.lacks_required_value(table), "missing")
@@ -58,7 +59,8 @@ def _load(extract: Tables, store: Store, table: Table) -> DataFrame:
         .when(conform.any_of(F.col(f"unknown_{field.name}") for field in table.references), "orphan")
     )
     judged = _flag_unknown_references(extract[table.name], store, table).withColumn("reason", reason)
-    store.replace(table.name, conform.conform(judged.filter(F.isnull("reason")), table))
+    accepted = conform.conform(judged.filter(F.isnull("reason")), table)
+    store.replace(table.name, accepted, buckets=options.buckets_of(table))
     return judged.filter(F.isnotnull("reason")).select(
         F.lit(table.name).alias("table_name"), "reason", F.to_json(F.struct(*table.columns)).alias("record")
     )

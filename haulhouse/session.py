@@ -30,8 +30,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def child_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` but for ``settings``, so that one job's tuning affects no other job."""
     child = spark.newSession()
-    inherited = child.conf.getAll
+    defaults = child.conf.getAll
     for name, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(name) != value:
+        # A session may carry settings of the whole application, which cannot be set again.
+        if defaults.get(name) != value and (child.conf.isModifiable(name) or not name.startswith("spark.")):
             child.conf.set(name, value)
     return child

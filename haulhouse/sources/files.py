@@ -15,6 +15,11 @@ class Folder:
         self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def full_path(self) -> str:
+        """The path with its file system, so that it means the same wherever it is used."""
+        return self._system.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """What lies directly in the folder; nothing if the folder does not exist."""
         if not self._system.exists(self._path):

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from haulhouse.model.table import Tables
 from haulhouse.operators.combine import in_parallel
+from haulhouse.sources.buckets import Buckets, read_bucketed, write_bucketed
 from haulhouse.sources.files import Folder
 from haulhouse.sources.scratch import scratch_folder
 
@@ -33,6 +34,7 @@ class _Layout:
 
     schema: dict
     partition_by: list[str]
+    buckets: Buckets | None = None
     parts: list[int] = field(default_factory=list)
     upserts: list[int] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
@@ -80,9 +82,16 @@ class Store(Mapping[str, DataFrame]):
         """Start over without tables or notes. Like a write, this takes effect with the next commit."""
         self.notes, self._layouts, self._opened = {}, {}, {}
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        self._layouts[name] = _Layout(rows.schema.jsonValue(), list(partition_by))
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), buckets: Buckets | None = None
+    ) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored.
+
+        Appends and upserts suspend the benefit of ``buckets`` until the table is compacted.
+        """
+        if partition_by and buckets:
+            raise ValueError("A table is either partitioned or bucketed.")
+        self._layouts[name] = _Layout(rows.schema.jsonValue(), list(partition_by), buckets)
         self._write(name, rows)
         return self[name]
 
@@ -114,7 +123,8 @@ class Store(Mapping[str, DataFrame]):
         """Rewrite a table that has grown by appends or upserts into one folder."""
         layout = self._layouts[name]
         if len(layout.parts) > 1 or layout.upserts:
-            self.replace(name, self[name].hint("rebalance", *layout.partition_by), layout.partition_by)
+            rows = self[name] if layout.buckets else self[name].hint("rebalance", *layout.partition_by)
+            self.replace(name, rows, layout.partition_by, layout.buckets)
 
     def commit(self, *, draft: bool = False, **notes: Any) -> None:
         """Make all writes since the last commit, and ``notes``, durable in one step."""
@@ -158,6 +168,8 @@ class Store(Mapping[str, DataFrame]):
 
     def _read(self, name: str) -> DataFrame:
         layout = self._layouts[name]
+        if layout.buckets and len(layout.parts) == 1:
+            return read_bucketed(self.spark, self.folders(name)[0], self._schema(name), layout.buckets)
         rows = self._scan(name, layout.parts)
         if layout.upserts:
             retired = self._scan(name, layout.upserts).filter(_RETIRES)
@@ -167,7 +179,10 @@ class Store(Mapping[str, DataFrame]):
 
     def _write(self, name: str, rows: DataFrame) -> int:
         layout, part = self._layouts[name], self._next_part(name)
-        rows.write.parquet(self._folder(name, part), partitionBy=layout.partition_by or None)
+        if layout.buckets and not layout.parts:
+            write_bucketed(rows, self._folder(name, part), layout.buckets)
+        else:
+            rows.write.parquet(self._folder(name, part), partitionBy=layout.partition_by or None)
         layout.parts.append(part)
         self._opened.pop(name, None)
         return part

@@ -12,6 +12,7 @@ from haulhouse.changes.merge import log_winners
 from haulhouse.functions import clock
 from haulhouse.functions.text import label
 from haulhouse.model.vocabulary import CANCELLED, DELETE, DELIVERED, UNDER_WAY
+from haulhouse.operators.combine import matching
 from haulhouse.sources.scratch import materialize
 from haulhouse.sources.store import Store
 from haulhouse.streaming.inbox import Inbox, drain
@@ -81,7 +82,7 @@ def _update_watches(store: Store, batch: DataFrame, grace_hours: int) -> DataFra
         )
     )
     if WATCHES in store:
-        signals = signals.unionByName(store[WATCHES].join(signals, "shipment_id", "left_semi"))
+        signals = signals.unionByName(matching(store[WATCHES], signals, "shipment_id"))
     watches = materialize(signals.groupBy("shipment_id").agg(*(F.min(c).alias(c) for c in ("start", "cleared_at"))))
     store.upsert(WATCHES, watches, watches.select("shipment_id"))
     return watches.select("shipment_id")

@@ -63,23 +63,18 @@ def route_dimension(source: Tables) -> DataFrame:
     origin_centers = source["centers"].select(
         F.col("location_id").alias("origin_id"), "center_id", label("center_name", "origin_center")
     )
-    copies = (
-        views.located_routes(source)
-        .join(views.destination_occupants(source), "destination_id", "left")
-        .join(origin_centers, "origin_id", "left")
-        .select(
-            "route_id",
-            label("route_name"),
-            "distance_km",
-            "origin_center",
-            "origin_city",
-            "origin_region",
-            "destination_city",
-            "destination_zone",
-            "destination_region",
-            views.destination_type(STAR_DESTINATIONS).alias("destination_type"),
-            "center_id",
-            F.explode(F.sequence(F.lit(1), views.destination_copies())).alias("copy"),
-        )
+    copies = views.located_routes(source, origin_centers, views.destination_occupants(source)).select(
+        "route_id",
+        label("route_name"),
+        "distance_km",
+        "origin_center",
+        "origin_city",
+        "origin_region",
+        "destination_city",
+        "destination_zone",
+        "destination_region",
+        views.destination_type(STAR_DESTINATIONS).alias("destination_type"),
+        "center_id",
+        F.explode(F.sequence(F.lit(1), views.destination_copies())).alias("copy"),
     )
     return with_dense_key(copies, ["route_id", "center_id", "copy"], "route_key").drop("center_id", "copy")

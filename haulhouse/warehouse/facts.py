@@ -7,6 +7,7 @@ from haulhouse.functions import clock
 from haulhouse.functions.amounts import MONEY, strict_cast, total_cost
 from haulhouse.model.star import FACT_SHIPMENT
 from haulhouse.model.table import Tables
+from haulhouse.operators.combine import lookup
 from haulhouse.warehouse.calendar import Calendar
 
 MEASURES = ("planned_hours", "actual_hours", "planned_toll", "toll_cost", "fuel_cost", "other_cost", "total_cost")
@@ -46,7 +47,7 @@ def fact_rows(source: Tables, star: Tables, calendar: Calendar) -> DataFrame:
         .filter(calendar.covers("departed_at"))
         .join(star["dim_customer"].select("customer_id", "customer_key"), "customer_id")
         .join(star["dim_vehicle"].select("plate", "vehicle_key"), "plate")
-        .join(source["shipment_routes"].join(routes, "route_id"), "shipment_id")
+        .join(lookup(source["shipment_routes"], routes, ["route_id"]), "shipment_id")
         .join(F.broadcast(star["dim_date"]), clock.day_of("departed_at") == F.col("date"))
         .select("date_key", "customer_key", "vehicle_key", "route_key", "shipment_id", *_measures())
     )
@@ -56,7 +57,7 @@ def crew_bridge(source: Tables, star: Tables) -> DataFrame:
     """Links fact rows to their workers. The role is the one on the worker's record, and must be a known one."""
     roles = F.broadcast(star["dim_role"].withColumnRenamed("role", "crew_role"))
     members = source["workers"].join(roles, "crew_role").join(star["dim_worker"], "worker_id")
-    crews = source["shipment_crew"].join(members, "worker_id")
+    crews = lookup(source["shipment_crew"], members, ["worker_id"])
     return star["fact_shipment"].join(crews, "shipment_id").select("shipment_key", "worker_key", "role_key")
 
 

@@ -7,6 +7,7 @@ from haulhouse.audits.constraints import IntegrityError, check_integrity
 from haulhouse.changes.feed import CHANGED_TABLES
 from haulhouse.model.source import SOURCE_TABLES
 from haulhouse.plans import bulk_load, source_reload
+from haulhouse.plans.options import LENIENT
 from haulhouse.sources.store import Store
 from tests.support.compare import assert_same_rows, rows
 from tests.support.extracts import MASTER_DATA, at, change, shipment
@@ -46,7 +47,7 @@ def test_a_repeated_key_fails_a_strict_load_and_is_recorded_by_a_lenient_one(ext
         source_reload.reload_source(source, store)
     assert not Store(store.spark, store.root)
 
-    source_reload.reload_source(source, store, strict=False)
+    source_reload.reload_source(source, store, LENIENT)
     assert store["vehicles"].count() == 2
     assert store.notes["breaches"] == ["vehicles has 1 repeated primary keys"]
 
