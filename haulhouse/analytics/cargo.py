@@ -17,7 +17,8 @@ def allocated_volume(source: Tables) -> DataFrame:
     Each shipment is split evenly over its pairs of a cargo type and a route. One without any such pair
     counts under a null region and a null cargo name.
     """
-    regions = _shares(source["shipment_routes"].join(views.route_destinations(source), "route_id"), "destination_region")
+    legs = source["shipment_routes"].join(views.route_destinations(source), "route_id")
+    regions = _shares(legs, "destination_region")
     cargoes = _shares(source["shipment_cargo"].join(views.cargo_names(source), "cargo_type_id"), "cargo_name")
     share = F.coalesce(F.col("destination_region_share") * F.col("cargo_name_share"), F.lit(1.0))
     return (
@@ -40,7 +41,7 @@ def _shares(links: DataFrame, name: str) -> DataFrame:
 
 
 def lane_monthly_trend(source: Tables) -> DataFrame:
-    """Legs and tonnes from one region to another by month, next to the month before, the year before and the year so far."""
+    """Monthly legs and tonnes between regions, next to the month before, the year before and the year so far."""
     lane = ["origin_region", "destination_region"]
     months = (
         views.departures(source["shipments"])
@@ -75,7 +76,8 @@ def mix_rules(source: Tables, one_basket_in: int = 1000, min_confidence: float =
     A rule must hold for at least one basket in ``one_basket_in``.
     """
     known = source["shipment_cargo"].join(source["cargo_types"], "cargo_type_id", "left_semi")
-    baskets = materialize(known.groupBy("shipment_id").agg(F.collect_set("cargo_type_id").alias("items")).drop("shipment_id"))
+    by_shipment = known.groupBy("shipment_id").agg(F.collect_set("cargo_type_id").alias("items"))
+    baskets = materialize(by_shipment.select("items"))
     total = max(baskets.count(), 1)
 
     # The miner rounds its support up to a count. Half a basket of slack keeps rounding error out of that.

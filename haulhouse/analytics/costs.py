@@ -5,6 +5,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulhouse.functions import named
 from haulhouse.functions.amounts import MONEY
 from haulhouse.model import views
 from haulhouse.model.table import Tables
@@ -31,7 +32,7 @@ def cost_cube(star: Tables) -> DataFrame:
     )
     finest = (
         labelled.groupingSets([[*shipment, "origin_region"], shipment], *shipment, "origin_region")
-        .agg(F.grouping("origin_region").alias("all_regions"), F.count("*").alias("rows"), F.sum("total_cost").alias("cost"))
+        .agg(*named(all_regions=F.grouping("origin_region"), rows=F.count("*"), cost=F.sum("total_cost")))
         .groupBy(*per_shipment, F.struct("all_regions", "origin_region").alias("region"))
         .agg(F.sum("rows").alias("rows"), F.count("*").alias("shipments"), F.sum("cost").alias("cost"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulhouse.functions import clock
+from haulhouse.functions import clock, named, record
 from haulhouse.functions.amounts import or_zero
 from haulhouse.functions.text import label
 from haulhouse.model import views
@@ -74,7 +74,8 @@ def _last_instant(exclusive_end: str) -> Column:
 
 def load_factor(source: Tables) -> DataFrame:
     """Weight against capacity by vehicle type and departure month: overall, at the median, and above 1."""
-    vehicles = source["vehicles"].filter(F.col("capacity_tons") > 0).select("plate", label("vehicle_type"), "capacity_tons")
+    rated = source["vehicles"].filter(F.col("capacity_tons") > 0)
+    vehicles = rated.select("plate", label("vehicle_type"), "capacity_tons")
     loads = (
         views.departures(source["shipments"])
         .filter(F.col("weight_tons") >= 0)
@@ -102,10 +103,10 @@ def peak_trips_under_way(shipments: DataFrame, calendar: Calendar) -> DataFrame:
     raised by the net steps of the days before it.
     """
     steps = F.array(
-        F.struct(F.greatest("departed_at", calendar.start).alias("at"), F.lit(1).alias("step")),
-        F.struct(F.col("arrived_at").alias("at"), F.lit(-1).alias("step")),
+        record(at=F.greatest("departed_at", calendar.start), step=F.lit(1)),
+        record(at="arrived_at", step=F.lit(-1)),
     )
-    midnights = calendar.dates(shipments.sparkSession).select(clock.midnight("date").alias("at"), F.lit(0).alias("step"))
+    midnights = calendar.dates(shipments.sparkSession).select(named(at=clock.midnight("date"), step=F.lit(0)))
     instants = (
         views.trips(shipments)
         .filter(F.col("arrived_at") > calendar.start)

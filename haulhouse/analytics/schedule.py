@@ -1,9 +1,9 @@
 """How trips follow, and collide with, one another: for vehicles, lanes and drivers."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulhouse.functions import clock
+from haulhouse.functions import clock, record
 from haulhouse.model import views
 from haulhouse.model.table import Tables
 from haulhouse.operators.intervals import overlapping_pairs
@@ -28,11 +28,11 @@ def empty_moves(source: Tables) -> DataFrame:
 
     # A turnaround is named after its later trip. Each leg reports a drop-off to the turnaround after its
     # trip and a pick-up to the one before, so the legs of two trips are matched up, never multiplied.
-    def stop(turnaround: str, location: str, idle_seconds: Column) -> Column:
-        return F.struct(F.col(turnaround).alias("turnaround"), F.col(location).alias("location"), idle_seconds.alias("idle"))
-
     idle = F.greatest(clock.elapsed_seconds("arrived_at", "next_trip.departed_at"), F.lit(0))
-    stops = F.array(stop("next_trip.shipment_id", "destination_id", idle), stop("shipment_id", "origin_id", F.lit(None)))
+    stops = F.array(
+        record(turnaround="next_trip.shipment_id", location="destination_id", idle=idle),
+        record(turnaround="shipment_id", location="origin_id", idle=F.lit(None)),
+    )
     is_known, is_drop_off = F.isnotnull("location"), F.isnotnull("idle")
     turnarounds = (
         sequenced.join(legs, "shipment_id", "left")
@@ -68,13 +68,8 @@ def backhaul_matches(source: Tables, max_wait_hours: int = 24) -> DataFrame:
     """
     lanes = views.route_lanes(source).filter(F.col("origin_region") != F.col("destination_region"))
     trips = views.trips(source["shipments"]).join(views.sole_routes(source), "shipment_id").join(lanes, "route_id")
-
-    def event(leaving: str, heading: str, at: str) -> Column:
-        names = {"leaving": leaving, "heading": heading, "at": at}
-        return F.struct(*(F.col(c).alias(n) for n, c in names.items()), F.lit(at == "departed_at").alias("departs"))
-
-    departure = event("origin_region", "destination_region", "departed_at")
-    arrival = event("destination_region", "origin_region", "arrived_at")
+    departure = record(leaving="origin_region", heading="destination_region", at="departed_at", departs=F.lit(True))
+    arrival = record(leaving="destination_region", heading="origin_region", at="arrived_at", departs=F.lit(False))
     queued = scan(
         trips.select("shipment_id", F.inline(F.array(departure, arrival))),
         ["leaving", "heading"],

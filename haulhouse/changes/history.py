@@ -1,6 +1,6 @@
 """What the change feed says about the past. The order in which records were received plays no part."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulhouse.changes.feed import usable, version
@@ -22,7 +22,8 @@ def status_history(feed: DataFrame) -> DataFrame:
     state = F.struct(exists.alias("exists"), F.when(exists, label("status")).alias("status"))
     states = usable(feed).groupBy("shipment_id", "changed_at").agg(F.max_by(state, "feed_id").alias("state"))
 
-    with_previous = scan(states, ["shipment_id"], ["changed_at"], previous=before(F.max, F.struct("changed_at", "state")))
+    previous = before(F.max, F.struct("changed_at", "state"))
+    with_previous = scan(states, ["shipment_id"], ["changed_at"], previous=previous)
     turns = with_previous.filter(~F.col("state").eqNullSafe(F.col("previous.state")))
     periods = scan(
         turns.select("shipment_id", "changed_at", "state.*"),
@@ -47,7 +48,7 @@ def daily_backlog(feed: DataFrame, calendar: Calendar) -> DataFrame:
     total of the steps, so no shipment is repeated for the days on which it stays as it is.
     """
 
-    def has_status(status: str):
+    def has_status(status: str) -> Column:
         return (F.col("op") != DELETE) & (F.col("status") == status)
 
     measures = {
@@ -67,7 +68,7 @@ def daily_backlog(feed: DataFrame, calendar: Calendar) -> DataFrame:
 
     # Both windows hold at most one row per day of the calendar.
     by_shipment = Window.partitionBy("shipment_id").orderBy("as_of_date")
-    steps = day_ends.select("as_of_date", *((F.col(m) - or_zero(F.lag(m).over(by_shipment))).alias(m) for m in measures))
+    steps = day_ends.withColumns({name: F.col(name) - or_zero(F.lag(name).over(by_shipment)) for name in measures})
     return (
         steps.unionByName(calendar.dates(feed.sparkSession, "as_of_date"), allowMissingColumns=True)
         .groupBy("as_of_date")

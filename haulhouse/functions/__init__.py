@@ -8,3 +8,13 @@ ColumnOrName = Column | str
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def named(**values: ColumnOrName) -> list[Column]:
+    """Each value under its keyword as a name."""
+    return [as_column(value).alias(name) for name, value in values.items()]
+
+
+def record(**fields: ColumnOrName) -> Column:
+    """A struct with these fields. Structs compare field by field, in this order."""
+    return F.struct(*named(**fields))

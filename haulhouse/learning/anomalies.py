@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulhouse.functions import named, record
 from haulhouse.functions.amounts import or_zero
 from haulhouse.functions.clock import elapsed_hours
 from haulhouse.learning.features import with_routes_and_vehicle
@@ -43,7 +44,7 @@ def anomaly_scores(source: Tables) -> DataFrame:
             "shipment_id",
             "vehicle_type",
             F.floor(F.log2(kilometres)).alias("distance_band"),
-            *(value.alias(name) for name, value in measures.items()),
+            *named(**measures),
         )
     )
     compared = observed
@@ -53,7 +54,7 @@ def anomaly_scores(source: Tables) -> DataFrame:
 
     deviations = compared.select("shipment_id", *(_deviation(name).alias(f"{name}_deviation") for name in measures))
     sizes = {name: F.abs(f"{name}_deviation") for name in measures}
-    largest = F.greatest(*(F.when(size > 0, F.struct(size.alias("size"), F.lit(name).alias("name"))) for name, size in sizes.items()))
+    largest = F.greatest(*(F.when(size > 0, record(size=size, name=F.lit(name))) for name, size in sizes.items()))
     return deviations.select(
         "shipment_id",
         F.sqrt(sum(or_zero(size * size) for size in sizes.values())).alias("anomaly_score"),
@@ -65,7 +66,7 @@ def anomaly_scores(source: Tables) -> DataFrame:
 def _norm(measure: str) -> Column:
     quantiles = F.percentile_approx(measure, [0.05, 0.5, 0.95], 1000)
     spread = F.greatest((quantiles[2] - quantiles[0]) / _NORMAL_SPAN, F.lit(_MIN_SPREAD))
-    return F.struct(F.count(measure).alias("peers"), quantiles[1].alias("median"), spread.alias("spread"))
+    return record(peers=F.count(measure), median=quantiles[1], spread=spread)
 
 
 def _deviation(measure: str) -> Column:

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.functions import clock
+from haulhouse.functions import clock, named
 from haulhouse.functions.amounts import TONS, or_zero
 from haulhouse.learning.regression import fit_linear, predict
 from haulhouse.model import views
@@ -40,7 +40,7 @@ def regional_tonnage(source: Tables, start: date, weeks: int = 12) -> DataFrame:
 
     shares = history.groupBy("destination_region").agg((recent_tons / all_recent_tons).alias("share"))
     ahead = shares.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1)))).withColumns(terms)
-    year_earlier = weekly.select("destination_region", (F.col("week") + 52).alias("week"), F.col("tons").alias("tons_then"))
+    year_earlier = weekly.select("destination_region", *named(week=F.col("week") + 52, tons_then="tons"))
     return (
         predict(curve, ahead, "total")
         .join(weekly, ["destination_region", "week"], "left")
@@ -57,8 +57,8 @@ def regional_tonnage(source: Tables, start: date, weeks: int = 12) -> DataFrame:
 
 def _weekly_tons(source: Tables, start: date) -> DataFrame:
     """Tonnes by named region and ``week``, counted from ``start``. A shipment counts once in each of its regions."""
-    named = views.route_destinations(source).filter(F.isnotnull("destination_region"))
-    regions = source["shipment_routes"].join(named, "route_id").select("shipment_id", "destination_region").distinct()
+    routes = views.route_destinations(source).filter(F.isnotnull("destination_region"))
+    regions = source["shipment_routes"].join(routes, "route_id").select("shipment_id", "destination_region").distinct()
     week = F.floor(F.datediff(clock.day_of("departed_at"), clock.day_literal(start)) / 7).cast("int")
     return (
         views.departures(source["shipments"])

@@ -21,7 +21,8 @@ def trip_hours_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted risk of a late arrival, and the outcome, for the trips planned after the training period."""
-    return _train_store_and_score(spark, data_dir, LateArrivalModel).select("shipment_id", "is_late", "late_probability")
+    scored = _train_store_and_score(spark, data_dir, LateArrivalModel)
+    return scored.select("shipment_id", "is_late", "late_probability")
 
 
 def fuel_cost_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,9 @@ def shipment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.anomaly_scores(Extract(spark, data_dir))
 
 
-def _train_store_and_score(spark: SparkSession, data_dir: str, kind: type[TripHoursModel | LateArrivalModel]) -> DataFrame:
+def _train_store_and_score(
+    spark: SparkSession, data_dir: str, kind: type[TripHoursModel | LateArrivalModel]
+) -> DataFrame:
     extract, store = Extract(spark, data_dir), scratch_store(spark)
     finished = materialize(booking_features(views.trips(extract["shipments"]), extract))
     is_training = F.col("planned_departure") < midnight(MODEL_CUTOFF)

@@ -9,6 +9,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulhouse.functions import record
 from haulhouse.functions.amounts import or_zero
 from haulhouse.functions.clock import midnight
 from haulhouse.model.table import Tables
@@ -38,21 +39,25 @@ def suggest_cargo(source: Tables, cutoff: date, suggestions: int = 3) -> DataFra
     catalogue = _literal(types, "array<string>")
 
     loads = F.map_from_entries(F.collect_list(F.struct("cargo_type_id", "loads")))
+    shares = F.transform(catalogue, lambda cargo: or_zero(F.col("loads")[cargo]) / F.col("all_loads"))
     mixes = materialize(
         usage.groupBy("customer_id")
         .agg(loads.alias("loads"), F.sum("loads").alias("all_loads"))
-        .select("customer_id", F.transform(catalogue, lambda t: or_zero(F.col("loads")[t]) / F.col("all_loads")).alias("mix"))
+        .select("customer_id", shares.alias("mix"))
     )
 
     def candidate(chances: Column, place: Column) -> Column:
         score = F.aggregate(F.zip_with("mix", chances, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-        ranked = F.struct((-score).alias("order"), catalogue[place].alias("cargo_type_id"))
+        ranked = record(order=-score, cargo_type_id=catalogue[place])
         return F.when(F.col("mix")[place] == 0, ranked)
 
     chances_of_reaching = _literal(_walk(mixes, len(types)).T.tolist(), "array<array<double>>")
     best = F.slice(F.sort_array(F.array_compact(F.transform(chances_of_reaching, candidate))), 1, suggestions)
     return mixes.select("customer_id", F.posexplode(best)).select(
-        "customer_id", (F.col("pos") + 1).alias("suggestion_rank"), "col.cargo_type_id", F.abs("col.order").alias("score")
+        "customer_id",
+        (F.col("pos") + 1).alias("suggestion_rank"),
+        "col.cargo_type_id",
+        F.abs("col.order").alias("score"),
     )
 
 

@@ -51,6 +51,7 @@ def _fit(rows: DataFrame, estimator: Estimator, numbers: Sequence[str], labels:
     columns = ", ".join(f"{formula} AS {name}" for name, formula in filled.items())
     stages = [SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")]
     if labels:
-        stages.append(FeatureHasher(numFeatures=_HASH_BUCKETS, inputCols=labels, categoricalCols=labels, outputCol="hashed"))
+        hasher = FeatureHasher(numFeatures=_HASH_BUCKETS, inputCols=labels, categoricalCols=labels, outputCol="hashed")
+        stages.append(hasher)
     stages.append(VectorAssembler(inputCols=[*filled, *(["hashed"] if labels else [])], outputCol="features"))
     return Pipeline(stages=[*stages, estimator]).fit(rows)

@@ -13,6 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulhouse.functions import record
 from haulhouse.functions.amounts import or_zero
 from haulhouse.functions.clock import elapsed_hours
 from haulhouse.learning.features import clipped, with_routes_and_vehicle
@@ -36,7 +37,8 @@ _MAX_PACE = 1.5
 def booking_features(shipments: DataFrame, source: Tables) -> DataFrame:
     """The models' inputs for the shipments that have a plan, next to their outcomes if there are any yet."""
     planned = shipments.filter(F.col("planned_arrival") > F.col("planned_departure"))
-    zones = source["routes"].join(views.places(source, "destination"), "destination_id").select("route_id", "destination_zone")
+    destinations = source["routes"].join(views.places(source, "destination"), "destination_id")
+    zones = destinations.select("route_id", "destination_zone")
     planned_hours = elapsed_hours("planned_departure", "planned_arrival")
     return (
         with_routes_and_vehicle(planned, source)
@@ -77,7 +79,7 @@ class TripHoursModel:
             predict(regression, finished, "typical_pace")
             .select(F.posexplode(F.array(*_HABITS_OF)).alias("kind", "id"), _surprise().alias("surprise"))
             .groupBy("kind", "id")
-            .agg(F.struct(F.sum("surprise").alias("surprise"), F.count("*").alias("trips")).alias("record"))
+            .agg(record(surprise=F.sum("surprise"), trips=F.count("*")).alias("habit"))
         )
         return cls(regression, materialize(habits))
 
@@ -92,7 +94,8 @@ class TripHoursModel:
 
     def score(self, bookings: DataFrame) -> DataFrame:
         """Adds ``predicted_hours``."""
-        return self.with_expected_pace(bookings).withColumn("predicted_hours", F.col("planned_hours") * F.exp("expected_pace"))
+        predicted_hours = F.col("planned_hours") * F.exp("expected_pace")
+        return self.with_expected_pace(bookings).withColumn("predicted_hours", predicted_hours)
 
     def with_expected_pace(self, bookings: DataFrame, *, trained_on: bool = False) -> DataFrame:
         """Adds ``expected_pace``. Rows that the model was ``trained_on`` are left out of their own habits."""
@@ -100,9 +103,9 @@ class TripHoursModel:
         own_surprise, own_trips = (_surprise(), 1) if trained_on else (0, 0)
         pace = F.col("typical_pace")
         for kind, column in enumerate(_HABITS_OF):
-            records = self.habits.filter(F.col("kind") == kind).select("id", "record").toDF(column, f"{column}_record")
-            rows, record = rows.join(records, column, "left"), F.col(f"{column}_record")
-            pace += or_zero((record["surprise"] - own_surprise) / (record["trips"] - own_trips + _PRIOR_TRIPS))
+            habits = self.habits.filter(F.col("kind") == kind).select("id", "habit").toDF(column, f"{column}_habit")
+            rows, habit = rows.join(habits, column, "left"), F.col(f"{column}_habit")
+            pace += or_zero((habit["surprise"] - own_surprise) / (habit["trips"] - own_trips + _PRIOR_TRIPS))
         return rows.select(*bookings.columns, clipped(pace, -_MAX_PACE, _MAX_PACE).alias("expected_pace"))
 
 

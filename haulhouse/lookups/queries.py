@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from haulhouse.changes.feed import distinct_records
 from haulhouse.defaults import EXTRACT_DAY
-from haulhouse.functions import clock
+from haulhouse.functions import clock, named
 from haulhouse.functions.amounts import MONEY, TONS, guarded_ratio, total_cost
 from haulhouse.functions.text import full_name, label, plain_number
 from haulhouse.model import views
@@ -170,7 +170,7 @@ def warehouse_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last load date whose calendar still covers each departure, and the days from the extract until then."""
     last_day = F.date_add(clock.day_of("departed_at"), FIVE_YEARS - 1)
     days_left = F.datediff(last_day, clock.day_literal(EXTRACT_DAY))
-    return _departures(spark, data_dir).select("shipment_id", last_day.alias("last_load_date"), days_left.alias("days_left"))
+    return _departures(spark, data_dir).select("shipment_id", *named(last_load_date=last_day, days_left=days_left))
 
 
 # Departures over time
@@ -192,7 +192,8 @@ def monthly_departures(spark: SparkSession, data_dir: str) -> DataFrame:
 def departures_by_month_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures per month in the order of the star's reports: by year, then alphabetically."""
     keys = [F.year("departed_at").alias("year"), clock.month_name("departed_at").alias("month_name")]
-    return _departures(spark, data_dir).groupBy(*keys).agg(F.count("*").alias("departures")).orderBy("year", "month_name")
+    counted = _departures(spark, data_dir).groupBy(*keys).agg(F.count("*").alias("departures"))
+    return counted.orderBy("year", "month_name")
 
 
 def departures_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,7 +296,8 @@ def customers_by_seniority(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_customers(spark: SparkSession, data_dir: str, ranks: int = 3) -> DataFrame:
     """Each month's customers with the most departures, ties kept."""
     by_month = _departures(spark, data_dir).groupBy(clock.year_month("departed_at").alias("year_month"), "customer_id")
-    return top_with_ties(by_month.agg(F.count("*").alias("departures")), ["year_month"], "departures", ranks, "customer_rank")
+    counted = by_month.agg(F.count("*").alias("departures"))
+    return top_with_ties(counted, ["year_month"], "departures", ranks, "customer_rank")
 
 
 # The change feed
@@ -304,7 +306,8 @@ def top_customers(spark: SparkSession, data_dir: str, ranks: int = 3) -> DataFra
 def reported_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed record's departure as it was sent and as a time, which is null unless it is well-formed."""
     records = distinct_records(Extract(spark, data_dir)["shipment_feed"])
-    return records.select("feed_id", label("departed_at", "sent_text"), clock.parse_minute("departed_at").alias("departed_at"))
+    departed_at = clock.parse_minute("departed_at").alias("departed_at")
+    return records.select("feed_id", label("departed_at", "sent_text"), departed_at)
 
 
 def bookings_by_planned_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,9 @@ SELECT *, (rank() OVER (PARTITION BY year_month ORDER BY legs DESC))::INT AS reg
 FROM (SELECT {_YEAR_MONTH}, destination_region, count(*) AS legs FROM deliveries WHERE departed_at NOTNULL GROUP BY ALL)
 """
 
-SHIPMENTS_UNDER_WAY = "SELECT shipment_id, plate, departed_at, planned_arrival FROM shipments WHERE status = 'En Camino'"
+SHIPMENTS_UNDER_WAY = """
+SELECT shipment_id, plate, departed_at, planned_arrival FROM shipments WHERE status = 'En Camino'
+"""
 
 BOOKING_QUEUE = """
 SELECT shipment_id, customer_id, plate FROM shipments WHERE status = 'Agendado'

@@ -53,7 +53,9 @@ def route_destinations(source: Tables) -> DataFrame:
     return located.select("route_id", "destination_region")
 
 
-def located_routes(source: Tables, origins: DataFrame | None = None, destinations: DataFrame | None = None) -> DataFrame:
+def located_routes(
+    source: Tables, origins: DataFrame | None = None, destinations: DataFrame | None = None
+) -> DataFrame:
     """Routes whose two ends are known, with the :func:`places` of both.
 
     ``origins`` and ``destinations`` may hold further columns for some ``origin_id`` or ``destination_id``.

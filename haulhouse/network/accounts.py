@@ -33,4 +33,4 @@ def identity_groups(source: Tables) -> DataFrame:
             or_zero(F.sum("count")).alias("firm_shipments"),
         )
     )
-    return lookup(clusters, firms, ["cluster"]).select(F.col("node").alias("customer_id"), "firm_id", "firm_accounts", "firm_shipments")
+    return lookup(clusters, firms, ["cluster"]).drop("cluster").withColumnRenamed("node", "customer_id")

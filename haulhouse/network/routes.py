@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulhouse.functions import named, record
 from haulhouse.functions.amounts import or_zero
 from haulhouse.model import views
 from haulhouse.model.table import Tables
@@ -18,7 +19,7 @@ def components(source: Tables) -> DataFrame:
     """Each location's connected part of the network, ignoring direction: its smallest id and its size."""
     clusters = connected_components(_nodes(source), _edges(source))
     parts = clusters.groupBy("cluster").agg(F.min("node").alias("component_id"), F.count("*").alias("component_size"))
-    return lookup(clusters, parts, ["cluster"]).select(F.col("node").alias("location_id"), "component_id", "component_size")
+    return lookup(clusters, parts, ["cluster"]).drop("cluster").withColumnRenamed("node", "location_id")
 
 
 def hub_distances(source: Tables) -> DataFrame:
@@ -28,17 +29,17 @@ def hub_distances(source: Tables) -> DataFrame:
     second copy of the network with every route reversed.
     """
 
-    def node(location: str, outbound: bool | Column) -> Column:
-        return F.struct(F.col(location).alias("location_id"), F.lit(outbound).alias("outbound"))
+    def node(location: str, outbound: bool) -> Column:
+        return record(location_id=location, outbound=F.lit(outbound))
 
     def edge(src: str, dst: str, outbound: bool) -> Column:
-        return F.struct(node(src, outbound).alias("src"), node(dst, outbound).alias("dst"))
+        return record(src=node(src, outbound), dst=node(dst, outbound))
 
     roads = materialize(_measured_edges(source))
     hub = roads.groupBy("src").count().orderBy(F.desc("count"), "src").limit(1)
     reached = nearest_sources(
         roads.select(F.inline(F.array(edge("src", "dst", True), edge("dst", "src", False))), "length"),
-        hub.select(F.explode(F.array(node("src", True), node("src", False))).alias("node"), F.col("src").alias("source")),
+        hub.select(named(node=F.explode(F.array(node("src", True), node("src", False))), source="src")),
     )
     outbound = F.col("node.outbound")
     distances = reached.groupBy("node.location_id").agg(
@@ -52,9 +53,10 @@ def hub_distances(source: Tables) -> DataFrame:
 def center_catchments(source: Tables) -> DataFrame:
     """For each customer, the center that reaches it over the shortest chain of routes, and that distance."""
     centers = source["centers"].join(source["locations"], "location_id", "left_semi")
-    reached = nearest_sources(_measured_edges(source), centers.select("location_id", "center_id").toDF("node", "source"))
-    nearest = reached.select("node", "source", "distance").toDF("location_id", "center_id", "distance_km")
-    return source["freight_customers"].join(nearest, "location_id", "left").select("customer_id", "center_id", "distance_km")
+    reached = nearest_sources(_measured_edges(source), centers.select(named(node="location_id", source="center_id")))
+    nearest = reached.select(named(location_id="node", center_id="source", distance_km="distance"))
+    served = source["freight_customers"].join(nearest, "location_id", "left")
+    return served.select("customer_id", "center_id", "distance_km")
 
 
 def location_importance(source: Tables) -> DataFrame:
@@ -74,16 +76,16 @@ def territories(source: Tables, resolution: float = 1.0) -> DataFrame:
     # An unused route weighs too little to draw a border, but enough to attach a location that has no other.
     clusters = communities(_nodes(source), traffic.withColumn("weight", or_zero("weight") * 100 + 1), resolution)
     legs = (
-        traffic.join(clusters.select("node", "cluster").toDF("src", "cluster"), "src")
-        .join(clusters.select("node", "cluster").toDF("dst", "far_cluster"), "dst")
+        traffic.join(clusters.toDF("src", "cluster"), "src")
+        .join(clusters.toDF("dst", "far_cluster"), "dst")
         .groupBy("cluster")
         .agg(
             F.sum("weight").alias("legs"),
             F.sum(F.when(F.col("cluster") == F.col("far_cluster"), F.col("weight"))).alias("internal_legs"),
         )
     )
-    named = clusters.groupBy("cluster").agg(F.min("node").alias("territory_id"), F.count("*").alias("territory_size"))
-    return lookup(clusters, named.join(legs, "cluster", "left"), ["cluster"]).select(
+    sizes = clusters.groupBy("cluster").agg(F.min("node").alias("territory_id"), F.count("*").alias("territory_size"))
+    return lookup(clusters, sizes.join(legs, "cluster", "left"), ["cluster"]).select(
         F.col("node").alias("location_id"),
         "territory_id",
         "territory_size",
@@ -95,7 +97,7 @@ def territories(source: Tables, resolution: float = 1.0) -> DataFrame:
 def itineraries(source: Tables) -> DataFrame:
     """Each shipment's known routes in travel order, with the distance so far, if they form a single chain."""
     routes = source["routes"].select(
-        "route_id", F.col("origin_id").alias("src"), F.col("destination_id").alias("dst"), or_zero("distance_km").alias("length")
+        "route_id", *named(src="origin_id", dst="destination_id", length=or_zero("distance_km"))
     )
     legs = source["shipment_routes"].join(routes, "route_id").join(source["shipments"], "shipment_id", "left_semi")
     return order_chains(legs, "shipment_id").select(
@@ -112,7 +114,8 @@ def _nodes(source: Tables) -> DataFrame:
 
 
 def _edges(source: Tables) -> DataFrame:
-    return views.located_routes(source).select("route_id", "origin_id", "destination_id", "distance_km").toDF("route_id", "src", "dst", "length")
+    ends = named(src="origin_id", dst="destination_id", length="distance_km")
+    return views.located_routes(source).select("route_id", *ends)
 
 
 def _measured_edges(source: Tables) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulhouse.functions import named, record
 from haulhouse.functions.amounts import or_zero
 from haulhouse.operators.combine import lookup
 from haulhouse.sources.scratch import materialize
@@ -33,12 +34,12 @@ def _ranked_paths(edges: DataFrame, group: str) -> DataFrame:
     """``position`` and ``total_length`` by ``group`` and ``dst``, for the groups that are paths."""
     stretches = materialize(
         lookup(edges, _path_starts(edges, group), [group]).select(
-            group, "size", "start", "src", "dst", F.lit(1).alias("position"), F.col("length").cast("long").alias("total_length")
+            group, "size", "start", "src", "dst", *named(position=F.lit(1), total_length=F.col("length").cast("long"))
         )
     )
     longest = stretches.agg(F.max("size")).first()[0] or 1
     for _ in range((longest - 1).bit_length()):
-        earlier = stretches.select(group, F.col("dst").alias("src"), F.struct("src", "position", "total_length").alias("earlier"))
+        earlier = stretches.select(group, *named(src="dst", earlier=F.struct("src", "position", "total_length")))
         stretches = materialize(
             stretches.join(earlier, [group, "src"], "left")
             .withColumns(
@@ -58,7 +59,7 @@ def _ranked_paths(edges: DataFrame, group: str) -> DataFrame:
 
 def _path_starts(edges: DataFrame, group: str) -> DataFrame:
     """The ``start`` of each group that neither branches nor joins and has exactly one node that no edge enters."""
-    ends = F.array(*(F.struct(F.col(end).alias("node"), F.lit(end == "dst").alias("enters")) for end in ("src", "dst")))
+    ends = F.array(record(node="src", enters=F.lit(False)), record(node="dst", enters=F.lit(True)))
     is_start = F.col("entries") == 0
     return (
         edges.select(group, F.inline(ends))

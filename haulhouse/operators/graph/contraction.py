@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulhouse.functions import record
 from haulhouse.operators.combine import lookup
 from haulhouse.sources.scratch import Loop
 
@@ -20,7 +21,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
 
     def luckiest_nearby(graph: DataFrame, step: int) -> DataFrame:
-        own, other = (F.struct(F.xxhash64(F.lit(step), end).alias("draw"), F.col(end).alias("node")) for end in ("src", "dst"))
+        own, other = (record(draw=F.xxhash64(F.lit(step), end), node=end) for end in ("src", "dst"))
         adjacent = graph.groupBy("dst").agg(F.min(F.least(own, other)).alias("winner"))
         two_away = lookup(graph, adjacent, ["dst"]).groupBy("src").agg(F.min("winner")["node"])
         return two_away.toDF("node", "cluster")
@@ -39,7 +40,7 @@ def communities(nodes: DataFrame, edges: DataFrame, resolution: float = 1.0) ->
     def best_partners(graph: DataFrame, _: int) -> DataFrame:
         volumes = graph.groupBy("src").agg(F.sum("weight").cast("double").alias("src_volume"))
         gain = F.col("weight") - resolution * F.col("src_volume") * F.col("dst_volume") / total_volume
-        size, partner_size = (F.struct(F.col(f"{end}_volume").alias("volume"), F.col(end).alias("node")) for end in ("src", "dst"))
+        size, partner_size = (record(volume=f"{end}_volume", node=end) for end in ("src", "dst"))
         wishes = (
             lookup(lookup(graph, volumes, ["src"]), volumes.toDF("dst", "dst_volume"), ["dst"])
             .filter((F.col("src") != F.col("dst")) & (gain > 0))
@@ -54,7 +55,9 @@ def communities(nodes: DataFrame, edges: DataFrame, resolution: float = 1.0) ->
     return _contract(nodes, edges, best_partners, keep_loops=True)
 
 
-def _contract(nodes: DataFrame, edges: DataFrame, choose: Callable[[DataFrame, int], DataFrame], keep_loops: bool) -> DataFrame:
+def _contract(
+    nodes: DataFrame, edges: DataFrame, choose: Callable[[DataFrame, int], DataFrame], keep_loops: bool
+) -> DataFrame:
     """Merge each ``node`` into the ``cluster`` that ``choose`` names, until it names none."""
 
     def simplified(graph: DataFrame) -> DataFrame:
@@ -62,7 +65,7 @@ def _contract(nodes: DataFrame, edges: DataFrame, choose: Callable[[DataFrame, i
         return kept.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
     loop = Loop(edges.sparkSession)
-    both_ways = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    both_ways = F.array(record(src="src", dst="dst"), record(src="dst", dst="src"))
     graph = loop.save("graph", simplified(edges.select(F.inline(both_ways), "weight")))
     history = [loop.save("merges 0", choose(graph, 0))]
     while not history[-1].isEmpty():

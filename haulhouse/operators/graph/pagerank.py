@@ -70,7 +70,8 @@ def _least_residual_weights(terms: DataFrame) -> np.ndarray | None:
     Plain iteration, which adds all of each, always converges; it takes over if this ever stalls.
     """
     values = F.array(*_TERMS)
-    products = terms.select(F.posexplode(values), *_TERMS).groupBy("pos").agg(*(F.sum(F.col("col") * F.col(t)) for t in _TERMS))
+    by_term = terms.select(F.posexplode(values), *_TERMS).groupBy("pos")
+    products = by_term.agg(*(F.sum(F.col("col") * F.col(term)) for term in _TERMS))
     gram = np.array([row[1:] for row in sorted(products.collect())])
 
     # Adding term i to x takes (term i - term i+1) off the residual.

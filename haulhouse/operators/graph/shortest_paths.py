@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulhouse.functions import record
 from haulhouse.operators.combine import lookup
 from haulhouse.sources.scratch import Loop
 
@@ -20,7 +21,7 @@ _MAX_EDGES_TO_BYPASS = 6
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """For each ``node`` that can be reached: its least ``distance`` from a source, that ``source`` and the ``legs`` between.
+    """Each reachable ``node`` with its least ``distance`` from a source, that ``source`` and the ``legs`` between.
 
     ``edges`` lead from ``src`` to ``dst`` and have a positive whole ``length``. ``sources`` place each
     ``source`` at a ``node``. Ties go to the smallest source, and then to the fewest legs.
@@ -30,7 +31,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """
     loop = Loop(edges.sparkSession)
     zero = F.lit(0).cast("long")
-    skeleton = loop.save("skeleton", _shortest(edges.select("src", "dst", F.col("length").cast("long"), F.lit(1).alias("legs"))))
+    single_legs = edges.select("src", "dst", F.col("length").cast("long"), F.lit(1).alias("legs"))
+    skeleton = loop.save("skeleton", _shortest(single_legs))
     reached = loop.save("reached", sources.select("node", _offer(zero, F.col("source"), F.lit(0), F.lit(True))))
 
     # An edge of no length from each node to itself carries its best offer along, so a hop reads the state once.
@@ -54,13 +56,13 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
 def _offer(distance: Column, source: Column, legs: Column, is_new: Column) -> Column:
     """The smallest offer is the best. Of two equal ones, that is the one the node already had."""
-    fields = {"distance": distance, "source": source, "legs": legs, "is_new": is_new}
-    return F.struct(*(value.alias(name) for name, value in fields.items())).alias("best")
+    return record(distance=distance, source=source, legs=legs, is_new=is_new).alias("best")
 
 
 def _shortest(edges: DataFrame) -> DataFrame:
     """Of parallel edges, the shortest."""
-    return edges.groupBy("src", "dst").agg(F.min(F.struct("length", "legs")).alias("cost")).select("src", "dst", "cost.*")
+    cheapest = edges.groupBy("src", "dst").agg(F.min(F.struct("length", "legs")).alias("cost"))
+    return cheapest.select("src", "dst", "cost.*")
 
 
 def _bypass_some_nodes(edges: DataFrame, draw: int) -> DataFrame:

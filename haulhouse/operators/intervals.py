@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulhouse.functions import named
 from haulhouse.functions.clock import epoch_seconds
 
 # Bins are 15 minutes wide, or 8 times as wide as the next narrower ones. Twelve widths span any timestamp range.
@@ -35,8 +36,8 @@ def overlapping_pairs(intervals: DataFrame, group: str, key: str, start: str, en
     widths = F.lit([row.width for row in spans.select("width").distinct().collect()]).cast("array<long>")
 
     first_bin, last_bin = (F.floor(F.col(edge) / F.col("width")) for edge in ("first", "last"))
-    filed = spans.select(group, "width", F.explode(F.sequence(first_bin, last_bin)).alias("bin"), F.col("span").alias("a"))
-    starts = spans.withColumn("width", F.explode(widths)).select(group, "width", first_bin.alias("bin"), F.col("span").alias("b"))
+    filed = spans.select(group, "width", *named(bin=F.explode(F.sequence(first_bin, last_bin)), a="span"))
+    starts = spans.withColumn("width", F.explode(widths)).select(group, "width", *named(bin=first_bin, b="span"))
 
     earlier, later = F.col("a"), F.col("b")
     return (

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from haulhouse.functions import clock
 from haulhouse.model import views
 from haulhouse.model.table import Field, Table, Tables
-from haulhouse.operators.conform import is_missing
 
 # 2^14 registers: a standard error of 0.8% from at most 16 KB.
 _HLL_BITS = 14

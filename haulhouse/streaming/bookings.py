@@ -73,7 +73,8 @@ def match_departures(inbox: Inbox, store: Store, within_days: int = 7) -> None:
     bookings = side("booking", F.col("op") == INSERT)
     departures = side("departure", (F.col("op") == UPDATE) & (F.col("status") == UNDER_WAY))
     booked, departed = F.col("booking_time"), F.col("departure_time")
-    matches = [F.col("booking_of") == F.col("departure_of"), departed >= booked, departed <= booked + clock.hours(24 * within_days)]
+    deadline = booked + clock.hours(24 * within_days)
+    matches = [F.col("booking_of") == F.col("departure_of"), departed >= booked, departed <= deadline]
     lead_hours = (F.unix_micros(departed) - F.unix_micros(booked)) / (clock.SECONDS_PER_HOUR * 1_000_000)
     pairs = bookings.join(departures, matches, "left").select(
         "booking_feed_id", "departure_feed_id", F.col("booking_of").alias("shipment_id"), lead_hours.alias("lead_hours")

@@ -77,7 +77,7 @@ def drain(stream: DataFrame, store: Store, write: Callable[[DataFrame], None]) -
 
 
 def replay(feed: DataFrame, job: Job, store: Store, deliveries: int = 3) -> Store:
-    """Backfill ``store`` from an archived feed, running ``job`` after each of several deliveries in order of receipt."""
+    """Backfill ``store`` from an archived feed: deliver it in order of receipt, running ``job`` after each part."""
     # Adaptive execution does not resize stateful streams, and every partition writes files in every batch.
     most_partitions = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
     partitions = min(2 + feed.count() // _RECORDS_PER_STATE_PARTITION, most_partitions)

@@ -32,7 +32,7 @@ LEDGER = "ledger"
 TOTALS = "totals"
 REPORT = "report"
 
-_FEED_COLUMNS = ["feed_id", "changed_at", "op", "shipment_id", "customer_id", "plate", "departed_at", "toll_cost", "route_ids"]
+_FEED_COLUMNS = "feed_id changed_at op shipment_id customer_id plate departed_at toll_cost route_ids".split()
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,8 @@ class LiveReport:
         store.upsert(TOTALS, self._net(carried.unionByName(entries.drop("shipment_id")), *self.cell), cells)
 
         sections = entries.select(*self.section).distinct()
-        store.upsert(REPORT, self.draw(store[TOTALS].join(sections, list(self.section), "left_semi"), master_data), sections)
+        affected_totals = store[TOTALS].join(sections, list(self.section), "left_semi")
+        store.upsert(REPORT, self.draw(affected_totals, master_data), sections)
 
     def _net(self, rows: DataFrame, *by: str) -> DataFrame:
         """The sums of the amounts, without the groups in which they all cancel out."""

@@ -78,7 +78,8 @@ GROUP BY ALL
 BOOKING_SESSIONS = f"""
 WITH {_BOOKINGS},
 gaps AS (
-    SELECT *, changed_at > lag(changed_at) OVER (PARTITION BY customer_id ORDER BY changed_at) + INTERVAL 4 HOUR AS opens
+    SELECT *,
+           changed_at > lag(changed_at) OVER (PARTITION BY customer_id ORDER BY changed_at) + INTERVAL 4 HOUR AS opens
     FROM booked),
 numbered AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY customer_id ORDER BY changed_at) AS burst FROM gaps)
 SELECT customer_id, min(changed_at) AS first_at, max(changed_at) AS last_at, {_BOOKING_TOTALS}

@@ -67,13 +67,14 @@ def shipment_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_shipment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipment fact, with its four dimension keys resolved again for reading."""
     star = extract_star(spark, data_dir, model.FACT_SHIPMENT)
+    identifiers = ["shipment_key", "shipment_id", "departure_date", "customer_id", "plate", "route_id"]
     return (
         facts.dated_fact(star)
         .join(star["dim_customer"], "customer_key")
         .join(star["dim_vehicle"], "vehicle_key")
         .join(star["dim_route"], "route_key")
         .withColumnRenamed("date", "departure_date")
-        .select("shipment_key", "shipment_id", "departure_date", "customer_id", "plate", "route_id", "origin_center", *facts.MEASURES)
+        .select(*identifiers, "origin_center", *facts.MEASURES)
     )
 
 

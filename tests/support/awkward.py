@@ -34,8 +34,10 @@ _BAD_TIMES = [
 ]
 
 _NOTES = [None, "", " ", ' say "hi", twice ', "back\\slash\\", '\\"', '""', "a\nb", "a\r\nb\r", "\n", "#1 🚚", "ñ" * 251]
+_NAMES = ["Peña", "PEÑA", " peña ", "Pena", "Peñas", "Pea", "ePña", "Peñaa", "P🚚ña", "a", "b", " ", "", None]
 _STATUSES = ["Agendado", "En Camino", "En Camino", "Entregado", "Anulado", "EN CAMINO", "Agendado ", "", None]
-_ROLES = ["Conductor Principal"] * 4 + ["Acompañante"] * 2 + ["Acompañante", "conductor principal", "", None]
+_MISSPELT_ROLES = ["Acompan\N{COMBINING TILDE}ante", "conductor principal", "", None]
+_ROLES = ["Conductor Principal"] * 4 + ["Acompañante"] * 2 + _MISSPELT_ROLES
 
 
 def awkward_tables(seed: int) -> dict[str, list]:
@@ -56,7 +58,9 @@ class _Builder:
     def tables(self) -> dict[str, list]:
         ids, pick, refer, label = self.ids, self.pick, self.refer, self.label
         return {
-            "locations": [(i, label("Calle"), label("Ñuble"), label("Norte", "Sur", "Ñuble"), label("Rural")) for i in ids["L"]],
+            "locations": [
+                (i, label("Calle"), label("Ñuble"), label("Norte", "Sur", "Ñuble"), label("Rural")) for i in ids["L"]
+            ],
             "centers": [(i, refer("L"), label("Patio", "Bodega", "Muelle")) for i in ids["H"]],
             "cargo_types": [(i, label("Fruta", "Áridos")) for i in ids["G"]],
             "freight_customers": [self.customer(i) for i in ids["K"]],
@@ -89,7 +93,7 @@ class _Builder:
         return value if self.random.random() < 0.9 else None
 
     def customer(self, customer_id: str) -> tuple:
-        name = self.pick(["Peña", "PEÑA", " peña ", "Pena", "Peñas", "Pea", "ePña", "Peñaa", "P🚚ña", "a", "b", " ", "", None])
+        name = self.pick(_NAMES)
         tax_id = self.pick([None, "", "7", "x1", "X1", *(f"n{n}" for n in range(20))])
         phone = self.pick([None, None, 0, 7, -(10**15), 10**15 - 1, *range(100, 125)])
         return customer_id, self.refer("L", 0.1), name, tax_id, phone, self.label("Taller", "Minera")

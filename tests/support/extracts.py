@@ -44,7 +44,16 @@ def shipment(shipment_id: str, departed_at: str | datetime | None = "2025-01-10
     return {"shipment_id": shipment_id, "customer_id": "K1", "plate": "P1", "departed_at": departed_at, **columns}
 
 
-def change(feed_id: int, op: str | None, shipment_id: str | None, changed_at: str = "2025-07-01 08:00", **columns) -> dict:
+def linked(*shipments: dict) -> dict:
+    """The shipments and their link tables, each shipment with the first route, cargo type and worker."""
+    firsts = {"shipment_routes": "T1", "shipment_cargo": "G1", "shipment_crew": "W1"}
+    links = {name: [(row["shipment_id"], first) for row in shipments] for name, first in firsts.items()}
+    return {"shipments": shipments, **links}
+
+
+def change(
+    feed_id: int, op: str | None, shipment_id: str | None, changed_at: str = "2025-07-01 08:00", **columns
+) -> dict:
     """A feed record, received at the moment of the change unless ``received_at`` says otherwise."""
     header = {"feed_id": feed_id, "op": op, "changed_at": changed_at, "received_at": changed_at}
     return header | {"shipment_id": shipment_id, "customer_id": "K1", "plate": "P1"} | columns

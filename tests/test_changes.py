@@ -20,7 +20,8 @@ def test_batches_may_come_in_any_order_again_or_after_a_failure(spark, awkward_d
     for batch in (late, early, late):
         merge.merge_batch(store, batch)
     assert_same_rows(store["shipments"], sql_rows(awkward_dir, sql.MERGED_SHIPMENTS))
-    assert_same_rows(store[merge.QUARANTINE].select("feed_id"), feed.unusable(source["shipment_feed"]).select("feed_id"))
+    unusable = feed.unusable(source["shipment_feed"])
+    assert_same_rows(store[merge.QUARANTINE].select("feed_id"), unusable.select("feed_id"))
 
 
 def test_a_merge_writes_only_the_changed_shipments(spark, extract, store):

@@ -21,10 +21,15 @@ def small_extract(folder: Path, fuel_cost: int = 10) -> str:
     return write_extract(
         folder,
         **MASTER_DATA,
-        shipments=[shipment("S1", weight_tons="2", fuel_cost=fuel_cost), shipment("S2", weight_tons="5", notes="x" * 501)],
+        shipments=[
+            shipment("S1", weight_tons="2", fuel_cost=fuel_cost),
+            shipment("S2", weight_tons="5", notes="x" * 501),
+        ],
         shipment_routes=[("S1", "T1"), ("S1", "T2"), ("S2", "T1")],
         shipment_cargo=[("S1", "G1"), ("S2", "G1")],
-        shipment_feed=[change(1, "I", "S3", departed_at="2025-07-01 08:00", weight_tons="7", route_ids=["T1"], cargo_type_ids=["G2"])],
+        shipment_feed=[
+            change(1, "I", "S3", departed_at="2025-07-01 08:00", weight_tons=7, route_ids=["T1"], cargo_type_ids=["G2"])
+        ],
     )
 
 
@@ -46,7 +51,8 @@ def test_a_full_run_and_the_next_days_changes(spark, tmp_path, capsys):
     haulhouse(f"roll-forward {batch} --warehouse {out}/star --as-of 2025-07-01 --days 400")
     haulhouse(f"compact {out}/star")
     haulhouse(f"publish-star --warehouse {out}/star --output {out}/reports --below-days 1")
-    assert published(spark, f"{out}/reports", "star_cargo_volume") == [("Norte", "Fruit", 2), ("Sur", "Timber", 7), ("Sur", "Fruit", 2)]
+    volume = published(spark, f"{out}/reports", "star_cargo_volume")
+    assert volume == [("Norte", "Fruit", 2), ("Sur", "Timber", 7), ("Sur", "Fruit", 2)]
     assert published(spark, f"{out}/reports", "star_underused_vehicles") == []
 
     haulhouse(f"folders {out}/reports")

@@ -6,7 +6,8 @@ from tests.support.compare import assert_same_rows, rows
 from tests.support.extracts import shipment
 
 # Made up to trip a CSV parser.
-HOSTILE_NOTES = ['"', '""', '","', ' "a" ', "\\", '\\"', "a\\", "\\n", "\r", "\r\n", "a\n\nb\n", "\t", "\0x", "﻿x", "null", "\\N"]
+QUOTES = ['"', '""', '","', ' "a" ', "\\", '\\"', "a\\", "\\n"]
+HOSTILE_NOTES = [*QUOTES, "\r", "\r\n", "a\n\nb\n", "\t", "\0x", "\N{BYTE ORDER MARK}x", "null", "\\N"]
 
 
 def export(store, source) -> str:
@@ -41,7 +42,8 @@ def test_records_that_do_not_parse_are_quarantined(store, tmp_path):
     # Deliberately corrupted: a word for a weight, an impossible date, and too few fields.
     broken = ["S2,K1,P1,,,,,heavy,,,,,,", "S3,K1,P1,2025-02-30 10:00,,,,,,,,,,", "S4,K1"]
     (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "sent.csv").write_text("\n".join([",".join(SHIPMENTS.columns), "S1,K1,P1,,,,,1.50,,,,,,", *broken, ""]))
+    lines = [",".join(SHIPMENTS.columns), "S1,K1,P1,,,,,1.50,,,,,,", *broken, ""]
+    (tmp_path / "in" / "sent.csv").write_text("\n".join(lines))
 
     assert rows(import_csv(store, str(tmp_path / "in"), SHIPMENTS), "shipment_id") == [("S1",)]
     quarantined = rows(store[QUARANTINE])

@@ -23,7 +23,8 @@ def test_label_nulls_only_empty_text(spark):
 
 def test_full_name_keeps_its_space_when_a_name_is_missing(spark):
     names = [("Ana", "Soto"), ("Ana", None), (None, "Soto"), (None, None)]
-    assert evaluate(spark, "first_name string, last_name string", text.full_name(), *names) == ["Ana Soto", "Ana ", " Soto", " "]
+    full_names = evaluate(spark, "first_name string, last_name string", text.full_name(), *names)
+    assert full_names == ["Ana Soto", "Ana ", " Soto", " "]
 
 
 def test_plain_number_drops_only_needless_zeros(spark):
@@ -40,7 +41,8 @@ def test_parse_minute_accepts_only_real_times_in_the_exact_form(spark):
 
 def test_hours_are_wall_clock_hours_across_daylight_saving_changes(spark):
     spans = [("2024-09-08 00:30", "2024-09-08 04:00"), ("2024-04-07 03:00", "2024-04-06 22:00")]
-    hours = evaluate(spark, "a timestamp_ntz, b timestamp_ntz", clock.elapsed_hours("a", "b"), *((at(a), at(b)) for a, b in spans))
+    times = [(at(start), at(end)) for start, end in spans]
+    hours = evaluate(spark, "a timestamp_ntz, b timestamp_ntz", clock.elapsed_hours("a", "b"), *times)
     assert hours == [3.5, -5.0]
 
 

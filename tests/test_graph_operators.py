@@ -35,7 +35,8 @@ def test_communities_follow_the_heavy_edges(spark):
 
 def shortest_paths(spark, edges: list[tuple], sources: list[tuple]) -> dict:
     found = nearest_sources(
-        spark.createDataFrame(edges, "src int, dst int, length int"), spark.createDataFrame(sources, "node int, source string")
+        spark.createDataFrame(edges, "src int, dst int, length int"),
+        spark.createDataFrame(sources, "node int, source string"),
     )
     return {node: tuple(best) for node, *best in rows(found)}
 
@@ -68,7 +69,8 @@ def test_pagerank_with_cycles_loops_parallel_edges_and_dead_ends(spark):
 def test_pagerank_still_converges_when_extrapolation_stalls(spark, monkeypatch):
     monkeypatch.setattr(pagerank_module, "_least_residual_weights", lambda terms: None)
     edges = [(0, 1, 1), (1, 0, 1), (2, 0, 1)]
-    assert scores(spark, 4, edges, damping=0.4) == pytest.approx(graphs.exact_pagerank([0, 1, 2, 3], edges, 0.4), rel=1e-7)
+    exact = graphs.exact_pagerank([0, 1, 2, 3], edges, damping=0.4)
+    assert scores(spark, 4, edges, damping=0.4) == pytest.approx(exact, rel=1e-7)
 
 
 def test_only_a_single_simple_path_is_put_in_order(cluster_like):

@@ -36,8 +36,10 @@ def is_amount(values: pd.Series) -> bool:
 def test_predicted_hours_beat_the_plan(spark, sample_dir):
     trips = table(queries.trip_hours_model(spark, sample_dir))
     spans = f"{hours('planned_departure', 'planned_arrival')}, {hours('departed_at', 'arrived_at')}"
-    assert_same_rows(trips.iloc[:, :3].values, sql_rows(sample_dir, f"WITH {TRIPS} SELECT shipment_id, {spans} {HELD_OUT_TRIPS}"))
-    model_error, plan_error = ((trips[guess] - trips.actual_hours).abs().median() for guess in ("predicted_hours", "planned_hours"))
+    held_out = sql_rows(sample_dir, f"WITH {TRIPS} SELECT shipment_id, {spans} {HELD_OUT_TRIPS}")
+    assert_same_rows(trips.iloc[:, :3].values, held_out)
+    model_error = (trips.predicted_hours - trips.actual_hours).abs().median()
+    plan_error = (trips.planned_hours - trips.actual_hours).abs().median()
     assert is_amount(trips.predicted_hours)
     assert model_error < 0.5 * plan_error
 
@@ -72,7 +74,8 @@ def test_a_stored_model_scores_bookings_that_have_no_outcome_yet(spark, awkward_
 def test_fuel_estimates_are_close_to_recorded_costs(spark, sample_dir):
     result = queries.fuel_cost_imputation(spark, sample_dir)
     wanted = f"""WITH {LEGS} SELECT shipment_id, sum(distance_km), fuel_cost FROM legs
-        WHERE distance_km > 0 AND departed_at NOTNULL AND (fuel_cost ISNULL OR fuel_cost > 0 AND year(departed_at) >= 2025)
+        WHERE distance_km > 0 AND departed_at NOTNULL
+          AND (fuel_cost ISNULL OR fuel_cost > 0 AND year(departed_at) >= 2025)
         GROUP BY ALL"""
     assert_same_rows(result.drop("estimated_cost"), sql_rows(sample_dir, wanted))
     costs = table(result)
@@ -82,7 +85,8 @@ def test_fuel_estimates_are_close_to_recorded_costs(spark, sample_dir):
 
 def test_the_forecast_beats_last_year(spark, sample_dir):
     weeks = table(queries.regional_tonnage_forecast(spark, sample_dir))
-    exact = f"""WITH {LEGS}, {DELIVERIES} SELECT destination_region, date_trunc('week', departed_at)::DATE, sum(weight_tons)
+    exact = f"""WITH {LEGS}, {DELIVERIES}
+        SELECT destination_region, date_trunc('week', departed_at)::DATE, sum(weight_tons)
         FROM (SELECT DISTINCT shipment_id, destination_region, departed_at, weight_tons FROM deliveries)
         WHERE weight_tons > 0 AND destination_region NOTNULL AND departed_at NOTNULL GROUP BY ALL"""
     tons = Counter({(region, monday): total for region, monday, total in sql_rows(sample_dir, exact)})
@@ -99,7 +103,8 @@ def test_the_forecast_beats_last_year(spark, sample_dir):
 
 def test_segments_are_tight_and_each_customer_is_near_its_own(spark, sample_dir):
     customers = table(queries.customer_segments(spark, sample_dir))
-    exact = """SELECT customer_id, count(*), avg(weight_tons), max(max(departed_at::DATE)) OVER () - max(departed_at::DATE)
+    exact = """
+        SELECT customer_id, count(*), avg(weight_tons), max(max(departed_at::DATE)) OVER () - max(departed_at::DATE)
         FROM shipments WHERE departed_at NOTNULL AND weight_tons > 0 GROUP BY customer_id"""
     assert_same_rows(customers.iloc[:, :4].values, sql_rows(sample_dir, exact))
 
@@ -196,8 +201,8 @@ def test_what_happened_later_changes_no_prediction(spark, awkward_dir, other_fut
 
 
 def test_without_any_history_the_models_still_answer(spark, tmp_path):
-    times = {"planned_departure": "2025-05-01 08:00", "planned_arrival": "2025-05-01 10:00", "arrived_at": "2025-05-01 11:00"}
-    only = shipment("S1", "2025-05-01 08:00", weight_tons="1", **times)
+    plan = {"planned_departure": "2025-05-01 08:00", "planned_arrival": "2025-05-01 10:00"}
+    only = shipment("S1", "2025-05-01 08:00", arrived_at="2025-05-01 11:00", weight_tons="1", **plan)
     folder = write_extract(tmp_path, **MASTER_DATA, shipments=[only], shipment_routes=[("S1", "T1")])
     assert rows(queries.trip_hours_model(spark, folder)) == [("S1", 2.0, 3.0, 2.0)]
     assert rows(queries.late_arrival_model(spark, folder)) == [("S1", True, 0.0)]

@@ -22,14 +22,16 @@ def roads(folder: str) -> list[tuple]:
 
 
 def legs(folder: str) -> list[tuple]:
-    return sql_rows(folder, f"SELECT origin_id, destination_id, 1 FROM {KNOWN_ROUTES} JOIN shipment_routes USING (route_id)")
+    linked = f"{KNOWN_ROUTES} JOIN shipment_routes USING (route_id)"
+    return sql_rows(folder, f"SELECT origin_id, destination_id, 1 FROM {linked}")
 
 
 def test_components(spark, data_dir):
     edges = sql_rows(data_dir, f"SELECT origin_id, destination_id FROM {KNOWN_ROUTES}")
     part = graphs.smallest_connected(locations(data_dir), edges)
     sizes = Counter(part.values())
-    assert_same_rows(queries.route_network_components(spark, data_dir), [(at, part[at], sizes[part[at]]) for at in part])
+    expected = [(at, part[at], sizes[part[at]]) for at in part]
+    assert_same_rows(queries.route_network_components(spark, data_dir), expected)
 
 
 def test_hub_distances(spark, data_dir):
@@ -50,7 +52,8 @@ def test_center_catchments(spark, data_dir):
     nearest = {at: (center, km) for at, (km, center, _) in graphs.dijkstra(roads(data_dir), centers).items()}
     customers = sql_rows(data_dir, "SELECT customer_id, location_id FROM freight_customers")
     assert_same_rows(
-        queries.center_catchments(spark, data_dir), [(customer, *nearest.get(at, (None, None))) for customer, at in customers]
+        queries.center_catchments(spark, data_dir),
+        [(customer, *nearest.get(at, (None, None))) for customer, at in customers],
     )
 
 

@@ -39,8 +39,9 @@ def test_conform_gives_any_table_its_declared_schema(spark, table):
 
 
 def test_conform_rounds_and_nulls_what_it_cannot_keep(spark):
-    given = spark.createDataFrame([("P1", "", "-1.005"), ("", " ", "1000")], "plate string, model string, capacity_tons string")
-    assert rows(conform(given, VEHICLES)) == [("P1", None, None, Decimal("-1.01"), None, None), (None, None, " ", None, None, None)]
+    schema = "plate string, model string, capacity_tons string"
+    given = spark.createDataFrame([("P1", "", "-1.005"), ("", " ", "1000")], schema)
+    assert rows(conform(given, VEHICLES), *given.columns) == [("P1", None, Decimal("-1.01")), (None, " ", None)]
 
 
 @pytest.mark.parametrize("files", [1, 7])

@@ -98,10 +98,15 @@ def test_lookup_splits_a_hot_key_that_a_plain_join_leaves_in_one_task(session):
 
 @pytest.mark.parametrize(
     ("table", "column"),
-    [("shipments", "customer_id"), ("shipments", "plate"), ("shipment_routes", "route_id"), ("shipment_crew", "worker_id")],
+    [
+        ("shipments", "customer_id"),
+        ("shipments", "plate"),
+        ("shipment_routes", "route_id"),
+        ("shipment_crew", "worker_id"),
+    ],
 )
 def test_the_star_load_splits_a_key_that_holds_a_third_of_the_rows(source, star, table, column):
-    hot = F.when(F.pmod(F.xxhash64("shipment_id"), F.lit(3)) == 0, source[table].first()[column]).otherwise(F.col(column))
+    hot = F.when(F.expr("xxhash64(shipment_id) % 3 = 0"), source[table].first()[column]).otherwise(F.col(column))
     skewed = {**source, table: source[table].withColumn(column, hot).repartition(8)}
     load = facts.crew_bridge(skewed, star) if column == "worker_id" else facts.fact_rows(skewed, star, JUNE)
     assert re.search(rf"Join\(skew=true\) \[[^]]*{column}", final_plan(load))
@@ -111,7 +116,8 @@ def test_bucketed_shipments_join_their_links_without_a_shuffle(spark, session, a
     reload_source(Extract(spark, awkward_dir), store, LoadOptions(buckets=4))
     report = source_reports.cost_per_ton(Store(session, store.root))
     assert "hashpartitioning(shipment_id" not in plan(report)
-    assert_same_rows(report, source_reports.cost_per_ton({name: spark.read.parquet(*store.folders(name)) for name in store}))
+    unbucketed = {name: spark.read.parquet(*store.folders(name)) for name in store}
+    assert_same_rows(report, source_reports.cost_per_ton(unbucketed))
 
 
 def test_a_bucketed_fact_joins_its_bridges_without_a_shuffle_even_after_changes(spark, session, awkward_dir, store):

@@ -12,7 +12,7 @@ from haulhouse.reports import source as source_reports
 from haulhouse.reports import star as star_reports
 from haulhouse.warehouse.calendar import Calendar
 from tests.support.compare import rows
-from tests.support.extracts import MASTER_DATA, shipment
+from tests.support.extracts import MASTER_DATA, linked, shipment
 
 
 @pytest.fixture
@@ -20,9 +20,7 @@ def models(spark, extract):
     """Builds both models. Unless told otherwise, each shipment has the first route, cargo type and worker."""
 
     def build(shipments: list[dict], **tables):
-        firsts = {"shipment_routes": "T1", "shipment_cargo": "G1", "shipment_crew": "W1"}
-        links = {name: [(row["shipment_id"], first) for row in shipments] for name, first in firsts.items()}
-        source = extract(shipments=shipments, **links | tables)
+        source = extract(**linked(*shipments) | tables)
         return source, partial_star(spark, source, Calendar(date(2025, 6, 30)), *STAR_TABLES)
 
     return build
@@ -37,7 +35,8 @@ def test_whole_weights_count_once_per_cargo_type_and_route(models):
         shipment_routes=[("S1", "T1"), ("S1", "T2"), ("S2", "T1"), ("S2", "T2"), ("S3", "T1")],
         shipment_cargo=[("S1", "G1"), ("S1", "G2"), ("S2", "G2"), ("S3", "G3")],
     )
-    expected = [("Sur", None, None), ("Sur", "Timber", 11), ("Sur", "Fruit", 10), (None, "Timber", 11), (None, "Fruit", 10)]
+    loads = [("Timber", 11), ("Fruit", 10)]
+    expected = [("Sur", None, None), *((region, *load) for region in ("Sur", None) for load in loads)]
     assert rows(source_reports.cargo_volume(source)) == expected
     assert rows(star_reports.cargo_volume(star)) == expected
     assert rows(source_reports.cost_per_ton(source)) == [("Depot", 200, 22, Decimal("9.09"))]
@@ -83,7 +82,8 @@ def test_underused_means_one_to_four_departure_days(models):
         vehicles=[("P1", "Truck", ""), ("idle",)],
     )
     truck = ("P1", "Truck", None)
-    assert rows(source_reports.underused_vehicles(source)) == [(*truck, "2025", "Enero", 4), (*truck, "2025", "Abril", 1)]
+    in_calendar_order = [(*truck, "2025", "Enero", 4), (*truck, "2025", "Abril", 1)]
+    assert rows(source_reports.underused_vehicles(source)) == in_calendar_order
     assert rows(star_reports.underused_vehicles(star)) == [(*truck, 2025, "Abril", 1), (*truck, 2025, "Enero", 4)]
 
 
@@ -102,7 +102,12 @@ def test_cost_per_ton_of_centers_without_weight_or_name(models):
 
 
 def test_the_toll_reports_differ_in_labels_order_and_empty_months(models):
-    legs = [("01-20", "to center", 300), ("01-05", "to nobody", 100), ("02-01", "to both", 0), ("04-01", "to both", None)]
+    legs = [
+        ("01-20", "to center", 300),
+        ("01-05", "to nobody", 100),
+        ("02-01", "to both", 0),
+        ("04-01", "to both", None),
+    ]
     source, star = models(
         [shipment(day, f"2025-{day} 10:00", toll_cost=toll) for day, _, toll in legs],
         centers=[("H1", "north"), ("H2", "office")],

@@ -103,5 +103,6 @@ def test_the_audit_sample_draws_evenly_from_every_stratum(spark, data_dir):
 
 
 def test_no_shipments_give_no_rows(spark, empty_dir):
-    for query in (queries.approx_customer_reach, queries.approx_trip_hour_quantiles, queries.approx_heavy_routes, queries.audit_sample):
+    summarising = [queries.approx_customer_reach, queries.approx_trip_hour_quantiles, queries.approx_heavy_routes]
+    for query in (*summarising, queries.audit_sample):
         assert rows(query(spark, empty_dir)) == []

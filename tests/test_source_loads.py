@@ -29,7 +29,10 @@ def test_a_rejected_parent_takes_its_descendants_into_quarantine(extract, store)
     assert "left_from_earlier" not in loaded
     assert rows(loaded["shipments"], "shipment_id", "status") == [("S1", None)]
     assert_same_rows(
-        [(table, reason, next(iter(json.loads(record).values()))) for table, reason, record in rows(loaded[source_reload.QUARANTINE])],
+        [
+            (table, reason, next(iter(json.loads(record).values())))
+            for table, reason, record in rows(loaded[source_reload.QUARANTINE])
+        ],
         [
             ("locations", "missing", ""),
             ("locations", "limit", "long"),
@@ -53,7 +56,8 @@ def test_a_repeated_key_fails_a_strict_load_and_is_recorded_by_a_lenient_one(ext
 
 
 def test_a_batch_loads_once_however_often_it_is_tried(extract, store):
-    good = change(7, "I", "S2", departed_at="2025-07-01 09:00", weight_tons="1.005", notes="", route_ids=["T1", "T1", "T2"])
+    details = {"departed_at": "2025-07-01 09:00", "weight_tons": "1.005", "notes": "", "route_ids": ["T1", "T1", "T2"]}
+    good = change(7, "I", "S2", **details)
     source = extract(
         shipments=[shipment("S1")],
         shipment_feed=[

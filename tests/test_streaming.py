@@ -56,7 +56,8 @@ def test_ingest_stores_each_record_once_through_stops_and_redeliveries(run):
 
 
 def test_an_old_record_neither_overwrites_nor_revives(run):
-    run(tracking.track_state, change(1, "U", "S1", "2025-09-01 08:00", status="new"), change(2, "D", "S2", "2025-09-01 08:00"))
+    september = "2025-09-01 08:00"
+    run(tracking.track_state, change(1, "U", "S1", september, status="new"), change(2, "D", "S2", september))
     store = run(tracking.track_state, change(3, "U", "S1", status="old"), change(4, "I", "S2"))
     assert rows(store[tracking.STATE], "shipment_id", "status") == [("S1", "new")]
 

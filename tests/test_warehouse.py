@@ -13,18 +13,12 @@ from haulhouse.sources.store import Store
 from haulhouse.warehouse import facts, queries, sql
 from haulhouse.warehouse.calendar import Calendar, date_dimension
 from tests.support.compare import assert_same_result, assert_same_rows, rows, spark_result, sql_result
-from tests.support.extracts import change, shipment
+from tests.support.extracts import change, linked, shipment
 from tests.support.failures import stop_after_writing
 
 JUNE = Calendar(date(2025, 6, 30))
 
 
-def linked(*shipments: dict) -> dict:
-    """The shipments, each on the first route with the first cargo type and worker."""
-    firsts = {"shipment_routes": "T1", "shipment_cargo": "G1", "shipment_crew": "W1"}
-    return {"shipments": shipments} | {name: [(s["shipment_id"], first) for s in shipments] for name, first in firsts.items()}
-
-
 @pytest.mark.parametrize(
     ("query", "stated", "unique"),
     [
