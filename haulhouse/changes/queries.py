@@ -51,8 +51,7 @@ def shipment_backlog_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _merged_copy(spark: SparkSession, data_dir: str, tables: Iterable[Table], batches: int) -> Store:
     extract, store = Extract(spark, data_dir), scratch_store(spark)
-    store.replace_all(extract, [table.name for table in tables])
-    store.commit()
+    store.save_copies(extract, [table.name for table in tables])
     for batch in feed.split_by_receipt(extract[FEED.name], batches):
         merge.merge_batch(store, batch)
     return store

@@ -11,11 +11,13 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from haulhouse.changes.merge import merge_batch
+from haulhouse.learning.trips import LateArrivalModel, booking_features, finished_trips
 from haulhouse.model.source import FEED, SHIPMENTS
 from haulhouse.model.table import Tables
 from haulhouse.operators.combine import row_counts
 from haulhouse.plans import refresh as full_refresh
 from haulhouse.plans.bulk_load import append_new_shipments
+from haulhouse.plans.late_members import upsert_customers
 from haulhouse.plans.options import LoadOptions
 from haulhouse.plans.publish import load_refresh_report, publish
 from haulhouse.plans.roll_forward import roll_forward
@@ -109,6 +111,12 @@ def _roll_forward(spark: SparkSession, options: Namespace) -> None:
     roll_forward(Store(spark, options.warehouse), _source(spark, options), _batch(spark, options), _calendar(options))
 
 
+def _add_customers(spark: SparkSession, options: Namespace) -> None:
+    """Add placeholders to the customer dimension for unknown customers, and fill those that are known by now."""
+    source = _source(spark, options)
+    upsert_customers(Store(spark, options.warehouse), source, source[SHIPMENTS.name])
+
+
 def _publish_source(spark: SparkSession, options: Namespace) -> DataFrame:
     """Publish the six reports on the normalised tables."""
     reports = source_reports.all_reports(_reporting(options))
@@ -134,6 +142,22 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
         bookings.count_in_windows(_source(spark, options)["freight_customers"], inbox, store)
 
 
+def _train(spark: SparkSession, options: Namespace) -> None:
+    """Fit the models of trip hours and lateness to all finished trips, and store them."""
+    source, store = _source(spark, options), Store(spark, options.model)
+    model = LateArrivalModel.fit(finished_trips(source))
+    with store.transaction():
+        model.save(store)
+
+
+def _score(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Store predicted hours and the risk of lateness for the planned shipments that have not arrived."""
+    source, model = _source(spark, options), LateArrivalModel.load(Store(spark, options.model))
+    scored = model.score(booking_features(source[SHIPMENTS.name].filter("arrived_at IS NULL"), source))
+    predictions = scored.select("shipment_id", "planned_hours", "predicted_hours", "late_probability")
+    return Store(spark, options.output).save("trip_predictions", predictions)
+
+
 def _export_csv(spark: SparkSession, options: Namespace) -> None:
     """Export the shipments as monthly CSV files and print their folder."""
     shipments = _source(spark, options)[SHIPMENTS.name]
@@ -162,9 +186,9 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
 
 
 def _folders(spark: SparkSession, options: Namespace) -> None:
-    """Print the folders of each table in a store, and those that are no longer in use."""
+    """Print the folders of each output in a store, and those that are no longer in use."""
     store = Store(spark, options.store)
-    for name in sorted(store):
+    for name in store.outputs():
         print(name, *store.folders(name), sep="\t")
     for folder in store.superseded_folders():
         print("(superseded)", folder, sep="\t")
@@ -197,6 +221,7 @@ def _parser() -> ArgumentParser:
         "--source": {"required": True, "help": "store of the source tables, or an extract if only read"},
         "--with-source": {"dest": "source", "help": "source tables, for the jobs that need master data"},
         "--warehouse": {"required": True, "help": "store of the star"},
+        "--model": {"required": True, "help": "store of the fitted models"},
         "--batch": {"required": True, "help": "Parquet files of feed records"},
         "--inbox": {"required": True, "help": "folder that feed records are delivered to"},
         "--save-to": {"help": "store that gets the whole result"},
@@ -222,9 +247,12 @@ def _parser() -> ArgumentParser:
         "refresh": (_refresh, ["--source", "--warehouse", *calendar, "--stop-after", *loading]),
         "resume": (_resume, ["--source", "--warehouse"]),
         "roll-forward": (_roll_forward, ["--source", "--warehouse", "--batch", *calendar]),
+        "add-customers": (_add_customers, ["--source", "--warehouse"]),
         "publish-source": (_publish_source, ["--source", "--output", *reporting]),
         "publish-star": (_publish_star, ["--warehouse", "--output", *reporting]),
         "stream": (_stream, ["job", "--inbox", "--output", "--with-source"]),
+        "train": (_train, ["--source", "--model"]),
+        "score": (_score, ["--source", "--model", "--output"]),
         "export-csv": (_export_csv, ["--source", "--output"]),
         "import-csv": (_import_csv, ["--input", "--output"]),
         "query": (_query, ["name", "--input", "--save-to"]),

@@ -1,4 +1,4 @@
-"""Dates of the current reporting cycle, which the ready-made queries use unless told otherwise."""
+"""Dates of the current reporting cycle, for the ready-made queries. The jobs themselves take any date."""
 
 from datetime import date
 

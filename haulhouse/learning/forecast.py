@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from haulhouse.functions import clock, named
 from haulhouse.functions.amounts import TONS, or_zero
-from haulhouse.learning.regression import fit_linear, predict
+from haulhouse.learning.regression import fit_linear
 from haulhouse.model import views
 from haulhouse.model.table import Tables
 from haulhouse.sources.scratch import materialize
@@ -42,7 +42,7 @@ def regional_tonnage(source: Tables, start: date, weeks: int = 12) -> DataFrame:
     ahead = shares.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1)))).withColumns(terms)
     year_earlier = weekly.select("destination_region", *named(week=F.col("week") + 52, tons_then="tons"))
     return (
-        predict(curve, ahead, "total")
+        curve.predict(ahead, "total")
         .join(weekly, ["destination_region", "week"], "left")
         .join(year_earlier, ["destination_region", "week"], "left")
         .select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from haulhouse.functions import clock
 from haulhouse.learning.features import clipped, with_routes_and_vehicle
-from haulhouse.learning.regression import fit_linear, predict
+from haulhouse.learning.regression import fit_linear
 from haulhouse.model import views
 from haulhouse.model.table import Tables
 from haulhouse.sources.scratch import materialize
@@ -41,6 +41,6 @@ def impute_fuel_costs(source: Tables, cutoff: date) -> DataFrame:
     numbers = ["log_distance", "log_fuel_rate", "years", "load"]
     model = fit_linear(examples.filter("is_training"), "log_cost_per_km", numbers, ["unrated_type"])
     estimated_cost = F.col("distance_km") * F.exp(clipped(F.col("estimate"), -50.0, 50.0))
-    return predict(model, examples.filter(~F.col("is_training")), "estimate").select(
+    return model.predict(examples.filter(~F.col("is_training")), "estimate").select(
         "shipment_id", "distance_km", "fuel_cost", estimated_cost.alias("estimated_cost")
     )

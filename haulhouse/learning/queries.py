@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from haulhouse.defaults import FORECAST_START, MODEL_CUTOFF, RECOMMENDATION_CUTOFF
 from haulhouse.functions.clock import midnight
 from haulhouse.learning import anomalies, forecast, fuel, recommendations, segments
-from haulhouse.learning.trips import LateArrivalModel, TripHoursModel, booking_features
-from haulhouse.model import views
+from haulhouse.learning.trips import LateArrivalModel, TripHoursModel, finished_trips
 from haulhouse.sources.extract import Extract
-from haulhouse.sources.scratch import materialize
 from haulhouse.sources.store import scratch_store
 
 
@@ -53,10 +51,9 @@ def shipment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def _train_store_and_score(
     spark: SparkSession, data_dir: str, kind: type[TripHoursModel | LateArrivalModel]
 ) -> DataFrame:
-    extract, store = Extract(spark, data_dir), scratch_store(spark)
-    finished = materialize(booking_features(views.trips(extract["shipments"]), extract))
+    finished, store = finished_trips(Extract(spark, data_dir)), scratch_store(spark)
     is_training = F.col("planned_departure") < midnight(MODEL_CUTOFF)
     model = kind.fit(finished.filter(is_training))
-    model.save(store)
-    store.commit()
+    with store.transaction():
+        model.save(store)
     return model.score(finished.filter(~is_training))

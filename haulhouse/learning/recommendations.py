@@ -1,29 +1,24 @@
 """Suggests cargo types that a customer has not shipped yet."""
 
-import json
 from datetime import date
 
-import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulhouse.functions import record
-from haulhouse.functions.amounts import or_zero
+from haulhouse.functions import named
 from haulhouse.functions.clock import midnight
 from haulhouse.model.table import Tables
+from haulhouse.operators.combine import lookup
+from haulhouse.operators.keys import with_dense_key
 from haulhouse.sources.scratch import materialize
 
-# The model is a square matrix over the catalogue of cargo types, which every task gets a copy of.
-MAX_CARGO_TYPES = 1000
-
 
 def suggest_cargo(source: Tables, cutoff: date, suggestions: int = 3) -> DataFrame:
     """Each customer's best ``suggestions`` among the cargo types that only others shipped before ``cutoff``.
 
-    The ``score`` is the chance of reaching a type by a short random walk: from one of the customer's own
-    loads to a customer who ships that type too, and on to one of that customer's other types.
+    A customer's specialty is the type it ships most, with widely shipped types counting less. Its peers
+    are the customers with the same specialty, and a type's ``score`` is the share of them that ship it.
+    One average customer is added to every group of peers, so that a small group leans on what is popular.
     """
     usage = materialize(
         source["shipments"]
@@ -33,51 +28,52 @@ def suggest_cargo(source: Tables, cutoff: date, suggestions: int = 3) -> DataFra
         .agg(F.count("*").alias("loads"))
         .join(source["cargo_types"], "cargo_type_id", "left_semi")
     )
-    types = sorted(row[0] for row in usage.select("cargo_type_id").distinct().take(MAX_CARGO_TYPES + 1))
-    if len(types) > MAX_CARGO_TYPES:
-        raise ValueError(f"Suggestions need a catalogue of at most {MAX_CARGO_TYPES} cargo types.")
-    catalogue = _literal(types, "array<string>")
+    popular = _by_popularity(usage)
+    customers = _specialties(usage, popular)
+    among_peers = _by_popularity_among_peers(usage, customers, popular)
 
-    loads = F.map_from_entries(F.collect_list(F.struct("cargo_type_id", "loads")))
-    shares = F.transform(catalogue, lambda cargo: or_zero(F.col("loads")[cargo]) / F.col("all_loads"))
-    mixes = materialize(
-        usage.groupBy("customer_id")
-        .agg(loads.alias("loads"), F.sum("loads").alias("all_loads"))
-        .select("customer_id", shares.alias("mix"))
+    # A customer's best new types lie within its first (own types + suggestions) places of the two lists.
+    places = customers.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("own_types") + suggestions)))
+    listed = lookup(places, among_peers, ["specialty", "place"]).unionByName(
+        lookup(places, popular.withColumnRenamed("popularity", "shippers"), ["place"])
+    )
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "cargo_type_id")
+    return (
+        listed.groupBy("customer_id", "cargo_type_id")
+        .agg(F.max(F.col("shippers") / (F.col("peers") + 1)).alias("score"))
+        .join(usage, ["customer_id", "cargo_type_id"], "left_anti")
+        .select("customer_id", F.row_number().over(best_first).alias("suggestion_rank"), "cargo_type_id", "score")
+        .filter(F.col("suggestion_rank") <= suggestions)
     )
 
-    def candidate(chances: Column, place: Column) -> Column:
-        score = F.aggregate(F.zip_with("mix", chances, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-        ranked = record(order=-score, cargo_type_id=catalogue[place])
-        return F.when(F.col("mix")[place] == 0, ranked)
 
-    chances_of_reaching = _literal(_walk(mixes, len(types)).T.tolist(), "array<array<double>>")
-    best = F.slice(F.sort_array(F.array_compact(F.transform(chances_of_reaching, candidate))), 1, suggestions)
-    return mixes.select("customer_id", F.posexplode(best)).select(
-        "customer_id",
-        (F.col("pos") + 1).alias("suggestion_rank"),
-        "col.cargo_type_id",
-        F.abs("col.order").alias("score"),
-    )
+def _by_popularity(usage: DataFrame) -> DataFrame:
+    """Each type's ``popularity``, the share of all customers that ship it, and its ``place`` by that."""
+    customers = max(usage.select("customer_id").distinct().count(), 1)
+    shares = usage.groupBy("cargo_type_id").agg((F.count("*") / customers).alias("popularity"))
+    return with_dense_key(shares, [F.desc("popularity"), "cargo_type_id"], "place")
 
 
-def _walk(mixes: DataFrame, size: int) -> np.ndarray:
-    """The chance of stepping from the type of each row to the type of each column."""
-    rows = (
-        mixes.select(F.posexplode("mix").alias("place", "share"), array_to_vector(F.col("mix")).alias("mix"))
-        .filter(F.col("share") > 0)
-        .groupBy("place")
-        .agg(Summarizer.sum(F.col("mix"), F.col("share")))
+def _specialties(usage: DataFrame, popular: DataFrame) -> DataFrame:
+    """Each customer's ``specialty``, its number of ``peers`` (itself included) and of ``own_types``."""
+    prominence = F.struct(-F.log("popularity") * F.col("loads"), "cargo_type_id")
+    customers = (
+        usage.join(popular, "cargo_type_id")
+        .groupBy("customer_id")
+        .agg(*named(specialty=F.max_by("cargo_type_id", prominence), own_types=F.count("*")))
     )
-    together = np.zeros((size, size))
-    for place, sums in rows.collect():
-        together[place] = sums.toArray()
+    group_sizes = customers.groupBy("specialty").agg(F.count("*").alias("peers"))
+    return materialize(lookup(customers, group_sizes, ["specialty"]))
 
-    # One average customer is mixed into every row, so that a rare type leans on what is popular.
-    together += together.sum(axis=0) / max(together.sum(), 1)
-    np.fill_diagonal(together, 0)
-    return together / np.maximum(together.sum(axis=1, keepdims=True), 1e-300)
 
-
-def _literal(value: list, data_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+def _by_popularity_among_peers(usage: DataFrame, customers: DataFrame, popular: DataFrame) -> DataFrame:
+    """For each ``specialty``, the ``shippers`` of each type, the average customer included, and its ``place``."""
+    in_order = Window.partitionBy("specialty").orderBy(F.desc("shippers"), "cargo_type_id")
+    return (
+        usage.join(customers, "customer_id")
+        .groupBy("specialty", "cargo_type_id")
+        .count()
+        .join(popular, "cargo_type_id")
+        .select("specialty", "cargo_type_id", (F.col("count") + F.col("popularity")).alias("shippers"))
+        .withColumn("place", F.row_number().over(in_order))
+    )

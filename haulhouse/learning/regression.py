@@ -1,57 +1,87 @@
-"""Linear and logistic models over columns that may be null. A fitted model adds the column ``prediction``."""
+"""Linear and logistic models over columns that may be null."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulhouse.functions.amounts import or_zero
+from haulhouse.sources.store import Store
+
 # Hashing keeps the model's size fixed however many labels the data holds.
 _HASH_BUCKETS = 512
 
 # Just enough to keep the equations solvable when features repeat one another.
 _RIDGE = 1e-4
 
-# With fewer rows than this, or a constant target, the model is the target's mean.
 _MIN_ROWS = 30
 
 
+@dataclass(frozen=True)
+class Regression:
+    """A fitted model. Too few rows or a constant target leave it without a ``pipeline``, predicting the ``mean``."""
+
+    numbers: Sequence[str]
+    mean: float
+    pipeline: PipelineModel | None
+
+    def predict(self, rows: DataFrame, name: str) -> DataFrame:
+        """``rows`` with the prediction as the column ``name``."""
+        if self.pipeline is None:
+            return rows.withColumn(name, F.lit(self.mean))
+        predicted = self.pipeline.transform(rows.withColumns(_filled(self.numbers)))
+        return predicted.select(*rows.columns, F.col("prediction").alias(name))
+
+    def save(self, store: Store, name: str) -> None:
+        """Write the model; it replaces the one stored under ``name`` with the store's next commit."""
+        store.notes[name] = {"numbers": self.numbers, "mean": self.mean, "has_pipeline": self.pipeline is not None}
+        if self.pipeline is not None:
+            self.pipeline.save(store.new_folder(name))
+
+    @classmethod
+    def load(cls, store: Store, name: str) -> Regression:
+        note = store.notes[name]
+        pipeline = PipelineModel.load(*store.folders(name)) if note["has_pipeline"] else None
+        return cls(note["numbers"], note["mean"], pipeline)
+
+
 def fit_linear(
     rows: DataFrame, target: str, numbers: Sequence[str], labels: Sequence[str] = (), weight: str | None = None
-) -> PipelineModel:
+) -> Regression:
     """Least squares, solved from sums that one pass over the rows collects."""
     estimator = GeneralizedLinearRegression(family="gaussian", labelCol=target, regParam=_RIDGE)
     return _fit(rows, estimator.setWeightCol(weight) if weight else estimator, numbers, labels)
 
 
-def fit_logistic(rows: DataFrame, target: str, numbers: Sequence[str]) -> PipelineModel:
+def fit_logistic(rows: DataFrame, target: str, numbers: Sequence[str]) -> Regression:
     """The probability that ``target`` is 1, by a few passes of reweighted least squares."""
     estimator = GeneralizedLinearRegression(family="binomial", labelCol=target, regParam=_RIDGE, tol=1e-2)
     return _fit(rows, estimator, numbers, ())
 
 
-def predict(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
-    """``rows`` with the model's prediction as the column ``name``."""
-    return model.transform(rows).select(*rows.columns, F.col("prediction").alias(name))
-
-
-def _fit(rows: DataFrame, estimator: Estimator, numbers: Sequence[str], labels: Sequence[str]) -> PipelineModel:
+def _fit(
+    rows: DataFrame, estimator: GeneralizedLinearRegression, numbers: Sequence[str], labels: Sequence[str]
+) -> Regression:
     target = estimator.getLabelCol()
     size, mean, spread = rows.agg(F.count(target), F.avg(target), F.stddev_pop(target)).first()
     if size < _MIN_ROWS or not spread:
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, {mean or 0.0}D AS prediction FROM __THIS__")])
+        return Regression(numbers, mean or 0.0, None)
 
-    # A null number counts as 0 and raises a flag of its own, whose coefficient stands in for the value.
-    filled = {f"{name}_or_0": f"coalesce(double({name}), 0)" for name in numbers}
-    filled |= {f"{name}_is_null": f"double({name} IS NULL)" for name in numbers}
-    columns = ", ".join(f"{formula} AS {name}" for name, formula in filled.items())
-    stages = [SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")]
+    filled = _filled(numbers)
+    stages = [VectorAssembler(inputCols=[*filled, "hashed"] if labels else [*filled], outputCol="features"), estimator]
     if labels:
         hasher = FeatureHasher(numFeatures=_HASH_BUCKETS, inputCols=labels, categoricalCols=labels, outputCol="hashed")
-        stages.append(hasher)
-    stages.append(VectorAssembler(inputCols=[*filled, *(["hashed"] if labels else [])], outputCol="features"))
-    return Pipeline(stages=[*stages, estimator]).fit(rows)
+        stages.insert(0, hasher)
+    return Regression(numbers, mean, Pipeline(stages=stages).fit(rows.withColumns(filled)))
+
+
+def _filled(numbers: Sequence[str]) -> dict[str, Column]:
+    """A null number counts as 0 and raises a flag of its own, whose coefficient stands in for the value."""
+    values = {f"{name}_or_0": or_zero(name) for name in numbers}
+    return values | {f"{name}_is_null": F.isnull(name) for name in numbers}

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +16,7 @@ from haulhouse.functions import record
 from haulhouse.functions.amounts import or_zero
 from haulhouse.functions.clock import elapsed_hours
 from haulhouse.learning.features import clipped, with_routes_and_vehicle
-from haulhouse.learning.regression import fit_linear, fit_logistic, predict
+from haulhouse.learning.regression import Regression, fit_linear, fit_logistic
 from haulhouse.model import views
 from haulhouse.model.table import Tables
 from haulhouse.sources.scratch import materialize
@@ -65,18 +64,23 @@ def booking_features(shipments: DataFrame, source: Tables) -> DataFrame:
     )
 
 
+def finished_trips(source: Tables) -> DataFrame:
+    """The :func:`booking_features` of the trips whose outcome is known, stored because fitting reads them often."""
+    return materialize(booking_features(views.trips(source["shipments"]), source))
+
+
 @dataclass(frozen=True)
 class TripHoursModel:
     """Predicts hours for rows of :func:`booking_features`. Their outcomes are read only by :meth:`fit`."""
 
-    regression: PipelineModel
+    regression: Regression
     habits: DataFrame
 
     @classmethod
     def fit(cls, finished: DataFrame) -> TripHoursModel:
         regression = fit_linear(finished.withColumn("pace", _actual_pace()), "pace", _NUMBERS, _LABELS)
         habits = (
-            predict(regression, finished, "typical_pace")
+            regression.predict(finished, "typical_pace")
             .select(F.posexplode(F.array(*_HABITS_OF)).alias("kind", "id"), _surprise().alias("surprise"))
             .groupBy("kind", "id")
             .agg(record(surprise=F.sum("surprise"), trips=F.count("*")).alias("habit"))
@@ -85,12 +89,12 @@ class TripHoursModel:
 
     @classmethod
     def load(cls, store: Store) -> TripHoursModel:
-        return cls(PipelineModel.load(store.notes["pace_regression"]), store["pace_habits"])
+        return cls(Regression.load(store, "pace_regression"), store["pace_habits"])
 
     def save(self, store: Store) -> None:
         """Write the model; it replaces the stored one with the store's next commit."""
         store.replace("pace_habits", self.habits)
-        _save_pipeline(store, "pace_regression", self.regression)
+        self.regression.save(store, "pace_regression")
 
     def score(self, bookings: DataFrame) -> DataFrame:
         """Adds ``predicted_hours``."""
@@ -99,7 +103,7 @@ class TripHoursModel:
 
     def with_expected_pace(self, bookings: DataFrame, *, trained_on: bool = False) -> DataFrame:
         """Adds ``expected_pace``. Rows that the model was ``trained_on`` are left out of their own habits."""
-        rows = predict(self.regression, bookings, "typical_pace")
+        rows = self.regression.predict(bookings, "typical_pace")
         own_surprise, own_trips = (_surprise(), 1) if trained_on else (0, 0)
         pace = F.col("typical_pace")
         for kind, column in enumerate(_HABITS_OF):
@@ -114,7 +118,7 @@ class LateArrivalModel:
     """Turns the expected pace into a probability of arriving late. A short trip has less room for a late start."""
 
     hours: TripHoursModel
-    risk: PipelineModel
+    risk: Regression
 
     @classmethod
     def fit(cls, finished: DataFrame) -> LateArrivalModel:
@@ -125,16 +129,16 @@ class LateArrivalModel:
 
     @classmethod
     def load(cls, store: Store) -> LateArrivalModel:
-        return cls(TripHoursModel.load(store), PipelineModel.load(store.notes["late_risk"]))
+        return cls(TripHoursModel.load(store), Regression.load(store, "late_risk"))
 
     def save(self, store: Store) -> None:
         """Write the model; it replaces the stored one with the store's next commit."""
         self.hours.save(store)
-        _save_pipeline(store, "late_risk", self.risk)
+        self.risk.save(store, "late_risk")
 
     def score(self, bookings: DataFrame) -> DataFrame:
         """Adds ``predicted_hours`` and ``late_probability``."""
-        return predict(self.risk, self.hours.score(bookings), "late_probability")
+        return self.risk.predict(self.hours.score(bookings), "late_probability")
 
 
 def _actual_pace() -> Column:
@@ -143,8 +147,3 @@ def _actual_pace() -> Column:
 
 def _surprise() -> Column:
     return _actual_pace() - F.col("typical_pace")
-
-
-def _save_pipeline(store: Store, name: str, pipeline: PipelineModel) -> None:
-    store.notes[name] = store.new_folder(name)
-    pipeline.save(store.notes[name])

@@ -39,8 +39,7 @@ def source_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each of the feed's new shipments, appended to stored copies of the shipment tables."""
     extract, store = Extract(spark, data_dir), scratch_store(spark)
-    store.replace_all(extract, [table.name for table in feed.CHANGED_TABLES])
-    store.commit()
+    store.save_copies(extract, [table.name for table in feed.CHANGED_TABLES])
     return append_new_shipments(store, extract[FEED.name], extract)
 
 

@@ -38,17 +38,16 @@ def export_monthly(store: Store, rows: DataFrame, table: Table, time_column: str
     It has one subfolder per month of ``time_column`` and one for rows without that time. Times are
     written to the minute, and empty text is written as null.
     """
-    folder = store.new_folder(f"{table.name}_csv")
     monthly = conform(rows, table).withColumn("month", F.coalesce(year_month(time_column), F.lit(_UNDATED)))
-    writer = monthly.hint("rebalance", "month").write.partitionBy("month")
-    writer.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(folder)
-    store.commit(**{f"{table.name}_csv": folder})
-    return folder
+    writer = monthly.hint("rebalance", "month").write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
+    with store.transaction():
+        writer.partitionBy("month").csv(store.new_folder(f"{table.name}_csv"))
+    return current_export(store, table)
 
 
 def current_export(store: Store, table: Table) -> str:
     """The folder of the store's last complete export of ``table``."""
-    return store.notes[f"{table.name}_csv"]
+    return store.folders(f"{table.name}_csv")[0]
 
 
 def import_csv(store: Store, folder: str, table: Table) -> DataFrame:
@@ -60,7 +59,6 @@ def import_csv(store: Store, folder: str, table: Table) -> DataFrame:
         **_DIALECT, multiLine=True, recursiveFileLookup=True, columnNameOfCorruptRecord=_RAW_RECORD
     )
     records = materialize(reader.csv(folder).withColumn("file", F.col("_metadata.file_path")))
-    store.replace(QUARANTINE, records.filter(F.isnotnull(_RAW_RECORD)).select("file", _RAW_RECORD))
-    loaded = store.replace(table.name, conform(records.filter(F.isnull(_RAW_RECORD)), table))
-    store.commit()
-    return loaded
+    with store.transaction():
+        store.replace(QUARANTINE, records.filter(F.isnotnull(_RAW_RECORD)).select("file", _RAW_RECORD))
+        return store.replace(table.name, conform(records.filter(F.isnull(_RAW_RECORD)), table))

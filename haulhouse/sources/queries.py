@@ -31,8 +31,7 @@ def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the eleven source tables after copying them, unchecked, into a store in one commit."""
     store = scratch_store(spark)
-    store.replace_all(Extract(spark, data_dir), [table.name for table in SOURCE_TABLES])
-    store.commit()
+    store.save_copies(Extract(spark, data_dir), [table.name for table in SOURCE_TABLES])
     return row_counts(store, store)
 
 

@@ -30,10 +30,10 @@ _RETIRES = "_retires"
 
 @dataclass
 class _Layout:
-    """Where a table's rows lie. ``upserts`` are those of its ``parts`` that retire earlier rows by ``key``."""
+    """Where an output lies. A table has a ``schema``; its ``upserts`` are parts that retire earlier rows by ``key``."""
 
-    schema: dict
-    partition_by: list[str]
+    schema: dict | None = None
+    partition_by: Sequence[str] = ()
     buckets: Buckets | None = None
     parts: list[int] = field(default_factory=list)
     upserts: list[int] = field(default_factory=list)
@@ -54,13 +54,7 @@ class Store(Mapping[str, DataFrame]):
         self._sees_drafts = drafts
         self._open_last_commit()
 
-    def _open_last_commit(self) -> None:
-        self._version = _last_in_use(lambda version: self._commits.holds(f"{version}.json"))
-        saved = (json.loads(self._commits.read_text(f"{v}.json")) for v in range(self._version, 0, -1))
-        current = next((commit for commit in saved if self._sees_drafts or not commit["draft"]), {})
-        self.notes: dict[str, Any] = current.get("notes", {})
-        self._layouts = {name: _Layout(**layout) for name, layout in current.get("tables", {}).items()}
-        self._opened: dict[str, DataFrame] = {}
+    # Reading
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
@@ -70,17 +64,32 @@ class Store(Mapping[str, DataFrame]):
         return self._opened[name]
 
     def __contains__(self, name: object) -> bool:
-        return name in self._layouts
+        return name in self._layouts and self._layouts[name].schema is not None
 
     def __iter__(self) -> Iterator[str]:
-        return iter(list(self._layouts))
+        return iter([name for name in self.outputs() if name in self])
 
     def __len__(self) -> int:
-        return len(self._layouts)
+        return sum(1 for _ in self)
 
-    def clear(self) -> None:
-        """Start over without tables or notes. Like a write, this takes effect with the next commit."""
-        self.notes, self._layouts, self._opened = {}, {}, {}
+    def outputs(self) -> list[str]:
+        """The names of the tables, and of what was written to a :meth:`new_folder`."""
+        return sorted(self._layouts)
+
+    def folders(self, name: str) -> list[str]:
+        """The folders that hold an output. After a replace or a compaction, a table is one plain Parquet folder."""
+        return [self._folder(name, part) for part in self._layouts[name].parts]
+
+    def superseded_folders(self) -> list[str]:
+        """Folders left from earlier versions of the outputs, for a retention job to clear."""
+        return [
+            self._folder(name, part)
+            for name, layout in self._layouts.items()
+            for part in sorted(self._written_parts(name))
+            if part < layout.parts[0]
+        ]
+
+    # Writing. Nothing is durable before the next commit.
 
     def replace(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), buckets: Buckets | None = None
@@ -91,19 +100,15 @@ class Store(Mapping[str, DataFrame]):
         """
         if partition_by and buckets:
             raise ValueError("A table is either partitioned or bucketed.")
-        self._layouts[name] = _Layout(rows.schema.jsonValue(), list(partition_by), buckets)
+        self._layouts[name] = _Layout(rows.schema.jsonValue(), partition_by, buckets)
         self._write(name, rows)
         return self[name]
 
-    def replace_all(self, tables: Tables, names: Iterable[str]) -> None:
-        """Replace the named tables with copies of those in ``tables``."""
-        in_parallel(self.spark, lambda name: self.replace(name, tables[name]), names)
-
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add ``rows`` by column name, creating the table if need be, and return just them as stored."""
-        self._layouts.setdefault(name, _Layout(rows.schema.jsonValue(), list(partition_by)))
-        columns = self._schema(name).names
-        return self._scan(name, [self._write(name, self._aligned(name, rows))]).select(columns)
+        self._layouts.setdefault(name, _Layout(rows.schema.jsonValue(), partition_by))
+        part = self._write(name, self._aligned(name, rows))
+        return self._scan(name, [part]).select(self._schema(name).names)
 
     def upsert(self, name: str, rows: DataFrame, keys: DataFrame) -> None:
         """Retire the stored rows that match a row of ``keys`` in its columns, then add ``rows``.
@@ -111,7 +116,10 @@ class Store(Mapping[str, DataFrame]):
         Only the change is written, however large the table is. Readers drop the retired rows with one
         anti-join until :meth:`compact` folds the changes in.
         """
-        layout = self._layouts.setdefault(name, _Layout(rows.schema.jsonValue(), []))
+        if name not in self:
+            self.replace(name, rows)
+            return
+        layout = self._layouts[name]
         if layout.key not in ([], keys.columns):
             raise ValueError(f"{name} is upserted by {layout.key}, not by {keys.columns}")
         layout.key = keys.columns
@@ -122,15 +130,26 @@ class Store(Mapping[str, DataFrame]):
     def compact(self, name: str) -> None:
         """Rewrite a table that has grown by appends or upserts into one folder."""
         layout = self._layouts[name]
-        if len(layout.parts) > 1 or layout.upserts:
+        if len(layout.parts) > 1:
             rows = self[name] if layout.buckets else self[name].hint("rebalance", *layout.partition_by)
             self.replace(name, rows, layout.partition_by, layout.buckets)
 
+    def new_folder(self, name: str) -> str:
+        """A path for the next version of an output that the caller writes in a format of its own."""
+        self._layouts[name] = _Layout(parts=[self._next_part(name)])
+        return self.folders(name)[0]
+
+    def clear(self) -> None:
+        """Start over without outputs or notes."""
+        self.notes, self._layouts, self._opened = {}, {}, {}
+
+    # Committing
+
     def commit(self, *, draft: bool = False, **notes: Any) -> None:
         """Make all writes since the last commit, and ``notes``, durable in one step."""
         self.notes.update(notes)
-        tables = {name: asdict(layout) for name, layout in self._layouts.items()}
-        content = json.dumps({"draft": draft, "notes": self.notes, "tables": tables})
+        outputs = {name: asdict(layout) for name, layout in self._layouts.items()}
+        content = json.dumps({"draft": draft, "notes": self.notes, "outputs": outputs})
         self._commits.create_text(f"{self._version + 1}.json", content)
         self._version += 1
 
@@ -149,22 +168,18 @@ class Store(Mapping[str, DataFrame]):
         with self.transaction():
             return self.replace(name, rows)
 
-    def folders(self, name: str) -> list[str]:
-        """The folders that hold a table. After a replace or a compaction it is one plain Parquet folder."""
-        return [self._folder(name, part) for part in self._layouts[name].parts]
-
-    def superseded_folders(self) -> list[str]:
-        """Folders left from earlier versions of the tables, for a retention job to clear."""
-        return [
-            self._folder(name, part)
-            for name, layout in self._layouts.items()
-            for part in sorted(self._written_parts(name))
-            if part < layout.parts[0]
-        ]
+    def save_copies(self, tables: Tables, names: Iterable[str]) -> None:
+        """Replace the named tables with copies of those in ``tables``, in one commit."""
+        with self.transaction():
+            in_parallel(self.spark, lambda name: self.replace(name, tables[name]), names)
 
-    def new_folder(self, name: str) -> str:
-        """A path for the next version of an output that the caller writes in a format of its own."""
-        return self._folder(name, self._next_part(name))
+    def _open_last_commit(self) -> None:
+        self._version = _last_in_use(lambda version: self._commits.holds(f"{version}.json"))
+        saved = (json.loads(self._commits.read_text(f"{v}.json")) for v in range(self._version, 0, -1))
+        current = next((commit for commit in saved if self._sees_drafts or not commit["draft"]), {})
+        self.notes: dict[str, Any] = current.get("notes", {})
+        self._layouts = {name: _Layout(**layout) for name, layout in current.get("outputs", {}).items()}
+        self._opened: dict[str, DataFrame] = {}
 
     def _read(self, name: str) -> DataFrame:
         layout = self._layouts[name]
@@ -177,21 +192,21 @@ class Store(Mapping[str, DataFrame]):
             rows = rows.filter(F.isnull(_RETIRES)).join(retired, superseded, "left_anti")
         return rows.select(self._schema(name).names)
 
+    def _scan(self, name: str, parts: list[int]) -> DataFrame:
+        schema = self._schema(name).add(_RETIRES, T.BooleanType()).add(_PART, T.IntegerType())
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
+        return reader.parquet(*(self._folder(name, part) for part in parts))
+
     def _write(self, name: str, rows: DataFrame) -> int:
         layout, part = self._layouts[name], self._next_part(name)
         if layout.buckets and not layout.parts:
             write_bucketed(rows, self._folder(name, part), layout.buckets)
         else:
-            rows.write.parquet(self._folder(name, part), partitionBy=layout.partition_by or None)
+            rows.write.parquet(self._folder(name, part), partitionBy=list(layout.partition_by) or None)
         layout.parts.append(part)
         self._opened.pop(name, None)
         return part
 
-    def _scan(self, name: str, parts: list[int]) -> DataFrame:
-        schema = self._schema(name).add(_RETIRES, T.BooleanType()).add(_PART, T.IntegerType())
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-        return reader.parquet(*(self._folder(name, part) for part in parts))
-
     def _aligned(self, name: str, rows: DataFrame) -> DataFrame:
         stored = {column.name: column.dataType.simpleString() for column in self._schema(name)}
         if dict(rows.dtypes) != stored:

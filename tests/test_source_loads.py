@@ -72,8 +72,7 @@ def test_a_batch_loads_once_however_often_it_is_tried(extract, store):
             change(8, "I", "S2", route_ids=["T1"]),
         ],
     )
-    store.replace_all(source, [table.name for table in CHANGED_TABLES])
-    store.commit()
+    store.save_copies(source, [table.name for table in CHANGED_TABLES])
     with stop_after_writing("shipment_routes"):
         bulk_load.append_new_shipments(store, source["shipment_feed"], source)
 
