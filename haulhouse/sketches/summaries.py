@@ -39,7 +39,7 @@ def customer_reach(sketches: DataFrame) -> DataFrame:
     )
 
 
-def trip_hour_quantiles(source: Tables, accuracy: int = 10_000) -> DataFrame:
+def trip_hour_quantiles(source: Tables, accuracy: int = 2500) -> DataFrame:
     """Median, 90th and 99th percentile of trip hours by lane. A rank is off by about ``legs / accuracy`` at most."""
     percents = (50, 90, 99)
     quantiles = F.percentile_approx("hours", [percent / 100 for percent in percents], accuracy)

@@ -117,26 +117,37 @@ def test_segments_are_tight_and_each_customer_is_near_its_own(spark, sample_dir)
     assert (distances.argmin(axis=1) == customers.segment).mean() > 0.98
 
 
-def test_suggestions_hit_more_often_than_the_most_popular_types(spark, sample_dir):
-    past, future, suggested = defaultdict(set), defaultdict(set), defaultdict(list)
-    shipped = f"""WITH {CARGO} SELECT customer_id, cargo_type_id, departed_at < '2024-07-01'
-        FROM shipments JOIN cargo USING (shipment_id) WHERE departed_at NOTNULL"""
-    for customer, cargo, is_past in sql_rows(sample_dir, shipped):
-        (past if is_past else future)[customer].add(cargo)
-    for customer, *suggestion in sorted(rows(queries.cargo_recommendations(spark, sample_dir))):
-        suggested[customer].append(suggestion)
-    popularity = Counter(cargo for types in past.values() for cargo in types)
+def cargo_by_customer(folder: str, period: str) -> dict[str, set[str]]:
+    shipped = f"""WITH {CARGO} SELECT customer_id, list(cargo_type_id)
+        FROM shipments JOIN cargo USING (shipment_id) WHERE departed_at {period} GROUP BY ALL"""
+    return {customer: set(types) for customer, types in sql_rows(folder, shipped)}
+
+
+def candidates_by_popularity(folder: str) -> dict[str, list[str]]:
+    past = cargo_by_customer(folder, "< '2024-07-01'")
+    shippers = Counter(cargo for types in past.values() for cargo in types)
+    in_order = sorted(shippers, key=lambda cargo: (-shippers[cargo], cargo))
+    return {customer: [cargo for cargo in in_order if cargo not in own] for customer, own in past.items()}
+
 
-    hits = popular_hits = 0
-    for customer, own in past.items():
-        candidates = sorted(set(popularity) - own, key=lambda cargo: (-popularity[cargo], cargo))
-        ranks, types, scores = ([suggestion[n] for suggestion in suggested[customer]] for n in range(3))
+def test_each_customer_gets_three_new_types_or_as_many_as_there_are(spark, data_dir):
+    suggested = defaultdict(list)
+    for customer, *suggestion in sorted(rows(queries.cargo_recommendations(spark, data_dir))):
+        suggested[customer].append(suggestion)
+    for customer, candidates in candidates_by_popularity(data_dir).items():
+        own = suggested.pop(customer, [])
+        ranks, types, scores = ([suggestion[n] for suggestion in own] for n in range(3))
         assert ranks == [1, 2, 3][: len(candidates)]
         assert len(set(types) & set(candidates)) == len(ranks)
         assert scores == sorted(scores, reverse=True)
-        hits += len(future[customer].intersection(types))
-        popular_hits += len(future[customer].intersection(candidates[:3]))
-    assert set(suggested) == set(past)
+    assert not suggested
+
+
+def test_suggestions_hit_more_often_than_the_most_popular_types(spark, sample_dir):
+    future = defaultdict(set, cargo_by_customer(sample_dir, ">= '2024-07-01'"))
+    suggested = rows(queries.cargo_recommendations(spark, sample_dir), "customer_id", "cargo_type_id")
+    popular = [(customer, t) for customer, types in candidates_by_popularity(sample_dir).items() for t in types[:3]]
+    hits, popular_hits = (sum(cargo in future[customer] for customer, cargo in made) for made in (suggested, popular))
     assert hits > 1.2 * popular_hits
 
 
