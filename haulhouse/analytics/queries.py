@@ -45,6 +45,11 @@ def backhaul_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.backhaul_matches(Extract(spark, data_dir))
 
 
+def route_plan_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes whose planned hours no longer fit the last year's trips, with the hours to plan instead."""
+    return schedule.plan_revisions(Extract(spark, data_dir), Calendar(EXTRACT_DAY, days=365))
+
+
 def driver_rolling_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each main driver's hours per day and per seven days, with the run of working days."""
     return schedule.driver_rolling_hours(Extract(spark, data_dir))

@@ -1,4 +1,4 @@
-"""How trips follow, and collide with, one another: for vehicles, lanes and drivers."""
+"""How trips follow and collide with one another, and how long they really take."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,7 +7,9 @@ from haulhouse.functions import clock, record
 from haulhouse.model import views
 from haulhouse.model.table import Tables
 from haulhouse.operators.intervals import overlapping_pairs
+from haulhouse.operators.quantiles import distribution, median, percentile
 from haulhouse.operators.scan import after, scan
+from haulhouse.warehouse.calendar import Calendar
 
 
 def double_bookings(shipments: DataFrame) -> DataFrame:
@@ -86,6 +88,29 @@ def backhaul_matches(source: Tables, max_wait_hours: int = 24) -> DataFrame:
     )
 
 
+def plan_revisions(source: Tables, period: Calendar, min_trips: int = 10, percent_in_time: int = 80) -> DataFrame:
+    """Routes whose planned hours do not match the trips made on them in ``period``, with a better figure.
+
+    ``suggested_hours`` is the fewest whole hours that ``percent_in_time`` % of the trips did not exceed.
+    Drivers are rated against the plan, so a stale one blames or flatters them. Only single-route trips count.
+    """
+    trips = views.trips(source["shipments"]).filter(period.covers("departed_at"))
+    hours = clock.elapsed_hours("departed_at", "arrived_at").alias("hours")
+    durations = trips.join(views.sole_routes(source), "shipment_id").select("route_id", hours)
+    return (
+        distribution(durations, ["route_id"], "hours")
+        .filter(F.col("population") >= min_trips)
+        .groupBy("route_id")
+        .agg(
+            F.sum("frequency").alias("trips"),
+            median("hours").alias("median_hours"),
+            F.ceil(percentile("hours", percent_in_time)).alias("suggested_hours"),
+        )
+        .join(source["routes"].select("route_id", "planned_hours"), "route_id")
+        .filter(~F.col("planned_hours").eqNullSafe(F.col("suggested_hours")))
+    )
+
+
 def driver_rolling_hours(source: Tables) -> DataFrame:
     """Each main driver's hours on a working day, over the seven days to it, and the days worked in a row.
 

@@ -102,6 +102,19 @@ LEFT JOIN hauls b ON b.origin_region = a.destination_region AND b.destination_re
 QUALIFY row_number() OVER (PARTITION BY a.shipment_id ORDER BY b.departed_at, b.shipment_id) = 1
 """
 
+PLAN_REVISIONS = f"""
+WITH {TRIPS}, {_SOLE_ROUTES},
+durations AS (
+    SELECT route_id, planned_hours, {hours("departed_at", "arrived_at")} AS took
+    FROM trips JOIN sole_routes USING (shipment_id) JOIN routes USING (route_id)
+    WHERE departed_at::DATE BETWEEN DATE '2024-07-01' AND DATE '2025-06-30')
+SELECT route_id, count(*) AS trips, median(took) AS median_hours,
+       ceil(list(took ORDER BY took)[(8 * count(*) + 9) // 10])::BIGINT AS suggested_hours, planned_hours
+FROM durations
+GROUP BY route_id, planned_hours
+HAVING count(*) >= 10 AND planned_hours IS DISTINCT FROM suggested_hours
+"""
+
 DRIVER_ROLLING_HOURS = f"""
 WITH {TRIPS}, {CREW},
 days AS (

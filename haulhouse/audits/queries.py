@@ -9,7 +9,7 @@ from haulhouse.audits import constraints, plausibility, reconcile, star_losses
 from haulhouse.changes.feed import distinct_records, listed_links
 from haulhouse.defaults import EXTRACT_DAY
 from haulhouse.model.source import FEED, FEED_LISTS, SHIPMENTS, SOURCE_TABLES
-from haulhouse.model.star import BRIDGE_CARGO
+from haulhouse.model.star import BRIDGE_CARGO, STAR_TABLES
 from haulhouse.model.vocabulary import INSERT, UPDATE
 from haulhouse.operators.combine import union_all
 from haulhouse.plans.refresh import extract_star
@@ -48,6 +48,11 @@ def audit_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all([*findings, constraints.domain_violations(extract[FEED.name], SHIPMENTS, FEED.name)])
 
 
+def audit_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated keys, orphans, missing values and overlong text in each of the ten tables of the stored star."""
+    return constraints.scorecard(extract_star(spark, data_dir, *STAR_TABLES), STAR_TABLES)
+
+
 def audit_shipment_plausibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipments whose times, amounts or links are implausible."""
     return plausibility.implausible_shipments(Extract(spark, data_dir))
@@ -68,6 +73,16 @@ def reconcile_cargo_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.cargo_volume_gaps(Extract(spark, data_dir), Calendar(EXTRACT_DAY))
 
 
+def reconcile_monthly_tolls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap between the two toll reports, split into negative, dropped and multiplied tolls."""
+    return reconcile.toll_gaps(Extract(spark, data_dir), Calendar(EXTRACT_DAY))
+
+
+def reconcile_underused_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle months that the star misjudges as underused, or overlooks, because it dropped shipments."""
+    return reconcile.underuse_gaps(Extract(spark, data_dir), Calendar(EXTRACT_DAY))
+
+
 def reconcile_cost_per_ton(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each center's cost per tonne in the normalised report and in the star report."""
     return reconcile.cost_per_ton_gaps(

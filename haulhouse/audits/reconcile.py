@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.audits.star_losses import route_copies, screened_shipments
+from haulhouse.audits.star_losses import dropped_shipments, route_copies, screened_shipments
+from haulhouse.functions import clock, named
 from haulhouse.functions.amounts import MONEY, TONS, or_zero
 from haulhouse.model import views
 from haulhouse.model.table import Tables
+from haulhouse.reports.shared import UNDERUSED_BELOW_DAYS
 from haulhouse.warehouse.calendar import Calendar
 
 
@@ -39,6 +41,63 @@ def cargo_volume_gaps(source: Tables, calendar: Calendar) -> DataFrame:
     )
 
 
+def toll_gaps(source: Tables, calendar: Calendar) -> DataFrame:
+    """Both toll reports by month and kind of destination, with what separates them.
+
+    ``star_tolls`` is ``source_tolls`` less the ``negative_tolls``, which the star report ignores, less the
+    ``dropped_tolls`` that reach no fact row, plus the ``multiplied_tolls`` of origins with several centers.
+    """
+    admitted = views.departures(screened_shipments(source, calendar)).select(
+        "shipment_id", "toll_cost", *named(month=clock.month_of("departed_at"), admitted=F.isnull("reason"))
+    )
+    routes = views.route_destination_types(source).join(route_copies(source), "route_id", "left")
+    paid, refunded = F.col("paid").cast("decimal(19,0)"), F.col("refunded").cast("decimal(19,0)")
+    source_copies, star_copies = F.col("copies"), or_zero(F.when(F.col("admitted"), F.col("dim_rows")))
+    totals = {
+        "source_tolls": (paid + refunded) * source_copies,
+        "star_tolls": paid * star_copies,
+        "negative_tolls": refunded * source_copies,
+        "dropped_tolls": F.when(star_copies == 0, paid * source_copies),
+        "multiplied_tolls": F.when(star_copies > 0, paid * (star_copies - source_copies)),
+    }
+    return (
+        admitted.join(source["shipment_routes"], "shipment_id")
+        .groupBy("route_id", "month", "admitted")
+        .agg(*named(paid=F.sum(F.greatest("toll_cost", F.lit(0))), refunded=F.sum(F.least("toll_cost", F.lit(0)))))
+        .join(routes, "route_id")
+        .groupBy(clock.year_month("month").alias("year_month"), "destination_type")
+        .agg(*(or_zero(F.sum(value)).cast(MONEY).alias(name) for name, value in totals.items()))
+    )
+
+
+def underuse_gaps(source: Tables, calendar: Calendar, below_days: int = UNDERUSED_BELOW_DAYS) -> DataFrame:
+    """Vehicle months on which the two reports of underused vehicles disagree, because the star lost shipments.
+
+    The ``outcome`` is ``star_only`` where the loss makes a busy vehicle look underused, ``source_only``
+    where the whole month is lost, and ``different`` where both list the month with different days.
+    """
+    dropped = dropped_shipments(source, calendar).select("shipment_id", "reason")
+    source_days, star_days = F.col("source_days"), F.col("star_days")
+    outcome = (
+        F.when(source_days < below_days, F.when(star_days == 0, "source_only").otherwise("different"))
+        .when(star_days.between(1, below_days - 1), "star_only")
+        .alias("outcome")
+    )
+    return (
+        views.departures(source["shipments"])
+        .join(dropped, "shipment_id", "left")
+        .groupBy("plate", clock.month_of("departed_at").alias("month"))
+        .agg(
+            clock.distinct_days("departed_at").alias("source_days"),
+            or_zero(clock.distinct_days(F.when(F.isnull("reason"), F.col("departed_at")))).alias("star_days"),
+        )
+        .filter(star_days < source_days)
+        .join(source["vehicles"], "plate", "left_semi")
+        .select("plate", clock.year_month("month").alias("year_month"), source_days, star_days, outcome)
+        .filter(F.isnotnull("outcome"))
+    )
+
+
 def cost_per_ton_gaps(source_report: DataFrame, star_report: DataFrame) -> DataFrame:
     """Each center's cost per tonne in the two reports, the star's less the source's, and the ``outcome``."""
     # The star report has no null name, so the source's null name rightly finds no partner.

@@ -1,13 +1,17 @@
 """What the audits find, stated in DuckDB SQL."""
 
 from haulhouse.model.source import FEED_LISTS, SHIPMENTS, SOURCE_TABLES
-from haulhouse.model.sql import CARGO, CREW, DELIVERIES, FACT, LEGS, ROUTE_ROWS, TOTAL_COST, parsed_time
+from haulhouse.model.sql import CARGO, CREW, DELIVERIES, FACT, LEGS, ROUTE_ROWS, TOTAL_COST, parsed_time, year_month
+from haulhouse.model.star import STAR_TABLES
 from haulhouse.model.table import Field, Table
-from haulhouse.reports.sql import SRC_COST_PER_TON, STAR_COST_PER_TON
+from haulhouse.reports.sql import ROUTE_ENDS, SRC_COST_PER_TON, STAR_COST_PER_TON
+from haulhouse.warehouse.sql import STAR_ROWS
 
 
 def over_limit(field: Field) -> str:
-    """The condition under which a value is too long or too large for a column of the source."""
+    """The condition under which a value is too long or too large for its column."""
+    if field.max_chars:
+        return f"length({field.name}) > {field.max_chars}"
     if field.max_bytes:
         return f"strlen({field.name}) > {field.max_bytes}"
     return f"length(ltrim({field.name}::VARCHAR, '-')) > {field.max_digits}" if field.max_digits else "false"
@@ -60,6 +64,19 @@ def _violations(name: str, field: Field) -> str:
 
 DOMAIN_VIOLATIONS = " UNION ALL ".join(_violations(name, field) for name, table in _CHECKED for field in table.fields)
 
+
+def _star_score(table: Table) -> str:
+    """A load makes its own keys, so only the values that it copies can break a rule."""
+    missing = "".join(f" + count(*) FILTER ({field.name} = '')" for field in table.required if field.is_text)
+    oversize = " + ".join(f"count(*) FILTER ({over_limit(field)})" for field in table.fields)
+    return f"""
+    SELECT '{table.name}' AS table_name, count(*) AS row_count, 0::BIGINT AS repeated_keys,
+           0::BIGINT AS orphan_references, 0{missing} AS missing_values, {oversize} AS domain_violations
+    FROM ({STAR_ROWS[table.name]})"""
+
+
+STAR_SCORECARD = " UNION ALL ".join(map(_star_score, STAR_TABLES))
+
 IMPLAUSIBLE_SHIPMENTS = f"""
 WITH {CREW}
 SELECT shipment_id, 'arrival_not_after_departure' AS problem FROM shipments WHERE arrived_at <= departed_at
@@ -120,6 +137,32 @@ FROM loads
 GROUP BY ALL
 """
 
+TOLL_GAPS = f"""
+WITH {FACT}, {LEGS}, {ROUTE_ENDS},
+in_star AS (SELECT shipment_id, route_id, sum(toll_cost) AS star FROM fact WHERE toll_cost > 0 GROUP BY ALL),
+in_source AS (
+    SELECT shipment_id, route_id, {year_month("departed_at")} AS year_month, destination_type,
+           coalesce(sum(toll_cost), 0) AS source
+    FROM legs JOIN route_ends USING (route_id) WHERE departed_at IS NOT NULL GROUP BY ALL)
+SELECT year_month, destination_type, sum(source)::DECIMAL(30,2) AS source_tolls,
+       coalesce(sum(star), 0)::DECIMAL(30,2) AS star_tolls, sum(least(source, 0))::DECIMAL(30,2) AS negative_tolls,
+       sum(if(star IS NULL, greatest(source, 0), 0))::DECIMAL(30,2) AS dropped_tolls,
+       coalesce(sum(star - source), 0)::DECIMAL(30,2) AS multiplied_tolls
+FROM in_source LEFT JOIN in_star USING (shipment_id, route_id)
+GROUP BY ALL
+"""
+
+_VEHICLE_DAYS = f"plate, {year_month('departed_at')} AS year_month, count(DISTINCT departed_at::DATE) AS days"
+
+UNDERUSE_GAPS = f"""
+WITH {FACT}
+SELECT plate, year_month, a.days AS source_days, coalesce(b.days, 0) AS star_days,
+       if(a.days >= 5, 'star_only', if(b.days IS NULL, 'source_only', 'different')) AS outcome
+FROM (SELECT {_VEHICLE_DAYS} FROM shipments JOIN vehicles USING (plate) GROUP BY ALL) a
+LEFT JOIN (SELECT {_VEHICLE_DAYS} FROM fact GROUP BY ALL) b USING (plate, year_month)
+WHERE source_days <> star_days AND (a.days < 5 OR b.days < 5)
+"""
+
 COST_PER_TON_GAPS = f"""
 SELECT center_name, a.cost_per_ton AS source_cost_per_ton, b.cost_per_ton AS star_cost_per_ton,
        (b.cost_per_ton - a.cost_per_ton)::DECIMAL(30,2) AS difference,

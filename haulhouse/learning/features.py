@@ -12,11 +12,11 @@ def clipped(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def with_routes_and_vehicle(shipments: DataFrame, source: Tables) -> DataFrame:
+def with_routes_and_vehicle(shipments: DataFrame, source: Tables, *of_longest_route: str) -> DataFrame:
     """Describes each shipment by its known routes and its vehicle. What is unknown is null and drops no row.
 
-    Adds ``legs``, ``distance_km``, ``route_hours`` and ``planned_toll`` over the routes, the longest one
-    as ``route_id``, and ``vehicle_type``, ``model``, ``fuel_rate`` and ``load``, the weight against capacity.
+    Adds ``legs``, ``distance_km``, ``route_hours`` and ``planned_toll`` over the routes, the columns
+    ``of_longest_route``, and ``vehicle_type``, ``fuel_rate`` and ``load``, the weight against capacity.
     """
 
     def positive(column: str) -> Column:
@@ -31,13 +31,12 @@ def with_routes_and_vehicle(shipments: DataFrame, source: Tables) -> DataFrame:
             F.sum(positive("distance_km")).alias("distance_km"),
             F.sum(positive("planned_hours")).alias("route_hours"),
             F.sum("planned_toll").alias("planned_toll"),
-            F.max(F.struct("distance_km", "route_id"))["route_id"].alias("route_id"),
+            *(F.max_by(column, F.struct("distance_km", "route_id")).alias(column) for column in of_longest_route),
         )
     )
     vehicles = source["vehicles"].select(
         "plate",
         label("vehicle_type"),
-        label("model"),
         F.when(F.col("fuel_rate").between(0.01, 1000), F.col("fuel_rate")).alias("fuel_rate"),
         positive("capacity_tons").cast("double").alias("capacity_tons"),
     )

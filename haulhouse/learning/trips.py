@@ -7,6 +7,7 @@ by vehicle into a table, so the model can know millions of routes without holdin
 
 from __future__ import annotations
 
+from collections import ChainMap
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,31 +37,27 @@ _MAX_PACE = 1.5
 def booking_features(shipments: DataFrame, source: Tables) -> DataFrame:
     """The models' inputs for the shipments that have a plan, next to their outcomes if there are any yet."""
     planned = shipments.filter(F.col("planned_arrival") > F.col("planned_departure"))
-    destinations = source["routes"].join(views.places(source, "destination"), "destination_id")
-    zones = destinations.select("route_id", "destination_zone")
+    zoned_routes = source["routes"].join(views.places(source, "destination"), "destination_id", "left")
+    zoned = ChainMap({"routes": zoned_routes}, source)
     planned_hours = elapsed_hours("planned_departure", "planned_arrival")
-    return (
-        with_routes_and_vehicle(planned, source)
-        .join(zones, "route_id", "left")
-        .select(
-            "shipment_id",
-            "planned_departure",
-            planned_hours.alias("planned_hours"),
-            elapsed_hours("departed_at", "arrived_at").alias("actual_hours"),
-            (F.col("arrived_at") > F.col("planned_arrival")).alias("is_late"),
-            F.log(planned_hours).alias("log_planned_hours"),
-            F.log("distance_km").alias("log_distance"),
-            F.log("route_hours").alias("log_route_hours"),
-            (1 / (1 + planned_hours)).alias("shortness"),
-            F.hour("planned_departure").alias("hour"),
-            F.weekday("planned_departure").alias("weekday"),
-            F.month("planned_departure").alias("month"),
-            "legs",
-            "load",
-            "vehicle_type",
-            "destination_zone",
-            *_HABITS_OF,
-        )
+    return with_routes_and_vehicle(planned, zoned, "route_id", "destination_zone").select(
+        "shipment_id",
+        "planned_departure",
+        planned_hours.alias("planned_hours"),
+        elapsed_hours("departed_at", "arrived_at").alias("actual_hours"),
+        (F.col("arrived_at") > F.col("planned_arrival")).alias("is_late"),
+        F.log(planned_hours).alias("log_planned_hours"),
+        F.log("distance_km").alias("log_distance"),
+        F.log("route_hours").alias("log_route_hours"),
+        (1 / (1 + planned_hours)).alias("shortness"),
+        F.hour("planned_departure").alias("hour"),
+        F.weekday("planned_departure").alias("weekday"),
+        F.month("planned_departure").alias("month"),
+        "legs",
+        "load",
+        "vehicle_type",
+        "destination_zone",
+        *_HABITS_OF,
     )
 
 

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulhouse.functions import named
 from haulhouse.operators.combine import lookup
 from haulhouse.sources.scratch import Loop
 
@@ -27,25 +28,36 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     if not 0 <= damping < 1:
         raise ValueError("The damping must be at least 0 and below 1.")
     loop = Loop(nodes.sparkSession)
-    state = loop.save("state", nodes.select("node", F.lit(0.0).alias("x"), F.lit(1.0).alias("residual")))
     weighted = loop.save("weighted", edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-    passing = lookup(weighted, weighted.groupBy("src").agg(F.sum("weight").alias("outflow")), ["src"]).select(
-        "src", "dst", damping * F.col("weight") / F.col("outflow"), F.lit(0.0)
+    senders = loop.save("senders", weighted.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("outflow")))
+    passing = lookup(weighted.withColumnRenamed("src", "node"), senders, ["node"]).select(
+        "node", "dst", (damping * F.col("weight") / F.col("outflow")).alias("passes")
     )
+
+    # Nodes that send nothing affect no other node, so they join in only for one last step.
+    among_senders = passing.join(senders.select(F.col("node").alias("dst")), "dst", "left_semi")
+    solved = _solve(loop, senders, among_senders, tolerance)
+    received = passing.join(solved, "node").select(named(node="dst", x=F.col("passes") * F.col("x")))
+    own = loop.save("nodes", nodes.select("node", F.lit(1.0).alias("x")))
+    unscaled = loop.save("unscaled", received.unionByName(own).groupBy("node").agg(F.sum("x").alias("x")))
+    total = unscaled.agg(F.sum("x")).first()[0]
+    return loop.finish(unscaled.select("node", (F.col("x") / total).alias("score")))
+
+
+def _solve(loop: Loop, nodes: DataFrame, passing: DataFrame, tolerance: float) -> DataFrame:
+    """Each ``node`` with its ``x``."""
     # A second kind of edge, from each node to itself, carries its earlier results along.
-    keeping = state.select("node", "node", F.lit(0.0), F.lit(1.0))
-    links = loop.save("links", passing.union(keeping).toDF("node", "dst", "passes", "keeps"))
+    keeping = nodes.select(named(node="node", dst="node", passes=F.lit(0.0), keeps=F.lit(1.0)))
+    links = loop.save("links", passing.withColumn("keeps", F.lit(0.0)).unionByName(keeping))
+    state, may_extrapolate = nodes.select("node", *named(x=F.lit(0.0), residual=F.lit(1.0))), True
 
-    may_extrapolate = True
     # Residuals of at most r leave each x, and so their sum, within a share r of the truth.
     while not state.filter(F.abs("residual") > tolerance / 2).isEmpty():
-        terms = loop.save("state", _residual_terms(state, links))
+        terms = loop.save("terms", _residual_terms(state, links))
         weights = _least_residual_weights(terms) if may_extrapolate else None
         may_extrapolate = weights is not None
         state = _combined(terms, weights if may_extrapolate else np.ones(_STEPS_PER_SAVE))
-
-    total = state.agg(F.sum("x")).first()[0]
-    return loop.finish(state.select("node", (F.col("x") / total).alias("score")))
+    return state
 
 
 def _residual_terms(state: DataFrame, links: DataFrame) -> DataFrame:

@@ -70,21 +70,7 @@ SELECT feed_id, nullif(shipment_id, '') AS shipment_id, verdict,
 FROM judged
 """
 
-STAR_ROW_COUNTS = _row_counts(
-    {
-        "dim_date": "SELECT * FROM range(1825)",
-        "dim_role": warehouse.ROLE_DIMENSION,
-        "dim_vehicle": warehouse.VEHICLE_DIMENSION,
-        "dim_cargo_type": warehouse.CARGO_TYPE_DIMENSION,
-        "dim_worker": warehouse.WORKER_DIMENSION,
-        "dim_customer": warehouse.CUSTOMER_DIMENSION,
-        "dim_route": warehouse.ROUTE_DIMENSION,
-        "fact_shipment": warehouse.FACT_ROWS,
-        "bridge_crew": warehouse.CREW_BRIDGE_ROWS,
-        "bridge_cargo": warehouse.CARGO_BRIDGE_ROWS,
-    },
-    "table_name",
-)
+STAR_ROW_COUNTS = _row_counts(warehouse.STAR_ROWS, "table_name")
 
 
 def _monthly_totals(prefix: str) -> str:

@@ -15,9 +15,11 @@ from haulhouse.model.sql import (
 
 SHIPMENT_KEYS = "SELECT shipment_id, row_number() OVER (ORDER BY shipment_id) AS shipment_key FROM shipments"
 
-DATE_DIMENSION = f"""
+_DAY = f"""
 SELECT strftime(d, '%Y%m%d')::BIGINT AS date_key, d::DATE AS date, year(d)::INT AS year, month(d)::INT AS month,
-       {month_name("d")} AS month_name, quarter(d)::INT AS quarter, {weekday_name("d")} AS weekday_name
+       {month_name("d")} AS month_name, quarter(d)::INT AS quarter, {weekday_name("d")} AS weekday_name"""
+
+DATE_DIMENSION = f"""{_DAY}
 FROM (SELECT unnest(generate_series(min(departed_at)::DATE, max(departed_at)::DATE, INTERVAL 1 DAY)) AS d
       FROM shipments)
 """
@@ -83,3 +85,16 @@ CARGO_BRIDGE_ROWS = f"""
 WITH {FACT}, {CARGO}
 SELECT shipment_id, route_id, cargo_type_id, weight_tons FROM fact JOIN cargo USING (shipment_id)
 """
+
+STAR_ROWS = {
+    "dim_date": f"{_DAY} FROM range(DATE '2020-07-02', DATE '2025-07-01', INTERVAL 1 DAY) AS days(d)",
+    "dim_role": ROLE_DIMENSION,
+    "dim_vehicle": VEHICLE_DIMENSION,
+    "dim_cargo_type": CARGO_TYPE_DIMENSION,
+    "dim_worker": WORKER_DIMENSION,
+    "dim_customer": CUSTOMER_DIMENSION,
+    "dim_route": ROUTE_DIMENSION,
+    "fact_shipment": FACT_ROWS,
+    "bridge_crew": CREW_BRIDGE_ROWS,
+    "bridge_cargo": CARGO_BRIDGE_ROWS,
+}
