@@ -22,20 +22,26 @@ _NORMAL_SPAN = 3.29
 # However alike the peers are, a difference of 5% counts as no more than one deviation.
 _MIN_SPREAD = 0.05
 
+# Turns planned hours into a distance where none is on record. Such shipments are peers only of one another.
+_ASSUMED_KMH = 60
+
 
 def anomaly_scores(source: Tables) -> DataFrame:
-    """Every shipment's ``anomaly_score``, the ``main_factor`` behind it and the four deviations that make it up.
+    """Every shipment's ``anomaly_score``, the ``main_factor`` behind it and the five deviations that make it up.
 
-    Hours, fuel and other costs are taken per kilometre, and tolls against the routes' plan. Each is compared
-    with the shipment's peers, those of the same vehicle type and a similar distance, by their median and
-    central spread, which outliers do not move. The score is the length of the vector of deviations; about
-    2 is ordinary. A measure that cannot be worked out is null and adds nothing.
+    Hours, litres and other costs are taken per kilometre, fuel cost per litre, and tolls against the routes'
+    plan. Each is compared with the shipment's peers, those of the same vehicle type and a similar distance,
+    by their median and central spread, which outliers do not move. The score is the length of the vector of
+    deviations; about 2 is ordinary. A measure that cannot be worked out is null and adds nothing.
     """
-    kilometres, toll, plan = F.col("distance_km"), F.col("toll_cost").cast("double"), F.col("planned_toll")
+    planned_hours = F.coalesce("route_hours", elapsed_hours("planned_departure", "planned_arrival"))
+    kilometres = F.coalesce("distance_km", F.when(planned_hours > 0, planned_hours * _ASSUMED_KMH))
+    toll, plan = F.col("toll_cost").cast("double"), F.col("planned_toll")
     # Shifted logarithms, because zero and negative figures are among the things to find.
     measures = {
         "hours": F.asinh(1000 * elapsed_hours("departed_at", "arrived_at") / kilometres),
         "fuel": F.asinh(100.0 * F.col("fuel_used") / kilometres),
+        "fuel_price": F.asinh(F.try_divide("fuel_cost", "fuel_used")),
         "toll": F.asinh((toll - plan) / F.greatest(F.abs(plan), F.lit(1))),
         "other_cost": F.asinh(F.col("other_cost") / kilometres),
     }
@@ -43,7 +49,7 @@ def anomaly_scores(source: Tables) -> DataFrame:
         with_routes_and_vehicle(source["shipments"], source).select(
             "shipment_id",
             "vehicle_type",
-            F.floor(F.log2(kilometres)).alias("distance_band"),
+            F.floor(F.log2("distance_km")).alias("distance_band"),
             *named(**measures),
         )
     )

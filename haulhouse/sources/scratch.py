@@ -34,6 +34,8 @@ class Loop:
         "spark.sql.codegen.useIdInClassName": "false",
         # Inferring filters through a long chain of joins takes longer than the steps themselves.
         "spark.sql.constraintPropagation.enabled": "false",
+        # A row of state fans out along its edges, so even a small partition is worth a task.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     }
 
     def __init__(self, spark: SparkSession):

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from haulhouse.changes.feed import split_by_receipt
 from haulhouse.model.source import FEED
+from haulhouse.sources.files import Folder
 from haulhouse.sources.scratch import scratch_folder
 from haulhouse.sources.store import Store
 
 # A row that is no record but only says that everything received up to this time has been delivered.
 CLOCK = "delivered_until"
 
+_CHECKPOINT = "_checkpoint"
 _END_OF_TIME = datetime(9999, 1, 1)
 _RECORDS_PER_STATE_PARTITION = 100_000
 
@@ -62,6 +64,9 @@ def drain(stream: DataFrame, store: Store, write: Callable[[DataFrame], None]) -
     The batch's number is committed together with its rows. A batch that Spark repeats after a stop is
     therefore either written in full or skipped, never doubled. The stream's checkpoint lies in the store.
     """
+    if "last_batch" in store.notes and not Folder(store.spark, store.root).holds(_CHECKPOINT):
+        # Spark would number the batches from 0 again, and new records would be skipped as repeats.
+        raise FileNotFoundError(f"The stream's checkpoint under {store.root} is gone; start over in a new store.")
 
     def commit_once(batch: DataFrame, number: int) -> None:
         if number > store.notes.get("last_batch", -1):
@@ -72,7 +77,7 @@ def drain(stream: DataFrame, store: Store, write: Callable[[DataFrame], None]) -
             # Stateful operators save their state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.option("checkpointLocation", f"{store.root}/_checkpoint")
+    writer = stream.writeStream.option("checkpointLocation", f"{store.root}/{_CHECKPOINT}")
     writer.foreachBatch(commit_once).trigger(availableNow=True).start().awaitTermination()
 
 

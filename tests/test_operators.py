@@ -157,6 +157,11 @@ def test_snapshot_diff_works_on_a_composite_key(spark):
     )
 
 
+def test_snapshot_diff_works_on_a_table_that_is_all_key(spark):
+    differences = snapshot_diff(spark.range(2), spark.range(1, 3), ["id"])
+    assert_same_rows(differences, [(0, "removed", None), (2, "added", None)])
+
+
 def test_parallel_jobs_all_end_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

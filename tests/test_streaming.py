@@ -61,6 +61,12 @@ def test_ingest_stores_each_record_once_through_stops_and_redeliveries(run):
     assert Path(store.folders(ingest.ACCEPTED)[0], "received_date=2025-07-03").is_dir()
 
 
+def test_a_stream_refuses_to_go_on_without_its_checkpoint(run, store):
+    store.commit(last_batch=7)
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        run(ingest.land_feed, change(1, "I", "S1"))
+
+
 def test_an_old_record_neither_overwrites_nor_revives(run):
     september = "2025-09-01 08:00"
     run(tracking.track_state, change(1, "U", "S1", september, status="new"), change(2, "D", "S2", september))
