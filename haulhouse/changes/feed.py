@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -70,11 +69,11 @@ def rows_of(records: DataFrame, table: Table) -> DataFrame:
     return conform(live, SHIPMENTS) if table == SHIPMENTS else listed_links(live, table)
 
 
-def with_changes(source: Tables, latest: DataFrame, tables: Sequence[Table] = CHANGED_TABLES) -> Tables:
+def with_changes(source: Tables, latest: DataFrame) -> Tables:
     """The source as it stands after ``latest``, which has one record per shipment. Nothing is written."""
     changed = {
         table.name: source[table.name].join(latest, "shipment_id", "left_anti").unionByName(rows_of(latest, table))
-        for table in tables
+        for table in CHANGED_TABLES
     }
     return ChainMap(changed, source)
 

@@ -12,6 +12,7 @@ from haulhouse.model.table import Table
 from haulhouse.operators.combine import union_all
 from haulhouse.operators.diff import snapshot_diff
 from haulhouse.sources.extract import Extract
+from haulhouse.sources.scratch import materialize
 from haulhouse.sources.store import Store, scratch_store
 from haulhouse.warehouse.calendar import Calendar
 
@@ -33,9 +34,10 @@ def shipment_links_merge(spark: SparkSession, data_dir: str, batches: int = 1) -
 def shipment_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the feed adds to, removes from and changes in the shipments table, column by column."""
     extract = Extract(spark, data_dir)
-    latest = feed.latest_changes(extract[FEED.name].drop(*FEED_LISTS.values()))
-    changed = feed.with_changes(extract, latest, [SHIPMENTS])
-    return snapshot_diff(extract[SHIPMENTS.name], changed[SHIPMENTS.name], SHIPMENTS.key)
+    latest = materialize(feed.latest_changes(extract[FEED.name].drop(*FEED_LISTS.values())))
+    # The two snapshots can differ only in the shipments that the feed names, so the rest are not compared.
+    before = extract[SHIPMENTS.name].join(latest, "shipment_id", "left_semi")
+    return snapshot_diff(before, feed.rows_of(latest, SHIPMENTS), SHIPMENTS.key)
 
 
 def shipment_status_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
@@ -214,6 +214,10 @@ def _reporting(options: Namespace) -> ReportOptions:
     return ReportOptions(options.role, options.below_days, options.ranks)
 
 
+def _query_catalogue() -> str:
+    return "\n".join(f"{name:30}{query.__doc__}" for name, query in ready_made_queries().items())
+
+
 def _parser() -> ArgumentParser:
     arguments = {
         "--input": {"required": True, "help": "folder to read"},
@@ -234,7 +238,7 @@ def _parser() -> ArgumentParser:
         "--below-days": {"type": int, "default": ReportOptions.below_days, "help": "underuse limit (%(default)s)"},
         "--ranks": {"type": int, "default": ReportOptions.ranks, "help": "route ranks to show (%(default)s)"},
         "job": {"choices": [*_FEED_ONLY_STREAMS, *_LIVE_REPORTS, "booking-windows"]},
-        "name": {"choices": sorted(ready_made_queries()), "metavar": "name", "help": "one of %(choices)s"},
+        "name": {"choices": sorted(ready_made_queries()), "metavar": "name", "help": "one of those below"},
         "store": {"help": "folder of the store"},
     }
     calendar, loading = ["--as-of", "--days"], ["--lenient", "--buckets"]
@@ -262,7 +266,13 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="haulhouse", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for name, (command, accepted) in commands.items():
-        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser = subparsers.add_parser(
+            name,
+            help=command.__doc__,
+            description=command.__doc__,
+            epilog=_query_catalogue() if command is _query else None,
+            formatter_class=RawDescriptionHelpFormatter,
+        )
         subparser.set_defaults(command=command)
         for argument in accepted:
             subparser.add_argument(argument, **arguments[argument])

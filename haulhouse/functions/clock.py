@@ -19,6 +19,9 @@ MINUTE_FORMAT = "yyyy-MM-dd HH:mm"
 _MINUTE_SHAPE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}\z"
 _EPOCH = date(1970, 1, 1)
 
+# A stream's first watermark is 1970, and it drops whatever is not later. So event time counts from long before.
+_EVENT_TIME_ZERO = "TIMESTAMP_NTZ '-0030-01-01'"
+
 
 def day_literal(day: date) -> Column:
     return F.expr(f"DATE '{day.isoformat()}'")
@@ -58,14 +61,14 @@ def epoch_seconds(time: ColumnOrName) -> Column:
     return (as_column(time) - midnight(_EPOCH)).cast("long")
 
 
-def to_instant(time: ColumnOrName) -> Column:
-    """A wall-clock time read as UTC. Watermarks accept only zoned timestamps."""
-    return F.timestamp_micros((elapsed_seconds(midnight(_EPOCH), time) * 1_000_000).cast("long"))
+def to_event_time(time: ColumnOrName) -> Column:
+    """A wall-clock time as a watermark needs it: a zoned timestamp after 1970, here the same time 2,000 years on."""
+    return F.timestamp_micros((elapsed_seconds(F.expr(_EVENT_TIME_ZERO), time) * 1_000_000).cast("long"))
 
 
-def from_instant(instant: ColumnOrName) -> Column:
-    """The inverse of :func:`to_instant`."""
-    return midnight(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)
+def from_event_time(event_time: ColumnOrName) -> Column:
+    """The inverse of :func:`to_event_time`."""
+    return F.expr(_EVENT_TIME_ZERO) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(event_time)
 
 
 def day_of(time: ColumnOrName) -> Column:

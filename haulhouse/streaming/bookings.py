@@ -41,7 +41,7 @@ def count_in_windows(customers: DataFrame, inbox: Inbox, store: Store) -> None:
         .join(types, "customer_id", "left")
         .groupBy(F.window("event_time", "24 hours", "6 hours"), "customer_type")
         .agg(*_booking_totals())
-        .select(clock.from_instant("window.start").alias("window_start"), "customer_type", "bookings", "tons")
+        .select(clock.from_event_time("window.start").alias("window_start"), "customer_type", "bookings", "tons")
     )
     drain(windows.filter(F.col("bookings") > 0), store, lambda batch: store.append(WINDOWS, batch))
 
@@ -106,7 +106,7 @@ def _timely_events(deliveries: DataFrame, applies: Column, *columns: str) -> Dat
     in_time = F.col("received_at").between(changed_at, changed_at + clock.hours(LATE_AFTER_HOURS))
     return (
         deliveries.filter((applies & in_time) | F.isnotnull(CLOCK))
-        .select("feed_id", clock.to_instant(F.coalesce(changed_at, CLOCK)).alias("event_time"), *columns)
+        .select("feed_id", clock.to_event_time(F.coalesce(changed_at, CLOCK)).alias("event_time"), *columns)
         # Spark drops what lies exactly on the watermark, hence the extra second.
         .withWatermark("event_time", f"{LATE_AFTER_HOURS} hours 1 second")
         .dropDuplicates(["feed_id", "event_time"])

@@ -19,7 +19,7 @@ from haulhouse.sources.store import Store
 CLOCK = "delivered_until"
 
 _CHECKPOINT = "_checkpoint"
-_END_OF_TIME = datetime(9999, 1, 1)
+_END_OF_TIME = "+10001-01-01"
 _RECORDS_PER_STATE_PARTITION = 100_000
 
 
@@ -40,12 +40,11 @@ class Inbox:
 
     def advance_clock(self, time: datetime) -> None:
         """Promise that nothing received before ``time`` is still to come, so that a quiet feed closes its windows."""
-        tick = F.lit(time.isoformat()).cast("timestamp_ntz").alias(CLOCK)
-        self.deliver(self.spark.range(1, numPartitions=1).select(tick))
+        self._deliver_clock(time.isoformat())
 
     def close(self) -> None:
         """Promise that the feed has ended, so that every result still open is given out."""
-        self.advance_clock(_END_OF_TIME)
+        self._deliver_clock(_END_OF_TIME)
 
     def records_and_clock(self) -> DataFrame:
         """The stream of records, and of rows that hold nothing but :data:`CLOCK`."""
@@ -54,6 +53,9 @@ class Inbox:
     def records(self) -> DataFrame:
         return self.records_and_clock().filter(F.isnull(CLOCK)).drop(CLOCK)
 
+    def _deliver_clock(self, time: str) -> None:
+        self.deliver(self.spark.range(1, numPartitions=1).select(F.lit(time).cast("timestamp_ntz").alias(CLOCK)))
+
 
 Job = Callable[[Inbox, Store], None]
 

@@ -1,9 +1,11 @@
-"""Makes a job stop half-way, as a lost cluster would."""
+"""Failures that a cluster may suffer: a job that stops half-way, and executors that are lost."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Event, Thread
 
 import pytest
+from pyspark.sql import SparkSession
 
 from haulhouse.sources.store import Store
 
@@ -22,3 +24,22 @@ def stop_after_writing(table: str) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up outage"):
         patch.setattr(Store, "_write", write_and_stop)
         yield
+
+
+@contextmanager
+def losing_executors(spark: SparkSession, times: int = 20) -> Iterator[None]:
+    """While the block runs, Spark keeps forgetting all shuffle output, as it does when an executor is lost."""
+    environment, done = spark.sparkContext._jsc.sc().env(), Event()
+
+    def lose() -> None:
+        for _ in range(times):
+            if not done.wait(0.4):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = Thread(target=lose)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        done.set()
+        saboteur.join()

@@ -46,9 +46,9 @@ def test_hours_are_wall_clock_hours_across_daylight_saving_changes(spark):
     assert hours == [3.5, -5.0]
 
 
-def test_instants_convert_back_to_the_same_wall_clock_time(spark):
+def test_event_times_convert_back_to_the_same_wall_clock_time(spark):
     times = [at("2024-09-08 00:30:00.000001"), at("1969-12-31 23:59:59.5"), at("9999-01-01 00:00")]
-    assert evaluate(spark, "t timestamp_ntz", clock.from_instant(clock.to_instant("t")), *times) == times
+    assert evaluate(spark, "t timestamp_ntz", clock.from_event_time(clock.to_event_time("t")), *times) == times
 
 
 def test_calendar_names_are_spanish_and_unpadded(spark):

@@ -124,6 +124,13 @@ def test_a_booking_at_the_limit_of_lateness_unites_two_sessions(run, inbox):
     assert [session.customer_id for session in held_in_state(store)] == [None], "only the clock row remains"
 
 
+def test_no_booking_is_too_early_or_too_late_for_a_closed_feed(run, inbox):
+    times = ["0001-01-01 00:00", "1970-01-01 00:00", "9999-12-31 23:59"]
+    inbox.close()
+    store = run(bookings.group_into_sessions, *(change(n, "I", "S1", time) for n, time in enumerate(times)))
+    assert_same_rows(store[bookings.SESSIONS].select("first_at"), [(at(time),) for time in times])
+
+
 def test_a_departure_matches_within_a_week_even_if_received_first(run, inbox):
     def departure(feed_id: int, shipment_id: str, changed_at: str) -> dict:
         return change(feed_id, "U", shipment_id, changed_at, status="En Camino")

@@ -7,14 +7,17 @@ from haulhouse.audits import constraints
 from haulhouse.changes.feed import latest_changes, with_changes
 from haulhouse.model.star import BRIDGE_CREW, DIM_CUSTOMER, DIM_VEHICLE, FACT_SHIPMENT, STAR_TABLES
 from haulhouse.plans.late_members import upsert_customers
+from haulhouse.plans.options import LoadOptions
 from haulhouse.plans.refresh import partial_star, refresh, resume
 from haulhouse.plans.roll_forward import roll_forward
+from haulhouse.plans.sql import STAR_MONTHLY_TOTALS
+from haulhouse.sources.extract import Extract
 from haulhouse.sources.store import Store
 from haulhouse.warehouse import facts, queries, sql
 from haulhouse.warehouse.calendar import Calendar, date_dimension
-from tests.support.compare import assert_same_result, assert_same_rows, rows, spark_result, sql_result
+from tests.support.compare import assert_same_result, assert_same_rows, rows, spark_result, sql_result, sql_rows
 from tests.support.extracts import change, linked, shipment
-from tests.support.failures import stop_after_writing
+from tests.support.failures import losing_executors, stop_after_writing
 
 JUNE = Calendar(date(2025, 6, 30))
 
@@ -84,6 +87,13 @@ def test_a_stopped_refresh_hides_behind_the_old_star_and_resumes_without_redoing
     assert rows(facts.monthly_control_totals(star)) == [("2025-01", 2, 2, 0, 2, 2)]
 
 
+@pytest.mark.parametrize("buckets", [None, 4])
+def test_keys_stay_unique_and_linked_when_executors_are_lost(cluster_like, awkward_dir, store, buckets):
+    with losing_executors(cluster_like):
+        star = refresh(cluster_like, Extract(cluster_like, awkward_dir), store.root, JUNE, LoadOptions(buckets=buckets))
+    assert_same_rows(facts.monthly_control_totals(star).drop("shipments"), sql_rows(awkward_dir, STAR_MONTHLY_TOTALS))
+
+
 def test_a_star_that_breaks_its_keys_is_not_published(spark, extract, store):
     source = extract(**linked(shipment("S1")) | {"shipment_cargo": [("S1", "G1"), ("S1", "G1")]})
     with pytest.raises(constraints.IntegrityError, match="bridge_cargo has 1 repeated primary keys"):
