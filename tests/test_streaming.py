@@ -40,10 +40,10 @@ def forget_last_batch(store: Store) -> None:
             file.unlink()
 
 
-def held_in_state(store: Store, **options) -> list:
-    """The values in the state of the stream's last stateful operator."""
+def held_in_state(store: Store, column: str, **options) -> list:
+    """One column of the state of the stream's last stateful operator."""
     state = store.spark.read.format("statestore").options(operatorId=0, **options).load(f"{store.root}/_checkpoint")
-    return [row.value for row in state.collect()]
+    return [value for (value,) in rows(state, f"value.{column}")]
 
 
 def test_ingest_stores_each_record_once_through_stops_and_redeliveries(run):
@@ -121,7 +121,7 @@ def test_a_booking_at_the_limit_of_lateness_unites_two_sessions(run, inbox):
     store = run(bookings.group_into_sessions, change(9, "I", "S9", "2025-07-01 04:00", received_at=times[2]))
     first, second, last = map(at, times)
     assert_same_rows(store[bookings.SESSIONS], [("K1", first, second, 3, 0), ("K1", last, last, 1, 0)])
-    assert [session.customer_id for session in held_in_state(store)] == [None], "only the clock row remains"
+    assert held_in_state(store, "customer_id") == [None], "only the clock row remains"
 
 
 def test_no_booking_is_too_early_or_too_late_for_a_closed_feed(run, inbox):
@@ -144,5 +144,5 @@ def test_a_departure_matches_within_a_week_even_if_received_first(run, inbox):
         departure(5, "S2", "2025-09-11 08:00:00.000001"),
     )
     assert_same_rows(store[bookings.DEPARTURES], [(3, 1, "S1", 1.0), (3, 4, "S1", 168.0), (2, None, "S2", None)])
-    for side in ("left", "right"):
-        assert [record[0] for record in held_in_state(store, joinSide=side)] == [None], "only the clock row remains"
+    for side, column in {"left": "booking_feed_id", "right": "departure_feed_id"}.items():
+        assert held_in_state(store, column, joinSide=side) == [None], "only the clock row remains"
