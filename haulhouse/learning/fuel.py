@@ -14,7 +14,7 @@ from haulhouse.sources.scratch import materialize
 
 
 def impute_fuel_costs(source: Tables, cutoff: date) -> DataFrame:
-    """An ``estimated_cost`` for shipments without a fuel cost, and, to judge it by, for those from ``cutoff`` on.
+    """An ``estimated_cost`` for shipments without a fuel cost, and, as a check on it, for those from ``cutoff`` on.
 
     The model explains the logarithm of cost per kilometre by the vehicle's economy, its load and a steady
     drift in the price of fuel. It learns from shipments before ``cutoff``. Shipments without a departure

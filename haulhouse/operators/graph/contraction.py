@@ -26,7 +26,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         two_away = lookup(graph, adjacent, ["dst"]).groupBy("src").agg(F.min("winner")["node"])
         return two_away.toDF("node", "cluster")
 
-    return _contract(nodes, edges.withColumn("weight", F.lit(1)), luckiest_nearby, keep_loops=False)
+    return _merge_nodes(nodes, edges.withColumn("weight", F.lit(1)), luckiest_nearby, keep_loops=False)
 
 
 def communities(nodes: DataFrame, edges: DataFrame, resolution: float = 1.0) -> DataFrame:
@@ -52,10 +52,10 @@ def communities(nodes: DataFrame, edges: DataFrame, resolution: float = 1.0) ->
         # The smaller side moves, and only to a partner that stays. The best pair of all always merges.
         return lookup(wishes, wishes.select(F.col("node").alias("cluster")), ["cluster"], "left_anti")
 
-    return _contract(nodes, edges, best_partners, keep_loops=True)
+    return _merge_nodes(nodes, edges, best_partners, keep_loops=True)
 
 
-def _contract(
+def _merge_nodes(
     nodes: DataFrame, edges: DataFrame, choose: Callable[[DataFrame, int], DataFrame], keep_loops: bool
 ) -> DataFrame:
     """Merge each ``node`` into the ``cluster`` that ``choose`` names, until it names none."""

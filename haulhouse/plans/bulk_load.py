@@ -30,18 +30,18 @@ def append_new_shipments(store: Store, batch: DataFrame, master_data: Tables) ->
     applies, or else ``loaded``. Verdicts are stored, and a record that comes again keeps the one it has.
     """
     records = feed.distinct_records(batch, INSERT)
-    unjudged = materialize(records.join(store[VERDICTS], "feed_id", "left_anti") if VERDICTS in store else records)
+    pending = materialize(records.join(store[VERDICTS], "feed_id", "left_anti") if VERDICTS in store else records)
     with store.transaction():
-        verdicts = store.append(VERDICTS, _judge(unjudged, store["shipments"], master_data))
-        judged = unjudged.join(verdicts.select("feed_id", "verdict"), "feed_id")
-        accepted = judged.filter(F.col("verdict") == LOADED)
+        verdicts = store.append(VERDICTS, _verdicts(pending, store["shipments"], master_data))
+        checked = pending.join(verdicts.select("feed_id", "verdict"), "feed_id")
+        accepted = checked.filter(F.col("verdict") == LOADED)
         additions = {table.name: feed.rows_of(accepted, table) for table in feed.CHANGED_TABLES}
-        additions[QUARANTINE] = judged.filter(F.col("verdict") != LOADED)
+        additions[QUARANTINE] = checked.filter(F.col("verdict") != LOADED)
         in_parallel(store.spark, lambda name: store.append(name, additions[name]), additions)
     return matching(store[VERDICTS], batch, "feed_id")
 
 
-def _judge(records: DataFrame, shipments: DataFrame, master_data: Tables) -> DataFrame:
+def _verdicts(records: DataFrame, shipments: DataFrame, master_data: Tables) -> DataFrame:
     taken = matching(shipments, records, "shipment_id").select("shipment_id", F.lit(True).alias("is_taken"))
     objection = (
         F.when(conform.lacks_required_value(SHIPMENTS), "missing")

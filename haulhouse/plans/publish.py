@@ -36,7 +36,7 @@ def load_refresh_report(
     """Load the source, refresh the star from the loaded rows and publish all twelve reports.
 
     They go to the stores ``source``, ``star`` and ``reports`` under ``root``. A stage that fails
-    commits nothing and stops the later ones. Returns the row count of each output by ``layer``.
+    publishes nothing and stops the later ones. Returns the row count of each output by ``layer``.
     """
     source = Store(spark, f"{root}/source")
     reload_source(extract, source, loading)

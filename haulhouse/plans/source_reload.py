@@ -58,10 +58,10 @@ def _load(extract: Tables, store: Store, options: LoadOptions, table: Table) ->
         .when(conform.exceeds_a_limit(table), "limit")
         .when(conform.any_of(F.col(f"unknown_{field.name}") for field in table.references), "orphan")
     )
-    judged = _flag_unknown_references(extract[table.name], store, table).withColumn("reason", reason)
-    accepted = conform.conform(judged.filter(F.isnull("reason")), table)
+    checked = _flag_unknown_references(extract[table.name], store, table).withColumn("reason", reason)
+    accepted = conform.conform(checked.filter(F.isnull("reason")), table)
     store.replace(table.name, accepted, buckets=options.buckets_of(table))
-    return judged.filter(F.isnotnull("reason")).select(
+    return checked.filter(F.isnotnull("reason")).select(
         F.lit(table.name).alias("table_name"), "reason", F.to_json(F.struct(*table.columns)).alias("record")
     )
 

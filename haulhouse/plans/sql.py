@@ -18,18 +18,18 @@ def _lacks_a_value(table: Table) -> str:
     return " OR ".join(f"coalesce({field.name}, '') = ''" for field in table.required)
 
 
-def _judged(table: Table) -> str:
+def _checked(table: Table) -> str:
     orphaned = (f"{f.name} NOT IN (SELECT p.{f.parent.key[0]} FROM loaded_{f.parent.name} p)" for f in table.references)
     return f"""
-judged_{table.name} AS MATERIALIZED (
+checked_{table.name} AS MATERIALIZED (
     SELECT *, CASE WHEN {_lacks_a_value(table)} THEN 'missing'
                    WHEN {" OR ".join(map(over_limit, table.fields))} THEN 'limit'
                    WHEN {" OR ".join(orphaned) or "false"} THEN 'orphan' END AS reason
     FROM {table.name}),
-loaded_{table.name} AS MATERIALIZED (SELECT * EXCLUDE (reason) FROM judged_{table.name} WHERE reason IS NULL)"""
+loaded_{table.name} AS MATERIALIZED (SELECT * EXCLUDE (reason) FROM checked_{table.name} WHERE reason IS NULL)"""
 
 
-_LOADED = ", ".join(map(_judged, SOURCE_TABLES))
+_LOADED = ", ".join(map(_checked, SOURCE_TABLES))
 
 SOURCE_LOAD_SUMMARY = f"WITH {_LOADED}" + " UNION ALL ".join(
     f"""
@@ -37,7 +37,7 @@ SOURCE_LOAD_SUMMARY = f"WITH {_LOADED}" + " UNION ALL ".join(
            count(*) FILTER (reason = 'missing') AS rejected_missing,
            count(*) FILTER (reason = 'limit') AS rejected_limit,
            count(*) FILTER (reason = 'orphan') AS rejected_orphan
-    FROM judged_{table.name}"""
+    FROM checked_{table.name}"""
     for table in SOURCE_TABLES
 )
 
@@ -60,14 +60,14 @@ screened AS (
                    WHEN feed_id IN (SELECT feed_id FROM orphaned) THEN 'orphan'
                    WHEN shipment_id IN (SELECT shipment_id FROM shipments) THEN 'exists' END AS objection
     FROM records),
-judged AS (
+checked AS (
     SELECT *, coalesce(objection, if(feed_id = min(feed_id) OVER (PARTITION BY shipment_id, objection),
                                      'loaded', 'repeated')) AS verdict
     FROM screened)
 SELECT feed_id, nullif(shipment_id, '') AS shipment_id, verdict,
        if(verdict = 'loaded', coalesce(list_unique(route_ids), 0) + coalesce(list_unique(cargo_type_ids), 0)
                               + coalesce(list_unique(worker_ids), 0), 0)::INT AS links
-FROM judged
+FROM checked
 """
 
 STAR_ROW_COUNTS = _row_counts(warehouse.STAR_ROWS, "table_name")

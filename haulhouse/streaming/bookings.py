@@ -26,7 +26,7 @@ SESSIONS = "booking_sessions"
 DEPARTURES = "booking_departures"
 
 _EVENT_TIME_SETTINGS = {
-    # Event times are wall-clock times read as UTC, so no daylight saving may enter their arithmetic.
+    # Event times stand for wall-clock times, so no daylight saving may enter their arithmetic.
     "spark.sql.session.timeZone": "UTC",
     # Merge sessions before the shuffle too, so that a busy customer sends a few sessions, not its bookings.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
@@ -34,13 +34,18 @@ _EVENT_TIME_SETTINGS = {
 
 
 def count_in_windows(customers: DataFrame, inbox: Inbox, store: Store) -> None:
-    """Store bookings and booked tonnes by customer type for 24-hour windows that start every 6 hours."""
-    types = customers.select("customer_id", label("customer_type"))
+    """Store bookings and booked tonnes by customer type for 24-hour windows that start every 6 hours.
+
+    Bookings are first totalled by customer and 6 hours. Spark splits no hot key in a stateful stream, and
+    this way a busy customer brings only a few rows to the join with its type.
+    """
     windows = (
         _bookings(inbox)
-        .join(types, "customer_id", "left")
-        .groupBy(F.window("event_time", "24 hours", "6 hours"), "customer_type")
+        .groupBy(F.window("event_time", "6 hours"), "customer_id")
         .agg(*_booking_totals())
+        .join(customers.select("customer_id", label("customer_type")), "customer_id", "left")
+        .groupBy(F.window("window", "24 hours", "6 hours"), "customer_type")
+        .agg(F.sum("bookings").alias("bookings"), F.sum("tons").cast(FEED_TONS).alias("tons"))
         .select(clock.from_event_time("window.start").alias("window_start"), "customer_type", "bookings", "tons")
     )
     drain(windows.filter(F.col("bookings") > 0), store, lambda batch: store.append(WINDOWS, batch))
