@@ -1,4 +1,4 @@
-"""Suggests cargo types that a customer has not shipped yet."""
+"""Suggests cargo types that a customer has not shipped yet. Every window here holds at most one row per type."""
 
 from datetime import date
 
@@ -12,13 +12,15 @@ from haulhouse.operators.combine import lookup
 from haulhouse.operators.keys import with_dense_key
 from haulhouse.sources.scratch import materialize
 
+_SPECIALTIES = 3
+
 
 def suggest_cargo(source: Tables, cutoff: date, suggestions: int = 3) -> DataFrame:
     """Each customer's best ``suggestions`` among the cargo types that only others shipped before ``cutoff``.
 
-    A customer's specialty is the type it ships most, with widely shipped types counting less. Its peers
-    are the customers with the same specialty, and a type's ``score`` is the share of them that ship it.
-    One average customer is added to every group of peers, so that a small group leans on what is popular.
+    A customer's specialties are the few types it ships most, with widely shipped types counting less. Its
+    peers are all who have its first specialty among theirs, and a type's ``score`` is the share of them that
+    ship it. One average customer is added to every group of peers, so that a small one leans on what is popular.
     """
     usage = materialize(
         source["shipments"]
@@ -29,17 +31,18 @@ def suggest_cargo(source: Tables, cutoff: date, suggestions: int = 3) -> DataFra
         .join(source["cargo_types"], "cargo_type_id", "left_semi")
     )
     popular = _by_popularity(usage)
-    customers = _specialties(usage, popular)
-    among_peers = _by_popularity_among_peers(usage, customers, popular)
+    specialties = _specialties(usage, popular)
+    group_sizes = specialties.groupBy("specialty").agg(F.count("*").alias("peers"))
+    customers = lookup(specialties.filter(F.col("prominence") == 1), group_sizes, ["specialty"])
 
     # A customer's best new types lie within its first (own types + suggestions) places of the two lists.
     places = customers.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("own_types") + suggestions)))
-    listed = lookup(places, among_peers, ["specialty", "place"]).unionByName(
-        lookup(places, popular.withColumnRenamed("popularity", "shippers"), ["place"])
-    )
+    from_peers = lookup(places, _by_popularity_among_peers(usage, specialties, popular), ["specialty", "place"])
+    from_all = lookup(places, popular.withColumnRenamed("popularity", "shippers"), ["place"])
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "cargo_type_id")
     return (
-        listed.groupBy("customer_id", "cargo_type_id")
+        from_peers.unionByName(from_all)
+        .groupBy("customer_id", "cargo_type_id")
         .agg(F.max(F.col("shippers") / (F.col("peers") + 1)).alias("score"))
         .join(usage, ["customer_id", "cargo_type_id"], "left_anti")
         .select("customer_id", F.row_number().over(best_first).alias("suggestion_rank"), "cargo_type_id", "score")
@@ -55,22 +58,19 @@ def _by_popularity(usage: DataFrame) -> DataFrame:
 
 
 def _specialties(usage: DataFrame, popular: DataFrame) -> DataFrame:
-    """Each customer's ``specialty``, its number of ``peers`` (itself included) and of ``own_types``."""
-    prominence = F.struct(-F.log("popularity") * F.col("loads"), "cargo_type_id")
-    customers = (
-        usage.join(popular, "cargo_type_id")
-        .groupBy("customer_id")
-        .agg(*named(specialty=F.max_by("cargo_type_id", prominence), own_types=F.count("*")))
-    )
-    group_sizes = customers.groupBy("specialty").agg(F.count("*").alias("peers"))
-    return materialize(lookup(customers, group_sizes, ["specialty"]))
+    """Each ``specialty`` of each customer, with its ``prominence`` from 1 and the number of ``own_types``."""
+    customer = Window.partitionBy("customer_id")
+    prominence = F.row_number().over(customer.orderBy(F.log("popularity") * F.col("loads"), "cargo_type_id"))
+    described = named(specialty="cargo_type_id", prominence=prominence, own_types=F.count("*").over(customer))
+    ranked = usage.join(popular, "cargo_type_id").select("customer_id", *described)
+    return materialize(ranked.filter(F.col("prominence") <= _SPECIALTIES))
 
 
-def _by_popularity_among_peers(usage: DataFrame, customers: DataFrame, popular: DataFrame) -> DataFrame:
+def _by_popularity_among_peers(usage: DataFrame, specialties: DataFrame, popular: DataFrame) -> DataFrame:
     """For each ``specialty``, the ``shippers`` of each type, the average customer included, and its ``place``."""
     in_order = Window.partitionBy("specialty").orderBy(F.desc("shippers"), "cargo_type_id")
     return (
-        usage.join(customers, "customer_id")
+        usage.join(specialties, "customer_id")
         .groupBy("specialty", "cargo_type_id")
         .count()
         .join(popular, "cargo_type_id")

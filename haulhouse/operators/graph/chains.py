@@ -18,14 +18,15 @@ def order_chains(edges: DataFrame, group: str) -> DataFrame:
     finds the start of its path by pointer jumping, so a path of n edges takes log n joins and is never
     held in one task. Groups of one edge, usually most of them, take no part in that.
     """
-    sized = materialize(lookup(edges, edges.groupBy(group).agg(F.count("*").alias("size")), [group]))
+    edges = materialize(edges)
+    sizes = materialize(edges.groupBy(group).agg(F.count("*").alias("size")).filter(F.col("size") > 1))
     is_path = F.col("src") != F.col("dst")
-    single = sized.filter(F.col("size") == 1).select(
+    single = edges.join(sizes, group, "left_anti").select(
         *edges.columns,
         F.when(is_path, 1).alias("position"),
         F.when(is_path, F.col("length").cast("long")).alias("total_length"),
     )
-    several = sized.filter(F.col("size") > 1)
+    several = materialize(edges.join(sizes, group))
     ordered = several.join(_ranked_paths(several, group), [group, "dst"], "left")
     return single.unionByName(ordered.select(*single.columns))
 

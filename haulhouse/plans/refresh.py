@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from haulhouse.audits.constraints import check_integrity
 from haulhouse.defaults import EXTRACT_DAY
 from haulhouse.model import star as model
+from haulhouse.model.source import SHIPMENTS
 from haulhouse.model.table import Table, Tables
 from haulhouse.operators.combine import in_parallel
 from haulhouse.operators.keys import with_sparse_key
@@ -45,19 +46,24 @@ def refresh(
     if stop_after not in (None, *STAGES):
         raise ValueError(f"The stages are {', '.join(STAGES)}, not {stop_after}.")
     star = Store(spark, root, drafts=True)
+    if SHIPMENTS.name in star:
+        raise ValueError(f"{root} holds source tables, which a refresh would drop. Give the star a store of its own.")
     star.clear()
-    star.commit(draft=True, calendar=calendar.to_note(), options=asdict(options), finished_stages=[])
+    settings = {"calendar": calendar.to_note(), "options": asdict(options), "source_version": _version_of(source)}
+    star.commit(draft=True, finished_stages=[], **settings)
     return _run_stages(source, star, stop_after)
 
 
 def resume(spark: SparkSession, source: Tables, root: str) -> Store:
     """Finish the refresh that last began under ``root``, with its settings. Committed stages stay untouched.
 
-    ``source`` has to be the one that the refresh began with.
+    ``source`` has to be as it was when the refresh began, which is checked if it is a store.
     """
     star = Store(spark, root, drafts=True)
     if "finished_stages" not in star.notes:
         raise ValueError(f"No refresh has begun under {root}.")
+    if star.notes["source_version"] != _version_of(source):
+        raise ValueError("The source has changed since the refresh began. Start a new refresh.")
     return _run_stages(source, star)
 
 
@@ -79,6 +85,10 @@ def extract_star(spark: SparkSession, data_dir: str, *wanted: Table) -> Store:
     return partial_star(spark, Extract(spark, data_dir), Calendar(EXTRACT_DAY), *wanted)
 
 
+def _version_of(source: Tables) -> int | None:
+    return source.version if isinstance(source, Store) else None
+
+
 def _run_stages(source: Tables, star: Store, stop_after: str | None = None) -> Store:
     calendar, options = Calendar.from_note(star.notes["calendar"]), LoadOptions(**star.notes["options"])
     for stage, tables in STAGES.items():

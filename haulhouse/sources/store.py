@@ -43,8 +43,8 @@ class _Layout:
 class Store(Mapping[str, DataFrame]):
     """The tables under ``root`` as of their last commit, plus whatever this object has written since.
 
-    ``notes`` is job progress that is saved with the tables, such as the last batch taken in. Draft
-    commits are durable but visible only to a store opened with ``drafts=True``.
+    ``version`` counts the commits. ``notes`` is job progress that is saved with the tables, such as the last
+    batch taken in. Draft commits are durable but visible only to a store opened with ``drafts=True``.
     """
 
     def __init__(self, spark: SparkSession, root: str, *, drafts: bool = False):
@@ -150,8 +150,8 @@ class Store(Mapping[str, DataFrame]):
         self.notes.update(notes)
         outputs = {name: asdict(layout) for name, layout in self._layouts.items()}
         content = json.dumps({"draft": draft, "notes": self.notes, "outputs": outputs})
-        self._commits.create_text(f"{self._version + 1}.json", content)
-        self._version += 1
+        self._commits.create_text(f"{self.version + 1}.json", content)
+        self.version += 1
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -174,8 +174,8 @@ class Store(Mapping[str, DataFrame]):
             in_parallel(self.spark, lambda name: self.replace(name, tables[name]), names)
 
     def _open_last_commit(self) -> None:
-        self._version = _last_in_use(lambda version: self._commits.holds(f"{version}.json"))
-        saved = (json.loads(self._commits.read_text(f"{v}.json")) for v in range(self._version, 0, -1))
+        self.version = _last_in_use(lambda version: self._commits.holds(f"{version}.json"))
+        saved = (json.loads(self._commits.read_text(f"{v}.json")) for v in range(self.version, 0, -1))
         current = next((commit for commit in saved if self._sees_drafts or not commit["draft"]), {})
         self.notes: dict[str, Any] = current.get("notes", {})
         self._layouts = {name: _Layout(**layout) for name, layout in current.get("outputs", {}).items()}

@@ -7,7 +7,7 @@ import pytest
 
 from haulhouse.cli import main
 from haulhouse.sources.store import Store
-from tests.support.compare import assert_same_rows, rows
+from tests.support.compare import assert_same_rows, rows, sql_rows
 from tests.support.extracts import MASTER_DATA, change, shipment, write_extract
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -59,6 +59,36 @@ def test_a_full_run_and_the_next_days_changes(spark, tmp_path, capsys):
     assert capsys.readouterr().out.count("(superseded)") == 6
 
 
+def test_the_same_run_step_by_step(spark, tmp_path):
+    given, source, star = small_extract(tmp_path / "in"), f"--source {tmp_path}/source", f"--warehouse {tmp_path}/star"
+    haulhouse(f"load-source --input {given} {source}")
+    haulhouse(f"bulk-load --batch {given}/shipment_feed.parquet {source}")
+    haulhouse(f"refresh {source} {star} --as-of 2025-07-01 --stop-after fact")
+    haulhouse(f"resume {source} {star}")
+    haulhouse(f"add-customers {source} {star}")
+    haulhouse(f"publish-source {source} --output {tmp_path}/reports --ranks 1")
+
+    warehouse = Store(spark, f"{tmp_path}/star")
+    assert_same_rows(warehouse["fact_shipment"].select("shipment_id"), [("S1",), ("S1",), ("S3",)])
+    assert rows(warehouse["dim_customer"], "customer_id", "is_placeholder") == [("K1", False)]
+    top_routes = published(spark, f"{tmp_path}/reports", "src_top_routes")
+    assert [row[0] for row in top_routes] == ["2025-01", "2025-01", "2025-07"]
+
+
+def test_shipments_travel_through_csv(spark, tmp_path, capsys):
+    haulhouse(f"export-csv --source {small_extract(tmp_path / 'in')} --output {tmp_path}/out")
+    haulhouse(f"import-csv --input {capsys.readouterr().out} --output {tmp_path}/back")
+    assert_same_rows(Store(spark, f"{tmp_path}/back")["shipments"].select("shipment_id"), [("S1",), ("S2",)])
+
+
+def test_a_trained_model_scores_the_shipments_that_have_not_arrived(spark, awkward_dir, tmp_path):
+    haulhouse(f"train --source {awkward_dir} --model {tmp_path}/model")
+    haulhouse(f"score --source {awkward_dir} --model {tmp_path}/model --output {tmp_path}/out")
+    expected = "SELECT shipment_id FROM shipments WHERE arrived_at IS NULL AND planned_arrival > planned_departure"
+    scored = Store(spark, f"{tmp_path}/out")["trip_predictions"].dropna()
+    assert_same_rows(scored.select("shipment_id"), sql_rows(awkward_dir, expected))
+
+
 def test_a_failed_stage_stops_the_later_ones(spark, tmp_path):
     given, out = small_extract(tmp_path / "in", fuel_cost=10**12), tmp_path / "out"
     with pytest.raises(Exception, match="fuel_cost does not fit"):

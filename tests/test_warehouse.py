@@ -106,6 +106,17 @@ def test_there_is_nothing_to_resume_before_a_refresh_has_begun(spark, extract, s
         resume(spark, extract(), store.root)
 
 
+def test_a_refresh_neither_replaces_its_source_nor_resumes_on_a_changed_one(spark, extract, store, tmp_path):
+    store.save_copies(extract(), ["shipments"])
+    with pytest.raises(ValueError, match="holds source tables"):
+        refresh(spark, store, store.root, JUNE)
+
+    refresh(spark, store, f"{tmp_path}/star", JUNE, stop_after="calendar")
+    store.save_copies(extract(shipments=[shipment("S1")]), ["shipments"])
+    with pytest.raises(ValueError, match="source has changed"):
+        resume(spark, store, f"{tmp_path}/star")
+
+
 def test_the_audits_find_faults_in_star_tables(spark, extract):
     star = partial_star(spark, extract(**linked(shipment("S1"))), JUNE, BRIDGE_CREW)
     crew = star["bridge_crew"]
