@@ -11,6 +11,8 @@ from haulhouse.model import views
 from haulhouse.model.table import Tables
 from haulhouse.warehouse.facts import dated_fact
 
+_PER_SHIPMENT = ["year", "vehicle_type", "customer_type"]
+
 
 def cost_cube(star: Tables) -> DataFrame:
     """Fact rows, distinct shipments and cost for every subset of year, origin region, vehicle type and customer type.
@@ -22,24 +24,11 @@ def cost_cube(star: Tables) -> DataFrame:
     with and without the region, and from there their counts simply add up. A plain cube with a distinct
     count would shuffle every fact row sixteen times.
     """
-    per_shipment = ["year", "vehicle_type", "customer_type"]
-    shipment = ["shipment_id", *per_shipment]
-    labelled = (
-        dated_fact(star)
-        .join(star["dim_route"], "route_key")
-        .join(star["dim_vehicle"], "vehicle_key")
-        .join(star["dim_customer"], "customer_key")
-    )
-    finest = (
-        labelled.groupingSets([[*shipment, "origin_region"], shipment], *shipment, "origin_region")
-        .agg(*named(all_regions=F.grouping("origin_region"), rows=F.count("*"), cost=F.sum("total_cost")))
-        .groupBy(*per_shipment, F.struct("all_regions", "origin_region").alias("region"))
-        .agg(F.sum("rows").alias("rows"), F.count("*").alias("shipments"), F.sum("cost").alias("cost"))
-    )
-    subsets = [[*subset, "region"] for size in range(4) for subset in combinations(per_shipment, size)]
+    subsets = [[*subset, "region"] for size in range(4) for subset in combinations(_PER_SHIPMENT, size)]
     rolled_up = 8 * F.grouping("year") + 2 * F.grouping("vehicle_type") + F.grouping("customer_type")
     return (
-        finest.groupingSets(subsets, *per_shipment, "region")
+        _finest_cells(star)
+        .groupingSets(subsets, *_PER_SHIPMENT, "region")
         .agg(
             rolled_up.alias("rolled_up"),
             F.sum("rows").alias("fact_rows"),
@@ -59,6 +48,21 @@ def cost_cube(star: Tables) -> DataFrame:
     )
 
 
+def _finest_cells(star: Tables) -> DataFrame:
+    """Totals by year, vehicle type, customer type and ``region``, which is one origin region or all of them."""
+    shipment = ["shipment_id", *_PER_SHIPMENT]
+    return (
+        dated_fact(star)
+        .join(star["dim_route"], "route_key")
+        .join(star["dim_vehicle"], "vehicle_key")
+        .join(star["dim_customer"], "customer_key")
+        .groupingSets([[*shipment, "origin_region"], shipment], *shipment, "origin_region")
+        .agg(*named(all_regions=F.grouping("origin_region"), rows=F.count("*"), cost=F.sum("total_cost")))
+        .groupBy(*_PER_SHIPMENT, F.struct("all_regions", "origin_region").alias("region"))
+        .agg(*named(rows=F.sum("rows"), shipments=F.count("*"), cost=F.sum("cost")))
+    )
+
+
 def toll_variance(source: Tables) -> DataFrame:
     """Tolls paid against tolls planned, by route and departure year.
 

@@ -31,6 +31,7 @@ def unusable_reason() -> Column:
 
 
 def usable(feed: DataFrame) -> DataFrame:
+    """The records that can be applied, redeliveries included."""
     return feed.filter(unusable_reason().isNull())
 
 

@@ -52,6 +52,7 @@ _LIVE_REPORTS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command and show its summary, if it has one."""
     options = _parser().parse_args(arguments)
     summary = options.command(build_session(), options)
     if summary is not None:
@@ -218,54 +219,58 @@ def _query_catalogue() -> str:
     return "\n".join(f"{name:30}{query.__doc__}" for name, query in ready_made_queries().items())
 
 
+_ARGUMENTS = {
+    "--input": {"required": True, "help": "folder to read"},
+    "--output": {"required": True, "help": "store to write"},
+    "--source": {"required": True, "help": "store of the source tables, or an extract if only read"},
+    "--with-source": {"dest": "source", "help": "source tables, for the jobs that need master data"},
+    "--warehouse": {"required": True, "help": "store of the star"},
+    "--model": {"required": True, "help": "store of the fitted models"},
+    "--batch": {"required": True, "help": "Parquet files of feed records"},
+    "--inbox": {"required": True, "help": "folder that feed records are delivered to"},
+    "--save-to": {"help": "store that gets the whole result"},
+    "--as-of": {"type": date.fromisoformat, "default": date.today(), "help": "last calendar day (today)"},
+    "--days": {"type": int, "default": FIVE_YEARS, "help": "length of the calendar (%(default)s)"},
+    "--stop-after": {"choices": full_refresh.STAGES, "help": "leave the later stages to resume"},
+    "--lenient": {"dest": "strict", "action": "store_false", "help": "publish despite broken constraints"},
+    "--buckets": {"type": int, "help": "store the large tables in this many buckets, to join without shuffles"},
+    "--role": {"default": ReportOptions.role, "help": "crew role whose trips are rated (%(default)s)"},
+    "--below-days": {"type": int, "default": ReportOptions.below_days, "help": "underuse limit (%(default)s)"},
+    "--ranks": {"type": int, "default": ReportOptions.ranks, "help": "route ranks to show (%(default)s)"},
+    "job": {"choices": [*_FEED_ONLY_STREAMS, *_LIVE_REPORTS, "booking-windows"]},
+    "name": {"choices": sorted(ready_made_queries()), "metavar": "name", "help": "one of those below"},
+    "store": {"help": "folder of the store"},
+}
+_CALENDAR = ["--as-of", "--days"]
+_LOADING = ["--lenient", "--buckets"]
+_REPORTING = ["--role", "--below-days", "--ranks"]
+
+_COMMANDS = {
+    "run": (_run, ["--input", "--output", *_CALENDAR, *_REPORTING, *_LOADING]),
+    "load-source": (_load_source, ["--input", "--source", *_LOADING]),
+    "bulk-load": (_bulk_load, ["--batch", "--source"]),
+    "merge": (_merge, ["--batch", "--source"]),
+    "refresh": (_refresh, ["--source", "--warehouse", *_CALENDAR, "--stop-after", *_LOADING]),
+    "resume": (_resume, ["--source", "--warehouse"]),
+    "roll-forward": (_roll_forward, ["--source", "--warehouse", "--batch", *_CALENDAR]),
+    "add-customers": (_add_customers, ["--source", "--warehouse"]),
+    "publish-source": (_publish_source, ["--source", "--output", *_REPORTING]),
+    "publish-star": (_publish_star, ["--warehouse", "--output", *_REPORTING]),
+    "stream": (_stream, ["job", "--inbox", "--output", "--with-source"]),
+    "train": (_train, ["--source", "--model"]),
+    "score": (_score, ["--source", "--model", "--output"]),
+    "export-csv": (_export_csv, ["--source", "--output"]),
+    "import-csv": (_import_csv, ["--input", "--output"]),
+    "query": (_query, ["name", "--input", "--save-to"]),
+    "compact": (_compact, ["store"]),
+    "folders": (_folders, ["store"]),
+}
+
+
 def _parser() -> ArgumentParser:
-    arguments = {
-        "--input": {"required": True, "help": "folder to read"},
-        "--output": {"required": True, "help": "store to write"},
-        "--source": {"required": True, "help": "store of the source tables, or an extract if only read"},
-        "--with-source": {"dest": "source", "help": "source tables, for the jobs that need master data"},
-        "--warehouse": {"required": True, "help": "store of the star"},
-        "--model": {"required": True, "help": "store of the fitted models"},
-        "--batch": {"required": True, "help": "Parquet files of feed records"},
-        "--inbox": {"required": True, "help": "folder that feed records are delivered to"},
-        "--save-to": {"help": "store that gets the whole result"},
-        "--as-of": {"type": date.fromisoformat, "default": date.today(), "help": "last calendar day (today)"},
-        "--days": {"type": int, "default": FIVE_YEARS, "help": "length of the calendar (%(default)s)"},
-        "--stop-after": {"choices": full_refresh.STAGES, "help": "leave the later stages to resume"},
-        "--lenient": {"dest": "strict", "action": "store_false", "help": "publish despite broken constraints"},
-        "--buckets": {"type": int, "help": "store the large tables in this many buckets, to join without shuffles"},
-        "--role": {"default": ReportOptions.role, "help": "crew role whose trips are rated (%(default)s)"},
-        "--below-days": {"type": int, "default": ReportOptions.below_days, "help": "underuse limit (%(default)s)"},
-        "--ranks": {"type": int, "default": ReportOptions.ranks, "help": "route ranks to show (%(default)s)"},
-        "job": {"choices": [*_FEED_ONLY_STREAMS, *_LIVE_REPORTS, "booking-windows"]},
-        "name": {"choices": sorted(ready_made_queries()), "metavar": "name", "help": "one of those below"},
-        "store": {"help": "folder of the store"},
-    }
-    calendar, loading = ["--as-of", "--days"], ["--lenient", "--buckets"]
-    reporting = ["--role", "--below-days", "--ranks"]
-    commands = {
-        "run": (_run, ["--input", "--output", *calendar, *reporting, *loading]),
-        "load-source": (_load_source, ["--input", "--source", *loading]),
-        "bulk-load": (_bulk_load, ["--batch", "--source"]),
-        "merge": (_merge, ["--batch", "--source"]),
-        "refresh": (_refresh, ["--source", "--warehouse", *calendar, "--stop-after", *loading]),
-        "resume": (_resume, ["--source", "--warehouse"]),
-        "roll-forward": (_roll_forward, ["--source", "--warehouse", "--batch", *calendar]),
-        "add-customers": (_add_customers, ["--source", "--warehouse"]),
-        "publish-source": (_publish_source, ["--source", "--output", *reporting]),
-        "publish-star": (_publish_star, ["--warehouse", "--output", *reporting]),
-        "stream": (_stream, ["job", "--inbox", "--output", "--with-source"]),
-        "train": (_train, ["--source", "--model"]),
-        "score": (_score, ["--source", "--model", "--output"]),
-        "export-csv": (_export_csv, ["--source", "--output"]),
-        "import-csv": (_import_csv, ["--input", "--output"]),
-        "query": (_query, ["name", "--input", "--save-to"]),
-        "compact": (_compact, ["store"]),
-        "folders": (_folders, ["store"]),
-    }
     parser = ArgumentParser(prog="haulhouse", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    for name, (command, accepted) in commands.items():
+    for name, (command, accepted) in _COMMANDS.items():
         subparser = subparsers.add_parser(
             name,
             help=command.__doc__,
@@ -275,5 +280,5 @@ def _parser() -> ArgumentParser:
         )
         subparser.set_defaults(command=command)
         for argument in accepted:
-            subparser.add_argument(argument, **arguments[argument])
+            subparser.add_argument(argument, **_ARGUMENTS[argument])
     return parser

@@ -75,6 +75,7 @@ class TripHoursModel:
 
     @classmethod
     def fit(cls, finished: DataFrame) -> TripHoursModel:
+        """Learn from rows of :func:`finished_trips`."""
         regression = fit_linear(finished.withColumn("pace", _actual_pace()), "pace", _NUMBERS, _LABELS)
         habits = (
             regression.predict(finished, "typical_pace")
@@ -119,6 +120,7 @@ class LateArrivalModel:
 
     @classmethod
     def fit(cls, finished: DataFrame) -> LateArrivalModel:
+        """Learn from rows of :func:`finished_trips`."""
         hours, inputs = TripHoursModel.fit(finished), ["expected_pace", "shortness"]
         paced = hours.with_expected_pace(finished, trained_on=True)
         examples = materialize(paced.select(*inputs, F.col("is_late").cast("double")))

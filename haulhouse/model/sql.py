@@ -22,6 +22,7 @@ def two_places(dividend: str, divisor: str) -> str:
 
 
 def cost_per_ton(cost: str, tons: str) -> str:
+    """The rounded ratio of two amounts with 2 decimals, or 0 unless there are tonnes."""
     ratio = two_places(f"({cost} * 100)::HUGEINT", f"({tons} * 100)::HUGEINT")
     return f"(CASE WHEN {tons} > 0 THEN {ratio} ELSE 0 END)::DECIMAL(30,2)"
 

@@ -65,6 +65,7 @@ def text(name: str, **rules) -> Field:
 
 
 def whole(name: str, digits: int, **rules) -> Field:
+    """A whole number of at most ``digits`` digits, in the narrowest type that holds them."""
     return Field(name, T.IntegerType() if digits <= 9 else T.LongType(), max_digits=digits, **rules)
 
 

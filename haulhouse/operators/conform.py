@@ -62,14 +62,17 @@ def limit_breaches(field: Field) -> dict[str, Column]:
 
 
 def lacks_required_value(table: Table) -> Column:
+    """True where a key or required column is null or empty text."""
     return any_of(is_missing(field) for field in table.required)
 
 
 def has_unparsable_time(table: Table) -> Column:
+    """True where any of the table's times, still as text, cannot be read."""
     return any_of(is_unparsable(field) for field in table.fields if field.is_time)
 
 
 def exceeds_a_limit(table: Table) -> Column:
+    """True where any value is too long or too large for its column."""
     return any_of(breach for field in table.fields for breach in limit_breaches(field).values())
 
 

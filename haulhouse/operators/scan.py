@@ -36,6 +36,7 @@ class Fold:
     rows: Literal["before", "after", "overall"]
 
     def window(self, partition_by: Sequence[str], order_by: Sequence[str]) -> WindowSpec:
+        """The frame to aggregate. Later rows are reached by sorting backwards, which keeps the cost linear."""
         group = Window.partitionBy(*partition_by)
         if self.rows == "overall":
             return group
@@ -43,6 +44,7 @@ class Fold:
         return group.orderBy(*map(direction, order_by)).rowsBetween(Window.unboundedPreceding, -1)
 
     def combine(self, carried: Column, local: Column) -> Column:
+        """A row's result, from its own slice and from what is carried over. An overall carry is already complete."""
         if self.rows == "overall":
             carried, local = F.coalesce(carried, local), F.lit(None)
         return _COMBINE[self.aggregate](carried, local)

@@ -20,6 +20,7 @@ class LoadOptions:
     buckets: int | None = None
 
     def buckets_of(self, table: Table) -> Buckets | None:
+        """The buckets to store ``table`` in, if any."""
         is_keyed_by_shipment = table.key[0] in ("shipment_id", "shipment_key")
         return Buckets(table.key[0], self.buckets) if self.buckets and is_keyed_by_shipment else None
 

@@ -14,6 +14,8 @@ from haulhouse.sources.files import Folder
 
 
 class Buckets(NamedTuple):
+    """The column to hash, and into how many buckets."""
+
     column: str
     number: int
 
@@ -27,6 +29,7 @@ def write_bucketed(rows: DataFrame, folder: str, buckets: Buckets) -> None:
 
 
 def read_bucketed(spark: SparkSession, folder: str, schema: StructType, buckets: Buckets) -> DataFrame:
+    """Read what :func:`write_bucketed` wrote, so that Spark knows how it is partitioned."""
     column, number = buckets
     location = Folder(spark, folder).full_path.replace("\\", "\\\\").replace("'", "\\'")
     with _passing_table(spark) as table:

@@ -36,6 +36,7 @@ class Inbox:
     state_partitions: int | None = None
 
     def deliver(self, records: DataFrame) -> None:
+        """Add records for the next run of each job to take in."""
         records.write.mode("append").parquet(self.folder)
 
     def advance_clock(self, time: datetime) -> None:
@@ -51,6 +52,7 @@ class Inbox:
         return self.spark.readStream.schema(FEED.schema.add(CLOCK, "timestamp_ntz")).parquet(self.folder)
 
     def records(self) -> DataFrame:
+        """The stream of records alone."""
         return self.records_and_clock().filter(F.isnull(CLOCK)).drop(CLOCK)
 
     def _deliver_clock(self, time: str) -> None:

@@ -1,5 +1,7 @@
 from datetime import date
 from decimal import Decimal
+from fractions import Fraction
+from random import Random
 
 import pytest
 from pyspark.errors import PySparkException
@@ -83,6 +85,15 @@ def test_guarded_ratio_rounds_once_and_away_from_zero(spark, cost, tons, ratio):
     assert rows(spark.range(1, numPartitions=1).select(result)) == [(Decimal(ratio),)]
 
 
+def test_guarded_ratio_equals_exact_fractions_at_every_size(spark):
+    random = Random(1)
+    cents = [[random.randint(1, 10 ** random.randint(0, digits)) for digits in (25, 19)] for _ in range(500)]
+    given = [(Decimal(cost).scaleb(-2), Decimal(tons).scaleb(-2)) for cost, tons in cents]
+    schema = f"cost {amounts.MONEY}, tons {amounts.TONS}"
+    ratios = evaluate(spark, schema, amounts.guarded_ratio("cost", "tons"), *given)
+    assert ratios == [Fraction(int(Fraction(100 * cost, tons) + Fraction(1, 2)), 100) for cost, tons in cents]
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_strict_cast_fails_on_a_value_that_does_not_fit(spark, ansi):
     session = child_session(spark, {"spark.sql.ansi.enabled": ansi})
