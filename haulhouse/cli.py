@@ -178,6 +178,13 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     return Store(spark, options.save_to).save(options.name, result) if options.save_to else result
 
 
+def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run a Spark SQL query over the tables of a store and show its first rows."""
+    for name, rows in Store(spark, options.store).items():
+        rows.createOrReplaceTempView(name)
+    return spark.sql(options.statement)
+
+
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite each table of a store that has grown by appends or upserts into one folder."""
     store = Store(spark, options.store)
@@ -239,6 +246,7 @@ _ARGUMENTS = {
     "--ranks": {"type": int, "default": ReportOptions.ranks, "help": "route ranks to show (%(default)s)"},
     "job": {"choices": [*_FEED_ONLY_STREAMS, *_LIVE_REPORTS, "booking-windows"]},
     "name": {"choices": sorted(ready_made_queries()), "metavar": "name", "help": "one of those below"},
+    "statement": {"help": "a query that names the store's tables"},
     "store": {"help": "folder of the store"},
 }
 _CALENDAR = ["--as-of", "--days"]
@@ -262,6 +270,7 @@ _COMMANDS = {
     "export-csv": (_export_csv, ["--source", "--output"]),
     "import-csv": (_import_csv, ["--input", "--output"]),
     "query": (_query, ["name", "--input", "--save-to"]),
+    "sql": (_sql, ["store", "statement"]),
     "compact": (_compact, ["store"]),
     "folders": (_folders, ["store"]),
 }

@@ -101,6 +101,12 @@ def test_a_ready_made_query_can_be_saved(spark, tmp_path):
     assert_same_rows(Store(spark, f"{tmp_path}/out")["route_speeds"], [("T1", 100, 50.0), ("T2", 100, 100 / 3)])
 
 
+def test_stored_tables_can_be_queried_in_sql(extract, store, capsys):
+    store.save_copies(extract(), ["routes", "locations"])
+    main(["sql", store.root, "SELECT max(city) FROM routes JOIN locations ON location_id = origin_id"])
+    assert "Brisa" in capsys.readouterr().out
+
+
 def test_a_stream_takes_in_its_inbox(spark, tmp_path):
     given = small_extract(tmp_path / "in")
     spark.read.parquet(f"{given}/shipment_feed.parquet").write.parquet(f"{tmp_path}/inbox")
