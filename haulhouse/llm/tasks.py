@@ -32,7 +32,7 @@ def text_function(
 ) -> Callable[..., Column]:
     """A column function that gives a struct with the fields ``returns``.
 
-    ``compute`` gets Arrow arrays, the first of them about ``slice_bytes`` of whole, non-null texts, and
+    ``compute`` gets Arrow arrays, the first of them about ``slice_bytes`` of whole texts, and
     returns one value per text for each field.
     """
     schema = _prepare(returns)
@@ -100,7 +100,7 @@ def _prepare(returns: str) -> pa.Schema:
 
 
 def _text_slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
-    return slices(pc.binary_length(texts).to_numpy(), slice_bytes)
+    return slices(pc.binary_length(texts).fill_null(0).to_numpy(), slice_bytes)
 
 
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
