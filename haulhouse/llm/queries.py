@@ -4,11 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.functions import named
+from haulhouse.llm.decontamination import contamination_report
+from haulhouse.llm.domains import DomainClassifier, fit_domain_classifier
 from haulhouse.llm.language import fit_language_filters, predict_language
+from haulhouse.llm.license_rules import COMMON_NAMES, RULES
+from haulhouse.llm.licenses import scan_licenses
+from haulhouse.llm.mixing import Recipe, copies, fit_rates
+from haulhouse.llm.near_duplicates import near_duplicate_groups
+from haulhouse.llm.page_archive import archive_pages, list_pages
+from haulhouse.llm.substrings import remove_repeated_passages
 from haulhouse.llm.token_counts import length_histogram
 from haulhouse.llm.token_files import read_token_files, write_token_files
 from haulhouse.llm.tokenizer import Encoder
@@ -16,6 +24,7 @@ from haulhouse.sources.scratch import scratch_folder
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 2
+RECIPE = Recipe({"clean": 0.94, "low_quality": 0.05, "toxic": 0.01})
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -36,6 +45,16 @@ def write_and_verify_tokens(documents: DataFrame, folder: str | None = None) ->
     return read_token_files(spark, folder, with_ids=False)
 
 
+def quality_classifier(documents: DataFrame, labels: DataFrame) -> DomainClassifier:
+    """Learns the domains of ``RECIPE`` from the flags ``quality`` and ``toxic``. Toxic text is toxic however good."""
+    domain = (
+        F.when(F.col("toxic") == 1, "toxic")
+        .when(F.col("quality") == 0, "low_quality")
+        .when((F.col("quality") == 1) & (F.col("toxic") == 0), "clean")
+    )
+    return fit_domain_classifier(documents, labels.select("doc_id", domain.alias("domain")))
+
+
 def range_coded_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, length and checksum, as read back from range-coded token files."""
     return write_and_verify_tokens(read_table(spark, data_dir))
@@ -53,3 +72,64 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     filters = fit_language_filters(documents.filter(~held_out))
     predicted = documents.select("doc_id", *named(held_out=held_out, prediction=predict_language(spark, filters)))
     return predicted.select("doc_id", "held_out", "prediction.*")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's license labels, and the places where it names the MIT, Apache or General Public License."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    common_rules = [RULES.index(rule) for rule in COMMON_NAMES]
+    scanned = scan_licenses(read_table(spark, data_dir))
+    return scanned.withColumn("base", F.filter("matches", lambda match: match["rule"].isin(common_rules))).select(
+        "doc_id",
+        "n_words",
+        *named(
+            n_base=F.size("base").cast("long"),
+            first_word=F.array_min("base.first_word").cast("long"),
+            last_word=F.array_max("base.first_word").cast("long"),
+            base_labels=listed(F.col("base.label")),
+            labels=listed(F.concat("base.label", "detections.label")),
+            score="score",
+            resolved_labels=listed(F.col("detections.label")),
+        ),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to passages of earlier ones, and a digest of what it keeps."""
+    cut = remove_repeated_passages(read_table(spark, data_dir))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of shingles, and the smallest id that near duplicates connect it to."""
+    return near_duplicate_groups(read_table(spark, data_dir)).select("doc_id", "n_shingles", "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark passages, of how many items, and where."""
+    report = contamination_report(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    places = F.transform("leaks", lambda leak: F.format_string("%s@%d-%d", leak["item_id"], leak["start"], leak["end"]))
+    n_items = F.size(F.array_distinct("leaks.item_id")).cast("long")
+    return report.select("doc_id", "contaminated", *named(n_items=n_items, leaks=F.array_join(places, ",")))
+
+
+def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest domain, its fitted rate in the standard mix, and the copies drawn at that rate."""
+    documents = read_table(spark, data_dir)
+    classifier = quality_classifier(documents, read_table(spark, data_dir, "labels"))
+    rates = fit_rates(documents, classifier, standard_encoder(spark), RECIPE)
+    domains = F.lit(classifier.domains).cast("array<string>")
+    likeliest = F.get(domains, (F.array_position("posteriors", F.array_max("posteriors")) - 1).cast("int"))
+    by_name = F.map_from_arrays(domains, "posteriors")
+    chances = {f"p_{domain}": F.coalesce(by_name[domain], F.lit(0.0)) for domain in RECIPE.weights}
+    return rates.select("doc_id", "n_tokens", *named(domain=likeliest, **chances, rate="rate", copies=copies()))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's payload size, digest and record type, as read back from a deduplicated WARC archive."""
+    folder = scratch_folder(spark, "archive")
+    archive_pages(read_table(spark, data_dir, "pages"), folder)
+    return list_pages(spark, folder)
