@@ -69,8 +69,9 @@ def list_pages(spark: SparkSession, folder: str) -> DataFrame:
     """
 
     def of_type(record_type: str, columns: str) -> DataFrame:
-        records = read_warc(spark, folder, f"record_type string, page_id string, {columns}")
-        return records.filter(F.col("record_type") == record_type).withColumn("page_id", F.col("page_id").cast("long"))
+        is_wanted = F.col("record_type") == record_type
+        records = read_warc(spark, folder, f"record_type string, page_id string, {columns}", is_wanted)
+        return records.withColumn("page_id", F.col("page_id").cast("long"))
 
     responses = of_type("response", "payload binary").select(
         "page_id", F.length("payload").cast("long"), F.sha1("payload"), "record_type", F.lit(None).cast("long")

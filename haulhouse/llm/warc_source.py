@@ -25,8 +25,9 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as ds
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -79,14 +80,15 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcSource)
 
 
-def read_warc(spark: SparkSession, path: str, schema: str = FULL_SCHEMA) -> DataFrame:
-    """The records of a file, or of all WARC files below a folder. A malformed file is an error.
+def read_warc(spark: SparkSession, path: str, schema: str = FULL_SCHEMA, where: Column | str = "true") -> DataFrame:
+    """The records of a file, or of all WARC files below a folder, that meet ``where``. A malformed file is an error.
 
-    Call this once for each filter: Spark keeps the filters that it pushed with the loaded source.
+    Only ``where`` is pushed down. Spark 4.1 keeps pushed filters with a loaded Python source and applies them to
+    later queries on it too, so the result ends in a step that filters cannot be pushed through. It can be reused freely.
     """
     register(spark)
     reader = spark.read.format("warc").schema(schema).option("minPartitions", spark.sparkContext.defaultParallelism)
-    return reader.load(Folder(spark, path).full_path)
+    return reader.load(Folder(spark, path).full_path).filter(where).filter(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, folder: str, **options: str | int) -> None:
