@@ -88,18 +88,18 @@ def backhaul_matches(source: Tables, max_wait_hours: int = 24) -> DataFrame:
     )
 
 
-def plan_revisions(source: Tables, period: Calendar, min_trips: int = 10, percent_in_time: int = 80) -> DataFrame:
+def plan_revisions(source: Tables, period: Calendar, percent_in_time: int = 80) -> DataFrame:
     """Routes whose planned hours do not match the trips made on them in ``period``, with a better figure.
 
     ``suggested_hours`` is the fewest whole hours that ``percent_in_time`` % of the trips did not exceed.
     Drivers are rated against the plan, so a stale one blames or flatters them. Only single-route trips count.
+    A route is listed however few its ``trips`` are; that column shows how much evidence there is.
     """
     trips = views.trips(source["shipments"]).filter(period.covers("departed_at"))
     hours = clock.elapsed_hours("departed_at", "arrived_at").alias("hours")
     durations = trips.join(views.sole_routes(source), "shipment_id").select("route_id", hours)
     return (
         distribution(durations, ["route_id"], "hours")
-        .filter(F.col("population") >= min_trips)
         .groupBy("route_id")
         .agg(
             F.sum("frequency").alias("trips"),

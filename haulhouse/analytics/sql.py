@@ -112,7 +112,7 @@ SELECT route_id, count(*) AS trips, median(took) AS median_hours,
        ceil(list(took ORDER BY took)[(8 * count(*) + 9) // 10])::BIGINT AS suggested_hours, planned_hours
 FROM durations
 GROUP BY route_id, planned_hours
-HAVING count(*) >= 10 AND planned_hours IS DISTINCT FROM suggested_hours
+HAVING planned_hours IS DISTINCT FROM suggested_hours
 """
 
 DRIVER_ROLLING_HOURS = f"""

@@ -13,8 +13,8 @@ from haulhouse.sources.scratch import materialize
 
 _PEERS = ["vehicle_type", "distance_band"]
 
-# With fewer peers than this, a shipment is compared with all vehicle types over its distance.
-_MIN_PEERS = 30
+# The norm of all vehicle types over a distance counts as this many peers, so a small group leans on it.
+_PRIOR_PEERS = 10
 
 # In a normal distribution, the 5th and the 95th percentile lie this many standard deviations apart.
 _NORMAL_SPAN = 3.29
@@ -76,6 +76,7 @@ def _norm(measure: str) -> Column:
 
 
 def _deviation(measure: str) -> Column:
-    close = F.col(f"close_{measure}")
-    norm = F.when(close["peers"] >= _MIN_PEERS, close).otherwise(F.col(f"wide_{measure}"))
-    return (F.col(measure) - norm["median"]) / norm["spread"]
+    close, wide = F.col(f"close_{measure}"), F.col(f"wide_{measure}")
+    trust = close["peers"] / (close["peers"] + _PRIOR_PEERS)
+    median = trust * close["median"] + (1 - trust) * wide["median"]
+    return (F.col(measure) - median) / (close["spread"] ** trust * wide["spread"] ** (1 - trust))

@@ -1,5 +1,7 @@
 """What is known about a shipment's routes and vehicle before it departs."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ def with_routes_and_vehicle(shipments: DataFrame, source: Tables, *of_longest_ro
     """Describes each shipment by its known routes and its vehicle. What is unknown is null and drops no row.
 
     Adds ``legs``, ``distance_km``, ``route_hours`` and ``planned_toll`` over the routes, the columns
-    ``of_longest_route``, and ``vehicle_type``, ``fuel_rate`` and ``load``, the weight against capacity.
+    ``of_longest_route``, and ``vehicle_type``, ``fuel_rate`` and ``load``. That is the hyperbolic tangent of
+    weight over capacity, which follows the ratio for ordinary loads and stays below 1 for a mistyped weight.
     """
 
     def positive(column: str) -> Column:
@@ -37,8 +40,8 @@ def with_routes_and_vehicle(shipments: DataFrame, source: Tables, *of_longest_ro
     vehicles = source["vehicles"].select(
         "plate",
         label("vehicle_type"),
-        F.when(F.col("fuel_rate").between(0.01, 1000), F.col("fuel_rate")).alias("fuel_rate"),
+        F.when(F.col("fuel_rate") < math.inf, positive("fuel_rate")).alias("fuel_rate"),
         positive("capacity_tons").cast("double").alias("capacity_tons"),
     )
-    load = clipped(positive("weight_tons").cast("double") / F.col("capacity_tons"), 0.0, 1.5)
+    load = F.tanh(positive("weight_tons").cast("double") / F.col("capacity_tons"))
     return shipments.join(vehicles, "plate", "left").join(routes, "shipment_id", "left").withColumn("load", load)

@@ -1,49 +1,52 @@
 """Forecasts the weekly tonnes into each region."""
 
-import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.functions import clock, named
 from haulhouse.functions.amounts import TONS, or_zero
-from haulhouse.learning.regression import fit_linear
 from haulhouse.model import views
 from haulhouse.model.table import Tables
 from haulhouse.sources.scratch import materialize
 
-_WEEKS_PER_YEAR = 365.25 / 7
+_YEAR = 52
 
-# A week counts half as much as one this many weeks later.
+# In a region's share, a week counts half as much as one this many weeks later.
 _HALF_LIFE_WEEKS = 52
 
-# With less history than this, seasons cannot be told from growth.
-_WEEKS_FOR_SEASONS = 78
+# Last year's week is averaged with this many on either side.
+_NEIGHBOUR_WEEKS = 2
+
+# Growth is measured as if this many more weeks had been compared and had shown none.
+_STEADY_WEEKS = 2
+
+# The weight, in weeks, that the recent level has in last year's average. It stands in where no such week is known.
+_LEVEL_WEIGHT = 0.1
 
 
 def regional_tonnage(source: Tables, start: date, weeks: int = 12) -> DataFrame:
     """``forecast_tons`` by destination region for the ``weeks`` from ``start``, learned from departures before it.
 
     The tonnes actually shipped, and those of 52 weeks earlier, stand next to it. One region's weeks are too
-    noisy to show a trend, so growth and seasons are fitted to the total, and each region gets its recent share.
+    noisy to show a trend, so the total is forecast, and each region gets its recent share.
     """
     weekly = materialize(_weekly_tons(source, start))
-    recency = F.pow(0.5, F.least(-F.col("week") / _HALF_LIFE_WEEKS, F.lit(100.0)))
-    history = weekly.filter(F.col("week") < 0).withColumns({"tons": F.col("tons").cast("double"), "recency": recency})
-    recent_tons = F.sum(F.col("tons") * F.col("recency"))
-    known_weeks, all_recent_tons = history.agg(F.count_distinct("week"), recent_tons).first()
-
-    terms = _curve_terms(seasonal=known_weeks >= _WEEKS_FOR_SEASONS)
-    totals = history.groupBy("week", "recency").agg(F.sum("tons").alias("tons")).withColumns(terms)
-    curve = fit_linear(totals, "tons", list(terms), weight="recency")
-
-    shares = history.groupBy("destination_region").agg((recent_tons / all_recent_tons).alias("share"))
-    ahead = shares.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1)))).withColumns(terms)
-    year_earlier = weekly.select("destination_region", *named(week=F.col("week") + 52, tons_then="tons"))
+    history = weekly.filter(F.col("week") < 0).withColumn("tons", F.col("tons").cast("double"))
+    past_totals = np.zeros(2 * _YEAR)
+    for week, tons in history.filter(F.col("week") >= -len(past_totals)).groupBy("week").sum("tons").collect():
+        past_totals[week] = tons
+
+    last_week = history.agg(F.max("week")).first()[0]
+    recent_tons = F.sum(F.col("tons") * F.pow(0.5, (F.lit(last_week) - F.col("week")) / _HALF_LIFE_WEEKS))
+    share = recent_tons / F.lit(history.agg(recent_tons).first()[0])
+    totals = F.posexplode(F.lit(_totals_ahead(past_totals, weeks))).alias("week", "total")
+    ahead = history.groupBy("destination_region").agg(share.alias("share")).select("*", totals)
+    year_earlier = weekly.select("destination_region", *named(week=F.col("week") + _YEAR, tons_then="tons"))
     return (
-        curve.predict(ahead, "total")
-        .join(weekly, ["destination_region", "week"], "left")
+        ahead.join(weekly, ["destination_region", "week"], "left")
         .join(year_earlier, ["destination_region", "week"], "left")
         .select(
             "destination_region",
@@ -69,13 +72,20 @@ def _weekly_tons(source: Tables, start: date) -> DataFrame:
     )
 
 
-def _curve_terms(seasonal: bool) -> dict[str, Column]:
-    """Steady growth, a yearly wave that grows with it, and a half-yearly wave."""
-    years = F.col("week") / _WEEKS_PER_YEAR
-    terms = {"years": years}
-    if seasonal:
-        for name, wave in {"sin": F.sin, "cos": F.cos}.items():
-            terms[f"yearly_{name}"] = wave(2 * math.pi * years)
-            terms[f"growing_{name}"] = wave(2 * math.pi * years) * years
-            terms[f"half_yearly_{name}"] = wave(4 * math.pi * years)
-    return terms
+def _totals_ahead(past: np.ndarray, weeks: int) -> list[float]:
+    """Last year's weekly totals, smoothed, times the growth since. One formula serves histories of any length.
+
+    Weeks without shipments count as 0, but only once business has begun; a stray early date does not begin it.
+    """
+    if not past.any():
+        return [0.0] * weeks
+    known = past[np.argmax(past >= np.average(past, weights=past) / 10) :]
+    level = np.average(known, weights=np.arange(1, len(known) + 1))
+    growth = (known[_YEAR:].sum() + _STEADY_WEEKS * level) / (known[:-_YEAR].sum() + _STEADY_WEEKS * level)
+
+    def total(week: int) -> float:
+        a_year_ago = known[abs(np.arange(-len(known), 0) + _YEAR - week % _YEAR) <= _NEIGHBOUR_WEEKS]
+        smoothed = (a_year_ago.sum() + _LEVEL_WEIGHT * level) / (len(a_year_ago) + _LEVEL_WEIGHT)
+        return float(smoothed * growth ** (week // _YEAR + 1))
+
+    return [total(week) for week in range(weeks)]

@@ -13,14 +13,15 @@ from haulhouse.model.table import Tables
 from haulhouse.sources.scratch import materialize
 
 
-def impute_fuel_costs(source: Tables, cutoff: date) -> DataFrame:
+def impute_fuel_costs(source: Tables, cutoff: date, drift_years: float = 20.0) -> DataFrame:
     """An ``estimated_cost`` for shipments without a fuel cost, and, as a check on it, for those from ``cutoff`` on.
 
     The model explains the logarithm of cost per kilometre by the vehicle's economy, its load and a steady
     drift in the price of fuel. It learns from shipments before ``cutoff``. Shipments without a departure
-    or a measured route are left out.
+    or a measured route are left out. The drift is followed for ``drift_years`` to either side of the cutoff, so that
+    a mistyped century neither steers the fit nor makes an estimate overflow.
     """
-    years = clipped(F.datediff(clock.day_of("departed_at"), clock.day_literal(cutoff)) / 365.25, -20.0, 20.0)
+    years = F.datediff(clock.day_of("departed_at"), clock.day_literal(cutoff)) / 365.25
     examples = materialize(
         with_routes_and_vehicle(views.departures(source["shipments"]), source)
         .filter(F.isnotnull("distance_km") & (F.isnull("fuel_cost") | (F.col("fuel_cost") > 0)))
@@ -32,7 +33,7 @@ def impute_fuel_costs(source: Tables, cutoff: date) -> DataFrame:
             F.log(F.col("fuel_cost") / F.col("distance_km")).alias("log_cost_per_km"),
             F.log("distance_km").alias("log_distance"),
             F.log("fuel_rate").alias("log_fuel_rate"),
-            years.alias("years"),
+            clipped(years, -drift_years, drift_years).alias("years"),
             "load",
             # The type stands in for the vehicle's own economy where that is not on record.
             F.when(F.isnull("fuel_rate"), F.col("vehicle_type")).alias("unrated_type"),
@@ -40,7 +41,7 @@ def impute_fuel_costs(source: Tables, cutoff: date) -> DataFrame:
     )
     numbers = ["log_distance", "log_fuel_rate", "years", "load"]
     model = fit_linear(examples.filter("is_training"), "log_cost_per_km", numbers, ["unrated_type"])
-    estimated_cost = F.col("distance_km") * F.exp(clipped(F.col("estimate"), -50.0, 50.0))
+    estimated_cost = F.col("distance_km") * F.exp("estimate")
     return model.predict(examples.filter(~F.col("is_training")), "estimate").select(
         "shipment_id", "distance_km", "fuel_cost", estimated_cost.alias("estimated_cost")
     )

@@ -5,22 +5,21 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulhouse.functions import named
+from haulhouse.functions.amounts import or_zero
 from haulhouse.functions.clock import midnight
 from haulhouse.model.table import Tables
 from haulhouse.operators.combine import lookup
 from haulhouse.operators.keys import with_dense_key
 from haulhouse.sources.scratch import materialize
 
-_SPECIALTIES = 3
-
 
 def suggest_cargo(source: Tables, cutoff: date, suggestions: int = 3) -> DataFrame:
     """Each customer's best ``suggestions`` among the cargo types that only others shipped before ``cutoff``.
 
-    A customer's specialties are the few types it ships most, with widely shipped types counting less. Its
-    peers are all who have its first specialty among theirs, and a type's ``score`` is the share of them that
-    ship it. One average customer is added to every group of peers, so that a small one leans on what is popular.
+    Every type that a customer ships is a *specialty* of it, to a degree that grows with its loads and with how few
+    others ship it. The customer is a peer in each specialty to that degree. A type's ``score`` is the share of
+    peers that ship it, averaged over the customer's specialties. One average customer is added to every group of
+    peers, so that a small one leans on what is popular.
     """
     usage = materialize(
         source["shipments"]
@@ -32,18 +31,25 @@ def suggest_cargo(source: Tables, cutoff: date, suggestions: int = 3) -> DataFra
     )
     popular = _by_popularity(usage)
     specialties = _specialties(usage, popular)
-    group_sizes = specialties.groupBy("specialty").agg(F.count("*").alias("peers"))
-    customers = lookup(specialties.filter(F.col("prominence") == 1), group_sizes, ["specialty"])
+    group_sizes = specialties.groupBy("specialty").agg(F.sum("degree").alias("peers"))
+    votes = lookup(specialties, group_sizes, ["specialty"]).withColumn("vote", F.col("degree") / (F.col("peers") + 1))
+    among_peers = usage.join(specialties, "customer_id").groupBy("specialty", "cargo_type_id")
+    from_peers = lookup(votes, among_peers.agg(F.sum("degree").alias("shippers")), ["specialty"])
 
-    # A customer's best new types lie within its first (own types + suggestions) places of the two lists.
+    # Of the types that no peer ships, only the first (own types + suggestions) by popularity can be among the best.
+    customers = votes.groupBy("customer_id").agg(F.sum("vote").alias("votes"), F.count("*").alias("own_types"))
     places = customers.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("own_types") + suggestions)))
-    from_peers = lookup(places, _by_popularity_among_peers(usage, specialties, popular), ["specialty", "place"])
-    from_all = lookup(places, popular.withColumnRenamed("popularity", "shippers"), ["place"])
+    from_all = lookup(places, popular, ["place"])
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "cargo_type_id")
+    # Rounding keeps the order in which the votes were added from deciding a tie.
+    score = F.round(or_zero("peer_score") + F.col("votes") * F.col("popularity"), 12)
     return (
-        from_peers.unionByName(from_all)
+        from_peers.unionByName(from_all, allowMissingColumns=True)
         .groupBy("customer_id", "cargo_type_id")
-        .agg(F.max(F.col("shippers") / (F.col("peers") + 1)).alias("score"))
+        .agg(F.sum(F.col("vote") * F.col("shippers")).alias("peer_score"))
+        .join(popular, "cargo_type_id")
+        .join(customers, "customer_id")
+        .withColumn("score", score)
         .join(usage, ["customer_id", "cargo_type_id"], "left_anti")
         .select("customer_id", F.row_number().over(best_first).alias("suggestion_rank"), "cargo_type_id", "score")
         .filter(F.col("suggestion_rank") <= suggestions)
@@ -58,22 +64,8 @@ def _by_popularity(usage: DataFrame) -> DataFrame:
 
 
 def _specialties(usage: DataFrame, popular: DataFrame) -> DataFrame:
-    """Each ``specialty`` of each customer, with its ``prominence`` from 1 and the number of ``own_types``."""
-    customer = Window.partitionBy("customer_id")
-    prominence = F.row_number().over(customer.orderBy(F.log("popularity") * F.col("loads"), "cargo_type_id"))
-    described = named(specialty="cargo_type_id", prominence=prominence, own_types=F.count("*").over(customer))
-    ranked = usage.join(popular, "cargo_type_id").select("customer_id", *described)
-    return materialize(ranked.filter(F.col("prominence") <= _SPECIALTIES))
-
-
-def _by_popularity_among_peers(usage: DataFrame, specialties: DataFrame, popular: DataFrame) -> DataFrame:
-    """For each ``specialty``, the ``shippers`` of each type, the average customer included, and its ``place``."""
-    in_order = Window.partitionBy("specialty").orderBy(F.desc("shippers"), "cargo_type_id")
-    return (
-        usage.join(specialties, "customer_id")
-        .groupBy("specialty", "cargo_type_id")
-        .count()
-        .join(popular, "cargo_type_id")
-        .select("specialty", "cargo_type_id", (F.col("count") + F.col("popularity")).alias("shippers"))
-        .withColumn("place", F.row_number().over(in_order))
-    )
+    """Each ``specialty`` of each customer with its ``degree``. A customer's degrees add up to 1."""
+    strength = F.pow(F.col("loads") * F.log1p(1 / F.col("popularity")), 2)
+    degree = strength / F.sum(strength).over(Window.partitionBy("customer_id"))
+    weighed = usage.join(popular, "cargo_type_id")
+    return materialize(weighed.select("customer_id", F.col("cargo_type_id").alias("specialty"), degree.alias("degree")))

@@ -14,18 +14,16 @@ from pyspark.sql import functions as F
 from haulhouse.functions.amounts import or_zero
 from haulhouse.sources.store import Store
 
-# Hashing keeps the model's size fixed however many labels the data holds.
-_HASH_BUCKETS = 512
-
 # Just enough to keep the equations solvable when features repeat one another.
 _RIDGE = 1e-4
 
-_MIN_ROWS = 30
+# The coefficients are also drawn toward 0 with the weight of this many rows, which tempers a fit to few.
+_PRIOR_ROWS = 1
 
 
 @dataclass(frozen=True)
 class Regression:
-    """A fitted model. Too few rows or a constant target leave it without a ``pipeline``, predicting the ``mean``."""
+    """A fitted model. With no rows or a constant target it has no ``pipeline``, and predicts the ``mean``."""
 
     numbers: Sequence[str]
     mean: float
@@ -52,32 +50,32 @@ class Regression:
 
 
 def fit_linear(
-    rows: DataFrame, target: str, numbers: Sequence[str], labels: Sequence[str] = (), weight: str | None = None
+    rows: DataFrame, target: str, numbers: Sequence[str], labels: Sequence[str] = (), hash_buckets: int = 512
 ) -> Regression:
-    """Least squares, solved from sums that one pass over the rows collects."""
-    estimator = GeneralizedLinearRegression(family="gaussian", labelCol=target, regParam=_RIDGE)
-    return _fit(rows, estimator.setWeightCol(weight) if weight else estimator, numbers, labels)
+    """Least squares, solved from sums that one pass over the rows collects.
+
+    The values of ``labels`` share ``hash_buckets`` coefficients, which fixes the model's size however many there are.
+    """
+    hasher = FeatureHasher(numFeatures=hash_buckets, inputCols=labels, categoricalCols=labels, outputCol="hashed")
+    return _fit(rows, GeneralizedLinearRegression(family="gaussian", labelCol=target), numbers, [hasher] if labels else [])
 
 
 def fit_logistic(rows: DataFrame, target: str, numbers: Sequence[str]) -> Regression:
     """The probability that ``target`` is 1, by a few passes of reweighted least squares."""
-    estimator = GeneralizedLinearRegression(family="binomial", labelCol=target, regParam=_RIDGE, tol=1e-2)
-    return _fit(rows, estimator, numbers, ())
+    return _fit(rows, GeneralizedLinearRegression(family="binomial", labelCol=target, tol=1e-2), numbers, [])
 
 
 def _fit(
-    rows: DataFrame, estimator: GeneralizedLinearRegression, numbers: Sequence[str], labels: Sequence[str]
+    rows: DataFrame, estimator: GeneralizedLinearRegression, numbers: Sequence[str], encoders: list[FeatureHasher]
 ) -> Regression:
     target = estimator.getLabelCol()
     size, mean, spread = rows.agg(F.count(target), F.avg(target), F.stddev_pop(target)).first()
-    if size < _MIN_ROWS or not spread:
+    if not spread:
         return Regression(numbers, mean or 0.0, None)
 
     filled = _filled(numbers)
-    stages = [VectorAssembler(inputCols=[*filled, "hashed"] if labels else [*filled], outputCol="features"), estimator]
-    if labels:
-        hasher = FeatureHasher(numFeatures=_HASH_BUCKETS, inputCols=labels, categoricalCols=labels, outputCol="hashed")
-        stages.insert(0, hasher)
+    assembler = VectorAssembler(inputCols=[*filled, *(each.getOutputCol() for each in encoders)], outputCol="features")
+    stages = [*encoders, assembler, estimator.setRegParam(_RIDGE + _PRIOR_ROWS / size)]
     return Regression(numbers, mean, Pipeline(stages=stages).fit(rows.withColumns(filled)))
 
 

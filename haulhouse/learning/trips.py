@@ -30,9 +30,6 @@ _HABITS_OF = ["route_id", "plate"]
 # A route or vehicle counts as having had this many ordinary trips besides its own, which tempers a short record.
 _PRIOR_TRIPS = 3
 
-# Trips that took over e^1.5 times the plan, or under its inverse, are mostly mistyped dates.
-_MAX_PACE = 1.5
-
 
 def booking_features(shipments: DataFrame, source: Tables) -> DataFrame:
     """The models' inputs for the shipments that have a plan, next to their outcomes if there are any yet."""
@@ -61,9 +58,14 @@ def booking_features(shipments: DataFrame, source: Tables) -> DataFrame:
     )
 
 
-def finished_trips(source: Tables) -> DataFrame:
-    """The :func:`booking_features` of the trips whose outcome is known, stored because fitting reads them often."""
-    return materialize(booking_features(views.trips(source["shipments"]), source))
+def finished_trips(source: Tables, max_pace: float = 1.5) -> DataFrame:
+    """The :func:`booking_features` and ``pace`` of the trips whose outcome is known, stored because fitting rereads them.
+
+    A trip beyond ``max_pace`` either way, by default 4.5 times its plan, is mostly a mistyped date. It is learned from
+    as if it had just that pace. Predictions have no such bound.
+    """
+    pace = clipped(F.log(F.col("actual_hours") / F.col("planned_hours")), -max_pace, max_pace)
+    return materialize(booking_features(views.trips(source["shipments"]), source).withColumn("pace", pace))
 
 
 @dataclass(frozen=True)
@@ -76,7 +78,7 @@ class TripHoursModel:
     @classmethod
     def fit(cls, finished: DataFrame) -> TripHoursModel:
         """Learn from rows of :func:`finished_trips`."""
-        regression = fit_linear(finished.withColumn("pace", _actual_pace()), "pace", _NUMBERS, _LABELS)
+        regression = fit_linear(finished, "pace", _NUMBERS, _LABELS)
         habits = (
             regression.predict(finished, "typical_pace")
             .select(F.posexplode(F.array(*_HABITS_OF)).alias("kind", "id"), _surprise().alias("surprise"))
@@ -108,7 +110,7 @@ class TripHoursModel:
             habits = self.habits.filter(F.col("kind") == kind).select("id", "habit").toDF(column, f"{column}_habit")
             rows, habit = rows.join(habits, column, "left"), F.col(f"{column}_habit")
             pace += or_zero((habit["surprise"] - own_surprise) / (habit["trips"] - own_trips + _PRIOR_TRIPS))
-        return rows.select(*bookings.columns, clipped(pace, -_MAX_PACE, _MAX_PACE).alias("expected_pace"))
+        return rows.select(*bookings.columns, pace.alias("expected_pace"))
 
 
 @dataclass(frozen=True)
@@ -140,9 +142,5 @@ class LateArrivalModel:
         return self.risk.predict(self.hours.score(bookings), "late_probability")
 
 
-def _actual_pace() -> Column:
-    return clipped(F.log(F.col("actual_hours") / F.col("planned_hours")), -_MAX_PACE, _MAX_PACE)
-
-
 def _surprise() -> Column:
-    return _actual_pace() - F.col("typical_pace")
+    return F.col("pace") - F.col("typical_pace")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.functions import ColumnOrName
@@ -23,17 +24,13 @@ def with_dense_key(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str,
     """
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     stored = materialize(ordered.withColumn("_row", F.monotonically_increasing_id()))
-    place = F.col("_row").bitwiseAND(2**_PLACE_BITS - 1)
-    if len(stored.inputFiles()) == 1:
-        return stored.select((place + start).alias(name), *rows.columns)
-
-    # The window and the broadcast hold one row per shuffle partition, however many rows there are.
-    ranged = stored.withColumn("_range", F.shiftright("_row", _PLACE_BITS))
-    sizes = ranged.groupBy("_range").count()
-    rows_before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
-    first_keys = sizes.select("_range", (rows_before + start).alias("_first_key"))
-    key = F.col("_first_key") + place
-    return ranged.join(F.broadcast(first_keys), "_range").select(key.alias(name), *rows.columns)
+    part, place = F.shiftright("_row", _PLACE_BITS).cast("int"), F.col("_row").bitwiseAND(2**_PLACE_BITS - 1)
+
+    # There is one size per shuffle partition, however many rows there are.
+    sizes = dict(stored.groupBy(part).count().collect())
+    first_keys = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
+    first_key = F.get(F.from_json(F.lit(str(list(first_keys))), "array<long>"), part)
+    return stored.select((first_key + place).alias(name), *rows.columns)
 
 
 def with_sparse_key(rows: DataFrame, name: str) -> DataFrame:

@@ -119,3 +119,57 @@ SCANNING = [queries.vehicle_empty_moves, queries.backhaul_matches, queries.custo
 @pytest.mark.parametrize("query", SCANNING, ids=lambda query: query.__name__)
 def test_results_stay_the_same_when_hot_groups_are_split_over_tasks(cluster_like, awkward_dir, query):
     assert_same_rows(query(cluster_like, awkward_dir), sql_rows(awkward_dir, STATED[query]))
+
+
+def test_load_factor_weighs_by_capacity_and_the_median_does_not(extract):
+    loads = [("big", "20"), ("big", "4"), ("small", "3"), ("small", "0"), ("small", "-1"), ("unrated", "5")]
+    source = extract(
+        vehicles=[("big", "Truck", None, "20"), ("small", "Truck", None, "2"), ("unrated", "Truck", None, "0")],
+        shipments=[shipment(f"S{n}", plate=plate, weight_tons=tons) for n, (plate, tons) in enumerate(loads)],
+    )
+    assert_same_rows(fleet.load_factor(source), [("Truck", "2025-01", 4, 1, 27 / 44, 0.6)])
+
+
+def test_a_fuel_outlier_lies_more_than_five_median_deviations_above_the_median(extract):
+    litres = [1, 19, 19, 20, 20, 21, 25, 26, 0]
+    source = extract(**linked(*(shipment(f"S{n}", fuel_used=used) for n, used in enumerate(litres))))
+    assert rows(fleet.fuel_outliers(source)) == [("S7", "P1", "Truck", 260, 200, 10)]
+
+
+def test_a_lane_is_compared_with_calendar_months_even_if_they_are_empty(extract):
+    tons = {"2024-03": "1", "2024-12": "2", "2025-01": "4", "2025-03": "8"}
+    source = extract(**linked(*(shipment(month, f"{month}-05 08:00", weight_tons=tons[month]) for month in tons)))
+    assert_same_rows(
+        cargo.lane_monthly_trend(source).drop("origin_region", "destination_region", "legs"),
+        [("2024-03", 1, 0, 0, 1), ("2024-12", 2, 0, 0, 3), ("2025-01", 4, 2, 0, 4), ("2025-03", 8, 0, 1, 12)],
+    )
+
+
+def test_toll_variance_counts_only_recorded_tolls_of_single_routes(extract):
+    tables = linked(*(shipment(f"S{n}", toll_cost=toll) for n, toll in enumerate([9000, 500, 700, 450, None])))
+    tables["shipment_routes"].append(("S0", "T2"))
+    assert_same_rows(costs.toll_variance(extract(**tables)), [("T1", 2025, 3, 1, 1500, 1650, 0.1)])
+
+
+def test_a_delivery_on_the_minute_is_on_time_and_belongs_to_its_planned_year(extract):
+    arrivals = ["2024-12-31 23:20", "2024-12-31 23:30", "2024-12-31 23:31", "2025-01-01 01:00", None]
+    given = [shipment(f"S{n}", planned_arrival="2024-12-31 23:30", arrived_at=time) for n, time in enumerate(arrivals)]
+    assert rows(customers.on_time_delivery(extract(shipments=given)["shipments"])) == [("K1", 2024, 4, 2, 0.5, 0, 90)]
+
+
+def test_a_cohort_counts_each_returning_customer_once_a_month(extract):
+    visits = [("A", "2024-11"), ("B", "2024-11"), ("A", "2025-01"), ("A", "2025-01"), ("C", "2025-01")]
+    given = [shipment(f"S{n}", f"{month}-09 08:00", customer_id=who) for n, (who, month) in enumerate(visits)]
+    assert_same_rows(
+        customers.cohorts(extract(shipments=[*given, shipment("booked", None)])["shipments"]),
+        [("2024-11", 0, 2, 2, 1.0), ("2024-11", 2, 1, 2, 0.5), ("2025-01", 0, 1, 1, 1.0)],
+    )
+
+
+def test_a_plan_is_revised_to_what_four_in_five_trips_keep_however_few_they_are(extract):
+    arrivals = ["09:00", "09:30", "10:00", "10:01", "20:00", "08:30"]
+    trips = [shipment(f"S{n}", arrived_at=f"2025-01-10 {time}") for n, time in enumerate(arrivals)]
+    source = extract(shipments=trips, shipment_routes=[(f"S{n}", "T2" if n == 5 else "T1") for n in range(6)])
+    assert_same_rows(
+        schedule.plan_revisions(source, Calendar(date(2025, 6, 30))), [("T1", 5, 2.0, 3, 2), ("T2", 1, 0.5, 1, 3)]
+    )

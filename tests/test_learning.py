@@ -11,12 +11,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.learning import anomalies, queries
-from haulhouse.learning.trips import LateArrivalModel, booking_features
+from haulhouse.defaults import FORECAST_START
+from haulhouse.learning import anomalies, forecast, queries
+from haulhouse.learning.regression import fit_linear, fit_logistic
+from haulhouse.learning.trips import LateArrivalModel, booking_features, finished_trips
 from haulhouse.model import views
 from haulhouse.model.sql import CARGO, DELIVERIES, LEGS, TRIPS, hours
 from haulhouse.sources.extract import Extract
-from haulhouse.sources.scratch import materialize
 from haulhouse.sources.store import Store
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, rows, sql_rows
@@ -58,7 +59,7 @@ def test_the_risk_of_lateness_is_well_ranked_and_calibrated(spark, sample_dir):
 def test_a_stored_model_scores_bookings_that_have_no_outcome_yet(spark, awkward_dir, store):
     source = Extract(spark, awkward_dir)
     trips = views.trips(source["shipments"])
-    finished = materialize(booking_features(trips, source))
+    finished = finished_trips(source)
     model = LateArrivalModel.fit(finished)
     with store.transaction():
         model.save(store)
@@ -101,6 +102,23 @@ def test_the_forecast_beats_last_year(spark, sample_dir):
     assert (weeks.forecast_tons - actual).abs().sum() < 0.9 * (last_year - actual).abs().sum()
 
 
+@pytest.mark.parametrize("history_weeks", [1, 29, 52, 56, 66, 77, 78, 104])
+def test_the_forecast_beats_last_year_whatever_the_length_of_the_history(spark, large_sample_dir, history_weeks):
+    source = Extract(spark, large_sample_dir)
+    recent = source["shipments"].filter(f"departed_at >= '{FORECAST_START - timedelta(weeks=history_weeks)}'")
+    weeks = table(forecast.regional_tonnage({**source, "shipments": recent}, FORECAST_START))
+    actual, last_year = weeks.actual_tons.astype(float), weeks.last_year_tons.astype(float)
+    assert (weeks.forecast_tons - actual).abs().sum() < 0.8 * (last_year - actual).abs().sum()
+
+
+@pytest.mark.parametrize("size", [2, 29])
+def test_a_regression_learns_from_however_few_rows(spark, size):
+    given = spark.range(size, numPartitions=1).selectExpr("double(id) AS x", f"double(id >= {size // 2}) AS y")
+    for model in (fit_linear(given, "y", ["x"]), fit_logistic(given, "y", ["x"])):
+        (first,), *_, (last,) = rows(model.predict(given, "predicted"), "predicted")
+        assert first < 0.5 < last
+
+
 def test_segments_are_tight_and_each_customer_is_near_its_own(spark, sample_dir):
     customers = table(queries.customer_segments(spark, sample_dir))
     exact = """
