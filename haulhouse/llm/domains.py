@@ -1,6 +1,6 @@
 """A small classifier that tells how likely a text is to belong to each domain of a labelled table.
 
-Its features are yes-or-no: whether the text has one of the words that best tell the domains apart, and whether
+Its features are yes-or-no: whether the text has one of the words that best tell each domain apart, and whether
 measures of its shape (length, repetition, shares of kinds of bytes) exceed each of a ladder of thresholds.
 """
 
@@ -12,10 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulhouse.functions import ColumnOrName
+from haulhouse.functions import ColumnOrName, named
 from haulhouse.llm.arrays import BitVector, distinct_within, from_lists, offsets_of, to_lists
 from haulhouse.llm.documents import whole_text
 from haulhouse.llm.storage import settle
@@ -27,7 +27,11 @@ MAX_DOMAINS = 64
 _THRESHOLDS = 2.0 ** (-np.arange(1, 25) / 2)
 _BYTE_KINDS = [kind.encode() for kind in (string.ascii_uppercase, string.digits, string.punctuation, " ", "\n")]
 _KINDS_OF_BYTE = bytes(sum(1 << bit for bit, kind in enumerate(_BYTE_KINDS) if byte in kind) for byte in range(256))
-_FIT_STEPS = 300
+_FIT_STEPS = 200
+# A log-likelihood ratio that chance gives about one word in a hundred thousand.
+_MIN_EVIDENCE = 11.0
+# The rungs of a ladder largely repeat each other, so each counts for less than a word.
+_RUNG_WEIGHT = 0.3
 
 
 @dataclass(frozen=True)
@@ -49,7 +53,7 @@ class DomainClassifier:
 
 
 def fit_domain_classifier(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 4000, n_words: int = 64
+    documents: DataFrame, labels: DataFrame, max_examples: int = 4000, words_per_domain: int = 48
 ) -> DomainClassifier:
     """Learn the ``domain`` that ``labels`` gives to a ``doc_id``, from at most ``max_examples`` drawn by hash.
 
@@ -67,31 +71,36 @@ def fit_domain_classifier(
     if len(sizes) > MAX_DOMAINS:
         raise ValueError(f"The labels name more than {MAX_DOMAINS} domains.")
     domains = sorted(sizes)
-    words = _telling_words(examples, sizes, n_words)
+    words = _telling_words(examples, sizes, words_per_domain)
     n_features = _features(pa.array([""]), words).shape[1]
 
     def describe(batch: pa.Array) -> Columns:
         return {"features": to_lists(_features(batch, words).ravel(), np.full(len(batch), n_features))}
 
-    features = text_function(describe, "features array<boolean>")("text")["features"].alias("features")
+    features = text_function(describe, "features array<float>")("text")["features"].alias("features")
     table = examples.select("doc_id", "domain", features).toArrow().sort_by("domain").sort_by("doc_id")
     truth = np.array(table["domain"].to_pylist(), object)[:, None] == np.array(domains, object)
     weights = _fit_softmax(from_lists(table["features"])[0].reshape(-1, n_features), truth)
     return DomainClassifier(domains, words, weights)
 
 
-def _telling_words(examples: DataFrame, sizes: dict[str, int], n_words: int) -> np.ndarray:
-    """The hashes of the words whose presence depends most on the domain, by the G-test."""
+def _telling_words(examples: DataFrame, sizes: dict[str, int], words_per_domain: int) -> np.ndarray:
+    """The hashes of the words that speak most for each domain, by the G-test of their presence."""
     partial_counts = map_slices(examples, _count_words, "domain string, word long, n long", 8 << 20)
     counts = partial_counts.groupBy("word").agg(
         F.sum("n").alias("n"),
         *(F.sum(F.when(F.col("domain") == name, F.col("n"))).alias(f"n_{place}") for place, name in enumerate(sizes)),
     )
-    evidence = F.lit(0.0)
+    terms = []
     for place, size in enumerate(sizes.values()):
         seen, expected = F.col(f"n_{place}"), F.col("n") * size / sum(sizes.values())
-        evidence += F.coalesce(seen * F.log(seen / expected), F.lit(0.0))
-    best = counts.orderBy(evidence.desc(), "word").limit(n_words).collect()
+        terms.append(F.coalesce(seen * F.log(seen / expected), F.lit(0.0)))
+    by_domain = F.array(*terms).cast("array<double>")
+    favoured = F.array_position(by_domain, F.array_max(by_domain))
+    rated = counts.select("word", *named(evidence=sum(terms, F.lit(0.0)), favoured=favoured))
+    place = F.row_number().over(Window.partitionBy("favoured").orderBy(F.desc("evidence"), "word"))
+    ranked = rated.filter(F.col("evidence") >= _MIN_EVIDENCE).withColumn("place", place)
+    best = ranked.filter(F.col("place") <= words_per_domain).collect()
     return np.sort(np.array([row["word"] for row in best], np.int64).view(np.uint64))
 
 
@@ -122,7 +131,7 @@ def _features(texts: pa.Array, telling: np.ndarray) -> np.ndarray:
     variety = n_distinct / np.maximum(words.counts, 1)
     shape = np.stack([*(counts / np.diff(offsets)), variety, 1 - variety, 1 / (1 + words.counts)], axis=1)
     exceeds = (shape[:, :, None] > _THRESHOLDS).reshape(len(texts), -1)
-    return np.hstack([np.ones((len(texts), 1), bool), has_word, exceeds])
+    return np.hstack([np.ones((len(texts), 1)), has_word, exceeds * _RUNG_WEIGHT], dtype=np.float32)
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:

@@ -24,7 +24,7 @@ from haulhouse.sources.scratch import scratch_folder
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 2
-RECIPE = Recipe({"clean": 0.94, "low_quality": 0.05, "toxic": 0.01})
+RECIPE = Recipe({"clean": 0.90, "low_quality": 0.06, "toxic": 0.04})
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
