@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from haulhouse.functions import named, record
 from haulhouse.functions.amounts import or_zero
 from haulhouse.operators.combine import lookup
-from haulhouse.sources.scratch import materialize
+from haulhouse.sources.scratch import Loop, materialize
 
 
 def order_chains(edges: DataFrame, group: str) -> DataFrame:
@@ -33,15 +33,18 @@ def order_chains(edges: DataFrame, group: str) -> DataFrame:
 
 def _ranked_paths(edges: DataFrame, group: str) -> DataFrame:
     """``position`` and ``total_length`` by ``group`` and ``dst``, for the groups that are paths."""
-    stretches = materialize(
+    loop = Loop(edges.sparkSession)
+    stretches = loop.save(
+        "stretches",
         lookup(edges, _path_starts(edges, group), [group]).select(
             group, "size", "start", "src", "dst", *named(position=F.lit(1), total_length=F.col("length").cast("long"))
-        )
+        ),
     )
     longest = stretches.agg(F.max("size")).first()[0] or 1
     for _ in range((longest - 1).bit_length()):
         earlier = stretches.select(group, *named(src="dst", earlier=F.struct("src", "position", "total_length")))
-        stretches = materialize(
+        stretches = loop.save(
+            "stretches",
             stretches.join(earlier, [group, "src"], "left")
             .withColumns(
                 {
@@ -50,12 +53,12 @@ def _ranked_paths(edges: DataFrame, group: str) -> DataFrame:
                     "total_length": F.col("total_length") + or_zero("earlier.total_length"),
                 }
             )
-            .drop("earlier")
+            .drop("earlier"),
         )
 
     # With a separate cycle in the group, no stretch from the start takes in all edges.
     whole = stretches.filter((F.col("src") == F.col("start")) & (F.col("position") == F.col("size")))
-    return stretches.join(whole.select(group), group).select(group, "dst", "position", "total_length")
+    return loop.finish(stretches.join(whole.select(group), group).select(group, "dst", "position", "total_length"))
 
 
 def _path_starts(edges: DataFrame, group: str) -> DataFrame:

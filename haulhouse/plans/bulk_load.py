@@ -30,8 +30,8 @@ def append_new_shipments(store: Store, batch: DataFrame, master_data: Tables) ->
     applies, or else ``loaded``. Verdicts are stored, and a record that comes again keeps the one it has.
     """
     records = feed.distinct_records(batch, INSERT)
-    pending = materialize(records.join(store[VERDICTS], "feed_id", "left_anti") if VERDICTS in store else records)
-    with store.transaction():
+    with store.batch():
+        pending = materialize(records.join(store[VERDICTS], "feed_id", "left_anti") if VERDICTS in store else records)
         verdicts = store.append(VERDICTS, _verdicts(pending, store["shipments"], master_data))
         checked = pending.join(verdicts.select("feed_id", "verdict"), "feed_id")
         accepted = checked.filter(F.col("verdict") == LOADED)

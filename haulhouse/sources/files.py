@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -29,6 +31,10 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
         try:
@@ -49,6 +55,15 @@ class Folder:
         if not self._system.rename(pending, self._child(name)):
             raise FileExistsError(self._child(name).toString())
 
+    def move_in(self, staged: TemporaryFolder, names: Iterable[str]) -> None:
+        """Move files here one after the other, each dated later than the one before."""
+        millis = 0
+        for name in names:
+            file, millis = self._new_path(staged.path, name), max(time.time_ns() // 1_000_000, millis + 1)
+            self._system.setTimes(file, millis, -1)
+            if not self._system.rename(file, self._child(name)):
+                raise FileExistsError(self._child(name).toString())
+
     def new_temporary(self, prefix: str) -> TemporaryFolder:
         """Make a uniquely named subfolder that lasts until the application ends."""
         return TemporaryFolder(self._system, self._child(f"{prefix}-{uuid4().hex}"))

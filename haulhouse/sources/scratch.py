@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-import tempfile
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
+from tempfile import gettempdir
 
 from pyspark.sql import DataFrame, SparkSession
 
 from haulhouse.session import child_session
 from haulhouse.sources.files import Folder, TemporaryFolder
 
+_to_release: ContextVar[list[TemporaryFolder]] = ContextVar("to_release")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder on shared storage. It is removed when the application ends."""
@@ -23,7 +27,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     Besides cutting lineage, a Parquet table gives the optimizer column pruning and a measured size,
     so that a result is broadcast only if it really is small.
     """
-    return _write(rows, _new_folder(rows.sparkSession, "rows"), rows.sparkSession)
+    folder = _new_folder(rows.sparkSession, "rows")
+    _to_release.get([]).append(folder)
+    return _write(rows, folder, rows.sparkSession)
+
+
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Remove what the block materializes as soon as it ends. Otherwise that stays until the application ends."""
+    folders: list[TemporaryFolder] = []
+    outer = _to_release.set(folders)
+    try:
+        yield
+    finally:
+        _to_release.reset(outer)
+        for folder in folders:
+            folder.discard()
 
 
 class Loop:
@@ -75,9 +94,4 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    return _single_machine_folder()
-
-
-@cache
-def _single_machine_folder() -> str:
-    return Path(tempfile.mkdtemp(prefix="haulhouse-")).as_uri()
+    return Path(gettempdir()).as_uri()

@@ -19,15 +19,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from haulhouse.model.table import Tables
-from haulhouse.operators.combine import in_parallel
+from haulhouse.operators.combine import in_parallel, matching
 from haulhouse.sources.buckets import Buckets, read_bucketed, write_bucketed
 from haulhouse.sources.files import Folder
-from haulhouse.sources.scratch import scratch_folder
+from haulhouse.sources.scratch import releasing_scratch, scratch_folder
+
+MAX_FOLDERS = 8
 
 _PART = "part"
 _RETIRES = "_retires"
 
 
+class UnfinishedJob(RuntimeError):
+    """A job has committed drafts to the store, and no other job may write before it has ended."""
+
+
 @dataclass
 class _Layout:
     """Where an output lies. A table has a ``schema``; its ``upserts`` are parts that retire earlier rows by ``key``."""
@@ -44,7 +50,8 @@ class Store(Mapping[str, DataFrame]):
     """The tables under ``root`` as of their last commit, plus whatever this object has written since.
 
     ``version`` counts the commits. ``notes`` is job progress that is saved with the tables, such as the last
-    batch taken in. Draft commits are durable but visible only to a store opened with ``drafts=True``.
+    batch taken in. Draft commits are durable but visible only to a store opened with ``drafts=True``. While
+    the last commit is a draft, any other store refuses to commit, since that would bury the unfinished work.
     """
 
     def __init__(self, spark: SparkSession, root: str, *, drafts: bool = False):
@@ -72,6 +79,10 @@ class Store(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
+    def matching(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows that match a row of ``keys`` in its columns. A few keys cost a scan, but no shuffle of the table."""
+        return self._read(name, lambda rows: matching(rows, keys, *keys.columns))
+
     def outputs(self) -> list[str]:
         """The names of the tables, and of what was written to a :meth:`new_folder`."""
         return sorted(self._layouts)
@@ -114,7 +125,7 @@ class Store(Mapping[str, DataFrame]):
         """Retire the stored rows that match a row of ``keys`` in its columns, then add ``rows``.
 
         Only the change is written, however large the table is. Readers drop the retired rows with one
-        anti-join until :meth:`compact` folds the changes in.
+        anti-join until a compaction folds the changes in.
         """
         if name not in self:
             self.replace(name, rows)
@@ -123,9 +134,7 @@ class Store(Mapping[str, DataFrame]):
         if layout.key not in ([], keys.columns):
             raise ValueError(f"{name} is upserted by {layout.key}, not by {keys.columns}")
         layout.key = keys.columns
-        retirements = keys.withColumn(_RETIRES, F.lit(True))
-        change = self._aligned(name, rows).unionByName(retirements, allowMissingColumns=True)
-        layout.upserts.append(self._write(name, change))
+        layout.upserts.append(self._write(name, _with_retirements(self._aligned(name, rows), keys)))
 
     def compact(self, name: str) -> None:
         """Rewrite a table that has grown by appends or upserts into one folder."""
@@ -147,6 +156,7 @@ class Store(Mapping[str, DataFrame]):
 
     def commit(self, *, draft: bool = False, **notes: Any) -> None:
         """Make all writes since the last commit, and ``notes``, durable in one step."""
+        self._refuse_to_bury_drafts()
         self.notes.update(notes)
         outputs = {name: asdict(layout) for name, layout in self._layouts.items()}
         content = json.dumps({"draft": draft, "notes": self.notes, "outputs": outputs})
@@ -156,6 +166,7 @@ class Store(Mapping[str, DataFrame]):
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Commit what the block writes. If the block fails, forget it all, so that it can simply be run again."""
+        self._refuse_to_bury_drafts()
         try:
             yield
             self.commit()
@@ -163,6 +174,13 @@ class Store(Mapping[str, DataFrame]):
             self._open_last_commit()
             raise
 
+    @contextmanager
+    def batch(self) -> Iterator[None]:
+        """A transaction of a job that runs again and again: it leaves no scratch files, and few folders per table."""
+        with releasing_scratch(), self.transaction():
+            yield
+            self._limit_folders()
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table in a commit of its own, and return it as stored."""
         with self.transaction():
@@ -173,25 +191,59 @@ class Store(Mapping[str, DataFrame]):
         with self.transaction():
             in_parallel(self.spark, lambda name: self.replace(name, tables[name]), names)
 
+    def _refuse_to_bury_drafts(self) -> None:
+        if self._skipped_drafts:
+            raise UnfinishedJob(f"A refresh of {self.root} has stopped half-way. Resume it or start it again first.")
+
     def _open_last_commit(self) -> None:
         self.version = _last_in_use(lambda version: self._commits.holds(f"{version}.json"))
         saved = (json.loads(self._commits.read_text(f"{v}.json")) for v in range(self.version, 0, -1))
-        current = next((commit for commit in saved if self._sees_drafts or not commit["draft"]), {})
+        visible = ((newer, commit) for newer, commit in enumerate(saved) if self._sees_drafts or not commit["draft"])
+        self._skipped_drafts, current = next(visible, (self.version, {}))
         self.notes: dict[str, Any] = current.get("notes", {})
         self._layouts = {name: _Layout(**layout) for name, layout in current.get("outputs", {}).items()}
         self._opened: dict[str, DataFrame] = {}
 
-    def _read(self, name: str) -> DataFrame:
+    def _read(self, name: str, narrow: Callable[[DataFrame], DataFrame] | None = None, skip: int = 0) -> DataFrame:
+        """The live rows of all parts but the first ``skip``. ``narrow`` applies before retired rows are dropped."""
         layout = self._layouts[name]
+        parts = layout.parts[skip:]
         if layout.buckets and len(layout.parts) == 1:
-            return read_bucketed(self.spark, self.folders(name)[0], self._schema(name), layout.buckets)
-        rows = self._scan(name, layout.parts)
-        if layout.upserts:
-            retired = self._scan(name, layout.upserts).filter(_RETIRES)
+            rows = read_bucketed(self.spark, self.folders(name)[0], self._schema(name), layout.buckets)
+        else:
+            rows = self._scan(name, parts)
+        rows = narrow(rows) if narrow else rows
+        if upserts := [part for part in layout.upserts if part in parts]:
+            retired = self._scan(name, upserts).filter(_RETIRES)
             superseded = [rows[c].eqNullSafe(retired[c]) for c in layout.key] + [retired[_PART] > rows[_PART]]
             rows = rows.filter(F.isnull(_RETIRES)).join(retired, superseded, "left_anti")
         return rows.select(self._schema(name).names)
 
+    def _limit_folders(self) -> None:
+        """Fold the newest folders of each table that has more than ``MAX_FOLDERS``.
+
+        A folder is rewritten only once the newer ones have grown to half its size, so a batch does not pay for the
+        table's whole history, and retired rows never pile up beyond a share of the live ones.
+        """
+        for name in [name for name in self if len(self._layouts[name].parts) > MAX_FOLDERS]:
+            sizes = [Folder(self.spark, folder).size() for folder in self.folders(name)]
+            outgrown = (place for place in range(len(sizes) - 2) if sizes[place] <= 2 * sum(sizes[place + 1 :]))
+            self._fold(name, kept=next(outgrown, len(sizes) - 2))
+
+    def _fold(self, name: str, kept: int) -> None:
+        """Put one part in the place of all but the first ``kept``. It retires whatever they retired."""
+        if not kept:
+            self.compact(name)
+            return
+        layout, rows = self._layouts[name], self._read(name, skip=kept)
+        folded_upserts = [part for part in layout.upserts if part in layout.parts[kept:]]
+        if folded_upserts:
+            keys = self._scan(name, folded_upserts).filter(_RETIRES).select(layout.key).distinct()
+            rows = _with_retirements(rows, keys)
+        layout.parts = layout.parts[:kept]
+        part = self._write(name, rows.hint("rebalance", *layout.partition_by))
+        layout.upserts = [each for each in layout.upserts if each in layout.parts] + ([part] if folded_upserts else [])
+
     def _scan(self, name: str, parts: list[int]) -> DataFrame:
         schema = self._schema(name).add(_RETIRES, T.BooleanType()).add(_PART, T.IntegerType())
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
@@ -233,6 +285,10 @@ def scratch_store(spark: SparkSession) -> Store:
     return Store(spark, scratch_folder(spark, "store"))
 
 
+def _with_retirements(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return rows.unionByName(keys.withColumn(_RETIRES, F.lit(True)), allowMissingColumns=True)
+
+
 def _last_in_use(in_use: Callable[[int], bool]) -> int:
     """The last of the numbers 1, 2, 3, ... that are in use, or 0, found without listing them all."""
     low, high = 0, 1

@@ -4,8 +4,9 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from haulhouse.sources.scratch import Loop, materialize
-from haulhouse.sources.store import Store
+from haulhouse.operators.combine import in_parallel
+from haulhouse.sources.scratch import Loop, materialize, releasing_scratch
+from haulhouse.sources.store import MAX_FOLDERS, Store
 from tests.support.compare import assert_same_rows
 
 
@@ -94,6 +95,20 @@ def test_upserts_replace_delete_and_restore_whole_keys(store, pairs):
     assert_same_rows(store.spark.read.parquet(folder), expected)
 
 
+def test_small_batches_are_folded_without_rewriting_a_large_table(spark, store):
+    def numbers(start, end, value):
+        return spark.range(start, end, numPartitions=1).select("id", F.lit(value).alias("value"))
+
+    store.save("a", numbers(0, 100_000, -1))
+    large = store.folders("a")
+    for number in range(2 * MAX_FOLDERS):
+        with store.batch():
+            # Each batch deletes the row that the one before it wrote.
+            store.upsert("a", numbers(number + 1, number + 2, number), numbers(number, number + 2, 0).select("id"))
+    assert store.folders("a")[:1] == large and len(store.folders("a")) <= MAX_FOLDERS
+    assert_same_rows(store.matching("a", spark.range(18)), [(16, 15), (17, -1)])
+
+
 def test_earlier_versions_are_listed_but_never_removed(store, pairs):
     store.save("a", pairs(("x", 1)))
     first = store.folders("a")
@@ -114,10 +129,19 @@ def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
         assert urlparse(file).path.startswith(urlparse(shared).path)
 
 
-def test_a_loop_keeps_only_its_newest_state_and_its_result(spark):
-    def on_disk(frame) -> bool:
-        return Path(urlparse(frame.inputFiles()[0]).path).exists()
+def on_disk(frame) -> bool:
+    return Path(urlparse(frame.inputFiles()[0]).path).exists()
 
+
+def test_scratch_is_released_with_its_block_even_from_other_threads(spark):
+    earlier = materialize(spark.range(3))
+    with releasing_scratch():
+        made = [materialize(spark.range(3)), *in_parallel(spark, materialize, [spark.range(3)])]
+        assert all(map(on_disk, made))
+    assert on_disk(earlier) and not any(map(on_disk, made))
+
+
+def test_a_loop_keeps_only_its_newest_state_and_its_result(spark):
     loop = Loop(spark)
     first = loop.save("state", spark.range(3))
     second = loop.save("state", first.filter("id > 0"))
