@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.functions import record
+from haulhouse.functions import named, record
 from haulhouse.operators.combine import lookup
-from haulhouse.sources.scratch import Loop
+from haulhouse.sources.scratch import Loop, materialize, releasing_scratch
+
+_ROUNDS_PER_RELABELLING = 4
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -34,23 +37,29 @@ def communities(nodes: DataFrame, edges: DataFrame, resolution: float = 1.0) ->
 
     Clusters merge while that raises modularity, that is, while more weight joins them than their sizes
     would explain. A ``resolution`` above 1 gives smaller clusters.
+
+    In each round, every cluster wishes to join its best partner, and can if that partner stays. A fresh draw makes
+    half of the wished-for clusters stay, so a steady share of all wishes is granted, even along a corridor.
     """
     total_volume = 2 * (edges.agg(F.sum("weight")).first()[0] or 1)
 
-    def best_partners(graph: DataFrame, _: int) -> DataFrame:
+    def best_partners(graph: DataFrame, step: int) -> DataFrame:
         volumes = graph.groupBy("src").agg(F.sum("weight").cast("double").alias("src_volume"))
-        gain = F.col("weight") - resolution * F.col("src_volume") * F.col("dst_volume") / total_volume
+        gain = F.col("weight") - F.col("src_volume") * F.col("dst_volume") * resolution / total_volume
         size, partner_size = (record(volume=f"{end}_volume", node=end) for end in ("src", "dst"))
-        wishes = (
+        wishes = materialize(
             lookup(lookup(graph, volumes, ["src"]), volumes.toDF("dst", "dst_volume"), ["dst"])
             .filter((F.col("src") != F.col("dst")) & (gain > 0))
             .groupBy("src")
             .agg(F.max(F.struct(gain, "dst", (size < partner_size).alias("is_larger"))).alias("partner"))
-            .filter("partner.is_larger")
-            .select(F.col("src").alias("node"), F.col("partner.dst").alias("cluster"))
+            .select(*named(node="src", cluster="partner.dst", partner_is_larger="partner.is_larger"))
         )
-        # The smaller side moves, and only to a partner that stays. The best pair of all always merges.
-        return lookup(wishes, wishes.select(F.col("node").alias("cluster")), ["cluster"], "left_anti")
+        # Of two that wish for each other, the larger stays. That leaves no cycle, so every round grants some wish.
+        replies = wishes.filter("partner_is_larger").select(*named(node="cluster", cluster="node"))
+        one_way = wishes.join(replies, ["node", "cluster"], "left_anti").select("node", "cluster")
+        wished_for = one_way.select(F.col("cluster").alias("node")).distinct()
+        movers = one_way.join(wished_for.filter(F.xxhash64(F.lit(step), "node") < 0), "node", "left_anti")
+        return lookup(movers, movers.select(F.col("node").alias("cluster")), ["cluster"], "left_anti")
 
     return _merge_nodes(nodes, edges, best_partners, keep_loops=True)
 
@@ -67,15 +76,16 @@ def _merge_nodes(
     loop = Loop(edges.sparkSession)
     both_ways = F.array(record(src="src", dst="dst"), record(src="dst", dst="src"))
     graph = loop.save("graph", simplified(edges.select(F.inline(both_ways), "weight")))
-    history = [loop.save("merges 0", choose(graph, 0))]
-    while not history[-1].isEmpty():
-        merged = _relabelled(_relabelled(graph, "src", history[-1]), "dst", history[-1])
-        graph = loop.save("graph", simplified(merged))
-        history.append(loop.save(f"merges {len(history)}", choose(graph, len(history))))
-
-    clusters = loop.save("nodes", nodes.select("node", F.col("node").alias("cluster")))
-    for merges in history[:-1]:
+    clusters = nodes.select("node", F.col("node").alias("cluster"))
+    for step in count():
+        with releasing_scratch():
+            merges = loop.save(f"merges {step % _ROUNDS_PER_RELABELLING}", choose(graph, step))
+        if merges.isEmpty():
+            break
         clusters = _relabelled(clusters, "cluster", merges)
+        if (step + 1) % _ROUNDS_PER_RELABELLING == 0:
+            clusters = loop.save("clusters", clusters)
+        graph = loop.save("graph", simplified(_relabelled(_relabelled(graph, "src", merges), "dst", merges)))
     return loop.finish(clusters.select("node", "cluster"))
 
 

@@ -26,27 +26,18 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     ``edges`` lead from ``src`` to ``dst`` and have a positive whole ``length``. ``sources`` place each
     ``source`` at a ``node``. Ties go to the smallest source, and then to the fewest legs.
 
-    This is Bellman-Ford in which only nodes that just improved tell their neighbours. It runs until
-    nothing improves, however long the paths are.
+    This is Bellman-Ford in which only the *frontier*, the nodes that just improved, tells its neighbours. It runs
+    until nothing improves, however long the paths are.
     """
     loop = Loop(edges.sparkSession)
     zero = F.lit(0).cast("long")
     single_legs = edges.select("src", "dst", F.col("length").cast("long"), F.lit(1).alias("legs"))
     skeleton = loop.save("skeleton", _shortest(single_legs))
-    reached = loop.save("reached", sources.select("node", _offer(zero, F.col("source"), F.lit(0), F.lit(True))))
+    roads = loop.save("roads", skeleton)
+    reached = loop.save("reached", _best(sources.select("node", _offer(zero, F.col("source"), F.lit(0), F.lit(True)))))
 
-    # An edge of no length from each node to itself carries its best offer along, so a hop reads the state once.
-    nodes = skeleton.select("dst").union(reached.select("node")).distinct()
-    roads = loop.save("roads", skeleton.union(nodes.select("dst", "dst", zero, F.lit(0))))
-
-    best, moves = F.col("best"), F.col("src") != F.col("dst")
-    offer = _offer(best["distance"] + F.col("length"), best["source"], best["legs"] + F.col("legs"), moves)
-    worth_making, receiver = best["is_new"] | ~moves, F.col("dst").alias("node")
     for save in count(1):
-        for _ in range(_HOPS_PER_SAVE):
-            offers = lookup(roads, reached.toDF("src", "best"), ["src"]).filter(worth_making).select(receiver, offer)
-            reached = offers.groupBy("node").agg(F.min("best").alias("best"))
-        reached = loop.save("reached", reached)
+        reached = loop.save("reached", advance(reached, roads, _HOPS_PER_SAVE))
         if reached.filter("best.is_new").isEmpty():
             return loop.finish(reached.select("node", "best.distance", "best.source", "best.legs"))
         if save >= _SAVES_BEFORE_SHORTCUTS:
@@ -54,6 +45,27 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
             roads = loop.save("roads", _shortest(roads.union(skeleton)))
 
 
+def advance(reached: DataFrame, roads: DataFrame, hops: int) -> DataFrame:
+    """Each ``node``'s ``best`` offer after the frontier has gone so many more hops.
+
+    A hop handles only the roads that leave the frontier, and keeps only the offers that beat what was ``reached``.
+    Those are merged in once, after the last hop.
+    """
+    best = F.col("best")
+    offer = _offer(best["distance"] + F.col("length"), best["source"], best["legs"] + F.col("legs"), F.lit(True))
+    frontier, passed_on = reached.filter("best.is_new"), reached.filter(~best["is_new"])
+    for _ in range(hops):
+        passed_on = passed_on.union(frontier.withColumn("best", best.withField("is_new", F.lit(False))))
+        offers = _best(lookup(roads, frontier.toDF("src", "best"), ["src"]).select(F.col("dst").alias("node"), offer))
+        compared = offers.join(reached.toDF("node", "standing"), "node", "left")
+        frontier = compared.filter(F.isnull("standing") | (best < F.col("standing"))).drop("standing")
+    return _best(passed_on.union(frontier))
+
+
+def _best(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("node").agg(F.min("best").alias("best"))
+
+
 def _offer(distance: Column, source: Column, legs: Column, is_new: Column) -> Column:
     """The smallest offer is the best. Of two equal ones, that is the one the node already had."""
     return record(distance=distance, source=source, legs=legs, is_new=is_new).alias("best")

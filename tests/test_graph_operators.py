@@ -8,6 +8,7 @@ from haulhouse.operators.graph.chains import order_chains
 from haulhouse.operators.graph.contraction import communities, connected_components
 from haulhouse.operators.graph.pagerank import pagerank
 from haulhouse.operators.graph.shortest_paths import nearest_sources
+from haulhouse.sources.scratch import Loop
 from tests.support import graphs
 from tests.support.compare import assert_same_rows, rows
 
@@ -33,6 +34,15 @@ def test_communities_follow_the_heavy_edges(spark):
     assert groups(dict(rows(found))) == {*map(frozenset, towns), frozenset([15])}
 
 
+def test_a_corridor_with_rising_traffic_takes_few_rounds(spark, monkeypatch):
+    saved, save = [], Loop.save
+    monkeypatch.setattr(Loop, "save", lambda loop, name, table: saved.append(name) or save(loop, name, table))
+    corridor = spark.range(999, numPartitions=1).selectExpr("id AS src", "id + 1 AS dst", "1000 + id AS weight")
+    stretches = groups(dict(rows(communities(node_frame(spark, 1000), corridor))))
+    assert saved.count("graph") <= 25
+    assert 10 < len(stretches) < 60 and all(max(nodes) - min(nodes) < len(nodes) for nodes in stretches)
+
+
 def shortest_paths(spark, edges: list[tuple], sources: list[tuple]) -> dict:
     found = nearest_sources(
         spark.createDataFrame(edges, "src int, dst int, length int"),
