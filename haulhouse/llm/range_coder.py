@@ -1,13 +1,12 @@
 """Compresses token ids with a range coder that an adaptive mix of order-0, order-1 and order-2 predictions drives.
 
-Ids are cut into blocks. Each block resets the model and the coder, lists the ids that occur in it and carries
-its own checksums, so it can be checked and decoded alone. Coding is sequential within a block, so many blocks
-advance in lockstep instead: each array here has one *lane* per block. Only integers are used, which makes the
-bytes the same on every machine.
-
-A block, in little-endian order: CRC-32 of the rest of the block, CRC-32 of the ids (4 bytes each), number of
-ids, number of coded steps (2 bytes each), sizes of the alphabet and of the code (4 bytes each), the alphabet
-as deflated differences, and the code as 32-bit digits.
+Ids are cut into blocks. Each block resets the model and the coder, lists the ids that occur in it and carries its
+own checksums, so it can be checked and decoded alone. Range coding is sequential, so a block is split into *lanes*
+of consecutive ids that advance in lockstep. The lanes share the block's model, which learns from all of them after
+each *round* of a few steps. Only exact arithmetic is used, so the bytes are the same on every machine.
+
+A block, in little-endian 4-byte numbers: CRC-32 of the rest of the block, CRC-32 of the ids, number of ids, and the
+sizes of the two parts that follow: the alphabet as deflated differences, and the code as 3-byte digits.
 """
 
 from __future__ import annotations
@@ -15,231 +14,220 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Iterator
-from itertools import batched, groupby
-from typing import NamedTuple
 
 import numpy as np
 
-from haulhouse.llm.arrays import ranges, starts_of
+from haulhouse.llm.arrays import starts_of
 
-BLOCK_IDS = 4096
-MAX_BLOCK_IDS = 1 << 14
+BLOCK_IDS = 1 << 20
 
 _CHECKSUM = struct.Struct("<I")
-_HEADER = struct.Struct("<IHHII")
-_LANES = 1536
+_HEADER = struct.Struct("<IIII")
+_LANE_IDS = 512
+_ROUND_STEPS = 32
+_ORDER_2_BITS = 16
 
-# Probabilities are whole multiples of 1 / _CERTAIN. The coder's range is widened by a digit when it gets narrow.
-_PROBABILITY_BITS = 22
+# Probabilities are whole multiples of 1 / _CERTAIN. A lane's range is widened by a digit when it gets narrow.
+_PROBABILITY_BITS = _DIGIT_BITS = 24
 _CERTAIN = 1 << _PROBABILITY_BITS
-_NARROW = 1 << 30
-_DIGIT_BITS = 32
-_FULL_RANGE = _NARROW << _DIGIT_BITS
+_FULL_RANGE = 1 << 2 * _DIGIT_BITS
+_NARROW = 1 << 28
 
-# The guesses always leave enough probability for each count of the order-0 model, and never lose all of theirs.
-_MOST_FOR_GUESSES = _CERTAIN - 4 * MAX_BLOCK_IDS
-_LEAST_WEIGHT = 1 << 12
-_FIRST_WEIGHTS = np.array([_LEAST_WEIGHT, _CERTAIN // 8, _CERTAIN // 4, _CERTAIN * 2 // 5])
-_LEARNING_SHIFT = 5
-_SITUATIONS = 32
-_ORDER_2_SLOTS = 1 << 12
+# Trust in a guess is a whole multiple of 2 ** -_TRUST_BITS. A guess must be right once in _PATIENCE times to stay.
+_TRUST_BITS = 12
+_PATIENCE = 12
 
 
 class CorruptBlock(ValueError):
     """A block is cut short or fails a checksum."""
 
 
-class _Block(NamedTuple):
-    ids_checksum: int
-    n_ids: int
-    steps: int
-    alphabet: np.ndarray
-    digits: np.ndarray
-
-
 def encode(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> list[bytes]:
     """The blocks for a sequence of ids, each with ``block_ids`` of them but the last."""
-    if not 0 < block_ids <= MAX_BLOCK_IDS:
-        raise ValueError(f"A block holds 1 to {MAX_BLOCK_IDS} ids.")
-    ids = np.asarray(ids, "<u4")
-    blocks = (ids[start : start + block_ids] for start in range(0, len(ids), block_ids))
-    return [block for lanes in batched(blocks, _LANES) for block in _encode_together(lanes)]
+    if not 0 < block_ids <= BLOCK_IDS:
+        raise ValueError(f"A block holds 1 to {BLOCK_IDS} ids.")
+    ids = np.ascontiguousarray(ids, "<u4")
+    return [_encode_block(ids[start : start + block_ids]) for start in range(0, len(ids), block_ids)]
 
 
 def decode(data: bytes) -> np.ndarray:
     """The ids in any number of blocks laid end to end."""
-    alike = (blocks for _, blocks in groupby(_parse(memoryview(data)), lambda block: block.steps))
-    decoded = [ids for blocks in alike for lanes in batched(blocks, _LANES) for ids in _decode_together(lanes)]
-    return np.concatenate([np.empty(0, "<u4"), *decoded])
+    rest, decoded = memoryview(data), [np.empty(0, "<u4")]
+    while rest:
+        ids, rest = _decode_block(rest)
+        decoded.append(ids)
+    return np.concatenate(decoded)
+
+
+class _Guesser:
+    """For each context, a guess at the next symbol, and the trust that its record has earned it."""
+
+    def __init__(self, n_contexts: int):
+        self.guesses, self.trust = np.zeros((2, n_contexts), np.int32)
+        self._visits, self._hits = np.zeros((2, n_contexts), np.int64)
+
+    def learn(self, contexts: np.ndarray, symbols: np.ndarray) -> None:
+        """A guess that is too seldom right gives way to the symbol that last followed its context."""
+        self._visits += np.bincount(contexts, minlength=len(self.guesses))
+        np.add.at(self._hits, contexts[self.guesses.take(contexts) == symbols], 1)
+        failed = np.flatnonzero(self._hits * _PATIENCE < self._visits)
+        latest = np.zeros(len(self.guesses), np.int32)
+        np.maximum.at(latest, contexts, np.arange(len(contexts), dtype=np.int32))
+        self.guesses[failed], self._visits[failed], self._hits[failed] = symbols[latest[failed]], 0, 0
+        self.trust = _quotient(32 * self._hits + 1 << _TRUST_BITS - 5, self._visits + 1)
+
+
+class _Model:
+    """What a block has learned so far about its *symbols*, which are the places of its ids in its alphabet."""
+
+    def __init__(self, n_symbols: int):
+        self.order_1, self.order_2 = _Guesser(n_symbols), _Guesser(1 << _ORDER_2_BITS)
+        self._counts = np.ones(n_symbols, np.int64)
+        self._rescale()
+
+    def learn(self, rows: np.ndarray) -> None:
+        """Take in one round of symbols, given after the two rows that came before it."""
+        before, previous, symbols = rows[:-2].ravel(), rows[1:-1].ravel(), rows[2:].ravel()
+        for guesser, contexts in zip((self.order_1, self.order_2), _contexts(before, previous)):
+            guesser.learn(contexts, symbols)
+        self._counts += np.bincount(symbols, minlength=len(self._counts))
+        self._rescale()
+
+    def _rescale(self) -> None:
+        """Order 0 gives each symbol ``slots`` in proportion to its count, and at least one."""
+        self.slots = _quotient(self._counts << 16, self._counts.sum()) + 1
+        self.first_slots = starts_of(self.slots).astype(np.int32)
+        self.symbol_of_slot = np.repeat(np.arange(len(self.slots), dtype=np.int32), self.slots)
 
 
 class _Mixture:
-    """The probability of each lane's next *symbol*, which is an id's place in the block's alphabet.
+    """The distribution of the symbol that follows each pair of symbols ``before`` and ``previous``.
 
-    Order 0 predicts by the counts of the symbols so far, which it takes in at growing intervals. Orders 1 and 2
-    each guess the symbol that last followed their context, with a confidence that grows while the guess holds.
-    The three are mixed linearly. There is a set of weights for each *situation* (the two confidences, and
-    whether the guesses agree), and a weight moves toward its model's share in the true symbol's probability.
+    With t1 and t2 the trust in the two guesses, P = t2 * order 2 + (1 - t2) * (t1 * order 1 + (1 - t1) * order 0).
     """
 
-    def __init__(self, alphabet_sizes: np.ndarray, steps: int):
-        lanes, n_symbols = np.arange(len(alphabet_sizes)), alphabet_sizes.sum()
-        self.history = np.zeros((steps, len(lanes)), np.uint16)
-        self._step = self._counted = 0
-        self._sizes, self._first = alphabet_sizes, starts_of(alphabet_sizes)
-        self._counts = np.ones(n_symbols, np.uint16)
-
-        # An entry is 4 * guess + confidence. Order 1 has a slot for each symbol; order 2 hashes its context.
-        self._entries = np.zeros(n_symbols + len(lanes) * _ORDER_2_SLOTS, np.uint16)
-        self._first_order_2 = n_symbols + lanes * _ORDER_2_SLOTS
-        self._slots = np.stack([self._first, self._first_order_2])
-        self._previous = np.zeros(len(lanes), np.int64)
-
-        situations = np.arange(_SITUATIONS)
-        first_weights = _FIRST_WEIGHTS[np.stack([situations & 3, situations >> 2 & 3], axis=1)]
-        self._all_weights = np.tile(first_weights.ravel(), len(lanes))
-        self._first_weight = 2 * _SITUATIONS * lanes + np.array([[0], [1]])
-        self._recount()
-        self._predict()
-
-    def symbols_at(self, targets: np.ndarray) -> np.ndarray:
-        """The symbols whose intervals of probability hold the ``targets``."""
-        if self._symbol_of_count is None:
-            self._symbol_of_count = np.repeat(ranges(0, self._sizes).astype(np.uint16), self._counts)
-        # A guess's weight lies at the start of its symbol's interval. Without both, order 0 alone is left.
-        begins = self._unit * self._counts_below.take(self._guesses + self._first)
-        second_is_lower = self._guesses[1] < self._guesses[0]
-        begins[0] += self._weights[1] * second_is_lower
-        begins[1] += self._weights[0] * ~second_is_lower
-        passed = np.minimum(np.maximum(targets - begins, 0), self._weights)
-        counts = (targets - passed[0] - passed[1]) // self._unit
-        return self._symbol_of_count.take(counts + self._first_count).astype(np.int64)
-
-    def advance(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and size of the ``symbols``' intervals. Then learns from them and predicts the next."""
-        places, hits = symbols + self._first, self._guesses == symbols
-        below, earned = self._weights * (self._guesses < symbols), self._weights * hits
-        starts = self._unit * self._counts_below.take(places) + below[0] + below[1]
-        sizes = self._unit * self._counts.take(places) + earned[0] + earned[1]
-
-        shares = earned * ((_MOST_FOR_GUESSES << 16) // sizes) >> 16
-        self._all_weights[self._situation] = self._weights + (shares + _LEAST_WEIGHT - self._weights >> _LEARNING_SHIFT)
-        self.history[self._step] = symbols
-        self._entries[self._slots] = np.minimum(self._confidence * hits, 2) + (self.history[self._step] * 4 + 1)
-        context = symbols * 0x9E3779B1 + self._previous * 0x85EBCA6B
-        self._slots[0], self._slots[1] = places, self._first_order_2 + (context >> 20 & _ORDER_2_SLOTS - 1)
-        self._previous = symbols
-
-        self._step += 1
-        if self._step == self._next_recount < len(self.history):
-            self._recount()
-        self._predict()
+    def __init__(self, model: _Model, before: np.ndarray, previous: np.ndarray):
+        short, long = _contexts(before, previous)
+        n_slots = len(model.symbol_of_slot)
+        self._model = model
+        self._guess_1, self._guess_2 = model.order_1.guesses.take(short), model.order_2.guesses.take(long)
+        self._weight_2 = (_CERTAIN - n_slots >> _TRUST_BITS) * model.order_2.trust.take(long)
+        self._weight_1 = (_CERTAIN - n_slots - self._weight_2 >> _TRUST_BITS) * model.order_1.trust.take(short)
+        self._slot_weight = _quotient(_CERTAIN - self._weight_2 - self._weight_1, n_slots)
+
+    def intervals(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of all lower symbols, and that of the symbol itself."""
+        starts = self._slot_weight * self._model.first_slots.take(symbols)
+        sizes = self._slot_weight * self._model.slots.take(symbols)
+        for guess, weight in ((self._guess_1, self._weight_1), (self._guess_2, self._weight_2)):
+            starts += weight * (guess < symbols)
+            sizes += weight * (guess == symbols)
         return starts, sizes
 
-    def _predict(self) -> None:
-        entries = self._entries.take(self._slots)
-        guesses, self._confidence = entries >> 2, entries & 3
-        agree = (guesses[0] == guesses[1]).view(np.uint8)
-        self._situation = self._first_weight + (2 * self._confidence[0] + 8 * self._confidence[1] + 32 * agree)
-        self._guesses, self._weights = guesses.astype(np.int64), self._all_weights.take(self._situation)
-        self._unit = (_CERTAIN - self._weights[0] - self._weights[1]) // self._total
-
-    def _recount(self) -> None:
-        recent = (self.history[self._counted : self._step].T + self._first[:, None]).ravel("K")
-        self._counts += np.bincount(recent, minlength=len(self._counts)).astype(np.uint16)
-        self._total = self._sizes + self._step
-        self._first_count = starts_of(self._total)
-        self._counts_below = (starts_of(self._counts) - np.repeat(self._first_count, self._sizes)).astype(np.uint16)
-        self._symbol_of_count = None
-        self._counted, self._next_recount = self._step, self._step + min(max(self._step, 64), 1024)
-
-
-def _encode_together(blocks: tuple[np.ndarray, ...]) -> Iterator[bytes]:
-    """A short last block is filled up with its first symbol, which soon costs next to nothing."""
-    symbols = np.zeros((len(blocks), len(blocks[0])), np.uint16)
-    symbol_of_id = np.zeros(max(int(ids.max()) for ids in blocks) + 1, np.uint16)
-    alphabets = []
-    for lane, ids in enumerate(blocks):
-        ordered = np.sort(ids)
-        alphabet = ordered[np.append(True, ordered[1:] != ordered[:-1])]
-        symbol_of_id[alphabet] = np.arange(len(alphabet))
-        symbols[lane, : len(ids)] = symbol_of_id.take(ids)
-        alphabets.append(alphabet)
-
-    codes = _range_encode(symbols.T.copy(), np.array([len(alphabet) for alphabet in alphabets]))
-    for ids, alphabet, digits in zip(blocks, alphabets, codes):
-        yield _serialize(_Block(zlib.crc32(ids), len(ids), symbols.shape[1], alphabet, digits))
-
-
-def _range_encode(symbols: np.ndarray, alphabet_sizes: np.ndarray) -> Iterator[np.ndarray]:
-    """Each lane's digits. Lower bounds are added up where they fall, and their carries are passed on at the end."""
-    steps, lanes = symbols.shape
-    model = _Mixture(alphabet_sizes, steps)
-    room = steps * (_PROBABILITY_BITS + 1) // _DIGIT_BITS + 4
-    sums, firsts = np.zeros(lanes * room, np.int64), np.arange(lanes) * room
-    cursors, low, width = firsts + 1, np.zeros(lanes, np.int64), np.full(lanes, _FULL_RANGE)
-    for row in symbols:
-        starts, sizes = model.advance(row.astype(np.int64))
-        width >>= _PROBABILITY_BITS
-        low += width * starts
-        width *= sizes
-        narrow = (width < _NARROW).nonzero()[0]
-        sums[cursors[narrow]] = low[narrow]
-        low[narrow] = 0
-        width[narrow] <<= _DIGIT_BITS
-        cursors[narrow] += 1
-    sums[cursors] = low
-
-    for first, last in zip(firsts, cursors):
-        digits = sums[first : last + 1]
-        while (carries := digits[1:] >> _DIGIT_BITS).any():
-            digits[1:] &= (1 << _DIGIT_BITS) - 1
-            digits[:-1] += carries
-        yield digits.astype("<u4")
-
-
-def _decode_together(blocks: tuple[_Block, ...]) -> Iterator[np.ndarray]:
-    model = _Mixture(np.array([len(block.alphabet) for block in blocks]), blocks[0].steps)
-    digits = np.concatenate([block.digits for block in blocks])
-    cursors = starts_of(np.array([len(block.digits) for block in blocks])) + 1
-    above_low = (digits[cursors - 1].astype(np.int64) << _DIGIT_BITS) + digits[cursors]
-    width = np.full(len(blocks), _FULL_RANGE)
-    for _ in range(blocks[0].steps):
-        width >>= _PROBABILITY_BITS
-        starts, sizes = model.advance(model.symbols_at(above_low // width))
-        above_low -= width * starts
-        width *= sizes
-        narrow = (width < _NARROW).nonzero()[0]
-        cursors[narrow] += 1
-        above_low[narrow] = (above_low[narrow] << _DIGIT_BITS) + digits[cursors[narrow]]
-        width[narrow] <<= _DIGIT_BITS
-
-    for block, symbols in zip(blocks, model.history.T.copy()):
-        ids = block.alphabet.take(symbols[: block.n_ids])
-        if zlib.crc32(ids) != block.ids_checksum:
-            raise CorruptBlock("A block decodes to other ids than were written.")
-        yield ids
-
-
-def _serialize(block: _Block) -> bytes:
-    differences = block.alphabet.copy()
-    differences[1:] -= block.alphabet[:-1]
-    alphabet = zlib.compress(differences.view(np.uint8).reshape(-1, 4).tobytes("F"), 1, wbits=-9)
-    header = _HEADER.pack(block.ids_checksum, block.n_ids, block.steps, len(alphabet), block.digits.nbytes)
-    body = header + alphabet + block.digits.tobytes()
+    def symbols_at(self, targets: np.ndarray) -> np.ndarray:
+        """The symbols whose intervals hold the ``targets``."""
+        # A guess's weight lies at the start of its symbol's interval. With both cut out, order 0 alone is left.
+        first_slots = self._model.first_slots
+        begin_1 = self._slot_weight * first_slots.take(self._guess_1)
+        begin_2 = self._slot_weight * first_slots.take(self._guess_2) + self._weight_1 * (self._guess_1 < self._guess_2)
+        for begin, weight in ((begin_2, self._weight_2), (begin_1, self._weight_1)):
+            targets = np.maximum(np.minimum(targets, begin), targets - weight)
+        return self._model.symbol_of_slot.take(_quotient(targets, self._slot_weight))
+
+
+def _contexts(before: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pair = (before.view(np.uint32) * 0x85EBCA6B + previous.view(np.uint32)) * 0x9E3779B1
+    return previous.astype(np.intp), (pair >> 32 - _ORDER_2_BITS).astype(np.intp)
+
+
+def _quotient(dividend: np.ndarray, divisor: np.ndarray | int) -> np.ndarray:
+    """Whole-number division by way of floats, which is several times faster and exact below 2 ** 52."""
+    return (dividend / divisor).astype(np.int32)
+
+
+def _empty_rows(n_ids: int) -> np.ndarray:
+    """Zeros with a column per lane and a row per step, after two rows that are the first symbols' context."""
+    lanes = -(-n_ids // _LANE_IDS)
+    return np.zeros((2 + -(-n_ids // lanes), lanes), np.int32)
+
+
+def _rounds(rows: np.ndarray) -> Iterator[np.ndarray]:
+    """Each round's rows after the two before it. The first rounds are short, because the model has most to learn."""
+    done = 0
+    while done < len(rows) - 2:
+        steps = min(done // 2 + 1, _ROUND_STEPS)
+        yield rows[done : done + 2 + steps]
+        done += steps
+
+
+def _range_encode(rows: np.ndarray, n_symbols: int) -> np.ndarray:
+    """The digits of all lanes, in the order in which the decoder needs them."""
+    model, width, steps = _Model(n_symbols), np.full(rows.shape[1], _FULL_RANGE), []
+    for part in _rounds(rows):
+        for starts, sizes in zip(*_Mixture(model, part[:-2], part[1:-1]).intervals(part[2:])):
+            width >>= _PROBABILITY_BITS
+            rise = width * starts
+            width *= sizes
+            narrow = (width < _NARROW).nonzero()[0]
+            width[narrow] <<= _DIGIT_BITS
+            steps.append((rise, narrow))
+        model.learn(part)
+
+    # A lane's code is the sum of its rises. Adding them from the last digit on takes care of the carries.
+    low, digits = np.zeros_like(width), []
+    for rise, narrow in reversed(steps):
+        digits.append(low[narrow])
+        low[narrow] = digits[-1] >> _DIGIT_BITS
+        low += rise
+    return np.concatenate([low >> _DIGIT_BITS, low, *reversed(digits)]) & (1 << _DIGIT_BITS) - 1
+
+
+def _range_decode(digits: np.ndarray, rows: np.ndarray, n_symbols: int) -> None:
+    """Fill in the ``rows``."""
+    model, lanes = _Model(n_symbols), rows.shape[1]
+    width, above_low = np.full(lanes, _FULL_RANGE), (digits[:lanes] << _DIGIT_BITS) + digits[lanes : 2 * lanes]
+    digits = digits[2 * lanes :]
+    for part in _rounds(rows):
+        for before, previous, row in zip(part, part[1:], part[2:]):
+            width >>= _PROBABILITY_BITS
+            mixture = _Mixture(model, before, previous)
+            row[:] = mixture.symbols_at(_quotient(above_low, width))
+            starts, sizes = mixture.intervals(row)
+            above_low -= width * starts
+            width *= sizes
+            narrow = (width < _NARROW).nonzero()[0]
+            width[narrow] <<= _DIGIT_BITS
+            above_low[narrow] = (above_low[narrow] << _DIGIT_BITS) + digits[: len(narrow)]
+            digits = digits[len(narrow) :]
+        model.learn(part)
+
+
+def _encode_block(ids: np.ndarray) -> bytes:
+    occurs = np.bincount(ids) > 0
+    alphabet, rows = np.flatnonzero(occurs), _empty_rows(len(ids))
+    symbols = starts_of(occurs).astype(np.int32).take(ids)
+    rows[2:] = np.pad(symbols, (0, rows[2:].size - len(ids))).reshape(rows.shape[1], -1).T
+    code = _range_encode(rows, len(alphabet)).astype("<u4").view([("digit", "V3"), ("zero", "V1")])["digit"].tobytes()
+    listed = zlib.compress(np.diff(alphabet, prepend=0).astype("<u4"), 1)
+    body = _HEADER.pack(zlib.crc32(ids), len(ids), len(listed), len(code)) + listed + code
     return _CHECKSUM.pack(zlib.crc32(body)) + body
 
 
-def _parse(data: memoryview) -> Iterator[_Block]:
+def _decode_block(data: memoryview) -> tuple[np.ndarray, memoryview]:
+    """The ids of the first block, and the bytes after it."""
     alphabet_at = _CHECKSUM.size + _HEADER.size
-    while data:
-        if len(data) < alphabet_at:
-            raise CorruptBlock("A block's header is cut short.")
-        ids_checksum, n_ids, steps, alphabet_bytes, code_bytes = _HEADER.unpack_from(data, _CHECKSUM.size)
-        code_at = alphabet_at + alphabet_bytes
-        block, data = data[: code_at + code_bytes], data[code_at + code_bytes :]
-        if (zlib.crc32(block[_CHECKSUM.size :]),) != _CHECKSUM.unpack_from(block):
-            raise CorruptBlock("A block fails its checksum.")
-        planes = np.frombuffer(zlib.decompress(block[alphabet_at:code_at], wbits=-9), np.uint8).reshape(4, -1)
-        alphabet = np.frombuffer(planes.tobytes("F"), "<u4").cumsum(dtype="<u4")
-        yield _Block(ids_checksum, n_ids, steps, alphabet, np.frombuffer(block[code_at:], "<u4"))
+    if len(data) < alphabet_at:
+        raise CorruptBlock("A block's header is cut short.")
+    ids_checksum, n_ids, alphabet_bytes, code_bytes = _HEADER.unpack_from(data, _CHECKSUM.size)
+    code_at, end = alphabet_at + alphabet_bytes, alphabet_at + alphabet_bytes + code_bytes
+    if len(data) < end or (zlib.crc32(data[_CHECKSUM.size : end]),) != _CHECKSUM.unpack_from(data):
+        raise CorruptBlock("A block fails its checksum.")
+
+    alphabet = np.frombuffer(zlib.decompress(data[alphabet_at:code_at]), "<u4").cumsum(dtype="<u4")
+    # Each digit is read together with the byte before it, which the shift drops.
+    digits = np.ndarray(code_bytes // 3, "<u4", data, code_at - 1, strides=(3,)) >> 8
+    _range_decode(digits.astype(np.int64), rows := _empty_rows(n_ids), len(alphabet))
+    ids = alphabet.take(rows[2:].T.ravel()[:n_ids])
+    if zlib.crc32(ids) != ids_checksum:
+        raise CorruptBlock("A block decodes to other ids than were written.")
+    return ids, data[end:]
