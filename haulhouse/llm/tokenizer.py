@@ -13,7 +13,7 @@ from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from haulhouse.functions import ColumnOrName
-from haulhouse.llm.arrays import from_lists, offsets_of, slices, sums_of
+from haulhouse.llm.arrays import from_lists, offsets_of, slices, sums_of, to_lists
 from haulhouse.llm.documents import whole_text
 from haulhouse.llm.tasks import text_function
 from haulhouse.llm.texts import Words
@@ -21,7 +21,9 @@ from haulhouse.llm.texts import Words
 # The more text a slice holds, the smaller the share of its words that are distinct.
 SLICE_BYTES = 12 << 20
 _LIBRARY_CALL_BYTES = 1 << 15
+_WORDS_PER_LINE = 128
 _REMEMBERED_WORDS = 2_000_000
+_PLAIN_WORD = r"^\p{L}+[.,;:!?]*$"
 _PROBE = "It's a test,\nof  12\twords ."
 
 
@@ -82,6 +84,9 @@ class _Vocabulary:
         self._tokenizer.no_padding()
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
+        suffix, tokens = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        self._is_ending = np.zeros(max(tokens.values()) + 1, bool)
+        self._is_ending[[number for token, number in tokens.items() if suffix and token.endswith(suffix)]] = True
 
     def ignores_white_space(self) -> bool:
         whole, by_word = (self.encode(pa.array(texts)).flatten() for texts in ([_PROBE], _PROBE.split()))
@@ -104,12 +109,29 @@ class _Vocabulary:
         places[asked[known]] = known
 
         unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._words) + np.arange(len(unknown))
         new_words = distinct.take(unknown)
-        ids = pa.concat_arrays([self._ids, self.encode(new_words)])
-        self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
+        is_plain = pc.match_substring_regex(new_words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        places[np.concatenate([unknown[is_plain], unknown[~is_plain]])] = len(self._words) + np.arange(len(unknown))
+        plain, others = new_words.filter(is_plain), new_words.filter(~is_plain)
+        ids = pa.concat_arrays([self._ids, self._encode_plain_words(plain), self.encode(others)])
+        self._words, self._ids = pa.concat_arrays([self._words, plain, others]), ids
         return ids.take(places)
 
+    def _encode_plain_words(self, words: pa.Array) -> pa.ListArray:
+        """The library is twice as fast on lines as on single words, so lines are encoded and cut at word endings.
+
+        A plain word has at least one ending for its letters and one for its punctuation. If the total shows that
+        any has more, or if the vocabulary marks no endings, the words are encoded one by one after all.
+        """
+        if self._is_ending.any():
+            lines = to_lists(words, np.bincount(np.arange(len(words)) // _WORDS_PER_LINE))
+            ids = self.encode(pc.binary_join(lines, " ")).flatten().to_numpy()
+            ends = np.flatnonzero(self._is_ending[ids]) + 1
+            n_endings = 2 - pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+            if len(ends) == n_endings.sum():
+                return to_lists(ids, np.diff(ends[np.cumsum(n_endings) - 1], prepend=0))
+        return self.encode(words)
+
 
 @lru_cache(maxsize=1)
 def _vocabulary(definition: str) -> _Vocabulary:
