@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.changes import feed
-from haulhouse.operators.combine import in_parallel, matching
+from haulhouse.operators.combine import in_parallel
+from haulhouse.sources.scratch import materialize
 from haulhouse.sources.store import Store
 
 APPLIED = "applied_changes"
@@ -25,7 +26,7 @@ def merge_batch(store: Store, batch: DataFrame) -> None:
     targets = [table for table in feed.CHANGED_TABLES if table.name in store]
     if not targets:
         raise ValueError(f"{store.root} holds no table that the feed changes.")
-    with store.transaction():
+    with store.batch():
         winners = log_winners(store, batch)
         changed = winners.select("shipment_id")
         upserts = [partial(store.upsert, table.name, feed.rows_of(winners, table), changed) for table in targets]
@@ -35,21 +36,22 @@ def merge_batch(store: Store, batch: DataFrame) -> None:
 def _quarantine(store: Store, batch: DataFrame) -> None:
     refused = feed.unusable(batch)
     if QUARANTINE in store:
-        refused = refused.join(store[QUARANTINE], "feed_id", "left_anti")
+        refused = refused.join(store.matching(QUARANTINE, batch.select("feed_id")), "feed_id", "left_anti")
     store.append(QUARANTINE, refused)
 
 
 def log_winners(store: Store, batch: DataFrame) -> DataFrame:
     """Each shipment's newest record in the batch, unless the store has already applied one as new.
 
-    The winners are appended to a log. Deletes stay in it too, which keeps an older record that comes
-    late from reviving a shipment.
+    The log keeps one row per shipment, with the version that was applied last. Deletes stay in it too, which
+    keeps an older record that comes late from reviving a shipment.
     """
     winners = feed.latest_changes(batch)
     if APPLIED in store:
-        # Narrowed to the batch's shipments first, so that a small batch never shuffles the whole log.
-        applied = matching(store[APPLIED], batch, "shipment_id")
+        applied = store.matching(APPLIED, batch.select("shipment_id"))
         applied = applied.select(F.col("shipment_id").alias("applied_id"), feed.version().alias("applied_version"))
         outdated = [F.col("shipment_id") == F.col("applied_id"), feed.version() <= F.col("applied_version")]
         winners = winners.join(applied, outdated, "left_anti")
-    return store.append(APPLIED, winners)
+    winners = materialize(winners)
+    store.upsert(APPLIED, winners.select("shipment_id", "changed_at", "feed_id"), winners.select("shipment_id"))
+    return winners

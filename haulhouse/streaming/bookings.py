@@ -18,7 +18,7 @@ from haulhouse.functions.text import is_empty, label
 from haulhouse.model.vocabulary import INSERT, UNDER_WAY, UPDATE
 from haulhouse.session import child_session
 from haulhouse.sources.store import Store
-from haulhouse.streaming.inbox import CLOCK, Inbox, drain
+from haulhouse.streaming.inbox import CLOCK, Inbox
 from haulhouse.streaming.ingest import LATE_AFTER_HOURS
 
 WINDOWS = "booking_windows"
@@ -48,7 +48,7 @@ def count_in_windows(customers: DataFrame, inbox: Inbox, store: Store) -> None:
         .agg(F.sum("bookings").alias("bookings"), F.sum("tons").cast(FEED_TONS).alias("tons"))
         .select(clock.from_event_time("window.start").alias("window_start"), "customer_type", "bookings", "tons")
     )
-    drain(windows.filter(F.col("bookings") > 0), store, lambda batch: store.append(WINDOWS, batch))
+    inbox.drain(windows.filter(F.col("bookings") > 0), store, lambda batch: store.append(WINDOWS, batch))
 
 
 def group_into_sessions(inbox: Inbox, store: Store, gap_hours: int = 4) -> None:
@@ -59,11 +59,15 @@ def group_into_sessions(inbox: Inbox, store: Store, gap_hours: int = 4) -> None:
         .agg(F.min("changed_at").alias("first_at"), F.max("changed_at").alias("last_at"), *_booking_totals())
         .drop("session_window")
     )
-    drain(sessions.filter(F.col("bookings") > 0), store, lambda batch: store.append(SESSIONS, batch))
+    inbox.drain(sessions.filter(F.col("bookings") > 0), store, lambda batch: store.append(SESSIONS, batch))
 
 
 def match_departures(inbox: Inbox, store: Store, within_days: int = 7) -> None:
-    """Store each booking with its departure messages of the next ``within_days`` days, or alone if there are none."""
+    """Store each booking with its departure messages of the next ``within_days`` days, or alone if there are none.
+
+    The join key includes a period of that length, so the records of one busy shipment spread over the state
+    partitions as time goes on. A booking lies in one period, and a departure is offered to its own and the one before.
+    """
     deliveries = _open(inbox)
 
     def side(name: str, applies: Column) -> DataFrame:
@@ -75,16 +79,21 @@ def match_departures(inbox: Inbox, store: Store, within_days: int = 7) -> None:
             F.coalesce("shipment_id", F.lit("")).alias(f"{name}_of"),
         )
 
-    bookings = side("booking", F.col("op") == INSERT)
-    departures = side("departure", (F.col("op") == UPDATE) & (F.col("status") == UNDER_WAY))
     booked, departed = F.col("booking_time"), F.col("departure_time")
-    deadline = booked + clock.hours(24 * within_days)
-    matches = [F.col("booking_of") == F.col("departure_of"), departed >= booked, departed <= deadline]
+    period_seconds = max(within_days, 1) * 24 * clock.SECONDS_PER_HOUR
+    booked_in, departed_in = (F.floor(F.unix_seconds(time) / period_seconds) for time in (booked, departed))
+    periods = F.sequence(departed_in - F.isnotnull("departure_feed_id").cast("int"), departed_in)
+    bookings = side("booking", F.col("op") == INSERT).withColumn("booked_in", booked_in)
+    is_departure = (F.col("op") == UPDATE) & (F.col("status") == UNDER_WAY)
+    departures = side("departure", is_departure).withColumn("offered_to", F.explode(periods))
+
+    same_key = [F.col("booking_of") == F.col("departure_of"), F.col("booked_in") == F.col("offered_to")]
+    matches = [*same_key, departed >= booked, departed <= booked + clock.hours(24 * within_days)]
     lead_hours = (F.unix_micros(departed) - F.unix_micros(booked)) / (clock.SECONDS_PER_HOUR * 1_000_000)
     pairs = bookings.join(departures, matches, "left").select(
         "booking_feed_id", "departure_feed_id", F.col("booking_of").alias("shipment_id"), lead_hours.alias("lead_hours")
     )
-    drain(pairs, store, lambda batch: store.append(DEPARTURES, batch.filter(F.isnotnull("booking_feed_id"))))
+    inbox.drain(pairs, store, lambda batch: store.append(DEPARTURES, batch.filter(F.isnotnull("booking_feed_id"))))
 
 
 def _open(inbox: Inbox) -> DataFrame:

@@ -20,24 +20,26 @@ CLOCK = "delivered_until"
 
 _CHECKPOINT = "_checkpoint"
 _END_OF_TIME = "+10001-01-01"
-_RECORDS_PER_STATE_PARTITION = 100_000
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder of Parquet files with feed records. Deliveries come in order of receipt, between runs of a job.
+    """A folder of Parquet files with feed records, and how jobs take them in. Deliveries come in order of receipt.
 
     ``state_partitions`` is how many state stores an event-time job spreads this feed over, fixed by the job's
-    first run. By default it is the session's number of shuffle partitions.
+    first run. By default it is the session's number of shuffle partitions. A micro-batch takes the oldest files
+    up to ``max_batch_bytes``. A job ends once it has caught up, unless it is to look again every ``poll_seconds``.
     """
 
     spark: SparkSession
     folder: str
     state_partitions: int | None = None
+    max_batch_bytes: int = 16 << 30
+    poll_seconds: float | None = None
 
     def deliver(self, records: DataFrame) -> None:
-        """Add records for the next run of each job to take in."""
-        records.write.mode("append").parquet(self.folder)
+        """Add records in files that follow their order of receipt, so a job may cut its batches between any two."""
+        self._add_files(records.repartitionByRange("received_at", "feed_id"))
 
     def advance_clock(self, time: datetime) -> None:
         """Promise that nothing received before ``time`` is still to come, so that a quiet feed closes its windows."""
@@ -49,48 +51,54 @@ class Inbox:
 
     def records_and_clock(self) -> DataFrame:
         """The stream of records, and of rows that hold nothing but :data:`CLOCK`."""
-        return self.spark.readStream.schema(FEED.schema.add(CLOCK, "timestamp_ntz")).parquet(self.folder)
+        reader = self.spark.readStream.schema(FEED.schema.add(CLOCK, "timestamp_ntz"))
+        return reader.option("maxBytesPerTrigger", self.max_batch_bytes).parquet(self.folder)
 
     def records(self) -> DataFrame:
         """The stream of records alone."""
         return self.records_and_clock().filter(F.isnull(CLOCK)).drop(CLOCK)
 
-    def _deliver_clock(self, time: str) -> None:
-        self.deliver(self.spark.range(1, numPartitions=1).select(F.lit(time).cast("timestamp_ntz").alias(CLOCK)))
-
-
-Job = Callable[[Inbox, Store], None]
+    def drain(self, stream: DataFrame, store: Store, write: Callable[[DataFrame], None]) -> None:
+        """Run a ``stream`` of this inbox. ``write`` puts one micro-batch into the store, without committing.
+
+        The batch's number is committed together with its rows. A batch that Spark repeats after a stop is
+        therefore either written in full or skipped, never doubled. The stream's checkpoint lies in the store.
+        """
+        if "last_batch" in store.notes and not Folder(store.spark, store.root).holds(_CHECKPOINT):
+            # Spark would number the batches from 0 again, and new records would be skipped as repeats.
+            raise FileNotFoundError(f"The stream's checkpoint under {store.root} is gone; start over in a new store.")
+
+        def commit_once(batch: DataFrame, number: int) -> None:
+            if number > store.notes.get("last_batch", -1):
+                with store.batch():
+                    write(batch)
+                    store.notes["last_batch"] = number
+            else:
+                # Stateful operators save their state only if the batch is computed.
+                batch.write.format("noop").mode("append").save()
+
+        writer = stream.writeStream.option("checkpointLocation", f"{store.root}/{_CHECKPOINT}")
+        trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
+        writer.foreachBatch(commit_once).trigger(**trigger).start().awaitTermination()
 
+    def _deliver_clock(self, time: str) -> None:
+        self._add_files(self.spark.range(1, numPartitions=1).select(F.lit(time).cast("timestamp_ntz").alias(CLOCK)))
 
-def drain(stream: DataFrame, store: Store, write: Callable[[DataFrame], None]) -> None:
-    """Run ``stream`` until it has caught up. ``write`` puts one micro-batch into the store, without committing.
-
-    The batch's number is committed together with its rows. A batch that Spark repeats after a stop is
-    therefore either written in full or skipped, never doubled. The stream's checkpoint lies in the store.
-    """
-    if "last_batch" in store.notes and not Folder(store.spark, store.root).holds(_CHECKPOINT):
-        # Spark would number the batches from 0 again, and new records would be skipped as repeats.
-        raise FileNotFoundError(f"The stream's checkpoint under {store.root} is gone; start over in a new store.")
+    def _add_files(self, rows: DataFrame) -> None:
+        """Streams take files by their date, but tasks end in any order. So files are staged, then moved in by name."""
+        inbox = Folder(self.spark, self.folder)
+        staged = inbox.new_temporary("_delivery")
+        rows.write.mode("append").parquet(staged.path)
+        inbox.move_in(staged, sorted(name for name in Folder(self.spark, staged.path).names() if name.endswith("parquet")))
+        staged.discard()
 
-    def commit_once(batch: DataFrame, number: int) -> None:
-        if number > store.notes.get("last_batch", -1):
-            with store.transaction():
-                write(batch)
-                store.notes["last_batch"] = number
-        else:
-            # Stateful operators save their state only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.option("checkpointLocation", f"{store.root}/{_CHECKPOINT}")
-    writer.foreachBatch(commit_once).trigger(availableNow=True).start().awaitTermination()
+Job = Callable[[Inbox, Store], None]
 
 
-def replay(feed: DataFrame, job: Job, store: Store, deliveries: int = 3) -> Store:
+def replay(feed: DataFrame, job: Job, store: Store, deliveries: int = 3, state_partitions: int | None = None) -> Store:
     """Backfill ``store`` from an archived feed: deliver it in order of receipt, running ``job`` after each part."""
-    # Adaptive execution does not resize stateful streams, and every partition writes files in every batch.
-    most_partitions = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(2 + feed.count() // _RECORDS_PER_STATE_PARTITION, most_partitions)
-    inbox = Inbox(store.spark, scratch_folder(store.spark, "inbox"), partitions)
+    inbox = Inbox(store.spark, scratch_folder(store.spark, "inbox"), state_partitions)
     *earlier, last = split_by_receipt(feed, deliveries)
     for delivery in earlier:
         inbox.deliver(delivery)

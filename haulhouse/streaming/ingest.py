@@ -7,7 +7,7 @@ from haulhouse.changes.feed import distinct_records, unusable_reason
 from haulhouse.functions import clock
 from haulhouse.operators.combine import in_parallel
 from haulhouse.sources.store import Store
-from haulhouse.streaming.inbox import Inbox, drain
+from haulhouse.streaming.inbox import Inbox
 
 ACCEPTED = "accepted_records"
 QUARANTINE = "quarantined_records"
@@ -33,7 +33,7 @@ def land_feed(inbox: Inbox, store: Store) -> None:
         }
         in_parallel(store.spark, lambda name: _append_unseen(store, name, tables[name], dates), tables)
 
-    drain(inbox.records().withColumn("received_date", clock.day_of("received_at")), store, write)
+    inbox.drain(inbox.records().withColumn("received_date", clock.day_of("received_at")), store, write)
 
 
 def _append_unseen(store: Store, name: str, records: DataFrame, dates: list) -> None:

@@ -1,8 +1,8 @@
 """Reports that stay current while shipments are added, corrected and deleted.
 
 A streaming aggregation can only add, but a correction must also take back what the shipment counted
-before. So each report keeps a ledger of what every shipment contributes. A batch posts the difference
-for the shipments it changes, adds that to the running totals, and redraws only the affected part of the report.
+before. So each report keeps a ledger of what every shipment contributes. A batch replaces the entries of
+the shipments it changes, adds the difference to the running totals, and redraws only the affected part of the report.
 """
 
 from __future__ import annotations
@@ -25,8 +25,9 @@ from haulhouse.model.table import Tables
 from haulhouse.operators.conform import any_of
 from haulhouse.operators.ranking import top_with_ties
 from haulhouse.reports.shared import TOP_ROUTE_RANKS, UNDERUSED_BELOW_DAYS
+from haulhouse.sources.scratch import materialize
 from haulhouse.sources.store import Store
-from haulhouse.streaming.inbox import Inbox, drain
+from haulhouse.streaming.inbox import Inbox
 
 LEDGER = "ledger"
 TOTALS = "totals"
@@ -60,23 +61,21 @@ class LiveReport:
                 ledger = store.replace(LEDGER, self.contributions(source))
                 totals = store.replace(TOTALS, self._net(ledger, *self.cell))
                 store.replace(REPORT, self.draw(totals, source))
-        drain(inbox.records().select(*_FEED_COLUMNS), store, lambda batch: self._post(batch, source, store))
+        inbox.drain(inbox.records().select(*_FEED_COLUMNS), store, lambda batch: self._post(batch, source, store))
 
     def _post(self, batch: DataFrame, master_data: Tables, store: Store) -> None:
         winners = log_winners(store, batch)
         changed = {table.name: rows_of(winners, table) for table in (SHIPMENTS, SHIPMENT_ROUTES)}
-        added = self.contributions(ChainMap(changed, master_data))
-        standing = store[LEDGER].join(winners, "shipment_id", "left_semi")
-        taken_back = standing.withColumns({amount: -F.col(amount) for amount in self.amounts})
-        entries = store.append(LEDGER, self._net(added.unionByName(taken_back), "shipment_id", *self.cell))
-
-        cells = entries.select(*self.cell).distinct()
-        carried = store[TOTALS].join(cells, list(self.cell), "left_semi")
-        store.upsert(TOTALS, self._net(carried.unionByName(entries.drop("shipment_id")), *self.cell), cells)
-
-        sections = entries.select(*self.section).distinct()
-        affected_totals = store[TOTALS].join(sections, list(self.section), "left_semi")
-        store.upsert(REPORT, self.draw(affected_totals, master_data), sections)
+        added, ids = materialize(self.contributions(ChainMap(changed, master_data))), winners.select("shipment_id")
+        taken_back = store.matching(LEDGER, ids).withColumns({amount: -F.col(amount) for amount in self.amounts})
+        differences = materialize(self._net(added.unionByName(taken_back), *self.cell))
+        store.upsert(LEDGER, added, ids)
+
+        cells = differences.select(*self.cell)
+        store.upsert(TOTALS, self._net(store.matching(TOTALS, cells).unionByName(differences), *self.cell), cells)
+
+        sections = differences.select(*self.section).distinct()
+        store.upsert(REPORT, self.draw(store.matching(TOTALS, sections), master_data), sections)
 
     def _net(self, rows: DataFrame, *by: str) -> DataFrame:
         """The sums of the amounts, without the groups in which they all cancel out."""

@@ -58,7 +58,9 @@ def stream_booking_to_departure(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _replayed(spark: SparkSession, data_dir: str, job: Job) -> Store:
-    return replay(Extract(spark, data_dir)[FEED.name], job, scratch_store(spark))
+    """This run's state is not kept, so it needs no room to grow: one partition for each core is enough."""
+    feed = Extract(spark, data_dir)[FEED.name]
+    return replay(feed, job, scratch_store(spark), state_partitions=spark.sparkContext.defaultParallelism)
 
 
 def _kept_current(spark: SparkSession, data_dir: str, report: live_reports.LiveReport) -> DataFrame:

@@ -12,13 +12,13 @@ from haulhouse.changes.merge import log_winners
 from haulhouse.functions import clock
 from haulhouse.functions.text import label
 from haulhouse.model.vocabulary import CANCELLED, DELETE, DELIVERED, UNDER_WAY
-from haulhouse.operators.combine import matching
 from haulhouse.sources.scratch import materialize
 from haulhouse.sources.store import Store
-from haulhouse.streaming.inbox import Inbox, drain
+from haulhouse.streaming.inbox import Inbox
 
 STATE = "shipment_state"
 WATCHES = "watches"
+PENDING = "pending_watches"
 ALERTS = "overdue_alerts"
 
 _HEADER = ["shipment_id", "feed_id", "changed_at", "customer_id", "plate"]
@@ -34,7 +34,7 @@ def track_state(inbox: Inbox, store: Store) -> None:
         rows = live.select(*_HEADER, label("status"), *(clock.parse_minute(time).alias(time) for time in times))
         store.upsert(STATE, rows, winners.select("shipment_id"))
 
-    drain(inbox.records().select(*_HEADER, "op", "status", *times), store, write)
+    inbox.drain(inbox.records().select(*_HEADER, "op", "status", *times), store, write)
 
 
 def raise_overdue_alerts(inbox: Inbox, store: Store, grace_hours: int = 2) -> None:
@@ -43,7 +43,8 @@ def raise_overdue_alerts(inbox: Inbox, store: Store, grace_hours: int = 2) -> No
     The watch starts with the first record that says it is under way and gives a planned arrival. The
     deadline is ``grace_hours`` after that arrival, or after the record's receipt if that is later. Time is
     the feed's own: an alert is raised once any record is received after the deadline, and gets its
-    ``cleared_at`` when a delivery, cancellation or delete is received.
+    ``cleared_at`` when a delivery, cancellation or delete is received. Watches that are still undecided are also
+    kept in a small table of their own, so the passing of time is checked against those alone.
     """
 
     def write(batch: DataFrame) -> None:
@@ -51,23 +52,21 @@ def raise_overdue_alerts(inbox: Inbox, store: Store, grace_hours: int = 2) -> No
         store.notes["feed_time"] = batch.agg(F.greatest(F.max("received_at"), then).cast("string")).first()[0]
         now = F.lit(store.notes["feed_time"]).cast("timestamp_ntz")
 
-        touched = _update_watches(store, batch, grace_hours).withColumn("is_touched", F.lit(True))
-        deadline = F.col("deadline")
-        to_decide = materialize(
-            store[WATCHES]
-            .select("shipment_id", "start.plate", "start.deadline", "cleared_at")
-            .join(touched, "shipment_id", "left")
-            .filter(F.col("is_touched") | ((deadline >= then) & (deadline < now)))
-            .drop("is_touched")
-        )
-        overdue = (deadline < now) & (F.isnull("cleared_at") | (F.col("cleared_at") > deadline))
-        store.upsert(ALERTS, to_decide.filter(overdue), to_decide.select("shipment_id"))
+        watches = _update_watches(store, batch, grace_hours)
+        to_decide = watches.select("shipment_id", "start.plate", "start.deadline", "cleared_at")
+        is_due = F.col("deadline") < now
+        if PENDING in store:
+            untouched = store[PENDING].filter(is_due).join(watches, "shipment_id", "left_anti")
+            to_decide = materialize(to_decide.unionByName(untouched))
+        not_in_time = to_decide.filter(F.isnull("cleared_at") | (F.col("cleared_at") > F.col("deadline")))
+        store.upsert(ALERTS, not_in_time.filter(is_due), to_decide.select("shipment_id"))
+        store.upsert(PENDING, not_in_time.filter(~is_due), to_decide.select("shipment_id"))
 
-    drain(inbox.records().select(*_HEADER, "op", "status", "received_at", "planned_arrival"), store, write)
+    inbox.drain(inbox.records().select(*_HEADER, "op", "status", "received_at", "planned_arrival"), store, write)
 
 
 def _update_watches(store: Store, batch: DataFrame, grace_hours: int) -> DataFrame:
-    """Keep each shipment's earliest starting and closing record. Returns the ids that the batch bears on."""
+    """Keep each shipment's earliest starting and closing record. Returns the watches that the batch bears on."""
     is_delete, planned_arrival = F.col("op") == DELETE, clock.parse_minute("planned_arrival")
     deadline = (F.greatest(planned_arrival, "received_at") + clock.hours(grace_hours)).alias("deadline")
     starts = ~is_delete & (F.col("status") == UNDER_WAY) & planned_arrival.isNotNull()
@@ -82,7 +81,7 @@ def _update_watches(store: Store, batch: DataFrame, grace_hours: int) -> DataFra
         )
     )
     if WATCHES in store:
-        signals = signals.unionByName(matching(store[WATCHES], signals, "shipment_id"))
+        signals = signals.unionByName(store.matching(WATCHES, signals.select("shipment_id")))
     watches = materialize(signals.groupBy("shipment_id").agg(*(F.min(c).alias(c) for c in ("start", "cleared_at"))))
     store.upsert(WATCHES, watches, watches.select("shipment_id"))
-    return watches.select("shipment_id")
+    return watches

@@ -4,6 +4,7 @@ import pytest
 
 from haulhouse.changes import feed, history, merge, sql
 from haulhouse.sources.extract import Extract
+from haulhouse.sources.store import MAX_FOLDERS
 from haulhouse.warehouse.calendar import Calendar
 from tests.support.compare import assert_same_rows, rows, sql_rows
 from tests.support.extracts import at, change, shipment
@@ -32,6 +33,25 @@ def test_a_merge_writes_only_the_changed_shipments(spark, extract, store):
     assert set(rows(spark.read.parquet(written), "shipment_id")) == {("S7",)}
 
 
+def test_many_small_batches_leave_few_folders_and_one_log_row_per_shipment(spark, extract, store):
+    records = [change(n, "D" if n == 27 else "U", f"S{n % 4}", f"2025-07-{n + 1:02} 08:00", toll_cost=n) for n in range(30)]
+    source = extract(shipments=[shipment("S0"), shipment("S9")], shipment_feed=records)
+    store.save("shipments", source["shipments"])
+    for number in range(30):
+        batch = source["shipment_feed"].filter(f"feed_id IN ({number}, {number // 2})")
+        if number == MAX_FOLDERS:
+            with stop_after_writing("shipments"):
+                merge.merge_batch(store, batch)
+        merge.merge_batch(store, batch)
+        assert max(len(store.folders(name)) for name in store) <= MAX_FOLDERS
+
+    expected = [("S0", 28), ("S1", 29), ("S2", 26), ("S9", None)]
+    assert_same_rows(store["shipments"].select("shipment_id", "toll_cost"), expected)
+    store.compact(merge.APPLIED)
+    log = spark.read.parquet(*store.folders(merge.APPLIED))
+    assert_same_rows(log.drop("changed_at"), [("S0", 28), ("S1", 29), ("S2", 26), ("S3", 27)])
+
+
 def test_merging_into_a_store_without_shipments_is_an_error(extract, store):
     with pytest.raises(ValueError, match="holds no table"):
         merge.merge_batch(store, extract()["shipment_feed"])

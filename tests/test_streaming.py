@@ -1,15 +1,20 @@
 """How the streaming jobs behave from one delivery to the next, and when they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
 
 import pytest
 
+from haulhouse.session import child_session
+from haulhouse.sources.extract import Extract
 from haulhouse.sources.store import Store
-from haulhouse.streaming import bookings, ingest, live_reports, tracking
+from haulhouse.streaming import bookings, ingest, live_reports, sql, tracking
 from haulhouse.streaming.inbox import Inbox, Job
-from tests.support.compare import assert_same_rows, rows
+from tests.support.compare import assert_same_rows, rows, sql_rows
 from tests.support.extracts import at, change, shipment
 from tests.support.failures import stop_after_writing
 
@@ -146,3 +151,41 @@ def test_a_departure_matches_within_a_week_even_if_received_first(run, inbox):
     assert_same_rows(store[bookings.DEPARTURES], [(3, 1, "S1", 1.0), (3, 4, "S1", 168.0), (2, None, "S2", None)])
     for side, column in {"left": "booking_feed_id", "right": "departure_feed_id"}.items():
         assert held_in_state(store, column, joinSide=side) == [None], "only the clock row remains"
+
+
+def test_a_vehicle_leaves_and_reenters_the_live_list_of_underused_ones(run, extract):
+    days = [shipment(f"S{day}", f"2025-07-0{day} 08:00") for day in (1, 2, 3, 4)] + [shipment("S0", "2025-07-04 20:00")]
+    job = partial(live_reports.underused_vehicles().follow, extract(shipments=days))
+    assert rows(run(job, change(1, "I", "S5", departed_at="2025-07-05 08:00"))[live_reports.REPORT]) == []
+    store = run(job, change(2, "U", "S1", departed_at="2025-08-01 08:00"), change(3, "D", "S4"))
+    assert_same_rows(store[live_reports.REPORT], [("P1", "2025-07", "Truck", 4), ("P1", "2025-08", "Truck", 1)])
+
+
+def test_a_backlog_taken_file_by_file_gives_the_same_rows(cluster_like, awkward_dir, inbox, store):
+    in_four_files = child_session(cluster_like, {"spark.sql.shuffle.partitions": "4"})
+    inbox.deliver(Extract(in_four_files, awkward_dir)["shipment_feed"])
+    inbox.close()
+    bookings.match_departures(replace(inbox, max_batch_bytes=1), store)
+    assert store.notes["last_batch"] >= 4
+    assert_same_rows(store[bookings.DEPARTURES], sql_rows(awkward_dir, sql.BOOKING_DEPARTURES))
+
+
+def test_a_polling_job_takes_in_what_is_delivered_while_it_runs(spark, extract, inbox, store):
+    first, second = (extract(shipment_feed=[change(n, "I", f"S{n}")])["shipment_feed"] for n in (1, 2))
+
+    def wait_for_batch(number: int) -> None:
+        while Store(spark, store.root).notes.get("last_batch") != number:
+            assert not job.done(), job.exception()
+            time.sleep(0.2)
+
+    inbox.deliver(first)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(tracking.track_state, replace(inbox, poll_seconds=0.2), store)
+        try:
+            wait_for_batch(0)
+            inbox.deliver(second)
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(store[tracking.STATE].select("shipment_id"), [("S1",), ("S2",)])
