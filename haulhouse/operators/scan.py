@@ -84,6 +84,10 @@ def _carries(sliced: DataFrame, partition_by: Sequence[str], folds: dict[str, Fo
 
     Only the first and last group of a slice can be split, so there are at most two rows per slice.
     """
+    if partition_by:
+        group = F.struct(*partition_by)
+        ends = sliced.groupBy(_SLICE).agg(F.min(group).alias("_first"), F.max(group).alias("_last"))
+        sliced = sliced.join(F.broadcast(ends), _SLICE).filter((group == F.col("_first")) | (group == F.col("_last")))
     pieces = sliced.groupBy(_SLICE, *partition_by).agg(
         *(fold.aggregate(fold.value).alias(f"_own_{name}") for name, fold in folds.items())
     )
