@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -130,9 +130,25 @@ def _publish_star(spark: SparkSession, options: Namespace) -> DataFrame:
     return publish(reports, Store(spark, options.warehouse), Store(spark, options.output))
 
 
+def _deliver(spark: SparkSession, options: Namespace) -> None:
+    """Add a batch of feed records to an inbox, in order of receipt."""
+    Inbox(spark, options.inbox).deliver(_batch(spark, options))
+
+
+def _advance_clock(spark: SparkSession, options: Namespace) -> None:
+    """Tell an inbox's jobs that everything received before a time has been delivered."""
+    Inbox(spark, options.inbox).advance_clock(options.until)
+
+
+def _close_feed(spark: SparkSession, options: Namespace) -> None:
+    """Tell an inbox's jobs that the feed has ended for good, so that they give out their last results."""
+    Inbox(spark, options.inbox).close()
+
+
 def _stream(spark: SparkSession, options: Namespace) -> None:
-    """Take in what has been delivered to an inbox since this job's last run."""
-    inbox, store = Inbox(spark, options.inbox), Store(spark, options.output)
+    """Take in what has been delivered to an inbox since this job's last run, once or continuously."""
+    inbox = Inbox(spark, options.inbox, options.state_partitions, options.max_batch_bytes, options.poll_seconds)
+    store = Store(spark, options.output)
     if options.job in _FEED_ONLY_STREAMS:
         _FEED_ONLY_STREAMS[options.job](inbox, store)
     elif not options.source:
@@ -235,6 +251,10 @@ _ARGUMENTS = {
     "--model": {"required": True, "help": "store of the fitted models"},
     "--batch": {"required": True, "help": "Parquet files of feed records"},
     "--inbox": {"required": True, "help": "folder that feed records are delivered to"},
+    "--until": {"required": True, "type": datetime.fromisoformat, "help": "wall-clock time of receipt"},
+    "--poll-seconds": {"type": float, "help": "keep running, and look for new files this often"},
+    "--max-batch-bytes": {"type": int, "default": Inbox.max_batch_bytes, "help": "most that a micro-batch takes"},
+    "--state-partitions": {"type": int, "help": "state stores of a booking job, fixed by its first run"},
     "--save-to": {"help": "store that gets the whole result"},
     "--as-of": {"type": date.fromisoformat, "default": date.today(), "help": "last calendar day (today)"},
     "--days": {"type": int, "default": FIVE_YEARS, "help": "length of the calendar (%(default)s)"},
@@ -251,11 +271,12 @@ _ARGUMENTS = {
 }
 _CALENDAR = ["--as-of", "--days"]
 _LOADING = ["--lenient", "--buckets"]
+_PACING = ["--poll-seconds", "--max-batch-bytes", "--state-partitions"]
 _REPORTING = ["--role", "--below-days", "--ranks"]
 
 _COMMANDS = {
     "run": (_run, ["--input", "--output", *_CALENDAR, *_REPORTING, *_LOADING]),
-    "load-source": (_load_source, ["--input", "--source", *_LOADING]),
+    "load-source": (_load_source, ["--input", "--source", "--buckets"]),
     "bulk-load": (_bulk_load, ["--batch", "--source"]),
     "merge": (_merge, ["--batch", "--source"]),
     "refresh": (_refresh, ["--source", "--warehouse", *_CALENDAR, "--stop-after", *_LOADING]),
@@ -264,7 +285,10 @@ _COMMANDS = {
     "add-customers": (_add_customers, ["--source", "--warehouse"]),
     "publish-source": (_publish_source, ["--source", "--output", *_REPORTING]),
     "publish-star": (_publish_star, ["--warehouse", "--output", *_REPORTING]),
-    "stream": (_stream, ["job", "--inbox", "--output", "--with-source"]),
+    "deliver": (_deliver, ["--batch", "--inbox"]),
+    "advance-clock": (_advance_clock, ["--inbox", "--until"]),
+    "close-feed": (_close_feed, ["--inbox"]),
+    "stream": (_stream, ["job", "--inbox", "--output", "--with-source", *_PACING]),
     "train": (_train, ["--source", "--model"]),
     "score": (_score, ["--source", "--model", "--output"]),
     "export-csv": (_export_csv, ["--source", "--output"]),

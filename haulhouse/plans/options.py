@@ -8,9 +8,9 @@ from haulhouse.sources.buckets import Buckets
 
 @dataclass(frozen=True)
 class LoadOptions:
-    """How a load treats broken constraints, and how it lays out the large tables.
+    """How a refresh treats broken constraints, and how a load lays out the large tables.
 
-    If ``strict``, a broken constraint fails the load before it commits; otherwise the breach is logged and
+    If ``strict``, a broken constraint fails the refresh before it commits; otherwise the breach is logged and
     recorded in the store's notes. With a number of ``buckets``, shipments and their links, or the fact and
     its bridges, are stored so that they join without a shuffle. That makes the load dearer and every
     later report cheaper.

@@ -1,7 +1,4 @@
-"""Trial runs of the load jobs on an extract. What they store lasts until the application ends.
-
-Nobody reads from a trial run, so a broken constraint is logged and recorded instead of ending it.
-"""
+"""Trial runs of the load jobs on an extract. What they store lasts until the application ends."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,19 +7,20 @@ from haulhouse.changes import feed
 from haulhouse.defaults import EXTRACT_DAY, FEED_LAST_DAY
 from haulhouse.model.source import FEED
 from haulhouse.model.star import DIM_CUSTOMER, STAR_TABLES
+from haulhouse.model.table import Tables
 from haulhouse.model.vocabulary import INSERT, UPDATE
 from haulhouse.operators.combine import row_counts
 from haulhouse.plans.bulk_load import append_new_shipments
 from haulhouse.plans.late_members import upsert_customers
-from haulhouse.plans.options import LENIENT
+from haulhouse.plans.options import STRICT
 from haulhouse.plans.publish import load_refresh_report, publish
-from haulhouse.plans.refresh import extract_star, refresh, resume
+from haulhouse.plans.refresh import extract_star, partial_star, refresh, resume
 from haulhouse.plans.roll_forward import roll_forward
 from haulhouse.plans.source_reload import load_summary, reload_source
 from haulhouse.reports import source as source_reports
 from haulhouse.reports import star as star_reports
 from haulhouse.reports.shared import ReportOptions
-from haulhouse.sources.extract import Extract
+from haulhouse.sources.extract import Extract, with_distinct_links
 from haulhouse.sources.scratch import materialize, scratch_folder
 from haulhouse.sources.store import scratch_store
 from haulhouse.warehouse.calendar import Calendar
@@ -32,7 +30,7 @@ from haulhouse.warehouse.facts import monthly_control_totals
 def source_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, loaded and rejected when the eleven source tables are loaded under their constraints."""
     extract, store = Extract(spark, data_dir), scratch_store(spark)
-    reload_source(extract, store, LENIENT)
+    reload_source(extract, store)
     return load_summary(extract, store)
 
 
@@ -45,20 +43,21 @@ def bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the ten star tables after a full, checked refresh."""
-    star = refresh(spark, Extract(spark, data_dir), scratch_folder(spark, "star"), Calendar(EXTRACT_DAY), LENIENT)
+    star = refresh(spark, _star_source(spark, data_dir), scratch_folder(spark, "star"), Calendar(EXTRACT_DAY))
     return row_counts(star, star)
 
 
 def refresh_warehouse_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals of a star whose refresh stopped after the fact and was finished by a second run."""
     root = scratch_folder(spark, "star")
-    refresh(spark, Extract(spark, data_dir), root, Calendar(EXTRACT_DAY), LENIENT, stop_after="fact")
-    return monthly_control_totals(resume(spark, Extract(spark, data_dir), root)).drop("shipments")
+    refresh(spark, _star_source(spark, data_dir), root, Calendar(EXTRACT_DAY), stop_after="fact")
+    return monthly_control_totals(resume(spark, _star_source(spark, data_dir), root)).drop("shipments")
 
 
 def fact_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals of the extract's star after rolling it forward, with the feed, to the feed's last day."""
-    extract, star = Extract(spark, data_dir), extract_star(spark, data_dir, *STAR_TABLES)
+    extract = _star_source(spark, data_dir)
+    star = partial_star(spark, extract, Calendar(EXTRACT_DAY), *STAR_TABLES)
     latest = materialize(feed.latest_changes(extract[FEED.name].drop("notes")))
     roll_forward(star, feed.with_changes(extract, latest), latest, Calendar(FEED_LAST_DAY))
     return monthly_control_totals(star)
@@ -86,4 +85,8 @@ def star_reports_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_refresh_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of all 33 outputs of a run from the extract to the published reports."""
     extract, root = Extract(spark, data_dir), scratch_folder(spark, "run")
-    return load_refresh_report(spark, extract, root, Calendar(EXTRACT_DAY), LENIENT, ReportOptions())
+    return load_refresh_report(spark, extract, root, Calendar(EXTRACT_DAY), STRICT, ReportOptions())
+
+
+def _star_source(spark: SparkSession, data_dir: str) -> Tables:
+    return with_distinct_links(Extract(spark, data_dir))

@@ -16,7 +16,7 @@ from haulhouse.operators.combine import in_parallel
 from haulhouse.operators.keys import with_sparse_key
 from haulhouse.plans.options import STRICT, LoadOptions
 from haulhouse.sources.extract import Extract
-from haulhouse.sources.scratch import materialize
+from haulhouse.sources.scratch import materialize, releasing_scratch
 from haulhouse.sources.store import Store, scratch_store
 from haulhouse.warehouse import dimensions, facts
 from haulhouse.warehouse.calendar import Calendar, date_dimension
@@ -28,6 +28,7 @@ STAGES = {
     "fact": (model.FACT_SHIPMENT,),
     "bridges": model.BRIDGES,
 }
+_LEVELS = (model.DIMENSIONS, (model.FACT_SHIPMENT,), model.BRIDGES)
 
 
 def refresh(
@@ -40,7 +41,7 @@ def refresh(
 ) -> Store:
     """Rebuild all ten tables of the warehouse under ``root``, or the stages up to ``stop_after``.
 
-    Each stage is committed as a draft, which :func:`resume` can take up. Readers keep seeing the
+    Finished stages are committed as drafts, which :func:`resume` can take up. Readers keep seeing the
     previous star until the new one is complete and its constraints have been checked.
     """
     if stop_after not in (None, *STAGES):
@@ -74,7 +75,7 @@ def partial_star(spark: SparkSession, source: Tables, calendar: Calendar, *wante
         if table in needed:
             needed.update(field.parent for field in table.references)
     star = scratch_store(spark)
-    for level in (model.DIMENSIONS, [model.FACT_SHIPMENT], model.BRIDGES):
+    for level in _LEVELS:
         _load(source, star, calendar, needed.intersection(level), LoadOptions())
     star.commit(calendar=calendar.to_note())
     return star
@@ -91,12 +92,15 @@ def _version_of(source: Tables) -> int | None:
 
 def _run_stages(source: Tables, star: Store, stop_after: str | None = None) -> Store:
     calendar, options = Calendar.from_note(star.notes["calendar"]), LoadOptions(**star.notes["options"])
-    for stage, tables in STAGES.items():
-        if stage not in star.notes["finished_stages"]:
-            _load(source, star, calendar, tables, options)
-            star.commit(draft=True, finished_stages=[*star.notes["finished_stages"], stage])
-        if stage == stop_after:
-            return star
+    wanted = list(STAGES)[: list(STAGES).index(stop_after) + 1 if stop_after else None]
+    pending = [stage for stage in wanted if stage not in star.notes["finished_stages"]]
+    for level in _LEVELS:
+        # The three stages of dimensions need nothing of each other, so they run side by side.
+        if stages := [stage for stage in pending if STAGES[stage][0] in level]:
+            _load(source, star, calendar, [table for stage in stages for table in STAGES[stage]], options)
+            star.commit(draft=True, finished_stages=[*star.notes["finished_stages"], *stages])
+    if stop_after:
+        return star
     check_integrity(star, model.STAR_TABLES, strict=options.strict)
     star.commit()
     return star
@@ -116,7 +120,8 @@ def _load(source: Tables, star: Store, calendar: Calendar, tables: Iterable[Tabl
         model.BRIDGE_CREW: lambda: facts.crew_bridge(source, star),
         model.BRIDGE_CARGO: lambda: facts.cargo_bridge(source, star),
     }
-    in_parallel(star.spark, lambda t: star.replace(t.name, builders[t](), buckets=options.buckets_of(t)), tables)
+    with releasing_scratch():
+        in_parallel(star.spark, lambda t: star.replace(t.name, builders[t](), buckets=options.buckets_of(t)), tables)
 
 
 def _keyed_fact(rows: DataFrame, options: LoadOptions) -> DataFrame:

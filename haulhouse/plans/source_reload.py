@@ -14,11 +14,11 @@ from haulhouse.model.table import Table, Tables
 from haulhouse.operators import conform
 from haulhouse.operators.combine import in_parallel, row_counts, union_all
 from haulhouse.plans.options import STRICT, LoadOptions
-from haulhouse.sources.scratch import materialize
+from haulhouse.sources.scratch import materialize, releasing_scratch
 from haulhouse.sources.store import Store
 
 QUARANTINE = "rejected_rows"
-REASONS = ("missing", "limit", "orphan")
+REASONS = ("missing", "limit", "orphan", "repeated")
 
 
 def reload_source(extract: Tables, store: Store, options: LoadOptions = STRICT) -> None:
@@ -26,16 +26,15 @@ def reload_source(extract: Tables, store: Store, options: LoadOptions = STRICT)
 
     A row is rejected if a required value is ``missing``, else if a value is over its ``limit``, else if it
     is an ``orphan`` of the loaded parents. Parents load first, so a rejection passes down to their
-    children. Nothing says which row of a repeated primary key is right, so that rejects no row but counts
-    as a broken constraint.
+    children. Of the remaining rows that share a primary key, the one whose values sort first is stored, and the
+    others are rejected as ``repeated``. So the stored tables always keep their keys.
     """
-    with store.transaction():
+    with releasing_scratch(), store.transaction():
         store.clear()
         rejected = []
         for level in LOAD_LEVELS:
             rejected += in_parallel(store.spark, partial(_load, extract, store, options), level)
         store.replace(QUARANTINE, union_all(rejected))
-        constraints.check_integrity(store, SOURCE_TABLES, strict=options.strict, only_keys=True)
 
 
 def load_summary(extract: Tables, store: Store) -> DataFrame:
@@ -59,13 +58,25 @@ def _load(extract: Tables, store: Store, options: LoadOptions, table: Table) ->
         .when(conform.any_of(F.col(f"unknown_{field.name}") for field in table.references), "orphan")
     )
     checked = _flag_unknown_references(extract[table.name], store, table).withColumn("reason", reason)
-    accepted = conform.conform(checked.filter(F.isnull("reason")), table)
-    store.replace(table.name, accepted, buckets=options.buckets_of(table))
-    return checked.filter(F.isnotnull("reason")).select(
+    accepted, surplus = _split_off_repeats(checked.filter(F.isnull("reason")).select(table.columns), extract, table)
+    store.replace(table.name, conform.conform(accepted, table), buckets=options.buckets_of(table))
+    invalid = checked.filter(F.isnotnull("reason")).select(*table.columns, "reason")
+    return invalid.unionByName(surplus.withColumn("reason", F.lit("repeated"))).select(
         F.lit(table.name).alias("table_name"), "reason", F.to_json(F.struct(*table.columns)).alias("record")
     )
 
 
+def _split_off_repeats(rows: DataFrame, extract: Tables, table: Table) -> tuple[DataFrame, DataFrame]:
+    """One of the ``rows`` for each key, and the others. Only the keys are shuffled to find those that repeat."""
+    key = list(table.key)
+    repeated = materialize(extract[table.name].groupBy(key).count().filter(F.col("count") > 1).select(key))
+    if repeated.isEmpty():
+        return rows, rows.limit(0)
+    rivals = materialize(rows.join(repeated, key, "left_semi").select(table.columns))
+    firsts = rivals.groupBy(key).agg(F.min(F.struct(*table.columns)).alias("row")).select("row.*")
+    return firsts.unionByName(rows.join(repeated, key, "left_anti")), rivals.exceptAll(firsts)
+
+
 def _flag_unknown_references(rows: DataFrame, parents: Tables, table: Table) -> DataFrame:
     """Adds ``unknown_<column>``, true or null, for each reference.
 

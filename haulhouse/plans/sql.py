@@ -19,13 +19,18 @@ def _lacks_a_value(table: Table) -> str:
 
 
 def _checked(table: Table) -> str:
+    key = ", ".join(table.key)
     orphaned = (f"{f.name} NOT IN (SELECT p.{f.parent.key[0]} FROM loaded_{f.parent.name} p)" for f in table.references)
     return f"""
-checked_{table.name} AS MATERIALIZED (
+screened_{table.name} AS (
     SELECT *, CASE WHEN {_lacks_a_value(table)} THEN 'missing'
                    WHEN {" OR ".join(map(over_limit, table.fields))} THEN 'limit'
-                   WHEN {" OR ".join(orphaned) or "false"} THEN 'orphan' END AS reason
+                   WHEN {" OR ".join(orphaned) or "false"} THEN 'orphan' END AS fault
     FROM {table.name}),
+checked_{table.name} AS MATERIALIZED (
+    SELECT * EXCLUDE (fault),
+           coalesce(fault, if(row_number() OVER (PARTITION BY fault, {key}) > 1, 'repeated', NULL)) AS reason
+    FROM screened_{table.name}),
 loaded_{table.name} AS MATERIALIZED (SELECT * EXCLUDE (reason) FROM checked_{table.name} WHERE reason IS NULL)"""
 
 
@@ -36,7 +41,8 @@ SOURCE_LOAD_SUMMARY = f"WITH {_LOADED}" + " UNION ALL ".join(
     SELECT '{table.name}' AS table_name, count(*) AS rows_read, count(*) - count(reason) AS rows_loaded,
            count(*) FILTER (reason = 'missing') AS rejected_missing,
            count(*) FILTER (reason = 'limit') AS rejected_limit,
-           count(*) FILTER (reason = 'orphan') AS rejected_orphan
+           count(*) FILTER (reason = 'orphan') AS rejected_orphan,
+           count(*) FILTER (reason = 'repeated') AS rejected_repeated
     FROM checked_{table.name}"""
     for table in SOURCE_TABLES
 )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections import ChainMap
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulhouse.model.source import FEED, SOURCE_TABLES
+from haulhouse.model.source import FEED, FEED_LISTS, SOURCE_TABLES
+from haulhouse.model.table import Table, Tables
 
 _DECLARED = {table.name: table for table in (*SOURCE_TABLES, FEED)}
 
@@ -33,3 +35,8 @@ class Extract(Mapping[str, DataFrame]):
 
     def __len__(self) -> int:
         return len(_DECLARED)
+
+
+def with_distinct_links(source: Tables, links: Iterable[Table] = FEED_LISTS) -> Tables:
+    """``source`` with each row of the ``links`` once, to load a star that no source load comes before."""
+    return ChainMap({table.name: source[table.name].distinct() for table in links}, source)

@@ -35,6 +35,13 @@ def leg_measures(source: Tables) -> DataFrame:
     return source["shipments"].join(legs, "shipment_id").select("shipment_id", "route_id", *_measures())
 
 
+def described_customers(star: Tables) -> DataFrame:
+    """The ids and keys of the customers that can have facts. A placeholder has none until its master data comes."""
+    customers = star["dim_customer"]
+    described = customers.filter(~F.col("is_placeholder")) if "is_placeholder" in customers.columns else customers
+    return described.select("customer_id", "customer_key")
+
+
 def fact_rows(source: Tables, star: Tables, calendar: Calendar) -> DataFrame:
     """The fact without its own key: one row per shipment and route dimension row.
 
@@ -45,7 +52,7 @@ def fact_rows(source: Tables, star: Tables, calendar: Calendar) -> DataFrame:
     return (
         source["shipments"]
         .filter(calendar.covers("departed_at"))
-        .join(star["dim_customer"].select("customer_id", "customer_key"), "customer_id")
+        .join(described_customers(star), "customer_id")
         .join(star["dim_vehicle"].select("plate", "vehicle_key"), "plate")
         .join(lookup(source["shipment_routes"], routes, ["route_id"]), "shipment_id")
         .join(F.broadcast(star["dim_date"]), clock.day_of("departed_at") == F.col("date"))

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulhouse.defaults import EXTRACT_DAY
 from haulhouse.functions.clock import day_of
 from haulhouse.model import star as model
+from haulhouse.model.source import SHIPMENT_CARGO, SHIPMENT_CREW, SHIPMENT_ROUTES
 from haulhouse.model.table import Tables
 from haulhouse.operators.keys import with_dense_key
-from haulhouse.plans.refresh import extract_star
-from haulhouse.sources.extract import Extract
+from haulhouse.plans.refresh import extract_star, partial_star
+from haulhouse.sources.extract import Extract, with_distinct_links
 from haulhouse.warehouse import facts
-from haulhouse.warehouse.calendar import date_dimension
+from haulhouse.warehouse.calendar import Calendar, date_dimension
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +82,8 @@ def fact_shipment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bridge_crew(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bridge from fact rows to workers and roles, with its keys resolved again for reading."""
-    star = extract_star(spark, data_dir, model.BRIDGE_CREW)
+    source = with_distinct_links(Extract(spark, data_dir), [SHIPMENT_ROUTES, SHIPMENT_CREW])
+    star = partial_star(spark, source, Calendar(EXTRACT_DAY), model.BRIDGE_CREW)
     return (
         star["bridge_crew"]
         .join(F.broadcast(star["dim_role"]), "role_key")
@@ -92,7 +95,8 @@ def bridge_crew(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bridge_cargo(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bridge from fact rows to cargo types, with its keys resolved again for reading."""
-    star = extract_star(spark, data_dir, model.BRIDGE_CARGO)
+    source = with_distinct_links(Extract(spark, data_dir), [SHIPMENT_ROUTES, SHIPMENT_CARGO])
+    star = partial_star(spark, source, Calendar(EXTRACT_DAY), model.BRIDGE_CARGO)
     return (
         star["bridge_cargo"]
         .join(_fact_ids(star), "shipment_key")

@@ -1,10 +1,13 @@
 """The audits find planted faults, and what they predict about the star is what a load really does."""
 
 from collections import Counter
+from decimal import Decimal
 
 from haulhouse.audits import queries
-from haulhouse.model.star import BRIDGE_CARGO
+from haulhouse.model.star import BRIDGE_CARGO, FACT_SHIPMENT
+from haulhouse.model.vocabulary import SOURCE_DESTINATIONS, STAR_DESTINATIONS
 from haulhouse.plans.refresh import extract_star
+from haulhouse.reports import source as source_reports
 from haulhouse.reports import star as star_reports
 from haulhouse.sources.extract import Extract
 from tests.support.compare import assert_same_rows, rows
@@ -57,3 +60,35 @@ def test_predicted_losses_and_copies_match_a_real_star(spark, awkward_dir):
         star_reports.cargo_volume(star).filter("total_tons <> 0"),
         [(row.destination_region, row.cargo_name, row.star_tons) for row in gaps if row.star_tons],
     )
+
+
+def test_the_predicted_tolls_and_underuse_are_those_of_a_built_star(spark, data_dir):
+    star = extract_star(spark, data_dir, FACT_SHIPMENT)
+    months = {(year, name): f"{year}-{month:02}" for year, name, month in rows(star["dim_date"], "year", "month_name", "month")}
+    kinds = dict(zip(STAR_DESTINATIONS, SOURCE_DESTINATIONS))
+    predicted_tolls = queries.reconcile_monthly_tolls(spark, data_dir).filter("star_tolls > 0")
+    assert_same_rows(
+        predicted_tolls.select("year_month", "destination_type", "star_tolls"),
+        [(months[year, name], kinds[kind], Decimal(tolls)) for year, name, kind, tolls in rows(star_reports.monthly_tolls(star))],
+    )
+
+    numbers = dict(rows(star["dim_date"], "month_name", "month"))
+    in_source, in_star = (
+        {(plate, f"{int(year):04}-{numbers[name]:02}"): days for plate, _, _, year, name, days in rows(report)}
+        for report in (source_reports.underused_vehicles(Extract(spark, data_dir)), star_reports.underused_vehicles(star))
+    )
+    gaps = rows(queries.reconcile_underused_vehicles(spark, data_dir))
+    assert {gap[:2] for gap in gaps} == {key for key in in_source | in_star if in_source.get(key) != in_star.get(key)}
+    assert all(in_star.get(gap[:2]) == (None if gap[4] == "source_only" else gap[3]) for gap in gaps)
+
+
+def test_cost_per_ton_differs_where_a_shipment_has_several_cargo_types_or_none(spark, tmp_path):
+    tables = linked(shipment("S1", weight_tons="1", fuel_cost=400), shipment("S2", weight_tons="1", fuel_cost=100))
+    tables["shipments"] += (shipment("S3", weight_tons="2", fuel_cost=50),)
+    tables["shipment_routes"].append(("S3", "T2"))
+    tables["shipment_cargo"].append(("S1", "G2"))
+    centers = [("H1", "north", "Depot"), ("H2", "south", "Yard")]
+    assert_same_rows(
+        queries.reconcile_cost_per_ton(spark, write_extract(tmp_path, **MASTER_DATA | tables | {"centers": centers})),
+        [("Depot", 250, 300, 50, "different"), ("Yard", 25, None, None, "source_only")],
+    )

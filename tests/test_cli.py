@@ -6,9 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from haulhouse.cli import main
-from haulhouse.sources.store import Store
+from haulhouse.sources.store import Store, UnfinishedJob
 from tests.support.compare import assert_same_rows, rows, sql_rows
-from tests.support.extracts import MASTER_DATA, change, shipment, write_extract
+from tests.support.extracts import MASTER_DATA, change, linked, shipment, write_extract
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -75,6 +75,25 @@ def test_the_same_run_step_by_step(spark, tmp_path):
     assert [row[0] for row in top_routes] == ["2025-01", "2025-01", "2025-07"]
 
 
+def test_no_other_job_writes_to_a_star_between_a_stop_and_its_resume(spark, tmp_path):
+    old = write_extract(tmp_path / "old", **MASTER_DATA, **linked(shipment("old")))
+    new = write_extract(tmp_path / "new", **MASTER_DATA, **linked(shipment("S1"), shipment("S2")))
+    star = f"--warehouse {tmp_path}/star"
+    haulhouse(f"refresh --source {old} {star} --as-of 2025-06-30")
+    haulhouse(f"refresh --source {new} {star} --as-of 2025-06-30 --stop-after fact")
+    for command in (
+        f"compact {tmp_path}/star",
+        f"roll-forward --source {new} {star} --batch {new}/shipment_feed.parquet",
+        f"add-customers --source {new} {star}",
+    ):
+        with pytest.raises(UnfinishedJob):
+            haulhouse(command)
+
+    haulhouse(f"resume --source {new} {star}")
+    haulhouse(f"compact {tmp_path}/star")
+    assert_same_rows(Store(spark, f"{tmp_path}/star")["fact_shipment"].select("shipment_id"), [("S1",), ("S2",)])
+
+
 def test_shipments_travel_through_csv(spark, tmp_path, capsys):
     haulhouse(f"export-csv --source {small_extract(tmp_path / 'in')} --output {tmp_path}/out")
     haulhouse(f"import-csv --input {capsys.readouterr().out} --output {tmp_path}/back")
@@ -112,3 +131,13 @@ def test_a_stream_takes_in_its_inbox(spark, tmp_path):
     spark.read.parquet(f"{given}/shipment_feed.parquet").write.parquet(f"{tmp_path}/inbox")
     haulhouse(f"stream top-routes --inbox {tmp_path}/inbox --output {tmp_path}/out --with-source {given}")
     assert ("2025-07", "T1", 1, 1) in rows(Store(spark, f"{tmp_path}/out")["report"])
+
+
+def test_the_clock_and_the_end_of_the_feed_bring_out_the_last_sessions(spark, tmp_path):
+    feed = [change(1, "I", "S1", "2025-07-01 08:00"), change(2, "I", "S2", "2025-07-02 08:00")]
+    given, inbox = write_extract(tmp_path / "in", shipment_feed=feed), f"--inbox {tmp_path}/inbox"
+    haulhouse(f"deliver --batch {given}/shipment_feed.parquet {inbox}")
+    for command, sessions in {"advance-clock --until 2025-07-04T00:00": 1, "close-feed": 2}.items():
+        haulhouse(f"{command} {inbox}")
+        haulhouse(f"stream booking-sessions {inbox} --output {tmp_path}/out --state-partitions 2")
+        assert Store(spark, f"{tmp_path}/out")["booking_sessions"].count() == sessions

@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulhouse.audits.constraints import repeated_keys
 from haulhouse.model.star import STAR_TABLES
 from haulhouse.operators.combine import lookup
+from haulhouse.operators.graph.shortest_paths import advance
+from haulhouse.operators.scan import before, scan
 from haulhouse.plans.options import LoadOptions
 from haulhouse.plans.refresh import extract_star, refresh
 from haulhouse.plans.source_reload import reload_source
@@ -18,6 +21,7 @@ from haulhouse.reports import star as star_reports
 from haulhouse.reports.shared import ReportOptions
 from haulhouse.session import child_session
 from haulhouse.sources.extract import Extract
+from haulhouse.sources.scratch import materialize
 from haulhouse.sources.store import Store
 from haulhouse.warehouse import facts
 from haulhouse.warehouse.calendar import Calendar
@@ -89,6 +93,24 @@ def test_the_fact_load_forces_no_broadcast_but_that_of_the_calendar(source, star
     assert plan(facts.fact_rows(source, star, JUNE)).count("BroadcastExchange") == 1
 
 
+def test_the_keys_of_the_whole_star_are_checked_in_one_shuffle_of_numbers(star):
+    below, *others = plan(repeated_keys(star, STAR_TABLES)).split("Exchange")[1:]
+    assert not others and "as string" not in below
+
+
+def test_only_the_frontier_is_joined_to_the_roads(session):
+    best = "named_struct('distance', id, 'source', 'a', 'legs', 0, 'is_new', id = 3) AS best"
+    reached = materialize(session.range(9).selectExpr("id AS node", best))
+    roads = materialize(session.range(9).selectExpr("id AS src", "id + 1 AS dst", "1L AS length", "1 AS legs"))
+    frontier_side = re.split(r"Exchange hashpartitioning\(coalesce\(_looked_up_src", plan(advance(reached, roads, 1)))[1]
+    assert re.search(r"Filter .*\.is_new", frontier_side.partition("FileScan")[0])
+
+
+def test_a_scan_carries_over_only_the_first_and_last_group_of_each_slice(session):
+    given = session.range(100).selectExpr("id", "id % 50 AS team")
+    assert re.search(r"= _first#\d+\) OR", plan(scan(given, ["team"], ["id"], total=before(F.sum, "id"))))
+
+
 def test_lookup_splits_a_hot_key_that_a_plain_join_leaves_in_one_task(session):
     given = session.range(30_000, numPartitions=8).withColumn("team", F.expr("if(id % 3 = 0, 0, id % 1000)"))
     sizes = given.groupBy("team").count()

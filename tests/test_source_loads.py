@@ -3,11 +3,10 @@ from decimal import Decimal
 
 import pytest
 
-from haulhouse.audits.constraints import IntegrityError, check_integrity
+from haulhouse.audits.constraints import check_integrity
 from haulhouse.changes.feed import CHANGED_TABLES
 from haulhouse.model.source import SOURCE_TABLES
 from haulhouse.plans import bulk_load, source_reload
-from haulhouse.plans.options import LENIENT
 from haulhouse.sources.store import Store
 from tests.support.compare import assert_same_rows, rows
 from tests.support.extracts import MASTER_DATA, at, change, shipment
@@ -44,15 +43,20 @@ def test_a_rejected_parent_takes_its_descendants_into_quarantine(extract, store)
     check_integrity(loaded, SOURCE_TABLES, strict=True)
 
 
-def test_a_repeated_key_fails_a_strict_load_and_is_recorded_by_a_lenient_one(extract, store):
-    source = extract(vehicles=[("P1", "Truck"), ("P1", "Van")])
-    with pytest.raises(IntegrityError, match="vehicles has 1 repeated primary keys"):
-        source_reload.reload_source(source, store)
-    assert not Store(store.spark, store.root)
-
-    source_reload.reload_source(source, store, LENIENT)
-    assert store["vehicles"].count() == 2
-    assert store.notes["breaches"] == ["vehicles has 1 repeated primary keys"]
+def test_one_valid_row_of_a_repeated_key_is_stored_and_the_others_are_quarantined(extract, store):
+    source = extract(
+        vehicles=[("P1", "Van"), ("P1", "Truck"), ("P1", "A" * 31)],
+        shipments=[shipment("S1")],
+        shipment_cargo=[("S1", "G1")] * 3,
+    )
+    source_reload.reload_source(source, store)
+    assert rows(store["vehicles"], "plate", "vehicle_type") == [("P1", "Truck")]
+    assert rows(store["shipment_cargo"]) == [("S1", "G1")]
+    assert_same_rows(
+        source_reload.load_summary(source, store).filter("rows_read > rows_loaded"),
+        [("vehicles", 3, 1, 0, 1, 0, 1), ("shipment_cargo", 3, 1, 0, 0, 0, 2)],
+    )
+    check_integrity(store, SOURCE_TABLES, strict=True)
 
 
 def test_a_batch_loads_once_however_often_it_is_tried(extract, store):

@@ -7,7 +7,7 @@ from haulhouse.audits import constraints
 from haulhouse.changes.feed import latest_changes, with_changes
 from haulhouse.model.star import BRIDGE_CREW, DIM_CUSTOMER, DIM_VEHICLE, FACT_SHIPMENT, STAR_TABLES
 from haulhouse.plans.late_members import upsert_customers
-from haulhouse.plans.options import LoadOptions
+from haulhouse.plans.options import LENIENT, LoadOptions
 from haulhouse.plans.refresh import partial_star, refresh, resume
 from haulhouse.plans.roll_forward import roll_forward
 from haulhouse.plans.sql import STAR_MONTHLY_TOTALS
@@ -99,6 +99,8 @@ def test_a_star_that_breaks_its_keys_is_not_published(spark, extract, store):
     with pytest.raises(constraints.IntegrityError, match="bridge_cargo has 1 repeated primary keys"):
         refresh(spark, source, store.root, JUNE)
     assert not Store(spark, store.root)
+    lenient = refresh(spark, source, store.root, JUNE, LENIENT)
+    assert lenient.notes["breaches"] == ["bridge_cargo has 1 repeated primary keys"]
 
 
 def test_there_is_nothing_to_resume_before_a_refresh_has_begun(spark, extract, store):
@@ -185,3 +187,21 @@ def test_late_master_data_fills_its_placeholder_under_the_same_key(spark, extrac
         star["dim_customer"],
         [known, (2, "A0", "Late Ltd", None, "Brisa", "Sur", False), (3, "B0", None, None, "Alba", "Norte", False)],
     )
+
+
+def test_rolling_forward_equals_a_full_refresh_before_and_after_late_master_data(spark, extract):
+    shipments = linked(shipment("S1"), shipment("S2", customer_id="A0"), shipment("S3", customer_id="A0"))
+    early, later = extract(**shipments), extract(**shipments, freight_customers=[("K1", "office"), ("A0", "south")])
+    star, named = partial_star(spark, early, JUNE, *STAR_TABLES), early["shipments"].filter("shipment_id = 'S2'")
+    for source, expected in ((early, 1), (later, 3)):
+        upsert_customers(star, source, source["shipments"])
+        roll_forward(star, source, named, JUNE)
+        assert rows(facts.monthly_control_totals(star)) == [("2025-01", expected, expected, 0, expected, expected)]
+
+
+def test_a_roll_forward_that_would_break_a_key_commits_nothing(spark, extract):
+    star = partial_star(spark, extract(), JUNE, *STAR_TABLES)
+    source = extract(**linked(shipment("S1")) | {"shipment_crew": [("S1", "W1")] * 2})
+    with pytest.raises(constraints.IntegrityError, match="bridge_crew has 1 repeated primary keys"):
+        roll_forward(star, source, source["shipments"], JUNE)
+    assert Store(spark, star.root)["fact_shipment"].isEmpty()
