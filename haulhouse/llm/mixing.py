@@ -66,9 +66,8 @@ def fit_rates(
     every rate is ``epochs``. Equal texts get equal rates, and a null or empty text has one token.
     """
     places = range(len(classifier.domains))
-    loop = Loop(documents.sparkSession)
     measured = keyed_texts(documents).select(*KEY, *named(n_tokens=encoder.count(), posteriors=classifier.posteriors()))
-    start = F.lit(float(recipe.epochs))
+    loop, start = Loop(documents.sparkSession), F.lit(float(recipe.epochs))
     state = loop.save("state", measured.withColumns({"rate": start, "ahead": start}))
 
     def by_domain(rate: str) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import cache
 from io import BytesIO
 from pathlib import Path
@@ -26,6 +27,10 @@ Columns = Mapping[str, Iterable]
 # Small enough for the working arrays of a slice to stay in the processor's cache.
 _SLICE_BYTES = 1 << 19
 
+# Spark's default suits narrow rows. Batches of whole documents would fill buffers outside the executors' heap.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 10 << 20
+
 
 def text_function(
     compute: Callable[..., Columns], returns: str, slice_bytes: int = _SLICE_BYTES
@@ -39,7 +44,8 @@ def text_function(
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = (compute(*(column[rows] for column in columns)) for rows in _text_slices(columns[0], slice_bytes))
-        return pa.concat_arrays([_batch(part, schema).to_struct_array() for part in parts])
+        with _returning_memory():
+            return pa.concat_arrays([_batch(part, schema).to_struct_array() for part in parts])
 
     return F.arrow_udf(apply, returns)
 
@@ -60,7 +66,12 @@ def map_partitions(
 ) -> DataFrame:
     """The rows that ``compute`` makes of each partition's batches."""
     schema = _prepare(returns)
-    return rows.mapInArrow(lambda batches: (_batch(part, schema) for part in compute(batches)), returns)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with _returning_memory():
+            yield from (_batch(part, schema) for part in compute(batches))
+
+    return rows.mapInArrow(apply, returns)
 
 
 def map_groups(rows: DataFrame, keys: list[str], compute: Callable[[pa.Table], Columns], returns: str) -> DataFrame:
@@ -95,10 +106,21 @@ def _ship_once(context: SparkContext) -> None:
 
 
 def _prepare(returns: str) -> pa.Schema:
-    ship_library(SparkSession.active())
+    spark = SparkSession.active()
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     return to_arrow_schema(StructType.fromDDL(returns))
 
 
+@contextmanager
+def _returning_memory() -> Iterator[None]:
+    """Arrow shares NumPy's allocator, and what they have freed goes back to the system. Workers outlive tasks."""
+    pa.set_memory_pool(pa.system_memory_pool())
+    yield
+    pa.system_memory_pool().release_unused()
+
+
 def _text_slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
     return slices(pc.binary_length(texts).fill_null(0).to_numpy(), slice_bytes)
 
