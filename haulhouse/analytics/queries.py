@@ -45,6 +45,11 @@ def backhaul_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.backhaul_matches(Extract(spark, data_dir))
 
 
+def load_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipments of one route and day combined into fewer vehicle loads, to show which trips could be saved."""
+    return schedule.consolidated_loads(Extract(spark, data_dir))
+
+
 def route_plan_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes whose planned hours no longer fit the last year's trips, with the hours to plan instead."""
     return schedule.plan_revisions(Extract(spark, data_dir), Calendar(EXTRACT_DAY, days=365))

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulhouse.functions import clock, record
+from haulhouse.functions import clock, named, record
 from haulhouse.model import views
 from haulhouse.model.table import Tables
 from haulhouse.operators.intervals import overlapping_pairs
+from haulhouse.operators.packing import pack
 from haulhouse.operators.quantiles import distribution, median, percentile
 from haulhouse.operators.scan import after, scan
+from haulhouse.sources.extract import with_distinct_links
 from haulhouse.warehouse.calendar import Calendar
 
 
@@ -88,6 +90,34 @@ def backhaul_matches(source: Tables, max_wait_hours: int = 24) -> DataFrame:
     )
 
 
+def consolidated_loads(source: Tables) -> DataFrame:
+    """Combines the shipments of one route and day into few loads, each on the trip of one of them, its ``host_id``.
+
+    Every shipment that is not its own host is a trip that could be saved. Only shipments with a single, known route
+    and a weight that their own vehicle can carry take part. None is split, and no load exceeds its host's capacity.
+    """
+    routes = views.sole_routes(with_distinct_links(source)).join(source["routes"], "route_id", "left_semi")
+    hundredths = {"weight": F.col("weight_tons") * 100, "capacity": F.col("capacity_tons") * 100}
+    items = (
+        views.departures(source["shipments"])
+        .join(source["vehicles"].select("plate", "capacity_tons"), "plate")
+        .filter((F.col("weight_tons") > 0) & (F.col("weight_tons") <= F.col("capacity_tons")))
+        .join(routes, "shipment_id")
+        .select(
+            "route_id",
+            *named(departure_date=clock.day_of("departed_at"), id="shipment_id"),
+            *(amount.cast("long").alias(name) for name, amount in hundredths.items()),
+        )
+    )
+    weight, load = ((F.col(name).cast("decimal(12,0)") / 100).cast("decimal(10,2)") for name in ("weight", "load"))
+    return pack(items, ["route_id", "departure_date"]).select(
+        F.col("id").alias("shipment_id"),
+        "route_id",
+        "departure_date",
+        *named(weight_tons=weight, host_id="host", load_tons=load),
+    )
+
+
 def plan_revisions(source: Tables, period: Calendar, percent_in_time: int = 80) -> DataFrame:
     """Routes whose planned hours do not match the trips made on them in ``period``, with a better figure.
 

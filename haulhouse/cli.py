@@ -15,6 +15,7 @@ from haulhouse.learning.trips import LateArrivalModel, booking_features, finishe
 from haulhouse.model.source import FEED, SHIPMENTS
 from haulhouse.model.table import Tables
 from haulhouse.operators.combine import row_counts
+from haulhouse.plans import archive, monthly_close
 from haulhouse.plans import refresh as full_refresh
 from haulhouse.plans.bulk_load import append_new_shipments
 from haulhouse.plans.late_members import upsert_customers
@@ -27,7 +28,7 @@ from haulhouse.reports import star as star_reports
 from haulhouse.reports.shared import ReportOptions
 from haulhouse.session import build_session
 from haulhouse.sources import csv_exchange
-from haulhouse.sources.extract import Extract
+from haulhouse.sources.extract import Extract, with_distinct_links
 from haulhouse.sources.store import Store
 from haulhouse.streaming import bookings, ingest, live_reports, tracking
 from haulhouse.streaming.inbox import Inbox
@@ -112,6 +113,23 @@ def _roll_forward(spark: SparkSession, options: Namespace) -> None:
     roll_forward(Store(spark, options.warehouse), _source(spark, options), _batch(spark, options), _calendar(options))
 
 
+def _close(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Close a period on a star that was built from an extract, with that extract's feed, and show the restatement."""
+    extract, star = Extract(spark, options.input), Store(spark, options.warehouse)
+    monthly_close.close_period(star, with_distinct_links(extract), extract[FEED.name], options.as_of)
+    return star[monthly_close.CLOSES].orderBy("as_of", "year_month", ascending=False)
+
+
+def _archive(spark: SparkSession, options: Namespace) -> None:
+    """Move the shipments that departed before the calendar, with their links, into the source's archive."""
+    archive.archive_expired(Store(spark, options.source), _calendar(options))
+
+
+def _restore(spark: SparkSession, options: Namespace) -> None:
+    """Move an archived month back into the live tables."""
+    archive.restore_month(Store(spark, options.source), options.month)
+
+
 def _add_customers(spark: SparkSession, options: Namespace) -> None:
     """Add placeholders to the customer dimension for unknown customers, and fill those that are known by now."""
     source = _source(spark, options)
@@ -251,6 +269,7 @@ _ARGUMENTS = {
     "--model": {"required": True, "help": "store of the fitted models"},
     "--batch": {"required": True, "help": "Parquet files of feed records"},
     "--inbox": {"required": True, "help": "folder that feed records are delivered to"},
+    "--month": {"required": True, "help": "departure month, as yyyy-MM"},
     "--until": {"required": True, "type": datetime.fromisoformat, "help": "wall-clock time of receipt"},
     "--poll-seconds": {"type": float, "help": "keep running, and look for new files this often"},
     "--max-batch-bytes": {"type": int, "default": Inbox.max_batch_bytes, "help": "most that a micro-batch takes"},
@@ -282,6 +301,9 @@ _COMMANDS = {
     "refresh": (_refresh, ["--source", "--warehouse", *_CALENDAR, "--stop-after", *_LOADING]),
     "resume": (_resume, ["--source", "--warehouse"]),
     "roll-forward": (_roll_forward, ["--source", "--warehouse", "--batch", *_CALENDAR]),
+    "close": (_close, ["--input", "--warehouse", "--as-of"]),
+    "archive": (_archive, ["--source", *_CALENDAR]),
+    "restore": (_restore, ["--source", "--month"]),
     "add-customers": (_add_customers, ["--source", "--warehouse"]),
     "publish-source": (_publish_source, ["--source", "--output", *_REPORTING]),
     "publish-star": (_publish_star, ["--warehouse", "--output", *_REPORTING]),

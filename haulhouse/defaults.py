@@ -1,11 +1,12 @@
 """Dates of the current reporting cycle, for the ready-made queries. The jobs themselves take any date."""
 
-from datetime import date
+from datetime import date, timedelta
 
 # The source extract was cut at the end of this day; the change feed covers the half year after it.
 EXTRACT_DAY = date(2025, 6, 30)
 FEED_FIRST_DAY = date(2025, 7, 1)
 FEED_LAST_DAY = date(2025, 12, 31)
+FEED_MONTH_ENDS = [*(date(2025, month, 1) - timedelta(1) for month in range(8, 13)), FEED_LAST_DAY]
 
 # Models learn from what happened before these days and are scored on what came after.
 MODEL_CUTOFF = date(2025, 1, 1)

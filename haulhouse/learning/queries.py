@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from haulhouse.defaults import FORECAST_START, MODEL_CUTOFF, RECOMMENDATION_CUTOFF
 from haulhouse.functions.clock import midnight
-from haulhouse.learning import anomalies, forecast, fuel, recommendations, segments
+from haulhouse.learning import anomalies, effects, forecast, fuel, recommendations, segments
 from haulhouse.learning.trips import LateArrivalModel, TripHoursModel, finished_trips
 from haulhouse.sources.extract import Extract
 from haulhouse.sources.store import scratch_store
@@ -23,6 +23,11 @@ def late_arrival_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("shipment_id", "is_late", "late_probability")
 
 
+def driver_adjusted_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much slower or faster each main driver is than planned, allowing for route and vehicle type."""
+    return effects.driver_pace(Extract(spark, data_dir))
+
+
 def fuel_cost_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates for missing fuel costs, and for recent recorded ones as a check."""
     return fuel.impute_fuel_costs(Extract(spark, data_dir), MODEL_CUTOFF)

@@ -57,7 +57,8 @@ def fit_linear(
     The values of ``labels`` share ``hash_buckets`` coefficients, which fixes the model's size however many there are.
     """
     hasher = FeatureHasher(numFeatures=hash_buckets, inputCols=labels, categoricalCols=labels, outputCol="hashed")
-    return _fit(rows, GeneralizedLinearRegression(family="gaussian", labelCol=target), numbers, [hasher] if labels else [])
+    estimator = GeneralizedLinearRegression(family="gaussian", labelCol=target)
+    return _fit(rows, estimator, numbers, [hasher] if labels else [])
 
 
 def fit_logistic(rows: DataFrame, target: str, numbers: Sequence[str]) -> Regression:

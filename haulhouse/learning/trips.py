@@ -59,7 +59,7 @@ def booking_features(shipments: DataFrame, source: Tables) -> DataFrame:
 
 
 def finished_trips(source: Tables, max_pace: float = 1.5) -> DataFrame:
-    """The :func:`booking_features` and ``pace`` of the trips whose outcome is known, stored because fitting rereads them.
+    """The :func:`booking_features` and ``pace`` of the trips whose outcome is known, stored for fitting.
 
     A trip beyond ``max_pace`` either way, by default 4.5 times its plan, is mostly a mistyped date. It is learned from
     as if it had just that pace. Predictions have no such bound.

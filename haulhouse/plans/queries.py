@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.changes import feed
-from haulhouse.defaults import EXTRACT_DAY, FEED_LAST_DAY
+from haulhouse.defaults import EXTRACT_DAY, FEED_LAST_DAY, FEED_MONTH_ENDS
 from haulhouse.model.source import FEED
 from haulhouse.model.star import DIM_CUSTOMER, STAR_TABLES
 from haulhouse.model.table import Tables
 from haulhouse.model.vocabulary import INSERT, UPDATE
 from haulhouse.operators.combine import row_counts
+from haulhouse.plans import archive, monthly_close
 from haulhouse.plans.bulk_load import append_new_shipments
 from haulhouse.plans.late_members import upsert_customers
 from haulhouse.plans.options import STRICT
@@ -71,6 +72,23 @@ def dim_customer_late_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return star[DIM_CUSTOMER.name]
 
 
+def warehouse_monthly_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each of the feed's six month-end closes restates the months of one stored star."""
+    extract = _star_source(spark, data_dir)
+    star = refresh(spark, extract, scratch_folder(spark, "star"), Calendar(EXTRACT_DAY))
+    for month_end in FEED_MONTH_ENDS:
+        monthly_close.close_period(star, extract, extract[FEED.name], month_end)
+    return star[monthly_close.CLOSES]
+
+
+def shipment_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each shipment is stored once those older than the warehouse calendar have been archived."""
+    store = scratch_store(spark)
+    store.save_copies(Extract(spark, data_dir), [table.name for table in feed.CHANGED_TABLES])
+    archive.archive_expired(store, Calendar(EXTRACT_DAY))
+    return archive.whereabouts(store)
+
+
 def src_reports_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the six reports on the normalised tables, as published."""
     return publish(source_reports.all_reports(ReportOptions()), Extract(spark, data_dir), scratch_store(spark))

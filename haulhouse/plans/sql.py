@@ -1,8 +1,10 @@
 """What the load jobs return, stated in DuckDB SQL."""
 
+from itertools import pairwise
+
 from haulhouse.audits.sql import over_limit
 from haulhouse.model.source import SHIPMENTS, SOURCE_TABLES
-from haulhouse.model.sql import FACT, MERGED, fact, parsed_time, year_month
+from haulhouse.model.sql import FACT, MERGED, TOTAL_COST, fact, parsed_time, year_month
 from haulhouse.model.table import Table
 from haulhouse.reports import sql as reports
 from haulhouse.warehouse import sql as warehouse
@@ -98,6 +100,41 @@ STAR_MONTHLY_TOTALS = f"SELECT * EXCLUDE (shipments) FROM (WITH {FACT} {_monthly
 
 ROLLED_STAR_MONTHLY_TOTALS = f"WITH {MERGED}, {fact('merged_', '2025-12-31')} {_monthly_totals('merged_')}"
 
+
+def _closed_fact(as_of: str) -> str:
+    """The inner name hides the records that have not been received. The first day takes none at all."""
+    received = f"received_at::DATE <= DATE '{as_of}' AND '{as_of}' > '2025-06-30'"
+    return f"""
+WITH received AS (SELECT * FROM shipment_feed WHERE {received})
+SELECT * FROM (WITH shipment_feed AS (FROM received), {MERGED}, {fact("merged_", as_of)}
+               SELECT {year_month("departed_at")} AS year_month, shipment_id, count(*) AS n, sum(total_cost) AS cost
+               FROM fact GROUP BY ALL)"""
+
+
+MONTHLY_RESTATEMENTS = " UNION ALL ".join(
+    f"""
+SELECT DATE '{as_of}' AS as_of, year_month, coalesce(sum(new.n), 0)::BIGINT AS fact_rows,
+       coalesce(sum(new.cost), 0)::DECIMAL(30,2) AS total_cost, count(*) FILTER (old.n ISNULL) AS shipments_added,
+       count(*) FILTER (new.n ISNULL) AS shipments_removed,
+       (coalesce(sum(new.cost), 0) - coalesce(sum(old.cost), 0))::DECIMAL(30,2) AS cost_change
+FROM ({_closed_fact(earlier)}) old FULL JOIN ({_closed_fact(as_of)}) new USING (year_month, shipment_id)
+GROUP BY year_month"""
+    for earlier, as_of in pairwise(f"2025-{day}" for day in "06-30 07-31 08-31 09-30 10-31 11-30 12-31".split())
+)
+
+
+def _linked_ids(table: str, column: str) -> str:
+    return f"""(SELECT string_agg(DISTINCT {column}, ',' ORDER BY {column}) FROM {table} links
+        WHERE links.shipment_id = shipments.shipment_id) AS {column}s"""
+
+
+SHIPMENT_WHEREABOUTS = f"""
+SELECT shipment_id, if(departed_at < DATE '2020-07-02', 'archive', 'live') AS stored_in, departed_at,
+       {TOTAL_COST}::DECIMAL(30,2) AS total_cost, {_linked_ids("shipment_routes", "route_id")},
+       {_linked_ids("shipment_cargo", "cargo_type_id")}, {_linked_ids("shipment_crew", "worker_id")}
+FROM shipments
+"""
+
 CUSTOMERS_WITH_PLACEHOLDERS = f"""
 WITH known AS ({warehouse.CUSTOMER_DIMENSION}),
 named AS (SELECT customer_id FROM shipments UNION SELECT customer_id FROM shipment_feed WHERE op IN ('I', 'U'))

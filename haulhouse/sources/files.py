@@ -42,14 +42,14 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, content: str) -> None:
+    def create(self, name: str, content: bytes) -> None:
         """Write a new file that appears whole or not at all. An existing file is an error."""
         if self.holds(name):
             raise FileExistsError(self._child(name).toString())
         pending = self._child(f".{uuid4().hex}.pending")
         stream = self._system.create(pending, False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._system.rename(pending, self._child(name)):

@@ -136,6 +136,10 @@ class Store(Mapping[str, DataFrame]):
         layout.key = keys.columns
         layout.upserts.append(self._write(name, _with_retirements(self._aligned(name, rows), keys)))
 
+    def delete(self, name: str, keys: DataFrame) -> None:
+        """An :meth:`upsert` that adds no rows."""
+        self.upsert(name, self[name].limit(0), keys)
+
     def compact(self, name: str) -> None:
         """Rewrite a table that has grown by appends or upserts into one folder."""
         layout = self._layouts[name]
@@ -160,7 +164,7 @@ class Store(Mapping[str, DataFrame]):
         self.notes.update(notes)
         outputs = {name: asdict(layout) for name, layout in self._layouts.items()}
         content = json.dumps({"draft": draft, "notes": self.notes, "outputs": outputs})
-        self._commits.create_text(f"{self.version + 1}.json", content)
+        self._commits.create(f"{self.version + 1}.json", content.encode())
         self.version += 1
 
     @contextmanager

@@ -89,7 +89,8 @@ class Inbox:
         inbox = Folder(self.spark, self.folder)
         staged = inbox.new_temporary("_delivery")
         rows.write.mode("append").parquet(staged.path)
-        inbox.move_in(staged, sorted(name for name in Folder(self.spark, staged.path).names() if name.endswith("parquet")))
+        files = (name for name in Folder(self.spark, staged.path).names() if name.endswith(".parquet"))
+        inbox.move_in(staged, sorted(files))
         staged.discard()
 
 

@@ -1,11 +1,14 @@
 """The analyses on rows that can be worked out by hand, with an eye on their boundaries."""
 
+from collections import Counter, defaultdict
 from datetime import date
+from itertools import accumulate
 
 import pytest
 
 from haulhouse.analytics import cargo, costs, customers, fleet, queries, schedule
 from haulhouse.model.star import FACT_SHIPMENT
+from haulhouse.operators.packing import pack
 from haulhouse.plans.refresh import partial_star
 from haulhouse.warehouse.calendar import Calendar
 from tests.support.compare import assert_same_rows, rows, sql_rows
@@ -173,3 +176,36 @@ def test_a_plan_is_revised_to_what_four_in_five_trips_keep_however_few_they_are(
     assert_same_rows(
         schedule.plan_revisions(source, Calendar(date(2025, 6, 30))), [("T1", 5, 2.0, 3, 2), ("T2", 1, 0.5, 1, 3)]
     )
+
+
+def test_consolidated_loads_fit_their_hosts_and_save_nearly_all_that_can_be_saved(spark, large_sample_dir):
+    eligible = """
+        SELECT shipment_id, route_id, departed_at::DATE, weight_tons, capacity_tons
+        FROM shipments JOIN vehicles USING (plate)
+        JOIN (FROM shipment_routes QUALIFY count(*) OVER (PARTITION BY shipment_id) = 1) USING (shipment_id)
+        SEMI JOIN routes USING (route_id)
+        WHERE departed_at NOTNULL AND weight_tons > 0 AND weight_tons <= capacity_tons"""
+    given = {row[0]: row for row in sql_rows(large_sample_dir, eligible)}
+    packed = rows(queries.load_consolidation(spark, large_sample_dir))
+    assert sorted(row[:4] for row in packed) == sorted(row[:4] for row in given.values())
+
+    loads, hosts, groups = Counter(), {row[0]: row[4] for row in packed}, defaultdict(list)
+    for shipment_id, route_id, day, tons, host, _ in packed:
+        loads[host] += tons
+        groups[route_id, day].append(given[shipment_id][3:])
+    for _, route_id, day, _, host, load in packed:
+        assert (hosts[host], given[host][1:3], loads[host]) == (host, (route_id, day), load) and load <= given[host][4]
+
+    def fewest_hosts(weights, capacities):
+        return 1 + sum(room < sum(weights) for room in accumulate(sorted(capacities, reverse=True)))
+
+    fewest = sum(fewest_hosts(*zip(*members)) for members in groups.values())
+    assert len(packed) - len(loads) >= 0.9 * (len(packed) - fewest) > 100
+
+
+def test_a_large_group_is_packed_in_pools_at_little_loss(spark):
+    items = spark.range(3000).selectExpr("'hot' AS route", "id", "1 + id % 9 AS weight", "20L AS capacity")
+    loads = dict(rows(pack(items, ["route"]), "host", "load"))
+    assert sum(loads.values()) == sum(1 + number % 9 for number in range(3000))
+    assert max(loads.values()) == 20 and len(loads) < 1.05 * sum(loads.values()) / 20
+    assert pack(items.limit(0), ["route"]).isEmpty()

@@ -64,18 +64,19 @@ def test_predicted_losses_and_copies_match_a_real_star(spark, awkward_dir):
 
 def test_the_predicted_tolls_and_underuse_are_those_of_a_built_star(spark, data_dir):
     star = extract_star(spark, data_dir, FACT_SHIPMENT)
-    months = {(year, name): f"{year}-{month:02}" for year, name, month in rows(star["dim_date"], "year", "month_name", "month")}
+    numbers = dict(rows(star["dim_date"], "month_name", "month"))
+    reported_tolls = rows(star_reports.monthly_tolls(star))
     kinds = dict(zip(STAR_DESTINATIONS, SOURCE_DESTINATIONS))
     predicted_tolls = queries.reconcile_monthly_tolls(spark, data_dir).filter("star_tolls > 0")
     assert_same_rows(
         predicted_tolls.select("year_month", "destination_type", "star_tolls"),
-        [(months[year, name], kinds[kind], Decimal(tolls)) for year, name, kind, tolls in rows(star_reports.monthly_tolls(star))],
+        [(f"{year}-{numbers[name]:02}", kinds[kind], Decimal(tolls)) for year, name, kind, tolls in reported_tolls],
     )
 
-    numbers = dict(rows(star["dim_date"], "month_name", "month"))
+    reports = source_reports.underused_vehicles(Extract(spark, data_dir)), star_reports.underused_vehicles(star)
     in_source, in_star = (
         {(plate, f"{int(year):04}-{numbers[name]:02}"): days for plate, _, _, year, name, days in rows(report)}
-        for report in (source_reports.underused_vehicles(Extract(spark, data_dir)), star_reports.underused_vehicles(star))
+        for report in reports
     )
     gaps = rows(queries.reconcile_underused_vehicles(spark, data_dir))
     assert {gap[:2] for gap in gaps} == {key for key in in_source | in_star if in_source.get(key) != in_star.get(key)}

@@ -34,7 +34,8 @@ def test_a_merge_writes_only_the_changed_shipments(spark, extract, store):
 
 
 def test_many_small_batches_leave_few_folders_and_one_log_row_per_shipment(spark, extract, store):
-    records = [change(n, "D" if n == 27 else "U", f"S{n % 4}", f"2025-07-{n + 1:02} 08:00", toll_cost=n) for n in range(30)]
+    records = [change(n, "U", f"S{n % 4}", f"2025-07-{n + 1:02} 08:00", toll_cost=n) for n in range(30)]
+    records[27]["op"] = "D"
     source = extract(shipments=[shipment("S0"), shipment("S9")], shipment_feed=records)
     store.save("shipments", source["shipments"])
     for number in range(30):

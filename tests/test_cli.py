@@ -5,10 +5,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from haulhouse.audits.constraints import IntegrityError
+from haulhouse.changes.feed import CHANGED_TABLES
 from haulhouse.cli import main
+from haulhouse.plans.monthly_close import findings_store
 from haulhouse.sources.store import Store, UnfinishedJob
 from tests.support.compare import assert_same_rows, rows, sql_rows
 from tests.support.extracts import MASTER_DATA, change, linked, shipment, write_extract
+from tests.support.failures import stop_after_writing
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -94,6 +98,44 @@ def test_no_other_job_writes_to_a_star_between_a_stop_and_its_resume(spark, tmp_
     assert_same_rows(Store(spark, f"{tmp_path}/star")["fact_shipment"].select("shipment_id"), [("S1",), ("S2",)])
 
 
+def test_archived_months_come_back_as_they_were_even_after_a_stop(spark, extract, store):
+    old = [shipment("S1", "2020-01-05 08:00", status=""), shipment("S2", "2020-08-05 08:00"), shipment("S3", None)]
+    source = extract(**linked(*old) | {"shipment_crew": [("S1", ""), ("S1", "W9"), ("unknown", "W1")]})
+    tables = [table.name for table in CHANGED_TABLES]
+    store.save_copies(source, tables)
+
+    with stop_after_writing("shipment_cargo"):
+        haulhouse(f"archive --source {store.root} --as-of 2025-06-30")
+    for as_of, live in {"2025-06-30": [("S2",), ("S3",)], "2025-12-31": [("S3",)]}.items():
+        haulhouse(f"archive --source {store.root} --as-of {as_of}")
+        assert_same_rows(Store(spark, store.root)["shipment_routes"].select("shipment_id"), live)
+    for month in ("2020-01", "2020-08", "2020-01"):
+        haulhouse(f"restore --source {store.root} --month {month}")
+    restored = Store(spark, store.root)
+    assert restored["archived_shipments"].isEmpty()
+    for name in tables:
+        assert_same_rows(restored[name], source[name])
+
+
+def test_a_close_counts_once_and_one_that_breaks_a_key_leaves_the_close_before(spark, tmp_path):
+    tables = MASTER_DATA | linked(shipment("S1", toll_cost=5))
+    moved = [change(1, "U", "S1", "2025-08-01 00:00", departed_at="2025-02-01 08:00", toll_cost=7, route_ids=["T1"])]
+    given = write_extract(tmp_path / "in", **tables, shipment_feed=moved)
+    broken = write_extract(tmp_path / "broken", **tables | {"routes": MASTER_DATA["routes"] * 2}, shipment_feed=moved)
+    root = f"{tmp_path}/star"
+    haulhouse(f"refresh --source {given} --warehouse {root} --as-of 2025-06-30")
+    with pytest.raises(IntegrityError):
+        haulhouse(f"close --input {broken} --warehouse {root} --as-of 2025-08-31")
+    assert rows(Store(spark, root)["fact_shipment"], "date_key") == [(20250110,)]
+    findings = findings_store(Store(spark, root))["findings"]
+    assert rows(findings, "finding") == [("fact_shipment has 1 repeated primary keys",)]
+
+    for _ in range(2):
+        haulhouse(f"close --input {given} --warehouse {root} --as-of 2025-08-31")
+    closes = Store(spark, root)["closes"]
+    assert_same_rows(closes.drop("as_of"), [("2025-01", 0, 0, 0, 1, -5), ("2025-02", 1, 7, 1, 0, 7)])
+
+
 def test_shipments_travel_through_csv(spark, tmp_path, capsys):
     haulhouse(f"export-csv --source {small_extract(tmp_path / 'in')} --output {tmp_path}/out")
     haulhouse(f"import-csv --input {capsys.readouterr().out} --output {tmp_path}/back")

@@ -72,6 +72,21 @@ def test_a_stored_model_scores_bookings_that_have_no_outcome_yet(spark, awkward_
     assert all(0 < predicted < math.inf and 0 <= risk <= 1 for _, predicted, risk in scored)
 
 
+def test_driver_effects_solve_the_normal_equations(spark, data_dir):
+    observed = f"""WITH {TRIPS}
+        SELECT worker_id, route_id, coalesce(vehicle_type, ''), ln({hours("departed_at", "arrived_at")} / planned_hours)
+        FROM trips JOIN (FROM shipment_routes QUALIFY count(*) OVER (PARTITION BY shipment_id) = 1) USING (shipment_id)
+        JOIN routes USING (route_id) JOIN shipment_crew USING (shipment_id) JOIN workers USING (worker_id)
+        LEFT JOIN vehicles USING (plate) WHERE planned_hours > 0 AND crew_role = 'Conductor Principal'"""
+    trips = pd.DataFrame(sql_rows(data_dir, observed), columns=["worker", "route", "type", "pace"])
+    levels = pd.get_dummies(trips[["worker", "route", "type"]], dtype=float)
+    centered = trips.pace - trips.pace.mean()
+    solution = np.linalg.solve(levels.T @ levels + 10 * np.eye(levels.shape[1]), levels.T @ centered)
+    factors, counts = dict(zip(levels.columns, np.exp(solution))), sorted(Counter(trips.worker).items())
+    expected = [(w, n, pytest.approx(factors[f"worker_{w}"], rel=5e-4)) for w, n in counts]
+    assert sorted(rows(queries.driver_adjusted_pace(spark, data_dir))) == expected
+
+
 def test_fuel_estimates_are_close_to_recorded_costs(spark, sample_dir):
     result = queries.fuel_cost_imputation(spark, sample_dir)
     wanted = f"""WITH {LEGS} SELECT shipment_id, sum(distance_km), fuel_cost FROM legs
@@ -239,3 +254,4 @@ def test_without_any_history_the_models_still_answer(spark, tmp_path):
     assert rows(queries.customer_segments(spark, folder)) == [("K1", 1, 1.0, 0, 0)]
     assert rows(queries.regional_tonnage_forecast(spark, folder)) == []
     assert rows(queries.cargo_recommendations(spark, folder)) == []
+    assert rows(queries.driver_adjusted_pace(spark, folder)) == []

@@ -102,7 +102,7 @@ def test_only_the_frontier_is_joined_to_the_roads(session):
     best = "named_struct('distance', id, 'source', 'a', 'legs', 0, 'is_new', id = 3) AS best"
     reached = materialize(session.range(9).selectExpr("id AS node", best))
     roads = materialize(session.range(9).selectExpr("id AS src", "id + 1 AS dst", "1L AS length", "1 AS legs"))
-    frontier_side = re.split(r"Exchange hashpartitioning\(coalesce\(_looked_up_src", plan(advance(reached, roads, 1)))[1]
+    frontier_side = plan(advance(reached, roads, 1)).split("Exchange hashpartitioning(coalesce(_looked_up_src")[1]
     assert re.search(r"Filter .*\.is_new", frontier_side.partition("FileScan")[0])
 
 

@@ -1,8 +1,6 @@
 import json
 from decimal import Decimal
 
-import pytest
-
 from haulhouse.audits.constraints import check_integrity
 from haulhouse.changes.feed import CHANGED_TABLES
 from haulhouse.model.source import SOURCE_TABLES
