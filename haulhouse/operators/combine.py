@@ -42,6 +42,11 @@ def matching(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
     return rows.join(others.select(*key).distinct(), list(key), "left_semi")
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal out small rows that each stand for much work. Adaptive execution would merge them by their bytes."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+
+
 def row_counts(tables: Tables, names: Iterable[str], name_column: str = "table_name") -> DataFrame:
     """One row for each of the named tables, empty ones too, with its ``row_count``. All are counted in one stage."""
     names = list(names)

@@ -3,23 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulhouse.operators.combine import lookup, spread
+from haulhouse.sources.scratch import materialize
 
-def one_edit_pairs(rows: DataFrame, key: str, text: str) -> DataFrame:
+
+def one_edit_pairs(rows: DataFrame, key: str, text: str, block_rows: int = 1000) -> DataFrame:
     """Pairs of rows whose ``text`` is equal or one inserted, deleted or replaced character apart.
 
     Returns the two rows as the structs ``first`` and ``second``, the smaller ``key`` first, and their
     ``edit_distance``. The search runs over distinct texts, so copies of one text cost only their own pairs.
+    Copies are cut into blocks of about ``block_rows``, and each pair of blocks is a piece of work of its own.
     """
     record = F.struct(key, *(column for column in rows.columns if column != key))
     hashed = rows.filter(F.isnotnull(text)).select(F.xxhash64(text).alias("hash"), text, record.alias("record"))
-    texts = hashed.groupBy("hash", text).count()
+    texts = materialize(hashed.groupBy("hash", text).count())
     copied = texts.filter(F.col("count") > 1).select(F.col("hash").alias("low"), F.col("hash").alias("high"))
     candidates = _one_edit_hashes(texts, text).union(copied).distinct()
 
+    block = F.pmod(F.xxhash64(F.col("record")[key]), F.ceil(F.col("count") / block_rows)).alias("block")
+    blocks = materialize(lookup(hashed, texts, ["hash", text]).groupBy("hash", block).agg(F.collect_list("record")))
+    lows, highs = (blocks.toDF(side, f"{side}_block", f"{side}_records") for side in ("low", "high"))
+    block_pairs = candidates.join(lows, "low").join(highs, "high")
+
     a, b = F.col("a"), F.col("b")
     return (
-        candidates.join(hashed.select(F.col("hash").alias("low"), F.col("record").alias("a")), "low")
-        .join(hashed.select(F.col("hash").alias("high"), F.col("record").alias("b")), "high")
+        spread(block_pairs, "low", "low_block", "high", "high_block")
+        .withColumn("a", F.explode("low_records"))
+        .withColumn("b", F.explode("high_records"))
         .filter((F.col("low") != F.col("high")) | (a[key] < b[key]))
         .select(
             F.least(a, b).alias("first"),

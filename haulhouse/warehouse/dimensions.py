@@ -7,8 +7,12 @@ from haulhouse.functions.text import full_name, label
 from haulhouse.model import views
 from haulhouse.model.table import Tables
 from haulhouse.model.vocabulary import CREW_ROLES, STAR_DESTINATIONS
+from haulhouse.operators.combine import spread
 from haulhouse.operators.keys import with_dense_key
 
+# A route to a crowded location has very many rows. They are made in runs of this length, by different tasks.
+_COPIES_PER_RUN = 10_000
+
 
 def role_dimension(spark: SparkSession) -> DataFrame:
     """The two crew roles. They are fixed, so workers with any other role stay off the crew bridge."""
@@ -63,7 +67,7 @@ def route_dimension(source: Tables) -> DataFrame:
     origin_centers = source["centers"].select(
         F.col("location_id").alias("origin_id"), "center_id", label("center_name", "origin_center")
     )
-    copies = views.located_routes(source, origin_centers, views.destination_occupants(source)).select(
+    runs = views.located_routes(source, origin_centers, views.destination_occupants(source)).select(
         "route_id",
         label("route_name"),
         "distance_km",
@@ -75,6 +79,10 @@ def route_dimension(source: Tables) -> DataFrame:
         "destination_region",
         views.destination_type(STAR_DESTINATIONS).alias("destination_type"),
         "center_id",
-        F.explode(F.sequence(F.lit(1), views.destination_copies())).alias("copy"),
+        views.destination_copies().alias("copies"),
+        F.explode(F.sequence(F.lit(1), views.destination_copies(), F.lit(_COPIES_PER_RUN))).alias("first"),
     )
-    return with_dense_key(copies, ["route_id", "center_id", "copy"], "route_key").drop("center_id", "copy")
+    last = F.least(F.col("first") + _COPIES_PER_RUN - 1, "copies")
+    copies = spread(runs, "route_id", "center_id", "first").withColumn("copy", F.explode(F.sequence("first", last)))
+    keyed = with_dense_key(copies.drop("copies", "first"), ["route_id", "center_id", "copy"], "route_key")
+    return keyed.drop("center_id", "copy")

@@ -128,7 +128,8 @@ def edit_distance(one: str, other: str) -> int:
 def test_texts_one_edit_apart_are_found_exactly_once(cluster_like):
     random = Random(4)
     given = [(n, "".join(random.choices("añ🚚 ", k=random.randint(0, 5)))) for n in range(150)]
-    pairs = one_edit_pairs(cluster_like.createDataFrame([*given, (150, None)], "id int, name string"), "id", "name")
+    names = cluster_like.createDataFrame([*given, (150, None)], "id int, name string")
+    pairs = one_edit_pairs(names, "id", "name", block_rows=4)
     distances = [(a, b, edit_distance(one, other)) for (a, one), (b, other) in combinations(given, 2)]
     assert_same_rows(rows(pairs, "first.id", "second.id", "edit_distance"), [row for row in distances if row[2] <= 1])
 
