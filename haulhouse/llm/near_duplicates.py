@@ -155,8 +155,9 @@ def _shared_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
         "bucket int, owners array<long>, n_known array<int>, n_single array<int>, single array<int>, known array<int>",
         _MESSAGE_BYTES,
     )
-    counts = map_groups(messages, ["bucket"], _count_shared, "owner long, n_shared long")
-    return settle(counts.groupBy("owner").agg(F.sum("n_shared").alias("n_shared")))
+    count = partial(_count_shared, n_buckets=n_buckets)
+    replies = map_groups(messages, ["bucket"], count, "bucket int, owners array<long>, n_shared array<int>")
+    return settle(map_groups(replies, ["bucket"], _add_up_replies, "owner long, n_shared long"))
 
 
 def _pack_shingles(batch: pa.RecordBatch, shingle_words: int, n_buckets: int) -> Columns:
@@ -189,7 +190,8 @@ def _pack_shingles(batch: pa.RecordBatch, shingle_words: int, n_buckets: int) ->
     }
 
 
-def _count_shared(bucket: pa.Table) -> Columns:
+def _count_shared(bucket: pa.Table, n_buckets: int) -> Columns:
+    """Each owner's shared shingles in this bucket, packed again into one message per bucket of owners."""
     owners, n_known, n_single, single, known = (
         from_lists(bucket[column])[0] for column in ("owners", "n_known", "n_single", "single", "known")
     )
@@ -199,7 +201,18 @@ def _count_shared(bucket: pa.Table) -> Columns:
     is_repeat = np.append(np.diff(entries >> 32) == 0, False)
     shared = entries[is_repeat | np.roll(is_repeat, 1)] & 0xFFFFFFFF
     n_shared = n_known + np.bincount(shared, minlength=len(owners))[: len(owners)]
-    return {"owner": owners[n_shared > 0], "n_shared": n_shared[n_shared > 0]}
+
+    owners, n_shared = owners[n_shared > 0], n_shared[n_shared > 0].astype(np.int32)
+    buckets = (scramble(owners.view(np.uint64)) % n_buckets).astype(np.min_scalar_type(n_buckets))
+    order = np.argsort(buckets, kind="stable")
+    firsts, sizes = runs(buckets[order])
+    replies = {"owners": to_lists(owners[order], sizes), "n_shared": to_lists(n_shared[order], sizes)}
+    return {"bucket": buckets[order[firsts]], **replies}
+
+
+def _add_up_replies(bucket: pa.Table) -> Columns:
+    owners, places = np.unique(from_lists(bucket["owners"])[0], return_inverse=True)
+    return {"owner": owners, "n_shared": np.bincount(places, from_lists(bucket["n_shared"])[0]).astype(np.int64)}
 
 
 def _clusters(nodes: DataFrame, similarity: Similarity) -> DataFrame:
