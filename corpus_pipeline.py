@@ -6,6 +6,8 @@ last return rows of their input, with every column unchanged. No documents in gi
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from haulhouse.llm.decontamination import drop_contaminated
@@ -14,6 +16,7 @@ from haulhouse.llm.mixing import fit_rates, resample
 from haulhouse.llm.near_duplicates import drop_near_duplicates
 from haulhouse.llm.queries import RECIPE, quality_classifier, read_table, standard_encoder, write_and_verify_tokens
 from haulhouse.llm.storage import settle
+from haulhouse.session import build_session
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     for _, stage in preparing:
         docs = settle(stage(spark, docs, sf_dir))
     return write(spark, docs, sf_dir, folder)
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn a folder of corpus tables into range-coded token files.")
+    parser.add_argument("--input", required=True, help="folder of the tables documents, benchmark and labels")
+    parser.add_argument("--output", required=True, help="new folder for the token files")
+    options = parser.parse_args()
+    written = run(build_session(), options.input, options.output)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()

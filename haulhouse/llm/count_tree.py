@@ -96,7 +96,8 @@ def spanning_links(tokens: np.ndarray, sizes: np.ndarray, labels: np.ndarray, pe
         candidates = tree.candidates(number, percent)
         if not len(candidates):
             return candidates
-        own, theirs = tokens[offsets[number] : offsets[number + 1]], tokens[ranges(offsets[candidates], sizes[candidates])]
+        own = tokens[offsets[number] : offsets[number + 1]]
+        theirs = tokens[ranges(offsets[candidates], sizes[candidates])]
         overlap = sums_of(own.take(np.searchsorted(own, theirs), mode="clip") == theirs, sizes[candidates])
         return candidates[is_similar(overlap, len(own), sizes[candidates], percent)]
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haulhouse.functions import ColumnOrName
+from haulhouse.functions import ColumnOrName, named
 from haulhouse.llm.arrays import BitVector, ranges
 from haulhouse.llm.documents import whole_text
 from haulhouse.llm.tasks import Columns, map_slices, text_function
@@ -70,14 +70,14 @@ class LanguageFilters:
 def fit_language_filters(
     labelled: DataFrame, examples_per_language: int = 1000, slot_bits: int = 21, min_ratio: float = 0.2
 ) -> LanguageFilters:
-    """Learn from the ``text`` and ``lang`` of about ``examples_per_language`` rows, drawn by a hash of their text.
+    """Learn from the ``text`` and ``lang`` of about ``examples_per_language`` distinct texts, drawn by their hash.
 
     An n-gram enters a language's filter if it is at least ``min_ratio`` times as frequent there as where it is
     most frequent, so that a few foreign lines do not blur the filters. Rows without ``lang`` or ``text`` teach
     nothing. The filters take ``2 ** slot_bits`` bits per language, for at most ``MAX_LANGUAGES`` languages.
     """
     labelled = labelled.select(F.col("lang").cast("string"), "text").dropna()
-    sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    sizes = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("text")).limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
     languages = sorted(sizes)
@@ -86,7 +86,7 @@ def fit_language_filters(
         number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
         cutoffs = F.lit([_DRAWS * examples_per_language / sizes[language] for language in languages])
         examples = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(_DRAWS)) < F.get(cutoffs, number))
-        typical = _typical_grams(examples.select(number.alias("language"), whole_text().alias("text")), min_ratio)
+        typical = _typical_grams(examples.select(*named(language=number, text=whole_text())).distinct(), min_ratio)
         language, word, bits = (column.to_numpy() for column in _filter_words(typical, slot_bits).toArrow().columns)
         words[language, word] = bits
 

@@ -22,6 +22,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -42,7 +43,7 @@ from haulhouse.llm.arrays import (
 from haulhouse.llm.count_tree import is_similar, spanning_links
 from haulhouse.llm.documents import KEY, keyed_texts, packed, packed_key
 from haulhouse.llm.storage import settle
-from haulhouse.llm.tasks import Columns, map_groups, map_slices, shuffle_partitions, text_function
+from haulhouse.llm.tasks import CACHE_BYTES, Columns, map_groups, map_slices, shuffle_partitions, text_function
 from haulhouse.llm.texts import Words, gram_hashes
 from haulhouse.operators.combine import lookup
 from haulhouse.operators.graph.contraction import connected_components
@@ -104,7 +105,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct shingle hashes of each text, end to end, and how many each has."""
     parts = []
-    for rows in slices(pa.compute.binary_length(texts).to_numpy(), 1 << 19):
+    for rows in slices(pc.binary_length(texts).to_numpy(), CACHE_BYTES):
         words = Words(texts[rows], lower_ascii=True)
         # Zeros after each text fill up the one shingle of a short text.
         counts, padded_counts = words.counts, words.counts + shingle_words - 1
@@ -123,7 +124,7 @@ def _rank() -> Column:
 
 
 def _linkable_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row with a unique ``node`` and ``n_shingles``; where it may link, also its ``shingles`` and their ``digest``."""
+    """Each row's unique ``node`` and ``n_shingles``; where it may link, also its ``shingles`` and their ``digest``."""
 
     def describe(batch: pa.Array, n_shared: pa.Array) -> Columns:
         shingles, sizes = shingle_sets(batch, similarity.shingle_words)
@@ -156,7 +157,7 @@ def _shared_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
         _MESSAGE_BYTES,
     )
     count = partial(_count_shared, n_buckets=n_buckets)
-    replies = map_groups(messages, ["bucket"], count, "bucket int, owners array<long>, n_shared array<int>")
+    replies = map_groups(messages, ["bucket"], count, "bucket int, owners array<long>, n_shared array<long>")
     return settle(map_groups(replies, ["bucket"], _add_up_replies, "owner long, n_shared long"))
 
 
@@ -173,20 +174,25 @@ def _pack_shingles(batch: pa.RecordBatch, shingle_words: int, n_buckets: int) ->
         """It rises with the value, so sorted values are sorted by bucket too."""
         return (((values >> 33) + (1 << 30)) * n_buckets >> 31).astype(np.min_scalar_type(n_buckets))
 
-    buckets = bucket_of(shingles)
+    # The counts of known shingles may go anywhere. Scattering them keeps many copies from crowding the same buckets.
+    rows = owners_of(sizes)
+    scattered = scramble(scramble(batch["owner"].to_numpy().view(np.uint64)) + np.arange(len(sizes), dtype=np.uint64))
+    buckets = bucket_of(np.where(is_known, scattered.view(np.int64)[rows], shingles))
     order = np.argsort(buckets, kind="stable")
-    buckets, rows, is_known = buckets[order], owners_of(sizes)[order], is_known[order]
+    buckets, rows, is_known = buckets[order], rows[order], is_known[order]
     entries, entry_sizes = runs(buckets, rows)
-    messages, n_entries = runs(buckets[entries])
-    used, n_known = buckets[entries[messages]], sums_of(is_known, entry_sizes)
-    n_single = entry_sizes - n_known
+    used, n_known = np.union1d(buckets[entries], bucket_of(known)), sums_of(is_known, entry_sizes)
+
+    def by_bucket(values: np.ndarray | pa.Array, sorted_buckets: np.ndarray) -> pa.ListArray:
+        return to_lists(values, np.diff(np.searchsorted(sorted_buckets, used), append=len(values)))
+
     return {
         "bucket": used,
-        "owners": to_lists(batch["owner"].take(rows[entries]), n_entries),
-        "n_known": to_lists(n_known.astype(np.int32), n_entries),
-        "n_single": to_lists(n_single.astype(np.int32), n_entries),
-        "single": to_lists(shingles[order[~is_known]].astype(np.int32), sums_of(n_single, n_entries)),
-        "known": to_lists(known.astype(np.int32), np.diff(np.searchsorted(bucket_of(known), used), append=len(known))),
+        "owners": by_bucket(batch["owner"].take(rows[entries]), buckets[entries]),
+        "n_known": by_bucket(n_known.astype(np.int32), buckets[entries]),
+        "n_single": by_bucket((entry_sizes - n_known).astype(np.int32), buckets[entries]),
+        "single": by_bucket(shingles[order[~is_known]].astype(np.int32), buckets[~is_known]),
+        "known": by_bucket(known.astype(np.int32), bucket_of(known)),
     }
 
 
@@ -202,7 +208,7 @@ def _count_shared(bucket: pa.Table, n_buckets: int) -> Columns:
     shared = entries[is_repeat | np.roll(is_repeat, 1)] & 0xFFFFFFFF
     n_shared = n_known + np.bincount(shared, minlength=len(owners))[: len(owners)]
 
-    owners, n_shared = owners[n_shared > 0], n_shared[n_shared > 0].astype(np.int32)
+    owners, n_shared = _totals(owners[n_shared > 0], n_shared[n_shared > 0])
     buckets = (scramble(owners.view(np.uint64)) % n_buckets).astype(np.min_scalar_type(n_buckets))
     order = np.argsort(buckets, kind="stable")
     firsts, sizes = runs(buckets[order])
@@ -211,8 +217,12 @@ def _count_shared(bucket: pa.Table, n_buckets: int) -> Columns:
 
 
 def _add_up_replies(bucket: pa.Table) -> Columns:
-    owners, places = np.unique(from_lists(bucket["owners"])[0], return_inverse=True)
-    return {"owner": owners, "n_shared": np.bincount(places, from_lists(bucket["n_shared"])[0]).astype(np.int64)}
+    return dict(zip(("owner", "n_shared"), _totals(from_lists(bucket["owners"])[0], from_lists(bucket["n_shared"])[0])))
+
+
+def _totals(owners: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, places = np.unique(owners, return_inverse=True)
+    return distinct, np.bincount(places, counts).astype(np.int64)
 
 
 def _clusters(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -246,12 +256,13 @@ def _block_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         is_similar(left, size, F.greatest("smallest", left), similarity.percent)
     )
     load = F.least(F.greatest(size / similarity.tile_shingles, F.lit(1 / similarity.tile_sets)), F.lit(0.5))
-    members = settle(early.groupBy("node", "block").agg(*named(load=F.max(load), centrality=F.max(left / size))))
+    # Decimals add up alike in any order, so a task that runs again counts the same number of tiles.
+    measures = named(load=F.max(load).cast("decimal(12,10)"), centrality=F.max(left / size))
+    members = settle(early.groupBy("node", "block").agg(*measures))
 
-    blocks = members.groupBy("block").agg(
-        *named(n_members=F.count("*"), n_tiles=_n_tiles(F.col("load")), center=F.max(F.struct("centrality", "node")).node)
-    )
-    return settle(lookup(members, blocks.filter(F.col("n_members") > 1), ["block"]))
+    center = F.max(F.struct("centrality", "node"))["node"]
+    blocks = members.groupBy("block").agg(*named(n=F.count("*"), n_tiles=_n_tiles(F.sum("load")), center=center))
+    return settle(lookup(members, blocks.filter(F.col("n") > 1), ["block"]))
 
 
 def _tile_pairs(members: DataFrame) -> DataFrame:
@@ -263,8 +274,8 @@ def _tile_pairs(members: DataFrame) -> DataFrame:
         "block",
         *named(
             main="largest.cluster",
-            main_tiles=F.ceil("largest.load"),
-            other_tiles=F.greatest(F.ceil(F.col("load") - F.col("largest.load")), F.lit(1)),
+            main_tiles=_n_tiles(F.col("largest.load")),
+            other_tiles=_n_tiles(F.col("load") - F.col("largest.load")),
         ),
     )
     is_main, main_tiles, other_tiles = F.col("cluster") == F.col("main"), F.col("main_tiles"), F.col("other_tiles")
@@ -276,7 +287,7 @@ def _tile_pairs(members: DataFrame) -> DataFrame:
 
 
 def _n_tiles(load: Column) -> Column:
-    return F.ceil(F.sum(load.cast("decimal(12,10)"))).cast("long")
+    return F.ceil(load).cast("long")
 
 
 def _tile(n_tiles: Column) -> Column:

@@ -19,21 +19,23 @@ from pyspark.sql.types import StructType
 
 import haulhouse
 from haulhouse.llm.arrays import slices
-from haulhouse.llm.storage import open_file_system
+from haulhouse.sources.files import Folder
 from haulhouse.sources.scratch import scratch_folder
 
 Columns = Mapping[str, Iterable]
 
 # Small enough for the working arrays of a slice to stay in the processor's cache.
-_SLICE_BYTES = 1 << 19
+CACHE_BYTES = 1 << 19
 
 # Spark's default suits narrow rows. Batches of whole documents would fill buffers outside the executors' heap.
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 10 << 20
 
+_LIBRARY_FILE = "haulhouse-library.zip"
+
 
 def text_function(
-    compute: Callable[..., Columns], returns: str, slice_bytes: int = _SLICE_BYTES
+    compute: Callable[..., Columns], returns: str, slice_bytes: int = CACHE_BYTES
 ) -> Callable[..., Column]:
     """A column function that gives a struct with the fields ``returns``.
 
@@ -98,11 +100,10 @@ def _ship_once(context: SparkContext) -> None:
     with ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    location = f"{scratch_folder(SparkSession.active(), 'library')}/haulhouse-library.zip"
-    system, path = open_file_system(location)
-    with system.open_output_stream(path) as file:
-        file.write(content.getvalue())
-    context.addPyFile(location)
+    spark = SparkSession.active()
+    folder = scratch_folder(spark, "library")
+    Folder(spark, folder).create(_LIBRARY_FILE, content.getvalue())
+    context.addPyFile(f"{folder}/{_LIBRARY_FILE}")
 
 
 def _prepare(returns: str) -> pa.Schema:

@@ -84,7 +84,7 @@ def read_warc(spark: SparkSession, path: str, schema: str = FULL_SCHEMA, where:
     """The records of a file, or of all WARC files below a folder, that meet ``where``. A malformed file is an error.
 
     Only ``where`` is pushed down. Spark 4.1 keeps pushed filters with a loaded Python source and applies them to
-    later queries on it too, so the result ends in a step that filters cannot be pushed through. It can be reused freely.
+    later queries on it too, so the result ends in a step that no filter is pushed through. It is safe to reuse.
     """
     register(spark)
     reader = spark.read.format("warc").schema(schema).option("minPartitions", spark.sparkContext.defaultParallelism)

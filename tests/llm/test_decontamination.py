@@ -27,7 +27,8 @@ def occurs(item, text, tolerance):
     size = min(len(item), tolerance.probe_chars)
     starts = {*range(0, len(item) - size, tolerance.stride), len(item) - size}
     budget = min(int(tolerance.edit_share * size + 1e-9), size // tolerance.q - 1)
-    return size >= tolerance.min_chars and any(least_edits(item[at : at + size], f" {text} ") <= budget for at in starts)
+    probes = [item[start : start + size] for start in starts if size >= tolerance.min_chars]
+    return any(least_edits(probe, f" {text} ") <= budget for probe in probes)
 
 
 def misspelled(text, random, edits):
@@ -48,7 +49,8 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(tolerance, monkeypat
         part = misspelled(random.choice(items), random, random.randint(0, 9))[random.choice([0, 0, 3, 30]) :]
         texts.append("".join([*prose(random, random.randint(0, 3)), part, *prose(random, random.randint(0, 3))]))
 
-    found = QGramIndex(pa.array(range(len(items))), texts_array(items), tolerance).search(texts_array(texts)).to_pylist()
+    index = QGramIndex(pa.array(range(len(items))), texts_array(items), tolerance)
+    found = index.search(texts_array(texts)).to_pylist()
     expected = [{number for number, item in enumerate(items) if occurs(item, text, tolerance)} for text in texts]
     assert [{leak["item_id"] for leak in leaks} for leaks in found] == expected
     assert 30 < sum(map(bool, expected)) < 130

@@ -27,7 +27,7 @@ def example_of(pattern: str, random: Random) -> str:
 def plain_detections(text, rules=RULES):
     spaced = " ".join(["", *re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower_ascii(text)), ""])
     matches = [
-        (spaced.count(" ", 0, match.start()) - 1, spaced.count(" ", 0, match.end()) - 1, number, rule.priority, rule.label)
+        (*(spaced.count(" ", 0, edge) - 1 for edge in match.span()), number, rule.priority, rule.label)
         for number, rule in enumerate(rules)
         for match in re.finditer(f"(?<= )(?:{rule.pattern})(?= )", spaced)
     ]
@@ -77,7 +77,7 @@ def test_the_more_specific_statement_suppresses_the_general_one(session):
 
 
 def test_overlaps_go_by_priority_then_containment_then_order(session):
-    rules = [Rule(*rule) for rule in [("ab", ("a",), "a b", 50), ("bc", ("c",), "b c", 50), ("same", ("b",), "a b", 50)]]
+    rules = [Rule("ab", ("a",), "a b", 50), Rule("bc", ("c",), "b c", 50), Rule("same", ("b",), "a b", 50)]
     assert detected(session, ["a b c"], rules=rules) == [[(0, 1, 0, 50, "ab"), (1, 2, 1, 50, "bc")]]
     stronger = [*rules, Rule("cd", ("d",), "c d", 90)]
     assert detected(session, ["a b c d"], rules=stronger) == [[(0, 1, 0, 50, "ab"), (2, 3, 3, 90, "cd")]]

@@ -58,7 +58,7 @@ def test_expected_tokens_meet_the_targets_and_the_draw_follows_the_rates(documen
 def test_a_target_out_of_reach_gives_the_closest_mix_and_a_warning(documents, classifier, encoder, caplog):
     rates = fit_rates(documents, classifier, encoder, Recipe({"tables": 1}, max_rate=2), max_steps=8)
     fitted = dict(rows(rates.filter("doc_id BETWEEN 0 AND 399"), "doc_id", "rate"))
-    assert all(rate == (2 if domain_of(doc_id) == "tables" else pytest.approx(0, abs=0.3)) for doc_id, rate in fitted.items())
+    assert all(rate == 2 if domain_of(doc_id) == "tables" else rate <= 0.3 for doc_id, rate in fitted.items())
     assert "reaches" in caplog.text
 
 

@@ -34,7 +34,8 @@ def test_the_tree_keeps_every_similar_set_and_rules_out_most_others():
     n_candidates = 0
     for number, own in enumerate(sets):
         candidates = set(tree.candidates(number, 75))
-        assert {other for other, theirs in enumerate(sets) if 4 * len(own & theirs) >= 3 * len(own | theirs)} <= candidates
+        similar = {other for other, theirs in enumerate(sets) if 4 * len(own & theirs) >= 3 * len(own | theirs)}
+        assert similar <= candidates
         n_candidates += len(candidates)
     assert n_candidates < 0.15 * len(sets) ** 2
 

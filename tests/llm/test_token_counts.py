@@ -32,5 +32,5 @@ def test_the_histogram_answers_as_the_documents_themselves_do(cluster_like, enco
 
 def test_no_documents_give_no_rows(session, encoder):
     histogram = length_histogram(frame(session, []), encoder)
-    assert histogram.collect() == truncated_totals(histogram, [8]).collect() == length_quantiles(histogram, [1]).collect()
+    assert truncated_totals(histogram, [8]).collect() == length_quantiles(histogram, [1]).collect() == []
     assert histogram.isEmpty()

@@ -64,7 +64,8 @@ def test_only_wanted_blocks_are_decoded(session, tmp_path, monkeypatch, schema,
 def test_pushed_filters_select_what_spark_would(session, tmp_path):
     schema = "record_type string, target_uri string, warc_ip_address string, payload binary"
     kinds = ["response", "request", "metadata"]
-    records = [(kinds[n % 3], f"http://example.com/{n}", f"192.0.2.{n}" if n % 2 else None, b"\0" * n) for n in range(12)]
+    addresses = {n: f"192.0.2.{n}" for n in range(1, 12, 2)}
+    records = [(kinds[n % 3], f"http://example.com/{n}", addresses.get(n), b"\0" * n) for n in range(12)]
     written = session.createDataFrame(records, schema).coalesce(2)
     write_warc(written, str(tmp_path), level=0, maxFileBytes=500)
     assert len(list(tmp_path.glob("*.warc"))) > 2
@@ -102,8 +103,8 @@ def test_equal_large_pages_revisit_the_one_with_the_largest_id(session, tmp_path
     archive_pages(frame(session, [page[:3] for page in pages], PAGES), str(tmp_path))
 
     def listed(page_id, _, html, refers_to):
-        payload = (html or "").encode()
-        return page_id, len(payload), hashlib.sha1(payload).hexdigest(), "revisit" if refers_to else "response", refers_to
+        payload, record_type = (html or "").encode(), "revisit" if refers_to else "response"
+        return page_id, len(payload), hashlib.sha1(payload).hexdigest(), record_type, refers_to
 
     assert_same_rows(list_pages(session, str(tmp_path)), [listed(*page) for page in pages])
     links = rows(read_warc(session, str(tmp_path), "record_id string, refers_to string, content_length long"))
