@@ -93,6 +93,12 @@ def to_lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), values)
 
 
+def to_strings(content: np.ndarray | pa.Buffer, lengths: np.ndarray) -> pa.StringArray:
+    """UTF-8 bytes cut into texts of these ``lengths``."""
+    offsets = pa.array(offsets_of(lengths), pa.int32()).buffers()[1]
+    return pa.StringArray.from_buffers(len(lengths), offsets, pa.py_buffer(content))
+
+
 def to_record_lists(counts: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.ListArray:
     return to_lists(pa.StructArray.from_arrays(list(fields.values()), list(fields)), counts)
 

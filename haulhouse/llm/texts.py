@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from haulhouse.llm.arrays import offsets_of, ranges, scramble, starts_of, to_lists
+from haulhouse.llm.arrays import offsets_of, ranges, scramble, starts_of, to_lists, to_strings
 
 SPACE = 32
 _ODD_64 = 0x9E3779B97F4A7C15
@@ -44,8 +44,7 @@ class Words:
         return len(self._starts)
 
     def strings(self) -> pa.StringArray:
-        offsets = pa.array(offsets_of(self._lengths), pa.int32()).buffers()[1]
-        return pa.StringArray.from_buffers(len(self), offsets, pa.py_buffer(self._data[self._in_word]))
+        return to_strings(self._data[self._in_word], self._lengths)
 
     def joined(self, numbers: np.ndarray, counts: np.ndarray) -> pa.StringArray:
         """One text for each sequence of word ``numbers``, with single spaces between the words."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from functools import lru_cache
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from haulhouse.functions import ColumnOrName
-from haulhouse.llm.arrays import from_lists, offsets_of, slices, sums_of, to_lists
+from haulhouse.llm.arrays import from_lists, offsets_of, slices, sums_of, to_lists, to_strings
 from haulhouse.llm.documents import whole_text
 from haulhouse.llm.tasks import text_function
 from haulhouse.llm.texts import Words
@@ -23,22 +24,21 @@ SLICE_BYTES = 12 << 20
 _LIBRARY_CALL_BYTES = 1 << 15
 _WORDS_PER_LINE = 128
 _REMEMBERED_WORDS = 2_000_000
-_PLAIN_WORD = r"^\p{L}+[.,;:!?]*$"
-_PROBE = "It's a test,\nof  12\twords ."
+_PROBE = "It's a Test,\nof  12\tWORDS . Or not?!"
 
 
 class Encoder:
     """Turns each text into its ids, without special tokens, followed by ``end_id``.
 
-    The vocabulary file at ``path`` is read here and broadcast. ``by_word`` is for vocabularies that drop white
-    space and never look across it. A worker then encodes each distinct word only once, which gives the same
-    ids several times faster.
+    The vocabulary file at ``path`` is read here and broadcast. ``by_word`` is for vocabularies that ignore case,
+    drop white space and encode the letters of each word on their own. A worker then encodes each distinct word only
+    once, which gives the same ids several times faster.
     """
 
     def __init__(self, spark: SparkSession, path: str, end_id: int, by_word: bool = False):
         definition = Path(path).read_text(encoding="utf-8")
-        if by_word and not _vocabulary(definition).ignores_white_space():
-            raise ValueError(f"{path} encodes white space, so it cannot be applied word by word.")
+        if by_word and not _vocabulary(definition).works_by_word():
+            raise ValueError(f"{path} encodes case or white space, so it cannot be applied word by word.")
         self._definition = spark.sparkContext.broadcast(definition)
         self._end_id = end_id
         self._by_word = by_word
@@ -88,9 +88,8 @@ class _Vocabulary:
         self._is_ending = np.zeros(max(tokens.values()) + 1, bool)
         self._is_ending[[number for token, number in tokens.items() if suffix and token.endswith(suffix)]] = True
 
-    def ignores_white_space(self) -> bool:
-        whole, by_word = (self.encode(pa.array(texts)).flatten() for texts in ([_PROBE], _PROBE.split()))
-        return whole.equals(by_word)
+    def works_by_word(self) -> bool:
+        return self.encode(pa.array([_PROBE])).flatten().equals(self.encode_words(pa.array(_PROBE.split())).flatten())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         parts = [self._ids[:0]]
@@ -99,7 +98,17 @@ class _Vocabulary:
             parts.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
         return pa.concat_arrays(parts)
 
-    def encode_words(self, distinct: pa.Array) -> pa.ListArray:
+    def encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Most words are letters and then perhaps punctuation. Those two parts have far fewer forms than the whole."""
+        letters = pc.ascii_rtrim(words, string.punctuation)
+        is_plain = pc.utf8_is_alpha(letters)
+        lengths, cuts = (pc.binary_length(texts).to_numpy() for texts in (words, pc.if_else(is_plain, letters, words)))
+        content = pc.if_else(is_plain, pc.ascii_lower(words), words).buffers()[2]
+        parts = to_strings(content, np.stack([cuts, lengths - cuts], axis=1).ravel()).dictionary_encode()
+        ids, counts = from_lists(self._recall(parts.dictionary).take(parts.indices))
+        return to_lists(ids, counts[::2] + counts[1::2])
+
+    def _recall(self, distinct: pa.Array) -> pa.ListArray:
         if len(self._words) > _REMEMBERED_WORDS:
             # Frequent words are met early, so the older half is the one worth keeping.
             self._words, self._ids = self._words[: _REMEMBERED_WORDS // 2], self._ids[: _REMEMBERED_WORDS // 2]
@@ -110,7 +119,7 @@ class _Vocabulary:
 
         unknown = np.flatnonzero(places < 0)
         new_words = distinct.take(unknown)
-        is_plain = pc.match_substring_regex(new_words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        is_plain = pc.utf8_is_alpha(new_words).to_numpy(zero_copy_only=False)
         places[np.concatenate([unknown[is_plain], unknown[~is_plain]])] = len(self._words) + np.arange(len(unknown))
         plain, others = new_words.filter(is_plain), new_words.filter(~is_plain)
         ids = pa.concat_arrays([self._ids, self._encode_plain_words(plain), self.encode(others)])
@@ -120,16 +129,15 @@ class _Vocabulary:
     def _encode_plain_words(self, words: pa.Array) -> pa.ListArray:
         """The library is twice as fast on lines as on single words, so lines are encoded and cut at word endings.
 
-        A plain word has at least one ending for its letters and one for its punctuation. If the total shows that
-        any has more, or if the vocabulary marks no endings, the words are encoded one by one after all.
+        A word of letters has at least one ending. If the total shows that any has more, or if the vocabulary marks
+        no endings, the words are encoded one by one after all.
         """
         if self._is_ending.any():
             lines = to_lists(words, np.bincount(np.arange(len(words)) // _WORDS_PER_LINE))
             ids = self.encode(pc.binary_join(lines, " ")).flatten().to_numpy()
             ends = np.flatnonzero(self._is_ending[ids]) + 1
-            n_endings = 2 - pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
-            if len(ends) == n_endings.sum():
-                return to_lists(ids, np.diff(ends[np.cumsum(n_endings) - 1], prepend=0))
+            if len(ends) == len(words):
+                return to_lists(ids, np.diff(ends, prepend=0))
         return self.encode(words)
 
 

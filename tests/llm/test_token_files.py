@@ -14,6 +14,8 @@ from haulhouse.llm.token_files import read_token_files, write_token_files
 from haulhouse.llm.tokenizer import Encoder
 from tests.llm.support import ODD_ROWS, frame, prose, texts_array
 
+TRICKY_PIECES = st.sampled_from([*"aJΣİÉß's    \n\u030c\u0085\x1c1.,!$<한", "<|endoftext|>", "<|ENDOFTEXT|>", "'LL"])
+
 
 def coded_bits(ids, **options) -> float:
     coded = b"".join(range_coder.encode(np.array(ids), **options))
@@ -55,8 +57,8 @@ def test_a_block_decodes_alone_and_any_damaged_byte_is_noticed():
                 range_coder.decode(damaged)
 
 
-@settings(deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text(max_size=20) | st.text("aAΣ's \ń\u0085\x1c1.", max_size=20), min_size=1, max_size=4))
+@settings(deadline=None, database=None, derandomize=True, max_examples=400)
+@given(st.lists(st.text(max_size=20) | st.lists(TRICKY_PIECES).map("".join), min_size=1, max_size=4))
 def test_encoding_by_word_equals_encoding_whole_texts(encoder, plain_ids, texts):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(tokenizer, "_REMEMBERED_WORDS", 20)
