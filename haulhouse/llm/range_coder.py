@@ -36,6 +36,7 @@ _NARROW = 1 << 28
 # Trust in a guess is a whole multiple of 2 ** -_TRUST_BITS. A guess must be right once in _PATIENCE times to stay.
 _TRUST_BITS = 12
 _PATIENCE = 12
+_HIT = 1 << 32
 
 
 class CorruptBlock(ValueError):
@@ -63,18 +64,30 @@ class _Guesser:
     """For each context, a guess at the next symbol, and the trust that its record has earned it."""
 
     def __init__(self, n_contexts: int):
-        self.guesses, self.trust = np.zeros((2, n_contexts), np.int32)
-        self._visits, self._hits = np.zeros((2, n_contexts), np.int64)
+        # Trust and guess share an entry, and so a cache line. So do the hits and visits of a record.
+        self._entries = np.zeros(n_contexts, np.uint32)
+        self._records = np.zeros(n_contexts, np.int64)
+
+    def predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The guess and the trust for each context."""
+        entries = self._entries.take(contexts)
+        return (entries >> _TRUST_BITS).view(np.int32), (entries & (1 << _TRUST_BITS) - 1).view(np.int32)
 
     def learn(self, contexts: np.ndarray, symbols: np.ndarray) -> None:
         """A guess that is too seldom right gives way to the symbol that last followed its context."""
-        self._visits += np.bincount(contexts, minlength=len(self.guesses))
-        np.add.at(self._hits, contexts[self.guesses.take(contexts) == symbols], 1)
-        failed = np.flatnonzero(self._hits * _PATIENCE < self._visits)
-        latest = np.zeros(len(self.guesses), np.int32)
-        np.maximum.at(latest, contexts, np.arange(len(contexts), dtype=np.int32))
-        self.guesses[failed], self._visits[failed], self._hits[failed] = symbols[latest[failed]], 0, 0
-        self.trust = _quotient(32 * self._hits + 1 << _TRUST_BITS - 5, self._visits + 1)
+        entries = self._entries
+        np.add.at(self._records, contexts, (entries.take(contexts) >> _TRUST_BITS == symbols.view(np.uint32)) * _HIT + 1)
+        latest = np.zeros(len(entries), np.int32)
+        np.maximum.at(latest, contexts, np.arange(1, len(contexts) + 1, dtype=np.int32))
+
+        visited = (latest > 0).nonzero()[0]
+        records = self._records.take(visited)
+        stays = (records >> 32) * _PATIENCE >= records & _HIT - 1
+        records *= stays
+        challengers = symbols.take(latest.take(visited) - 1).view(np.uint32)
+        guesses = challengers + ((entries.take(visited) >> _TRUST_BITS) - challengers) * stays
+        trust = _quotient(32 * (records >> 32) + 1 << _TRUST_BITS - 5, (records & _HIT - 1) + 1)
+        self._records[visited], entries[visited] = records, guesses << _TRUST_BITS | trust.view(np.uint32)
 
 
 class _Model:
@@ -110,15 +123,16 @@ class _Mixture:
         short, long = _contexts(before, previous)
         n_slots = len(model.symbol_of_slot)
         self._model = model
-        self._guess_1, self._guess_2 = model.order_1.guesses.take(short), model.order_2.guesses.take(long)
-        self._weight_2 = (_CERTAIN - n_slots >> _TRUST_BITS) * model.order_2.trust.take(long)
-        self._weight_1 = (_CERTAIN - n_slots - self._weight_2 >> _TRUST_BITS) * model.order_1.trust.take(short)
+        (self._guess_1, trust_1), (self._guess_2, trust_2) = model.order_1.predict(short), model.order_2.predict(long)
+        self._weight_2 = (_CERTAIN - n_slots >> _TRUST_BITS) * trust_2
+        self._weight_1 = (_CERTAIN - n_slots - self._weight_2 >> _TRUST_BITS) * trust_1
         self._slot_weight = _quotient(_CERTAIN - self._weight_2 - self._weight_1, n_slots)
 
     def intervals(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The probability of all lower symbols, and that of the symbol itself."""
-        starts = self._slot_weight * self._model.first_slots.take(symbols)
-        sizes = self._slot_weight * self._model.slots.take(symbols)
+        places = symbols.astype(np.intp)
+        starts = self._slot_weight * self._model.first_slots.take(places)
+        sizes = self._slot_weight * self._model.slots.take(places)
         for guess, weight in ((self._guess_1, self._weight_1), (self._guess_2, self._weight_2)):
             starts += weight * (guess < symbols)
             sizes += weight * (guess == symbols)
