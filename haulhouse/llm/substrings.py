@@ -33,6 +33,7 @@ from haulhouse.llm.arrays import (
     ranges,
     runs,
     scramble,
+    starts_of,
     sums_of,
     to_record_lists,
 )
@@ -48,8 +49,8 @@ WINDOW_WORDS = 13
 _ANCHOR_WORDS = 5
 # A long document has a separate place for each so many windows, so that its copies do not all go to one shard.
 _PLACE_WINDOWS = 1024
-# One backward search settles up to this many neighbouring windows.
-_STRIDE = 20
+# A backward search settles several neighbouring windows, so searches start far apart and fill in what is left.
+_STRIDES = (20, 10, 5, 1)
 _SEARCHES_AT_ONCE = 1 << 14
 _SLICE_BYTES = 1 << 20
 _KEY_TYPES = "doc_id long, text_hash long"
@@ -135,32 +136,22 @@ def _stretches(batch: pa.RecordBatch, window: int, n_shards: int) -> Columns:
 
 def _search_shard(shard: pa.Table, window: int) -> Columns:
     """The intervals that an earlier document in the shard has too, and with their ``text`` the undecided windows."""
-    words = Words(shard["text"].combine_chunks())
-    # Each stretch is followed by the separator 0, which shifts the later ones.
-    stream = np.insert(words.strings().dictionary_encode().indices.to_numpy() + 1, offsets_of(words.counts)[1:], 0)
-    ages = np.unique(shard["doc_id"].to_numpy(), return_inverse=True)[1].astype(np.int32)
-    index = FmIndex(stream, np.repeat(ages, words.counts + 1), depth=window + _STRIDE - 1)
+    stretches, doc_ids = shard["text"].combine_chunks().dictionary_encode(), shard["doc_id"].to_numpy()
+    words, stretch_of_row = Words(stretches.dictionary), stretches.indices.to_numpy()
+    earliest = np.full(len(words.counts), doc_ids.max())
+    np.minimum.at(earliest, stretch_of_row, doc_ids)
 
+    # Equal stretches are indexed and streamed once, for their earliest document. The later ones repeat it whole.
     counts = words.counts - window + 1
-    rows, starts = owners_of(counts), ranges(0, counts)
-    is_repeated = np.zeros(len(rows), bool)
-
-    def search(chosen: np.ndarray, reach: int) -> None:
-        """A match that ends with a chosen window and is longer also proves windows before it, up to ``reach``."""
-        for part in np.array_split(chosen, len(chosen) // _SEARCHES_AT_ONCE + 1):
-            row, start = rows[part], starts[part]
-            ends, limits = words.firsts[row] + row + start + window, window + np.minimum(start, reach)
-            proven = np.maximum(index.matching_statistics(stream, ends, limits, ages[row]) - window + 1, 0)
-            is_repeated[ranges(part - proven + 1, proven)] = True
-
-    is_stop = (counts[rows] - 1 - starts) % _STRIDE == 0
-    search(np.flatnonzero(is_stop), _STRIDE - 1)
-    search(np.flatnonzero(~is_stop & ~is_repeated), 0)
+    rows, starts = owners_of(counts[stretch_of_row]), ranges(0, counts[stretch_of_row])
+    is_repeated = _repeated_windows(words, earliest, window)[starts_of(counts)[stretch_of_row][rows] + starts]
+    is_repeated |= (doc_ids > earliest[stretch_of_row])[rows]
 
     firsts, ends = merge_intervals(rows[is_repeated], starts[is_repeated], starts[is_repeated] + window)
     undecided = np.flatnonzero(~is_repeated & shard["is_spread"].to_numpy()[rows])
     lengths = np.full(len(undecided), window)
-    undecided_texts = words.joined(ranges(words.firsts[rows[undecided]] + starts[undecided], lengths), lengths)
+    first_words = words.firsts[stretch_of_row[rows[undecided]]] + starts[undecided]
+    undecided_texts = words.joined(ranges(first_words, lengths), lengths)
     reported = np.concatenate([np.flatnonzero(is_repeated)[firsts], undecided])
     origins = shard["start"].to_numpy()[rows[reported]]
     return {
@@ -171,6 +162,29 @@ def _search_shard(shard: pa.Table, window: int) -> Columns:
     }
 
 
+def _repeated_windows(words: Words, doc_ids: np.ndarray, window: int) -> np.ndarray:
+    """For each window of each stretch, whether a stretch of an earlier document has it too."""
+    # Each stretch is followed by the separator 0, which shifts the later ones.
+    stream = np.insert(words.strings().dictionary_encode().indices.to_numpy() + 1, offsets_of(words.counts)[1:], 0)
+    ages = np.unique(doc_ids, return_inverse=True)[1].astype(np.int32)
+    index = FmIndex(stream, np.repeat(ages, words.counts + 1), depth=window + _STRIDES[0] - 1)
+
+    counts = words.counts - window + 1
+    rows, starts = owners_of(counts), ranges(0, counts)
+    windows_after = counts[rows] - 1 - starts
+    is_repeated, is_new = np.zeros((2, len(rows)), bool)
+    for stride in _STRIDES:
+        chosen = np.flatnonzero((windows_after % stride == 0) & ~is_repeated & ~is_new)
+        for part in np.array_split(chosen, len(chosen) // _SEARCHES_AT_ONCE + 1):
+            row, start = rows[part], starts[part]
+            ends, limits = words.firsts[row] + row + start + window, window + np.minimum(start, stride - 1)
+            excess = index.matching_statistics(stream, ends, limits, ages[row]) - window
+            # A longer match holds earlier windows too. The words at which a shorter one fails are in later windows too.
+            proven, refuted = np.maximum(excess + 1, 0), np.clip(-excess, 0, windows_after[part] + 1)
+            is_repeated[ranges(part - proven + 1, proven)] = is_new[ranges(part, refuted)] = True
+    return is_repeated
+
+
 def _cut(texts: pa.Array, spans: pa.ListArray) -> Columns:
     words = Words(texts)
     (starts, ends), counts = from_record_lists(spans)
