@@ -3,7 +3,7 @@
 from itertools import pairwise
 
 from haulhouse.audits.sql import over_limit
-from haulhouse.model.source import SHIPMENTS, SOURCE_TABLES
+from haulhouse.model.source import FEED_LISTS, SHIPMENTS, SOURCE_TABLES
 from haulhouse.model.sql import FACT, MERGED, TOTAL_COST, fact, parsed_time, year_month
 from haulhouse.model.table import Table
 from haulhouse.reports import sql as reports
@@ -16,6 +16,13 @@ def _row_counts(results: dict[str, str], name_column: str) -> str:
     )
 
 
+def _each_link_once(statement: str) -> str:
+    """The inner names hide the extract's link tables."""
+    distinct = ", ".join(f"distinct_{table.name} AS (SELECT DISTINCT * FROM {table.name})" for table in FEED_LISTS)
+    hiding = ", ".join(f"{table.name} AS (FROM distinct_{table.name})" for table in FEED_LISTS)
+    return f"WITH {distinct} SELECT * FROM (WITH {hiding} SELECT * FROM ({statement}))"
+
+
 def _lacks_a_value(table: Table) -> str:
     return " OR ".join(f"coalesce({field.name}, '') = ''" for field in table.required)
 
@@ -78,7 +85,7 @@ SELECT feed_id, nullif(shipment_id, '') AS shipment_id, verdict,
 FROM checked
 """
 
-STAR_ROW_COUNTS = _row_counts(warehouse.STAR_ROWS, "table_name")
+STAR_ROW_COUNTS = _each_link_once(_row_counts(warehouse.STAR_ROWS, "table_name"))
 
 
 def _monthly_totals(prefix: str) -> str:
@@ -96,19 +103,21 @@ FROM fact LEFT JOIN crew_sizes USING (shipment_id) LEFT JOIN cargo_sizes USING (
 GROUP BY ALL"""
 
 
-STAR_MONTHLY_TOTALS = f"SELECT * EXCLUDE (shipments) FROM (WITH {FACT} {_monthly_totals('')})"
+STAR_MONTHLY_TOTALS = _each_link_once(f"SELECT * EXCLUDE (shipments) FROM (WITH {FACT} {_monthly_totals('')})")
 
-ROLLED_STAR_MONTHLY_TOTALS = f"WITH {MERGED}, {fact('merged_', '2025-12-31')} {_monthly_totals('merged_')}"
+ROLLED_STAR_MONTHLY_TOTALS = _each_link_once(
+    f"WITH {MERGED}, {fact('merged_', '2025-12-31')} {_monthly_totals('merged_')}"
+)
 
 
 def _closed_fact(as_of: str) -> str:
     """The inner name hides the records that have not been received. The first day takes none at all."""
     received = f"received_at::DATE <= DATE '{as_of}' AND '{as_of}' > '2025-06-30'"
-    return f"""
+    return _each_link_once(f"""
 WITH received AS (SELECT * FROM shipment_feed WHERE {received})
 SELECT * FROM (WITH shipment_feed AS (FROM received), {MERGED}, {fact("merged_", as_of)}
                SELECT {year_month("departed_at")} AS year_month, shipment_id, count(*) AS n, sum(total_cost) AS cost
-               FROM fact GROUP BY ALL)"""
+               FROM fact GROUP BY ALL)""")
 
 
 MONTHLY_RESTATEMENTS = " UNION ALL ".join(
