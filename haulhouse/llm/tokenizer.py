@@ -101,7 +101,10 @@ class _Vocabulary:
     def encode_words(self, words: pa.Array) -> pa.ListArray:
         """Most words are letters and then perhaps punctuation. Those two parts have far fewer forms than the whole."""
         letters = pc.ascii_rtrim(words, string.punctuation)
-        is_plain = pc.utf8_is_alpha(letters)
+        # İ and some letters of three bytes normalize to a letter and a mark, and the mark would join the punctuation.
+        last = pc.utf8_slice_codeunits(letters, -1)
+        ends_simply = pc.and_(pc.less(pc.binary_length(last), 3), pc.not_equal(last, "İ"))
+        is_plain = pc.and_(pc.utf8_is_alpha(letters), ends_simply)
         lengths, cuts = (pc.binary_length(texts).to_numpy() for texts in (words, pc.if_else(is_plain, letters, words)))
         content = pc.if_else(is_plain, pc.ascii_lower(words), words).buffers()[2]
         parts = to_strings(content, np.stack([cuts, lengths - cuts], axis=1).ravel()).dictionary_encode()
