@@ -13,6 +13,7 @@ from haulhouse.model.table import Tables
 from haulhouse.sources.scratch import materialize
 
 _YEAR = 52
+_WEEKS_PER_SEASON_CYCLE = 365.25 / 7
 
 # In a region's share, a week counts half as much as one this many weeks later.
 _HALF_LIFE_WEEKS = 52
@@ -21,10 +22,10 @@ _HALF_LIFE_WEEKS = 52
 _NEIGHBOUR_WEEKS = 2
 
 # Growth is measured as if this many more weeks had been compared and had shown none.
-_STEADY_WEEKS = 2
+_STEADY_WEEKS = 1
 
 # The weight, in weeks, that the recent level has in last year's average. It stands in where no such week is known.
-_LEVEL_WEIGHT = 0.1
+_LEVEL_WEIGHT = 0.02
 
 
 def regional_tonnage(source: Tables, start: date, weeks: int = 12) -> DataFrame:
@@ -73,7 +74,7 @@ def _weekly_tons(source: Tables, start: date) -> DataFrame:
 
 
 def _totals_ahead(past: np.ndarray, weeks: int) -> list[float]:
-    """Last year's weekly totals, smoothed, times the growth since. One formula serves histories of any length.
+    """Last year's weekly totals, smoothed, and carried along a linear trend. One formula serves any history.
 
     Weeks without shipments count as 0, but only once business has begun; a stray early date does not begin it.
     """
@@ -82,10 +83,16 @@ def _totals_ahead(past: np.ndarray, weeks: int) -> list[float]:
     known = past[np.argmax(past >= np.average(past, weights=past) / 10) :]
     level = np.average(known, weights=np.arange(1, len(known) + 1))
     growth = (known[_YEAR:].sum() + _STEADY_WEEKS * level) / (known[:-_YEAR].sum() + _STEADY_WEEKS * level)
+    past_weeks = np.arange(-len(known), 0)
+    growth_from = known[:-_YEAR] @ past_weeks[:-_YEAR] / (known[:-_YEAR].sum() or 1)
+
+    def trend(week: float) -> float:
+        return 1 + (growth - 1) * (week - growth_from) / _YEAR
 
     def total(week: int) -> float:
-        a_year_ago = known[abs(np.arange(-len(known), 0) + _YEAR - week % _YEAR) <= _NEIGHBOUR_WEEKS]
-        smoothed = (a_year_ago.sum() + _LEVEL_WEIGHT * level) / (len(a_year_ago) + _LEVEL_WEIGHT)
-        return float(smoothed * growth ** (week // _YEAR + 1))
+        same_season = week % _WEEKS_PER_SEASON_CYCLE - _WEEKS_PER_SEASON_CYCLE
+        weights = np.clip(_NEIGHBOUR_WEEKS + 1 - abs(past_weeks - same_season), 0, 1)
+        smoothed = (known @ weights + _LEVEL_WEIGHT * level) / (weights.sum() + _LEVEL_WEIGHT)
+        return float(smoothed * trend(week) / trend(same_season)) if trend(week) > 0 else 0.0
 
     return [total(week) for week in range(weeks)]
