@@ -7,6 +7,7 @@ last return rows of their input, with every column unchanged. No documents in gi
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from haulhouse.llm.language import fit_language_filters, keep_known_languages
 from haulhouse.llm.mixing import fit_rates, resample
 from haulhouse.llm.near_duplicates import drop_near_duplicates
 from haulhouse.llm.queries import RECIPE, quality_classifier, read_table, standard_encoder, write_and_verify_tokens
-from haulhouse.llm.storage import settle
+from haulhouse.llm.storage import settle_result
 from haulhouse.session import build_session
 
 
@@ -59,7 +60,7 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     docs = read_table(spark, sf_dir)
     *preparing, (_, write) = STAGES
     for _, stage in preparing:
-        docs = settle(stage(spark, docs, sf_dir))
+        docs = settle_result(partial(stage, spark, docs, sf_dir))
     return write(spark, docs, sf_dir, folder)
 
 

@@ -42,7 +42,7 @@ from haulhouse.llm.arrays import (
 )
 from haulhouse.llm.count_tree import is_similar, spanning_links
 from haulhouse.llm.documents import KEY, keyed_texts, packed, packed_key
-from haulhouse.llm.storage import settle
+from haulhouse.llm.storage import settle, settle_result
 from haulhouse.llm.tasks import CACHE_BYTES, Columns, map_groups, map_slices, shuffle_partitions, text_function
 from haulhouse.llm.texts import Words, gram_hashes
 from haulhouse.operators.combine import lookup
@@ -77,21 +77,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     shingle. A text that is null or has no words links with nothing. ``component_id`` is the smallest id in the
     row's group, and null only if none has one. The first row has that id; the lower text hash decides a tie.
     """
-    sets = _linkable_sets(keyed_texts(documents), similarity)
-    equal_sets = sets.filter(F.col("digest").isNotNull()).groupBy("digest")
-    nodes = settle(
-        equal_sets.agg(
-            *named(node=F.min("node"), first=F.min(_rank()), size=F.first("n_shingles"), shingles=F.first("shingles"))
-        )
-    )
-    clustered = nodes.select("node", "digest", "first").join(_clusters(nodes, similarity), "node")
-    firsts = clustered.groupBy("cluster").agg(F.min("first").alias("first"))
-    by_digest = lookup(clustered.drop("first"), firsts, ["cluster"]).select("digest", "first")
-
-    grouped = sets.join(by_digest, "digest")
-    alone = sets.filter(F.col("digest").isNull()).withColumn("first", _rank())
-    is_first = F.col("first") == _rank()
-    return grouped.unionByName(alone).select(*KEY, "n_shingles", *named(component_id="first.doc_id", is_first=is_first))
+    return settle_result(lambda: _groups(keyed_texts(documents), similarity))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -119,6 +105,24 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     return shingles, sizes
 
 
+def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    sets = _linkable_sets(texts, similarity)
+    equal_sets = sets.filter(F.col("digest").isNotNull()).groupBy("digest")
+    nodes = settle(
+        equal_sets.agg(
+            *named(node=F.min("node"), first=F.min(_rank()), size=F.first("n_shingles"), shingles=F.first("shingles"))
+        )
+    )
+    clustered = nodes.select("node", "digest", "first").join(_clusters(nodes, similarity), "node")
+    firsts = clustered.groupBy("cluster").agg(F.min("first").alias("first"))
+    by_digest = lookup(clustered.drop("first"), firsts, ["cluster"]).select("digest", "first")
+
+    grouped = sets.join(by_digest, "digest")
+    alone = sets.filter(F.col("digest").isNull()).withColumn("first", _rank())
+    is_first = F.col("first") == _rank()
+    return grouped.unionByName(alone).select(*KEY, "n_shingles", *named(component_id="first.doc_id", is_first=is_first))
+
+
 def _rank() -> Column:
     return record(has_no_id=F.col("doc_id").isNull(), doc_id="doc_id", text_hash="text_hash")
 
@@ -136,7 +140,8 @@ def _linkable_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     # Rows with one id are counted together, which can only make them seem to share more.
     owned = texts.withColumn("owner", F.coalesce("doc_id", "text_hash"))
-    counted = owned.join(_shared_shingles(owned.select("owner", "text"), similarity.shingle_words), "owner", "left")
+    counts = _shared_shingles(owned.select("owner", "text"), similarity.shingle_words)
+    counted = owned.join(counts, "owner", "left")
     described = text_function(describe, "n_shingles long, digest binary, shingles array<long>")("text", "n_shared")
     rows = counted.select(*KEY, described.alias("set")).select(*KEY, "set.*")
     return settle(rows.withColumn("node", F.monotonically_increasing_id()))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
+from contextvars import copy_context
 
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
-from haulhouse.sources.scratch import materialize
+from haulhouse.sources.scratch import materialize, releasing_scratch
 
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -29,3 +31,10 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows)
     finally:
         settings.set(_DROP_SHUFFLES, before)
+
+
+def settle_result(steps: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`settle` what ``steps`` returns, and then remove the tables that it settled on the way."""
+    outside = copy_context()
+    with releasing_scratch():
+        return outside.run(settle, steps())
