@@ -39,7 +39,7 @@ from haulhouse.llm.arrays import (
 )
 from haulhouse.llm.documents import KEY, keyed_texts
 from haulhouse.llm.fm_index import FmIndex
-from haulhouse.llm.storage import settle
+from haulhouse.llm.storage import settle, settle_result
 from haulhouse.llm.tasks import Columns, map_groups, map_slices, shuffle_partitions, text_function
 from haulhouse.llm.texts import Words, gram_hashes
 from haulhouse.operators.combine import lookup
@@ -70,7 +70,8 @@ def remove_repeated_passages(
     These two bound the memory of a task and do not change the result.
     """
     texts = keyed_texts(documents)
-    spans = _repeated_spans(texts.filter(F.col("doc_id").isNotNull()), window, shard_words, anchor_copies)
+    with_ids = texts.filter(F.col("doc_id").isNotNull())
+    spans = settle_result(lambda: _repeated_spans(with_ids, window, shard_words, anchor_copies))
     cut = text_function(_cut, "n_words long, n_removed long, spans array<struct<start long, end long>>, text string")
     return texts.join(spans, KEY, "left").select("doc_id", cut("text", "spans").alias("cut")).select("doc_id", "cut.*")
 
@@ -86,14 +87,14 @@ def _repeated_spans(texts: DataFrame, window: int, shard_words: int, anchor_copi
         f"shard int, {_KEY_TYPES}, start int, is_spread boolean, text string",
         _SLICE_BYTES,
     )
-    search = partial(_search_shard, window=window)
-    found = settle(map_groups(stretches.distinct(), ["shard"], search, f"{_KEY_TYPES}, start int, end int, text string"))
+    intervals = f"{_KEY_TYPES}, start int, end int, text string"
+    found = settle(map_groups(stretches.distinct(), ["shard"], partial(_search_shard, window=window), intervals))
 
     undecided = found.filter(F.col("text").isNotNull())
     earliest = undecided.groupBy("text").agg(F.min("doc_id").alias("earliest"))
     later = lookup(undecided, earliest, ["text"]).filter(F.col("doc_id") > F.col("earliest"))
     repeated = found.filter(F.col("text").isNull()).unionByName(later.drop("earliest"))
-    return settle(repeated.groupBy(KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    return repeated.groupBy(KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def _routes(texts: DataFrame, window: int, anchor_copies: int) -> DataFrame:
@@ -129,9 +130,9 @@ def _stretches(batch: pa.RecordBatch, window: int, n_shards: int) -> Columns:
     (starts, n_windows, targets, is_spread), counts = from_record_lists(batch["routes"])
     rows, shards = owners_of(counts), targets % n_shards
     firsts, ends = merge_intervals((rows * n_shards + shards) * 2 + is_spread, starts, starts + n_windows + window - 1)
-    rows, starts, words = rows[firsts], starts[firsts], Words(batch["text"])
+    rows, shards, starts, words = rows[firsts], shards[firsts], starts[firsts], Words(batch["text"])
     text = words.joined(ranges(words.firsts[rows] + starts, ends - starts), ends - starts)
-    return {**_keys(batch, rows), "shard": shards[firsts], "start": starts, "is_spread": is_spread[firsts], "text": text}
+    return {**_keys(batch, rows), "shard": shards, "start": starts, "is_spread": is_spread[firsts], "text": text}
 
 
 def _search_shard(shard: pa.Table, window: int) -> Columns:
