@@ -80,7 +80,7 @@ def _run(spark: SparkSession, options: Namespace) -> DataFrame:
 def _load_source(spark: SparkSession, options: Namespace) -> DataFrame:
     """Replace the stored source tables with the valid rows of an extract."""
     extract, source = Extract(spark, options.input), Store(spark, options.source)
-    reload_source(extract, source, _loading(options))
+    reload_source(extract, source, LoadOptions(buckets=options.buckets))
     return load_summary(extract, source)
 
 
