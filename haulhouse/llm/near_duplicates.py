@@ -141,7 +141,8 @@ def _linkable_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     # Rows with one id are counted together, which can only make them seem to share more.
     owned = texts.withColumn("owner", F.coalesce("doc_id", "text_hash"))
     counts = _shared_shingles(owned.select("owner", "text"), similarity.shingle_words)
-    counted = owned.join(counts, "owner", "left")
+    # There is a count for almost every document, so they are never broadcast. Hashing them spares sorting the texts.
+    counted = owned.join(counts.hint("shuffle_hash"), "owner", "left")
     described = text_function(describe, "n_shingles long, digest binary, shingles array<long>")("text", "n_shared")
     rows = counted.select(*KEY, described.alias("set")).select(*KEY, "set.*")
     return settle(rows.withColumn("node", F.monotonically_increasing_id()))
