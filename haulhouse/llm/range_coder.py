@@ -19,7 +19,8 @@ import numpy as np
 
 from haulhouse.llm.arrays import starts_of
 
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 22
+MAX_ID = (1 << 20) - 1
 
 _CHECKSUM = struct.Struct("<I")
 _HEADER = struct.Struct("<IIII")
@@ -45,9 +46,9 @@ class CorruptBlock(ValueError):
 
 def encode(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> list[bytes]:
     """The blocks for a sequence of ids, each with ``block_ids`` of them but the last."""
-    if not 0 < block_ids <= BLOCK_IDS:
-        raise ValueError(f"A block holds 1 to {BLOCK_IDS} ids.")
     ids = np.ascontiguousarray(ids, "<u4")
+    if not 0 < block_ids <= BLOCK_IDS or ids.max(initial=0) > MAX_ID:
+        raise ValueError(f"A block holds 1 to {BLOCK_IDS} ids, none of them above {MAX_ID}.")
     return [_encode_block(ids[start : start + block_ids]) for start in range(0, len(ids), block_ids)]
 
 
@@ -70,22 +71,23 @@ class _Guesser:
 
     def predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The guess and the trust for each context."""
-        entries = self._entries.take(contexts)
+        entries = _look_up(self._entries, contexts)
         return (entries >> _TRUST_BITS).view(np.int32), (entries & (1 << _TRUST_BITS) - 1).view(np.int32)
 
     def learn(self, contexts: np.ndarray, symbols: np.ndarray) -> None:
         """A guess that is too seldom right gives way to the symbol that last followed its context."""
         entries = self._entries
-        np.add.at(self._records, contexts, (entries.take(contexts) >> _TRUST_BITS == symbols.view(np.uint32)) * _HIT + 1)
+        is_right = _look_up(entries, contexts) >> _TRUST_BITS == symbols.view(np.uint32)
+        np.add.at(self._records, contexts, is_right * _HIT + 1)
         latest = np.zeros(len(entries), np.int32)
         np.maximum.at(latest, contexts, np.arange(1, len(contexts) + 1, dtype=np.int32))
 
         visited = (latest > 0).nonzero()[0]
-        records = self._records.take(visited)
+        records = _look_up(self._records, visited)
         stays = (records >> 32) * _PATIENCE >= records & _HIT - 1
         records *= stays
-        challengers = symbols.take(latest.take(visited) - 1).view(np.uint32)
-        guesses = challengers + ((entries.take(visited) >> _TRUST_BITS) - challengers) * stays
+        challengers = _look_up(symbols, _look_up(latest, visited) - 1).view(np.uint32)
+        guesses = challengers + ((_look_up(entries, visited) >> _TRUST_BITS) - challengers) * stays
         trust = _quotient(32 * (records >> 32) + 1 << _TRUST_BITS - 5, (records & _HIT - 1) + 1)
         self._records[visited], entries[visited] = records, guesses << _TRUST_BITS | trust.view(np.uint32)
 
@@ -131,8 +133,8 @@ class _Mixture:
     def intervals(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The probability of all lower symbols, and that of the symbol itself."""
         places = symbols.astype(np.intp)
-        starts = self._slot_weight * self._model.first_slots.take(places)
-        sizes = self._slot_weight * self._model.slots.take(places)
+        starts = self._slot_weight * _look_up(self._model.first_slots, places)
+        sizes = self._slot_weight * _look_up(self._model.slots, places)
         for guess, weight in ((self._guess_1, self._weight_1), (self._guess_2, self._weight_2)):
             starts += weight * (guess < symbols)
             sizes += weight * (guess == symbols)
@@ -142,11 +144,12 @@ class _Mixture:
         """The symbols whose intervals hold the ``targets``."""
         # A guess's weight lies at the start of its symbol's interval. With both cut out, order 0 alone is left.
         first_slots = self._model.first_slots
-        begin_1 = self._slot_weight * first_slots.take(self._guess_1)
-        begin_2 = self._slot_weight * first_slots.take(self._guess_2) + self._weight_1 * (self._guess_1 < self._guess_2)
+        begin_1 = self._slot_weight * _look_up(first_slots, self._guess_1)
+        begin_2 = self._slot_weight * _look_up(first_slots, self._guess_2)
+        begin_2 += self._weight_1 * (self._guess_1 < self._guess_2)
         for begin, weight in ((begin_2, self._weight_2), (begin_1, self._weight_1)):
             targets = np.maximum(np.minimum(targets, begin), targets - weight)
-        return self._model.symbol_of_slot.take(_quotient(targets, self._slot_weight))
+        return _look_up(self._model.symbol_of_slot, _quotient(targets, self._slot_weight))
 
 
 def _contexts(before: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -154,6 +157,11 @@ def _contexts(before: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, np.
     return previous.astype(np.intp), (pair >> 32 - _ORDER_2_BITS).astype(np.intp)
 
 
+def _look_up(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``table[places]`` for places that are known to exist. Without the check it is about twice as fast."""
+    return table.take(places, mode="clip")
+
+
 def _quotient(dividend: np.ndarray, divisor: np.ndarray | int) -> np.ndarray:
     """Whole-number division by way of floats, which is several times faster and exact below 2 ** 52."""
     return (dividend / divisor).astype(np.int32)
@@ -165,31 +173,38 @@ def _empty_rows(n_ids: int) -> np.ndarray:
     return np.zeros((2 + -(-n_ids // lanes), lanes), np.int32)
 
 
-def _rounds(rows: np.ndarray) -> Iterator[np.ndarray]:
-    """Each round's rows after the two before it. The first rounds are short, because the model has most to learn."""
+def _rounds(rows: np.ndarray, model: _Model) -> Iterator[np.ndarray]:
+    """Each round's rows after the two before it. The model takes in each round that another one follows.
+
+    The first rounds are short, because there is most to learn from them.
+    """
     done = 0
-    while done < len(rows) - 2:
+    while True:
         steps = min(done // 2 + 1, _ROUND_STEPS)
-        yield rows[done : done + 2 + steps]
+        yield (part := rows[done : done + 2 + steps])
         done += steps
+        if done >= len(rows) - 2:
+            return
+        model.learn(part)
 
 
 def _range_encode(rows: np.ndarray, n_symbols: int) -> np.ndarray:
     """The digits of all lanes, in the order in which the decoder needs them."""
     model, width, steps = _Model(n_symbols), np.full(rows.shape[1], _FULL_RANGE), []
-    for part in _rounds(rows):
-        for starts, sizes in zip(*_Mixture(model, part[:-2], part[1:-1]).intervals(part[2:])):
+    for part in _rounds(rows, model):
+        for before, previous, row in zip(part, part[1:], part[2:]):
+            starts, sizes = _Mixture(model, before, previous).intervals(row)
             width >>= _PROBABILITY_BITS
             rise = width * starts
             width *= sizes
             narrow = (width < _NARROW).nonzero()[0]
             width[narrow] <<= _DIGIT_BITS
             steps.append((rise, narrow))
-        model.learn(part)
 
     # A lane's code is the sum of its rises. Adding them from the last digit on takes care of the carries.
     low, digits = np.zeros_like(width), []
-    for rise, narrow in reversed(steps):
+    while steps:
+        rise, narrow = steps.pop()
         digits.append(low[narrow])
         low[narrow] = digits[-1] >> _DIGIT_BITS
         low += rise
@@ -201,7 +216,7 @@ def _range_decode(digits: np.ndarray, rows: np.ndarray, n_symbols: int) -> None:
     model, lanes = _Model(n_symbols), rows.shape[1]
     width, above_low = np.full(lanes, _FULL_RANGE), (digits[:lanes] << _DIGIT_BITS) + digits[lanes : 2 * lanes]
     digits = digits[2 * lanes :]
-    for part in _rounds(rows):
+    for part in _rounds(rows, model):
         for before, previous, row in zip(part, part[1:], part[2:]):
             width >>= _PROBABILITY_BITS
             mixture = _Mixture(model, before, previous)
@@ -213,14 +228,18 @@ def _range_decode(digits: np.ndarray, rows: np.ndarray, n_symbols: int) -> None:
             width[narrow] <<= _DIGIT_BITS
             above_low[narrow] = (above_low[narrow] << _DIGIT_BITS) + digits[: len(narrow)]
             digits = digits[len(narrow) :]
-        model.learn(part)
 
 
-def _encode_block(ids: np.ndarray) -> bytes:
-    occurs = np.bincount(ids) > 0
-    alphabet, rows = np.flatnonzero(occurs), _empty_rows(len(ids))
-    symbols = starts_of(occurs).astype(np.int32).take(ids)
+def _as_symbols(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The alphabet of the ids, and their symbols in rows. The last lane is filled up with zeros."""
+    occurs, rows = np.bincount(ids) > 0, _empty_rows(len(ids))
+    symbols = _look_up(starts_of(occurs).astype(np.int32), ids)
     rows[2:] = np.pad(symbols, (0, rows[2:].size - len(ids))).reshape(rows.shape[1], -1).T
+    return np.flatnonzero(occurs), rows
+
+
+def _encode_block(ids: np.ndarray) -> bytes:
+    alphabet, rows = _as_symbols(ids)
     code = _range_encode(rows, len(alphabet)).astype("<u4").view([("digit", "V3"), ("zero", "V1")])["digit"].tobytes()
     listed = zlib.compress(np.diff(alphabet, prepend=0).astype("<u4"), 1)
     body = _HEADER.pack(zlib.crc32(ids), len(ids), len(listed), len(code)) + listed + code
@@ -241,7 +260,7 @@ def _decode_block(data: memoryview) -> tuple[np.ndarray, memoryview]:
     # Each digit is read together with the byte before it, which the shift drops.
     digits = np.ndarray(code_bytes // 3, "<u4", data, code_at - 1, strides=(3,)) >> 8
     _range_decode(digits.astype(np.int64), rows := _empty_rows(n_ids), len(alphabet))
-    ids = alphabet.take(rows[2:].T.ravel()[:n_ids])
+    ids = _look_up(alphabet, rows[2:].T.ravel()[:n_ids])
     if zlib.crc32(ids) != ids_checksum:
         raise CorruptBlock("A block decodes to other ids than were written.")
     return ids, data[end:]

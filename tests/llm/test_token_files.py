@@ -29,9 +29,13 @@ def test_any_ids_survive_the_round_trip(ids, block_ids):
     coded_bits(ids, block_ids=block_ids)
 
 
-def test_the_largest_block_survives_with_all_ids_different_or_with_one_surprise():
+def test_the_largest_block_survives_with_every_id_or_with_one_surprise():
     size = range_coder.BLOCK_IDS
-    coded_bits([*np.random.default_rng(1).permutation(size).tolist(), *[5] * (size - 1), 6, *range(1300)])
+    every_id = np.random.default_rng(1).permutation(size) % (range_coder.MAX_ID + 1)
+    ids = np.concatenate([every_id, np.full(size - 1, 5), [6], np.arange(1300)])
+    assert np.array_equal(range_coder.decode(b"".join(range_coder.encode(ids))), ids)
+    with pytest.raises(ValueError, match="none of them above"):
+        range_coder.encode(every_id + 1)
 
 
 def test_each_order_of_the_model_earns_its_place():
@@ -67,6 +71,11 @@ def test_encoding_by_word_equals_encoding_whole_texts(encoder, plain_ids, texts)
     assert counts.tolist() == [len(plain_ids(text)) for text in texts]
 
 
+def test_no_character_before_punctuation_changes_with_encoding_by_word(encoder, plain_ids):
+    text = " ".join(f"A{chr(code)}.'" for code in [*range(0xD800), *range(0xE000, 0x20000)])
+    assert encoder.encode(texts_array([text]))[0].tolist() == plain_ids(text)
+
+
 def test_a_vocabulary_that_encodes_white_space_takes_whole_texts(session):
     path, text = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "two  spaces\nand a line"
     with pytest.raises(ValueError, match="white space"):
