@@ -1,60 +1,67 @@
 """A small classifier that tells how likely a text is to belong to each domain of a labelled table.
 
-Its features are yes-or-no: whether the text has one of the words that best tell each domain apart, and whether
+Its features are yes-or-no: which words and word stems the text has, hashed into a vector of fixed size, and whether
 measures of its shape (length, repetition, shares of kinds of bytes) exceed each of a ladder of thresholds.
+Every word counts. Stems let the forms of a word add up their evidence, which a language with few labels depends on.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.functions import ColumnOrName, named
-from haulhouse.llm.arrays import BitVector, distinct_within, from_lists, offsets_of, to_lists
+from haulhouse.functions import ColumnOrName
+from haulhouse.llm.arrays import BitVector, distinct_within, from_lists, owners_of, runs, scramble, to_lists
 from haulhouse.llm.documents import whole_text
 from haulhouse.llm.storage import settle
-from haulhouse.llm.tasks import Columns, map_slices, text_function
-from haulhouse.llm.texts import Words, utf8_bytes
+from haulhouse.llm.tasks import Columns, text_function
+from haulhouse.llm.texts import SPACE, Characters, Words, utf8_bytes
 
 MAX_DOMAINS = 64
 
 _THRESHOLDS = 2.0 ** (-np.arange(1, 25) / 2)
 _BYTE_KINDS = [kind.encode() for kind in (string.ascii_uppercase, string.digits, string.punctuation, " ", "\n")]
 _KINDS_OF_BYTE = bytes(sum(1 << bit for bit, kind in enumerate(_BYTE_KINDS) if byte in kind) for byte in range(256))
+_SLOT_BITS = 20
+_SLOTS = 1 << _SLOT_BITS
+_STEM_LENGTHS = range(3, 9)
+_PAIRS_AT_ONCE = 1 << 16
 _FIT_STEPS = 200
 # A log-likelihood ratio that chance gives about one word in a hundred thousand.
 _MIN_EVIDENCE = 11.0
+# Words with less evidence are so many that at full weight they would learn the examples by heart.
+_WEAK_WEIGHT = 0.1
 # The rungs of a ladder largely repeat each other, so each counts for less than a word.
 _RUNG_WEIGHT = 0.3
 
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """Softmax regression. ``words`` are sorted hashes, and ``weights`` has a column for each of ``domains``."""
+    """Softmax regression. The weights of the word slots and of the shape have a row for each of ``domains``."""
 
     domains: list[str]
-    words: np.ndarray
-    weights: np.ndarray
+    word_weights: np.ndarray
+    shape_weights: np.ndarray
 
     def posteriors(self, text: ColumnOrName = "text") -> Column:
         """The probability of each of ``domains``, in that order; an empty array if none was learned."""
 
         def compute(texts: pa.Array) -> Columns:
-            chances = _softmax(_features(texts, self.words) @ self.weights)
-            return {"posteriors": to_lists(chances.ravel(), np.full(len(texts), len(self.domains)))}
+            rows, slots, shape = _features(texts)
+            chances = _softmax(_sparse_sums(self.word_weights, slots, rows, len(texts)) + self.shape_weights @ shape.T)
+            return {"posteriors": to_lists(chances.T.ravel(), np.full(len(texts), len(self.domains)))}
 
         return text_function(compute, "posteriors array<double>")(whole_text(text))["posteriors"]
 
 
-def fit_domain_classifier(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 4000, words_per_domain: int = 48
-) -> DomainClassifier:
+def fit_domain_classifier(documents: DataFrame, labels: DataFrame, max_examples: int = 4000) -> DomainClassifier:
     """Learn the ``domain`` that ``labels`` gives to a ``doc_id``, from at most ``max_examples`` drawn by hash.
 
     Labels without an id, a domain or a document are ignored, and a repeated label counts once. A document with
@@ -67,63 +74,27 @@ def fit_domain_classifier(
     labelled = texts.join(F.broadcast(drawn), "doc_id")
     examples = settle(labelled.groupBy("doc_id", "domain").agg(F.min("text").alias("text")))
 
-    sizes = dict(examples.groupBy("domain").count().collect())
-    if len(sizes) > MAX_DOMAINS:
-        raise ValueError(f"The labels name more than {MAX_DOMAINS} domains.")
-    domains = sorted(sizes)
-    words = _telling_words(examples, sizes, words_per_domain)
-    n_features = _features(pa.array([""]), words).shape[1]
-
-    def describe(batch: pa.Array) -> Columns:
-        return {"features": to_lists(_features(batch, words).ravel(), np.full(len(batch), n_features))}
-
-    features = text_function(describe, "features array<float>")("text")["features"].alias("features")
-    table = examples.select("doc_id", "domain", features).toArrow().sort_by("domain").sort_by("doc_id")
-    truth = np.array(table["domain"].to_pylist(), object)[:, None] == np.array(domains, object)
-    weights = _fit_softmax(from_lists(table["features"])[0].reshape(-1, n_features), truth)
-    return DomainClassifier(domains, words, weights)
-
-
-def _telling_words(examples: DataFrame, sizes: dict[str, int], words_per_domain: int) -> np.ndarray:
-    """The hashes of the words that speak most for each domain, by the G-test of their presence."""
-    partial_counts = map_slices(examples, _count_words, "domain string, word long, n long", 8 << 20)
-    counts = partial_counts.groupBy("word").agg(
-        F.sum("n").alias("n"),
-        *(F.sum(F.when(F.col("domain") == name, F.col("n"))).alias(f"n_{place}") for place, name in enumerate(sizes)),
-    )
-    terms = []
-    for place, size in enumerate(sizes.values()):
-        seen, expected = F.col(f"n_{place}"), F.col("n") * size / sum(sizes.values())
-        terms.append(F.coalesce(seen * F.log(seen / expected), F.lit(0.0)))
-    by_domain = F.array(*terms).cast("array<double>")
-    favoured = F.array_position(by_domain, F.array_max(by_domain))
-    rated = counts.select("word", *named(evidence=sum(terms, F.lit(0.0)), favoured=favoured))
-    place = F.row_number().over(Window.partitionBy("favoured").orderBy(F.desc("evidence"), "word"))
-    ranked = rated.filter(F.col("evidence") >= _MIN_EVIDENCE).withColumn("place", place)
-    best = ranked.filter(F.col("place") <= words_per_domain).collect()
-    return np.sort(np.array([row["word"] for row in best], np.int64).view(np.uint64))
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in batches:
-        domains = batch["domain"].dictionary_encode()
-        for number, domain in enumerate(domains.dictionary):
-            words = Words(batch["text"].filter(domains.indices.to_numpy() == number), lower_ascii=True)
-            hashes, counts = np.unique(distinct_within(words.hashes(), words.counts)[0], return_counts=True)
-            yield {"domain": pa.repeat(domain, len(hashes)), "word": hashes.view(np.int64), "n": counts}
-
-
-def _features(texts: pa.Array, telling: np.ndarray) -> np.ndarray:
+    features = text_function(_describe, "slots array<int>, shape array<float>")("text").alias("features")
+    described = examples.select("doc_id", "domain", features).select("doc_id", "domain", "features.*")
+    return _fit(described.toArrow().sort_by([("doc_id", "ascending"), ("domain", "ascending")]))
+
+
+def _describe(texts: pa.Array) -> Columns:
+    rows, slots, shape = _features(texts)
+    return {
+        "slots": to_lists(slots.astype(np.int32), np.bincount(rows, minlength=len(texts))),
+        "shape": to_lists(shape.ravel(), np.full(len(texts), shape.shape[1])),
+    }
+
+
+def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a text's number and a slot that it fills, and a row of shape features for each text."""
     words = Words(texts, lower_ascii=True)
     hashes, n_distinct = distinct_within(words.hashes(), words.counts)
-    # A table of the hashes' top bits rules out nearly all words before the exact look-up.
-    is_possible = np.zeros(1 << 16, bool)
-    is_possible[telling >> 48] = True
-    places = np.flatnonzero(is_possible.take((hashes >> 48).view(np.int64)))
-    places = places[np.isin(hashes[places], telling)]
-    has_word = np.zeros((len(texts), len(telling)), bool)
-    rows = np.searchsorted(offsets_of(n_distinct), places, "right") - 1
-    has_word[rows, np.searchsorted(telling, hashes[places])] = True
+    terms = [(owners_of(n_distinct), hashes), *_stems(texts)]
+    pairs = np.concatenate([rows << _SLOT_BITS | (each >> 64 - _SLOT_BITS).view(np.int64) for rows, each in terms])
+    pairs.sort()
+    pairs = pairs[runs(pairs)[0]]
 
     data, offsets = utf8_bytes(texts)
     kinds = np.frombuffer(data.tobytes().translate(_KINDS_OF_BYTE), np.uint8)
@@ -131,21 +102,112 @@ def _features(texts: pa.Array, telling: np.ndarray) -> np.ndarray:
     variety = n_distinct / np.maximum(words.counts, 1)
     shape = np.stack([*(counts / np.diff(offsets)), variety, 1 - variety, 1 / (1 + words.counts)], axis=1)
     exceeds = (shape[:, :, None] > _THRESHOLDS).reshape(len(texts), -1)
-    return np.hstack([np.ones((len(texts), 1)), has_word, exceeds * _RUNG_WEIGHT], dtype=np.float32)
+    shape = np.hstack([np.ones((len(texts), 1)), exceeds * _RUNG_WEIGHT], dtype=np.float32)
+    return pairs >> _SLOT_BITS, pairs & _SLOTS - 1, shape
+
+
+def _stems(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the text numbers and hashes of the words' beginnings. The space after a word is part of it."""
+    characters = Characters(texts, digits=True)
+    in_word = characters.codes != SPACE
+    starts = np.flatnonzero(in_word[1:] > in_word[:-1]) + 1
+    rows, hashes = owners_of(np.diff(np.searchsorted(starts, characters.offsets))), np.zeros(len(starts), np.uint64)
+    for length in range(1, _STEM_LENGTHS.stop):
+        codes = characters.codes[length - 1 :].take(starts)
+        hashes = scramble(hashes + codes)
+        if length in _STEM_LENGTHS:
+            yield rows, hashes
+        longer = np.flatnonzero(codes != SPACE)
+        starts, rows, hashes = starts.take(longer), rows.take(longer), hashes.take(longer)
+
+
+def _fit(examples: pa.Table, penalty: float = 0.3) -> DomainClassifier:
+    """Minimize the penalized log loss. Only filled slots are held, so memory follows the size of the examples."""
+    domains, labels = np.unique(np.array(examples["domain"].to_pylist(), object), return_inverse=True)
+    if len(domains) > MAX_DOMAINS:
+        raise ValueError(f"The labels name more than {MAX_DOMAINS} domains.")
+    truth = np.arange(len(domains))[:, None] == labels
+    n_shape = _features(pa.array([""]))[2].shape[1]
+    shape = from_lists(examples["shape"])[0].reshape(-1, n_shape).astype(np.float64)
+    slots, counts = from_lists(examples["slots"])
+    is_filled = np.zeros(_SLOTS, bool)
+    is_filled[slots] = True
+    filled, columns = np.flatnonzero(is_filled), (np.cumsum(is_filled, dtype=np.int32) - 1)[slots]
+    rows = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+    strengths = _strengths(_sparse_sums(truth, rows, columns, len(filled)), truth.sum(axis=1, keepdims=True))
+
+    def loss_and_gradient(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        by_words = _sparse_sums(weights[:, n_shape:] * strengths, columns, rows, len(labels))
+        chances = _softmax(by_words + weights[:, :n_shape] @ shape.T)
+        errors = chances - truth
+        gradient = penalty * weights
+        gradient[:, :n_shape] += errors @ shape
+        gradient[:, n_shape:] += _sparse_sums(errors, rows, columns, len(filled)) * strengths
+        loss = -np.log(np.maximum(chances[truth], np.finfo(float).tiny)).sum()
+        return loss + penalty / 2 * np.square(weights).sum(dtype=np.float64), gradient
+
+    weights = _minimize(loss_and_gradient, np.zeros((len(domains), n_shape + len(filled)), np.float32))
+    word_weights = np.zeros((len(domains), _SLOTS), np.float32)
+    word_weights[:, filled] = weights[:, n_shape:] * strengths
+    return DomainClassifier(domains.tolist(), word_weights, weights[:, :n_shape].astype(np.float64))
+
+
+def _strengths(seen: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The value of each slot, given in how many of each domain's ``sizes`` examples it was ``seen``.
+
+    A slot that passes the G-test counts by how much more often it is in one domain than in the others.
+    """
+    total = seen.sum(axis=0)
+    evidence = (seen * np.log(np.maximum(seen, 1) * sizes.sum() / (total * sizes))).sum(axis=0)
+    inside, outside = (seen + 0.5) / (sizes + 1), (total - seen + 0.5) / (sizes.sum() - sizes + 1)
+    telling = (np.log(inside / outside) / 2).max(axis=0, initial=_WEAK_WEIGHT)
+    return np.where(evidence >= _MIN_EVIDENCE, telling, _WEAK_WEIGHT)
+
+
+def _sparse_sums(values: np.ndarray, sources: np.ndarray, targets: np.ndarray, n_targets: int) -> np.ndarray:
+    """``values`` times the matrix that has a one at each pair of ``sources`` and ``targets``."""
+    sums = np.zeros((len(values), n_targets))
+    for first in range(0, len(sources), _PAIRS_AT_ONCE):
+        origins, places = (each[first : first + _PAIRS_AT_ONCE].astype(np.intp) for each in (sources, targets))
+        for row, totals in zip(values, sums):
+            np.add.at(totals, places, row.take(origins).astype(np.float64, copy=False))
+    return sums
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
-    odds = np.exp(scores - scores.max(axis=1, keepdims=True, initial=-np.inf))
-    return odds / odds.sum(axis=1, keepdims=True)
-
-
-def _fit_softmax(features: np.ndarray, truth: np.ndarray, penalty: float = 0.3) -> np.ndarray:
-    """Accelerated descent on the penalized log loss, scaled by Böhning's fixed bound on its curvature."""
-    features = features.astype(np.float64)
-    step = np.linalg.inv(features.T @ features / 2 + penalty * np.eye(features.shape[1]))
-    weights = previous = np.zeros((features.shape[1], truth.shape[1]))
-    for number in range(_FIT_STEPS):
-        ahead = weights + number / (number + 3) * (weights - previous)
-        gradient = features.T @ (_softmax(features @ ahead) - truth) + penalty * ahead
-        previous, weights = weights, ahead - step @ gradient
-    return weights
+    odds = np.exp(scores - scores.max(axis=0, initial=-np.inf))
+    return odds / odds.sum(axis=0)
+
+
+def _minimize(
+    function: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, tolerance: float = 0.05
+) -> np.ndarray:
+    """L-BFGS on a strictly convex ``function`` that gives its value and gradient, until no slope tops ``tolerance``."""
+    value, gradient = function(point)
+    history = deque(maxlen=5)
+    for _ in range(_FIT_STEPS):
+        if abs(gradient).max(initial=0) <= tolerance:
+            break
+        step = _quasi_newton_step(gradient, history)
+        while (reached := function(point + step))[0] > value + 1e-4 * np.vdot(gradient, step):
+            step /= 2
+        if reached[0] >= value:
+            break
+        history.append((step, reached[1] - gradient))
+        point, (value, gradient) = point + step, reached
+    return point
+
+
+def _quasi_newton_step(gradient: np.ndarray, history: deque[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The two-loop recursion over the last moves and the changes of the gradient that they brought."""
+    if not history:
+        return -gradient / np.linalg.norm(gradient)
+    step, shares = -gradient, []
+    for move, change in reversed(history):
+        shares.append(np.vdot(move, step) / np.vdot(move, change))
+        step -= shares[-1] * change
+    move, change = history[-1]
+    step *= np.vdot(move, change) / np.vdot(change, change)
+    for move, change in history:
+        step += (shares.pop() - np.vdot(change, step) / np.vdot(move, change)) * move
+    return step

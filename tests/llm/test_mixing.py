@@ -38,6 +38,18 @@ def test_unlabelled_documents_get_their_domain(documents, classifier):
     assert np.mean([classifier.domains[np.argmax(chances)] == domain_of(doc_id) for doc_id, chances in held_out]) > 0.95
 
 
+def test_the_words_of_a_large_group_do_not_crowd_out_those_of_a_small_one(session):
+    random, texts = Random(2), []
+    for doc_id in range(600):
+        marks = [f"clause{n}" for n in range(60)] if doc_id % 10 else ["gemäß"]
+        texts.append((doc_id, " ".join(prose(random, 30) + (prose(random, 1) if doc_id % 2 else marks))))
+    documents = frame(session, texts)
+    labels = frame(session, [(n, "prose" if n % 2 else "legal") for n in range(400)], LABELS)
+    classifier = fit_domain_classifier(documents, labels)
+    held_out = rows(documents.filter("doc_id >= 400").select("doc_id", classifier.posteriors()))
+    assert {doc_id for doc_id, (legal, _) in held_out if legal > 0.5} == set(range(400, 600, 2))
+
+
 def test_expected_tokens_meet_the_targets_and_the_draw_follows_the_rates(documents, classifier, encoder, plain_ids):
     rates = fit_rates(documents, classifier, encoder, Recipe({"legal": 4, "prose": 5, "tables": 1}, epochs=1.5))
     tokens, posteriors, fitted = map(np.array, zip(*rows(rates, "n_tokens", "posteriors", "rate")))

@@ -64,6 +64,17 @@ def test_documents_that_quote_the_benchmark_are_flagged(session, sample_dir):
     assert_same_rows(queries.benchmark_leaks(session, sample_dir).select("doc_id", "contaminated"), expected)
 
 
+def test_held_out_toxic_documents_are_found_in_every_language(session, large_sample_dir):
+    documents, labels = (queries.read_table(session, large_sample_dir, name) for name in ("documents", "labels"))
+    classifier = queries.quality_classifier(documents, labels.filter("doc_id % 4 > 0"))
+    held_out = documents.join(labels.filter("doc_id % 4 = 0"), "doc_id")
+    rated = held_out.select("lang", "toxic", classifier.posteriors().alias("chances")).toPandas()
+    flagged = rated.chances.map(np.argmax) == classifier.domains.index("toxic")
+    recall = flagged[rated.toxic == 1].groupby(rated.lang).mean()
+    assert len(recall) == 4 and recall.min() >= 0.5
+    assert flagged[rated.toxic == 0].mean() < 0.01
+
+
 def test_the_standard_mix_meets_its_weights(session, sample_dir):
     rates = queries.mixture_rates(session, sample_dir).toPandas()
     for domain, weight in queries.RECIPE.weights.items():
