@@ -80,3 +80,4 @@ def test_the_standard_mix_meets_its_weights(session, sample_dir):
     for domain, weight in queries.RECIPE.weights.items():
         expected_tokens = (rates.rate * rates.n_tokens * rates[f"p_{domain}"]).sum()
         assert expected_tokens / rates.n_tokens.sum() == pytest.approx(weight, rel=2e-3)
+    assert np.average(rates.p_toxic, weights=rates.rate * rates.n_tokens) == pytest.approx(0.01, rel=2e-3)
