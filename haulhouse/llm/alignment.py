@@ -15,9 +15,9 @@ import numpy as np
 import pyarrow as pa
 
 from haulhouse.llm.arrays import merge_intervals, offsets_of, owners_of, ranges, slices, starts_of, to_record_lists
-from haulhouse.llm.texts import Characters, gram_hashes
+from haulhouse.llm.texts import SPACE, Characters, gram_hashes
 
-_HITS_AT_ONCE = 1 << 19
+_HITS_AT_ONCE = 1 << 17
 _ALIGNMENTS_AT_ONCE = 1 << 13
 _NO_CHARACTER = 0
 
@@ -29,6 +29,9 @@ class Tolerance:
     Items are cut into probes of ``probe_chars``, one every ``stride`` and one at the end; a shorter item is one
     probe, and one under ``min_chars`` is too short to tell from chance. A probe may differ by ``edit_share`` of its
     length, but by no more than leaves one q-gram whole. A smaller ``q`` allows more edits, and filters less.
+
+    Every run of ``excerpt_words`` words that may be too short to hold such a probe starts a probe of its own, so
+    an excerpt of that many words is found wherever it begins.
     """
 
     probe_chars: int = 80
@@ -36,10 +39,13 @@ class Tolerance:
     min_chars: int = 24
     edit_share: float = 0.075
     q: int = 9
+    excerpt_words: int = 13
 
     def __post_init__(self) -> None:
         if not (0 < self.q <= self.min_chars <= self.probe_chars and self.stride > 0 and self.edit_share >= 0):
             raise ValueError("Needs 0 < q <= min_chars <= probe_chars, a positive stride and no negative share.")
+        if self.excerpt_words < 1:
+            raise ValueError("An excerpt needs at least one word.")
 
     def max_edits(self, lengths: np.ndarray) -> np.ndarray:
         return np.minimum(np.floor(self.edit_share * lengths + 1e-9).astype(np.int64), lengths // self.q - 1)
@@ -61,13 +67,12 @@ class QGramIndex:
         self._bin_width = int(tolerance.max_edits(np.array(tolerance.probe_chars))) + 1
         self._longest = int(lengths.max(initial=0))
 
-        self._probe_lengths = np.minimum(lengths, tolerance.probe_chars)
-        self._min_hits = tolerance.min_hits(self._probe_lengths)
-        last_offsets = lengths - self._probe_lengths
-        self._probe_counts = -(-last_offsets // tolerance.stride) + 1
-        self._first_probes, self._probe_items = starts_of(self._probe_counts), owners_of(self._probe_counts)
-        regular_offsets = ranges(0, self._probe_counts) * tolerance.stride
-        self._probe_offsets = np.minimum(regular_offsets, last_offsets[self._probe_items])
+        self._probe_starts, self._probe_lengths = _probes(self._codes, self._starts, lengths, tolerance)
+        self._probe_reach = np.maximum.accumulate(self._probe_starts + self._probe_lengths)
+        self._probe_items = np.searchsorted(self._starts, self._probe_starts, "right") - 1
+        self._probe_min_hits = tolerance.min_hits(self._probe_lengths)
+        first_probes = np.searchsorted(self._probe_starts, self._starts)
+        self._item_min_hits = np.minimum.reduceat(self._probe_min_hits, first_probes)
 
         gram_counts = lengths - tolerance.q + 1
         hashes = self._hashes(self._codes)[ranges(self._starts, gram_counts)]
@@ -118,32 +123,32 @@ class QGramIndex:
 
     def _regions(self, characters: Characters, at: np.ndarray, items: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The text, probe and lowest diagonal of each band that meets the lemma's bound for that probe."""
-        q, stride, probe_chars = self._tolerance.q, self._tolerance.stride, self._tolerance.probe_chars
         bins = (at - offsets + self._longest) // self._bin_width
 
         # A probe's hits are among its item's, so counting by item first rules out most of them cheaply.
         keys = items.astype(np.int64) << 32 | bins
-        bands = _full_bands(keys, self._min_hits)
+        bands = _full_bands(keys, self._item_min_hits)
         is_near = np.zeros(int(bins.max(initial=0)) + 2, bool)
         is_near[bands & 0xFFFFFFFF] = is_near[(bands & 0xFFFFFFFF) + 1] = True
         kept = np.flatnonzero(is_near.take(bins))
         rows, items, offsets, bins = characters.text_at(at[kept]), items[kept], offsets[kept], bins[kept]
 
-        lowest = np.maximum(-((probe_chars - q - offsets) // stride), 0)
-        counts = np.maximum(np.minimum(offsets // stride + 2, self._probe_counts[items]) - lowest, 0)
-        hit, probes = owners_of(counts), ranges(self._first_probes[items] + lowest, counts)
-        inside = self._probe_offsets[probes] <= offsets[hit]
+        places = self._starts[items] + offsets
+        lowest = np.searchsorted(self._probe_reach, places + self._tolerance.q)
+        counts = np.maximum(np.searchsorted(self._probe_starts, places, "right") - lowest, 0)
+        hit, probes = owners_of(counts), ranges(lowest, counts)
+        inside = places[hit] + self._tolerance.q <= self._probe_starts[probes] + self._probe_lengths[probes]
         hit, probes = hit[inside], probes[inside]
         pairs, pair_of_hit = np.unique(rows[hit] << 32 | probes, return_inverse=True)
         rows, probes = pairs >> 32, pairs & 0xFFFFFFFF
-        bands = _full_bands(pair_of_hit << 32 | bins[hit], self._min_hits[self._probe_items[probes]])
+        bands = _full_bands(pair_of_hit << 32 | bins[hit], self._probe_min_hits[probes])
         diagonals = (bands & 0xFFFFFFFF) * self._bin_width - self._longest
         return np.stack([rows[bands >> 32], probes[bands >> 32], diagonals])
 
     def _align(self, characters: Characters, rows: np.ndarray, probes: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
         """The text, item, start and end of the best alignment in each region, where it is within the edit budget."""
-        items, offsets = self._probe_items[probes], self._probe_offsets[probes]
-        lengths = self._probe_lengths[items]
+        items, lengths = self._probe_items[probes], self._probe_lengths[probes]
+        offsets = self._probe_starts[probes] - self._starts[items]
         # An alignment strays at most its number of edits from any of its hits.
         stray = self._bin_width - 1
         width, height = 2 * self._bin_width + 2 * stray, int(lengths.max())
@@ -177,6 +182,23 @@ def banded_alignments(patterns: np.ndarray, lengths: np.ndarray, windows: np.nda
     return np.stack([edits, starts, last_rows.argmin(axis=0) + lengths])
 
 
+def _probes(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, tolerance: Tolerance) -> np.ndarray:
+    """The start in ``codes`` and the length of each probe of the items at ``starts``, in order of start."""
+    sizes = np.minimum(lengths, tolerance.probe_chars)
+    counts = -((sizes - lengths) // tolerance.stride) + 1
+    items = owners_of(counts)
+    offsets = np.minimum(ranges(0, counts) * tolerance.stride, (lengths - sizes)[items])
+    regular = np.stack([starts[items] + offsets, sizes[items]])
+
+    places = ranges(starts - 1, lengths + 2)
+    spaces = places[codes[places] == SPACE]
+    owners, n_words = np.searchsorted(starts - 1, spaces, "right"), tolerance.excerpt_words
+    spans = spaces[n_words:] - spaces[:-n_words] - 1
+    is_short = (spans >= tolerance.min_chars) & (spans < tolerance.probe_chars + tolerance.stride - 1)
+    excerpts = np.stack([spaces[:-n_words] + 1, np.minimum(spans, tolerance.probe_chars)])
+    return np.unique(np.hstack([regular, excerpts[:, is_short & (owners[n_words:] == owners[:-n_words])]]), axis=1)
+
+
 def _full_bands(keys: np.ndarray, min_hits: np.ndarray) -> np.ndarray:
     """Of keys ``group << 32 | bin``, those whose bin and the next hold the ``min_hits`` of their group."""
     keys = np.sort(keys)

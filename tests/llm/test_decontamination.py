@@ -62,6 +62,22 @@ def test_an_item_split_over_two_documents_is_in_neither():
     assert index.search(texts_array([item[:40], item[40:]])).to_pylist() == [[], []]
 
 
+@pytest.mark.parametrize("word_chars", [2, 4, 12])
+def test_thirteen_words_of_an_item_are_found_wherever_they_start(word_chars):
+    random = Random(4)
+    items = [[word[:word_chars] for word in prose(random, 45)] for _ in range(4)]
+    index = QGramIndex(pa.array(range(4)), texts_array([" ".join(item) for item in items]), Tolerance())
+
+    def found(passages):
+        texts = [" ".join([*prose(random, 9, "bb"), *words, *prose(random, 9, "bb")]) for words in passages]
+        return [{leak["item_id"] for leak in leaks} for leaks in index.search(texts_array(texts)).to_pylist()]
+
+    for number, item in enumerate(items):
+        assert found(item[start : start + 13] for start in range(33)) == [{number}] * 33
+        assert not any(found(item[start : start + 6] for start in range(40)))
+    assert not any(found(prose(random, 200) for _ in range(50)))
+
+
 def test_leaks_are_located_whatever_the_case_and_punctuation(session):
     random = Random(3)
     one, other, long = (" ".join(prose(random, count)) for count in (40, 30, 150_000))
