@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from haulhouse.llm.mixing import Recipe, copies, fit_rates
 from haulhouse.llm.near_duplicates import near_duplicate_groups
 from haulhouse.llm.page_archive import archive_pages, list_pages
 from haulhouse.llm.substrings import remove_repeated_passages
-from haulhouse.llm.token_counts import length_histogram
+from haulhouse.llm.token_counts import length_histogram, with_summary
 from haulhouse.llm.token_files import read_token_files, write_token_files
 from haulhouse.llm.tokenizer import Encoder
 from haulhouse.sources.scratch import scratch_folder
@@ -60,9 +61,14 @@ def range_coded_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_verify_tokens(read_table(spark, data_dir))
 
 
-def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents by number of tokens, with the tokens left of the corpus at each length as a context limit."""
-    return length_histogram(read_table(spark, data_dir), standard_encoder(spark))
+def token_length_histogram(
+    spark: SparkSession,
+    data_dir: str,
+    percents: Sequence[int] = (25, 50, 75, 90, 95, 99),
+    limits: Sequence[int] = (512, 1024, 2048, 4096, 8192, 32768),
+) -> DataFrame:
+    """Documents by number of tokens, with quantiles of that number and what each context limit keeps and loses."""
+    return with_summary(length_histogram(read_table(spark, data_dir), standard_encoder(spark)), percents, limits)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

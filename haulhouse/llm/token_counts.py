@@ -75,3 +75,21 @@ def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame
     rank = F.greatest(F.ceil(F.col("share").cast("decimal(13,12)") * F.col("total_documents")), F.lit(1))
     shorter = F.col("total_documents") - F.col("documents_at_least")
     return asked.filter((rank - shorter).between(1, F.col("documents"))).select("share", "n_tokens")
+
+
+def with_summary(histogram: DataFrame, percents: Sequence[int], limits: Sequence[int]) -> DataFrame:
+    """The histogram with its quantiles and truncated totals, as further columns that are the same in all rows.
+
+    Each of ``percents`` adds a length such as ``p50_tokens``. Each of ``limits`` adds three columns such as
+    ``truncated_documents_512``, ``kept_tokens_512`` and ``lost_tokens_512``.
+    """
+    shares = {f"p{percent}_tokens": percent / 100 for percent in percents}
+    lengths = (F.max(F.when(F.col("share") == share, F.col("n_tokens"))).alias(name) for name, share in shares.items())
+    totals = (
+        F.max(F.when(F.col("limit") == limit, F.col(name))).alias(f"{name}_{limit}")
+        for limit in sorted(set(limits))
+        for name in ("truncated_documents", "kept_tokens", "lost_tokens")
+    )
+    quantiles = length_quantiles(histogram, list(shares.values())).agg(F.count("*").alias("_rows"), *lengths)
+    truncated = truncated_totals(histogram, limits).agg(F.count("*").alias("_rows"), *totals)
+    return histogram.crossJoin(F.broadcast(quantiles)).crossJoin(F.broadcast(truncated)).drop("_rows")

@@ -2,8 +2,9 @@ import math
 from fractions import Fraction
 from random import Random
 
-from haulhouse.llm.token_counts import length_histogram, length_quantiles, truncated_totals
-from tests.llm.support import ODD_ROWS, frame, prose
+from haulhouse.llm.queries import token_length_histogram
+from haulhouse.llm.token_counts import length_histogram, length_quantiles, truncated_totals, with_summary
+from tests.llm.support import ODD_ROWS, frame, prose, stored_rows
 from tests.support.compare import assert_same_rows
 
 
@@ -30,7 +31,21 @@ def test_the_histogram_answers_as_the_documents_themselves_do(cluster_like, enco
     assert_same_rows(length_quantiles(histogram, [n / 100 for n in range(101)]), quantiles)
 
 
+def test_the_query_gives_quantiles_and_totals_at_the_usual_limits(session, sample_dir, plain_ids):
+    lengths = sorted(len(plain_ids(text)) for text, in stored_rows(sample_dir, "documents", "text"))
+    expected = {f"p{n}_tokens": lengths[math.ceil(Fraction(n, 100) * len(lengths)) - 1] for n in (25, 50, 90, 99)}
+    for limit in (512, 2048, 32768):
+        expected[f"truncated_documents_{limit}"] = sum(length > limit for length in lengths)
+        expected[f"kept_tokens_{limit}"] = sum(min(length, limit) for length in lengths)
+        expected[f"lost_tokens_{limit}"] = sum(max(length - limit, 0) for length in lengths)
+    assert_same_rows(
+        token_length_histogram(session, sample_dir).select("n_tokens", "documents", *expected),
+        [(length, lengths.count(length), *expected.values()) for length in set(lengths)],
+    )
+
+
 def test_no_documents_give_no_rows(session, encoder):
     histogram = length_histogram(frame(session, []), encoder)
     assert truncated_totals(histogram, [8]).collect() == length_quantiles(histogram, [1]).collect() == []
     assert histogram.isEmpty()
+    assert with_summary(histogram, [50], [8]).isEmpty()
