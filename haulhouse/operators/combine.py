@@ -42,6 +42,15 @@ def matching(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
     return rows.join(others.select(*key).distinct(), list(key), "left_semi")
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Make the next join of ``rows`` shuffle both sides, so that neither passes through Spark's driver.
+
+    Spark decides to broadcast by the size of the compressed files, even for rows that are exploded afterwards.
+    A few megabytes of ids are millions of rows, which take hundreds of megabytes as a hash table.
+    """
+    return rows.hint("merge")
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal out small rows that each stand for much work. Adaptive execution would merge them by their bytes."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.operators.combine import lookup, spread
+from haulhouse.operators.combine import lookup, shuffled, spread
 from haulhouse.sources.scratch import materialize
 
 
@@ -21,9 +21,10 @@ def one_edit_pairs(rows: DataFrame, key: str, text: str, block_rows: int = 1000)
     candidates = _one_edit_hashes(texts, text).union(copied).distinct()
 
     block = F.pmod(F.xxhash64(F.col("record")[key]), F.ceil(F.col("count") / block_rows)).alias("block")
-    blocks = materialize(lookup(hashed, texts, ["hash", text]).groupBy("hash", block).agg(F.collect_list("record")))
+    counted = lookup(hashed, shuffled(texts), ["hash", text])
+    blocks = materialize(counted.groupBy("hash", block).agg(F.collect_list("record")))
     lows, highs = (blocks.toDF(side, f"{side}_block", f"{side}_records") for side in ("low", "high"))
-    block_pairs = candidates.join(lows, "low").join(highs, "high")
+    block_pairs = candidates.join(shuffled(lows), "low").join(shuffled(highs), "high")
 
     a, b = F.col("a"), F.col("b")
     return (
@@ -51,7 +52,8 @@ def _one_edit_hashes(texts: DataFrame, text: str) -> DataFrame:
     cuts = texts.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text))))
     filed = cuts.select(F.xxhash64(remainder).alias("remainder"), "cut", "hash")
     return (
-        filed.join(filed.toDF("remainder", "other_cut", "other_hash"), "remainder")
+        shuffled(filed)
+        .join(filed.toDF("remainder", "other_cut", "other_hash"), "remainder")
         .filter((F.col("hash") != F.col("other_hash")) & F.col("other_cut").isin(cut, 0))
         .select(F.least("hash", "other_hash").alias("low"), F.greatest("hash", "other_hash").alias("high"))
     )
