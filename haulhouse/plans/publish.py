@@ -16,6 +16,7 @@ from haulhouse.plans.source_reload import reload_source
 from haulhouse.reports import source as source_reports
 from haulhouse.reports import star as star_reports
 from haulhouse.reports.shared import ReportOptions
+from haulhouse.session import bounded_memory
 from haulhouse.sources.store import Store
 from haulhouse.warehouse.calendar import Calendar
 
@@ -25,7 +26,7 @@ def publish(reports: Mapping[str, Callable[[Tables], DataFrame]], tables: Tables
 
     Each result is one folder, whose files hold the report's sort order when taken by name.
     """
-    with output.transaction():
+    with bounded_memory(output.spark), output.transaction():
         in_parallel(output.spark, lambda name: output.replace(name, reports[name](tables)), reports)
     return row_counts(output, reports, "report")
 

@@ -12,6 +12,7 @@ from haulhouse.functions.text import full_name, label, plain_number
 from haulhouse.model import views
 from haulhouse.model.table import Tables
 from haulhouse.model.vocabulary import MAIN_DRIVER
+from haulhouse.operators.combine import shuffled
 from haulhouse.operators.ranking import top_with_ties
 from haulhouse.reports import shared
 
@@ -22,11 +23,11 @@ def cargo_volume(source: Tables) -> DataFrame:
     A shipment's whole weight counts once for each of its cargo types on each of its routes, so the
     report adds up to more than was shipped. ``analytics.cargo.allocated_volume`` splits it instead.
     """
-    legs = source["shipment_routes"].join(views.route_destinations(source), "route_id")
+    legs = shuffled(source["shipment_routes"]).join(views.route_destinations(source), "route_id")
     loads = (
         source["shipments"]
-        .join(legs, "shipment_id")
-        .join(source["shipment_cargo"], "shipment_id")
+        .join(shuffled(legs), "shipment_id")
+        .join(shuffled(source["shipment_cargo"]), "shipment_id")
         .join(views.cargo_names(source), "cargo_type_id")
     )
     return shared.tons_by_region_and_cargo(loads)
@@ -36,11 +37,13 @@ def driver_performance(source: Tables, role: str = MAIN_DRIVER) -> DataFrame:
     """Unrounded trip hours against the route's planned hours, by worker name and route name."""
     drivers = source["workers"].filter(F.col("crew_role") == role).select("worker_id", full_name().alias("driver"))
     routes = source["routes"].select("route_id", label("route_name"), "planned_hours")
+    driven = shuffled(source["shipment_crew"]).join(drivers, "worker_id")
+    routed = shuffled(source["shipment_routes"]).join(routes, "route_id")
     legs = (
         source["shipments"]
         .select("shipment_id", clock.elapsed_seconds("departed_at", "arrived_at").alias("seconds"))
-        .join(source["shipment_crew"].join(drivers, "worker_id"), "shipment_id")
-        .join(source["shipment_routes"].join(routes, "route_id"), "shipment_id")
+        .join(shuffled(driven), "shipment_id")
+        .join(shuffled(routed), "shipment_id")
     )
     planned_seconds = F.col("planned_hours").cast("long") * clock.SECONDS_PER_HOUR
     return shared.hours_by_driver_and_route(legs, planned_seconds, F.col("seconds"), clock.SECONDS_PER_HOUR)
@@ -77,7 +80,7 @@ def cost_per_ton(source: Tables) -> DataFrame:
     by_origin = (
         source["shipments"]
         .filter(F.isnotnull("weight_tons"))
-        .join(source["shipment_routes"], "shipment_id")
+        .join(shuffled(source["shipment_routes"]), "shipment_id")
         .groupBy("route_id")
         .agg(F.sum(total_cost()).alias("cost"), F.sum("weight_tons").alias("tons"))
         .join(source["routes"], "route_id")
@@ -96,7 +99,7 @@ def monthly_tolls(source: Tables) -> DataFrame:
     return (
         views.departures(source["shipments"])
         .select("shipment_id", clock.month_of("departed_at").alias("month"), "toll_cost")
-        .join(source["shipment_routes"], "shipment_id")
+        .join(shuffled(source["shipment_routes"]), "shipment_id")
         .groupBy("route_id", "month")
         .agg(F.sum("toll_cost").cast("decimal(19,0)").alias("tolls"))
         .join(views.route_destination_types(source), "route_id")
@@ -116,7 +119,7 @@ def top_routes(source: Tables, ranks: int = shared.TOP_ROUTE_RANKS) -> DataFrame
     traffic = (
         views.departures(source["shipments"])
         .select("shipment_id", clock.month_of("departed_at").alias("month"))
-        .join(source["shipment_routes"], "shipment_id")
+        .join(shuffled(source["shipment_routes"]), "shipment_id")
         .groupBy("month", "route_id")
         .agg(F.count("*").alias("shipments"))
     )

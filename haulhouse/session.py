@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +26,11 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Spark compares these sizes with compressed bytes. In memory, rows of ids take 10 to 30 times as much.
+_SIZE_LIMITS = {
+    "spark.sql.autoBroadcastJoinThreshold": "256k",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -40,3 +47,30 @@ def child_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
         if defaults.get(name) != value and (child.conf.isModifiable(name) or not name.startswith("spark.")):
             child.conf.set(name, value)
     return child
+
+
+@contextmanager
+def bounded_memory(spark: SparkSession) -> Iterator[None]:
+    """The jobs that run in the block broadcast only tables that are small in memory too.
+
+    They run DataFrames of the caller, so the limits are set on its session, and taken back when the block ends.
+    A stricter setting stays as it is.
+    """
+    settings = {name: most for name, most in _SIZE_LIMITS.items() if _bytes(spark.conf.get(name)) > _bytes(most)}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def _bytes(size: str) -> int:
+    """A size as Spark's settings give it, such as ``-1``, ``256k`` or ``10MB``."""
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

@@ -5,6 +5,11 @@ from zlib import crc32
 import pytest
 
 from haulhouse.analytics import queries as analytics
+from haulhouse.plans import queries as jobs
+from haulhouse.reports import source as source_reports
+from haulhouse.reports.shared import ReportOptions
+from haulhouse.session import bounded_memory, child_session
+from haulhouse.sources.extract import Extract
 from tests.support.extracts import MASTER_DATA, change, linked, shipment, write_extract
 from tests.support.plans import broadcast_columns, plan_of, written_plans
 
@@ -28,3 +33,23 @@ def test_name_matching_broadcasts_neither_names_nor_their_variants(spark, tmp_pa
         matches = analytics.customer_name_matches(spark, write_extract(tmp_path, freight_customers=customers))
     assert broadcast_columns(*plans, plan_of(matches)) == set()
     assert sorted(matches.collect()) == [("K1", "K2", 0, True), ("K1", "K3", 1, False), ("K2", "K3", 1, False)]
+
+
+def test_source_reports_broadcast_no_shipments_or_links(spark, bulky_dir):
+    with written_plans() as plans:
+        jobs.src_reports_publish(spark, bulky_dir)
+    reports = source_reports.all_reports(ReportOptions()).values()
+    broadcast = broadcast_columns(*plans, *(plan_of(report(Extract(spark, bulky_dir))) for report in reports))
+    assert "cargo_name" in broadcast
+    assert "shipment_id" not in broadcast
+
+
+@pytest.mark.parametrize(("given", "within"), [(None, "256k"), ("10MB", "256k"), ("4096", "4096"), ("-1", "-1")])
+def test_memory_limits_only_tighten_a_setting_and_end_with_their_block(spark, given, within):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    session = child_session(spark, {name: given} if given else {})
+    settings = session.conf.getAll
+    with pytest.raises(OSError, match="made-up outage"), bounded_memory(session):
+        assert session.conf.get(name) == within
+        raise OSError("made-up outage")
+    assert session.conf.getAll == settings
