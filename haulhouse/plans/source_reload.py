@@ -14,6 +14,7 @@ from haulhouse.model.table import Table, Tables
 from haulhouse.operators import conform
 from haulhouse.operators.combine import in_parallel, row_counts, union_all
 from haulhouse.plans.options import STRICT, LoadOptions
+from haulhouse.session import bounded_memory
 from haulhouse.sources.scratch import materialize, releasing_scratch
 from haulhouse.sources.store import Store
 
@@ -29,7 +30,7 @@ def reload_source(extract: Tables, store: Store, options: LoadOptions = STRICT)
     children. Of the remaining rows that share a primary key, the one whose values sort first is stored, and the
     others are rejected as ``repeated``. So the stored tables always keep their keys.
     """
-    with releasing_scratch(), store.transaction():
+    with bounded_memory(store.spark), releasing_scratch(), store.transaction():
         store.clear()
         rejected = []
         for level in LOAD_LEVELS:

@@ -10,6 +10,7 @@ from haulhouse.functions.clock import distinct_days
 from haulhouse.functions.text import plain_number
 from haulhouse.model.table import Tables
 from haulhouse.model.vocabulary import MAIN_DRIVER
+from haulhouse.operators.combine import shuffled
 from haulhouse.operators.ranking import top_with_ties
 from haulhouse.reports import shared
 from haulhouse.warehouse.facts import dated_fact
@@ -20,7 +21,7 @@ def cargo_volume(star: Tables) -> DataFrame:
     regions = star["dim_route"].select("route_key", "destination_region")
     loads = (
         star["fact_shipment"]
-        .join(star["bridge_cargo"], "shipment_key")
+        .join(shuffled(star["bridge_cargo"]), "shipment_key")
         .groupBy("route_key", "cargo_type_key")
         .agg(F.sum("weight_tons").alias("weight_tons"))
         .join(regions, "route_key")
@@ -35,7 +36,7 @@ def driver_performance(star: Tables, role: str = MAIN_DRIVER) -> DataFrame:
     drivers = star["dim_worker"].select("worker_key", F.col("full_name").alias("driver"))
     legs = (
         star["fact_shipment"]
-        .join(in_role, "shipment_key")
+        .join(shuffled(in_role), "shipment_key")
         .join(drivers, "worker_key")
         .join(star["dim_route"], "route_key")
     )
@@ -60,7 +61,7 @@ def cost_per_ton(star: Tables) -> DataFrame:
     centers = star["dim_route"].select("route_key", F.col("origin_center").alias("center_name"))
     spending = (
         star["fact_shipment"]
-        .join(star["bridge_cargo"], "shipment_key")
+        .join(shuffled(star["bridge_cargo"]), "shipment_key")
         .groupBy("route_key")
         .agg(F.sum("total_cost").alias("cost"), F.sum("weight_tons").alias("tons"))
         .join(centers.filter(F.isnotnull("center_name")), "route_key")

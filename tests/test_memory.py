@@ -53,3 +53,10 @@ def test_memory_limits_only_tighten_a_setting_and_end_with_their_block(spark, gi
         assert session.conf.get(name) == within
         raise OSError("made-up outage")
     assert session.conf.getAll == settings
+
+
+def test_the_full_run_broadcasts_no_shipments_links_or_facts(spark, bulky_dir):
+    with written_plans() as plans:
+        counts = jobs.load_refresh_report_run(spark, bulky_dir)
+    assert not {"shipment_id", "shipment_key"} & broadcast_columns(*plans)
+    assert ("star", "bridge_cargo", SHIPMENTS) in counts.collect()
