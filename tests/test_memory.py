@@ -1,11 +1,15 @@
 """What keeps the memory and the shuffles of the jobs in proportion, under Spark's default broadcast threshold."""
 
+from datetime import date
 from zlib import crc32
 
 import pytest
 
 from haulhouse.analytics import queries as analytics
+from haulhouse.model.star import STAR_TABLES
 from haulhouse.plans import queries as jobs
+from haulhouse.plans.monthly_close import CLOSES, close_period
+from haulhouse.plans.refresh import extract_star
 from haulhouse.reports import source as source_reports
 from haulhouse.reports.shared import ReportOptions
 from haulhouse.session import bounded_memory, child_session
@@ -60,3 +64,12 @@ def test_the_full_run_broadcasts_no_shipments_links_or_facts(spark, bulky_dir):
         counts = jobs.load_refresh_report_run(spark, bulky_dir)
     assert not {"shipment_id", "shipment_key"} & broadcast_columns(*plans)
     assert ("star", "bridge_cargo", SHIPMENTS) in counts.collect()
+
+
+def test_a_close_broadcasts_no_fact_keys_and_leaves_none_for_readers_to_drop(spark, bulky_dir):
+    extract, star = Extract(spark, bulky_dir), extract_star(spark, bulky_dir, *STAR_TABLES)
+    with written_plans() as plans:
+        close_period(star, extract, extract["shipment_feed"], date(2025, 7, 31))
+    assert "shipment_key" not in broadcast_columns(*plans)
+    assert not [table.name for table in STAR_TABLES if "Join" in plan_of(star[table.name])]
+    assert star[CLOSES].select("year_month", "fact_rows", "shipments_added").collect() == [("2025-01", SHIPMENTS, 0)]
