@@ -3,18 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
+from itertools import permutations
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.functions import named, record
 from haulhouse.functions.clock import elapsed_hours
 from haulhouse.model import views
 from haulhouse.model.table import Tables
-from haulhouse.operators.combine import lookup
+from haulhouse.operators.combine import shuffled
+from haulhouse.operators.keys import with_dense_key
+from haulhouse.session import bounded_memory
+from haulhouse.sources.buckets import Buckets
 from haulhouse.sources.extract import with_distinct_links
-from haulhouse.sources.scratch import Loop, materialize
+from haulhouse.sources.scratch import Loop, materialize, releasing_scratch
+
+_ENTRIES_PER_BUCKET = 10_000_000
+# A level that meets very many others, such as a vehicle type, is cut into pieces that go to different buckets.
+_CELLS_PER_PIECE = 20_000
+_NODE_BITS = 40
 
 
 def driver_pace(source: Tables, prior_trips: float = 10.0) -> DataFrame:
@@ -24,7 +33,7 @@ def driver_pace(source: Tables, prior_trips: float = 10.0) -> DataFrame:
     single-route trips with planned hours count, and each effect is tempered as if by ``prior_trips`` ordinary ones.
     """
     source = with_distinct_links(source)
-    trips = materialize(
+    observed = (
         views.trips(source["shipments"])
         .join(views.sole_routes(source), "shipment_id")
         .join(views.main_driver_links(source), "shipment_id")
@@ -37,6 +46,8 @@ def driver_pace(source: Tables, prior_trips: float = 10.0) -> DataFrame:
             F.log(elapsed_hours("departed_at", "arrived_at") / F.col("planned_hours")).alias("pace"),
         )
     )
+    with bounded_memory(observed.sparkSession):
+        trips = materialize(observed)
     centered = trips.withColumn("pace", F.col("pace") - (trips.agg(F.avg("pace")).first()[0] or 0.0))
     effects = ridge_effects(centered, ["worker_id", "route_id", "vehicle_type"], "pace", prior_trips)
     drivers = effects.filter(F.col("factor") == "worker_id")
@@ -51,32 +62,62 @@ def ridge_effects(
     A row's ``value`` is explained by the sum of its levels' effects. They minimise the squared residuals plus
     ``penalty`` times their own squares, to within ``tolerance`` each. The normal equations are a sparse table and
     are solved by preconditioned conjugate gradients, so only a few sums per step leave the executors.
+    That table is stored once, in buckets, and never moves: a step shuffles only the levels' directions and pulls.
     """
     loop = Loop(rows.sparkSession)
-    node = ["factor", "level"]
-    pairs = (
-        record(factor=F.lit(one), level=one, other_factor=F.lit(other), other_level=other)
-        for one, other in product(factors, repeat=2)
-    )
-    entries = rows.select(F.inline(F.array(*pairs)), value).groupBy(*node, "other_factor", "other_level")
-    matrix = loop.save("matrix", entries.agg(F.count("*").alias("n"), F.sum(value).alias("total")))
+    cells = loop.save("cells", rows.groupBy(*factors).agg(*named(_n=F.count("*"), _total=F.sum(value))))
+    with releasing_scratch():
+        levels = loop.save("levels", _levels(cells, factors))
+    most_entries = cells.count() * len(factors) * (len(factors) - 1)
+    buckets = max(rows.sparkSession.sparkContext.defaultParallelism, ceil(most_entries / _ENTRIES_PER_BUCKET))
+    with bounded_memory(cells.sparkSession):
+        matrix = loop.save("matrix", _off_diagonal(cells, levels, factors), Buckets("slot", buckets))
 
     scale, residual, direction = F.col("observations") + penalty, F.col("residual"), F.col("direction")
-    diagonal = matrix.filter(F.col("factor") == F.col("other_factor"))
-    state = diagonal.select(*node, *named(observations="n", effect=F.lit(0.0), residual="total"))
+    state = levels.select("node", "pieces", "observations", *named(effect=F.lit(0.0), residual="total"))
     state = state.withColumn("direction", residual / scale)
     while True:
-        directions = state.select(*named(other_factor="factor", other_level="level"), "direction")
-        terms = lookup(matrix, directions, ["other_factor", "other_level"])
-        pulls = terms.groupBy(node).agg(F.sum(F.col("n") * direction).alias("pull"))
-        state = loop.save("state", state.join(pulls, node).withColumn("pull", F.col("pull") + penalty * direction))
+        pieces = state.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+        directions = pieces.select(_slot(F.col("node"), F.col("piece")).alias("slot"), "direction")
+        terms = matrix.join(directions.hint("shuffle_hash"), "slot")
+        pulls = terms.groupBy("node").agg(F.sum(F.col("n") * direction).alias("pull"))
+        pulled = state.join(pulls.hint("shuffle_hash"), "node", "left")
+        pulled = pulled.withColumn("pull", F.coalesce("pull", F.lit(0.0)) + scale * direction)
+        state = loop.save("state", pulled, Buckets("node", buckets))
         pull = F.col("pull")
         sums = [residual**2, residual**2 / scale, direction * pull, residual * pull / scale, pull**2 / scale]
         squared_residual, progress, curvature, mixed, pull_size = state.agg(*map(F.sum, sums)).first()
         # No eigenvalue is below the penalty, so no effect is further off than the residual's length over it.
         if (squared_residual or 0) <= (tolerance * penalty) ** 2:
-            return loop.finish(state.select(*node, "observations", "effect"))
+            solved = shuffled(levels).join(state.select("node", "effect"), "node")
+            return loop.finish(solved.select("factor", "level", "observations", "effect"))
         step = progress / curvature
         turn = (progress - 2 * step * mixed + step**2 * pull_size) / progress
         moved = state.withColumns({"effect": F.col("effect") + step * direction, "residual": residual - step * pull})
         state = moved.withColumn("direction", residual / scale + turn * direction).drop("pull")
+
+
+def _levels(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """Each level under a number, ``node``, with its totals and the ``pieces`` that its entries are cut into."""
+    own = F.inline(F.array(*(record(factor=F.lit(factor), level=factor) for factor in factors)))
+    tallies = named(observations=F.sum("_n"), total=F.sum("_total"), pieces=F.ceil(F.count("*") / _CELLS_PER_PIECE))
+    levels = cells.select(own, "_n", "_total").groupBy("factor", "level").agg(*tallies)
+    return with_dense_key(levels, ["factor", "level"], "node")
+
+
+def _off_diagonal(cells: DataFrame, levels: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """The number ``n`` of rows in which a ``node`` meets another one, which is given by the ``slot`` of a piece."""
+    for factor in factors:
+        own = levels.filter(F.col("factor") == factor)
+        numbers = own.select(F.col("level").alias(factor), F.struct("node", "pieces").alias("_number"))
+        cells = cells.join(numbers, factor).drop(factor).withColumnRenamed("_number", factor)
+    pairs = (
+        record(node=one["node"], slot=_slot(other["node"], F.pmod(F.xxhash64(one["node"]), other["pieces"])))
+        for one, other in permutations(map(F.col, factors), 2)
+    )
+    entries = cells.select(F.inline(F.array(*pairs).cast("array<struct<node:bigint,slot:bigint>>")), "_n")
+    return entries.groupBy("slot", "node").agg(F.sum("_n").alias("n"))
+
+
+def _slot(node: Column, piece: Column) -> Column:
+    return F.shiftleft(piece, _NODE_BITS) + node

@@ -11,6 +11,7 @@ from tempfile import gettempdir
 from pyspark.sql import DataFrame, SparkSession
 
 from haulhouse.session import child_session
+from haulhouse.sources.buckets import Buckets, read_bucketed, write_bucketed
 from haulhouse.sources.files import Folder, TemporaryFolder
 
 _to_release: ContextVar[list[TemporaryFolder]] = ContextVar("to_release")
@@ -62,10 +63,20 @@ class Loop:
         self._session = child_session(spark, self._SETTINGS)
         self._folders: dict[str, TemporaryFolder] = {}
 
-    def save(self, name: str, rows: DataFrame) -> DataFrame:
-        """Materialize ``rows`` and discard what was saved under that name before."""
+    def save(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
+        """Materialize ``rows`` and discard what was saved under that name before.
+
+        Rows saved in ``buckets`` stay in place when later steps join them by that column, because the loop
+        shuffles into as many partitions from then on.
+        """
         previous, self._folders[name] = self._folders.get(name), _new_folder(self._caller, "loop")
-        saved = _write(rows, self._folders[name], self._session)
+        if buckets:
+            self._session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+            self._session.conf.set("spark.sql.shuffle.partitions", buckets.number)
+            write_bucketed(rows, self._folders[name].path, buckets)
+            saved = read_bucketed(self._session, self._folders[name].path, rows.schema, buckets)
+        else:
+            saved = _write(rows, self._folders[name], self._session)
         if previous:
             previous.discard()
         return saved

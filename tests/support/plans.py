@@ -1,8 +1,9 @@
 """The physical plans of the writes that a job makes on its way."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partialmethod
 from itertools import takewhile
 
 import pytest
@@ -16,14 +17,15 @@ def plan_of(frame: DataFrame) -> str:
 @contextmanager
 def written_plans() -> Iterator[list[str]]:
     """The plan of each Parquet write in the block, under the settings that hold at that moment."""
-    plans, write = [], DataFrameWriter.parquet
+    plans = []
 
-    def note_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+    def note_and_write(writer: DataFrameWriter, write: Callable, *arguments, **options) -> None:
         plans.append(plan_of(writer._df))
         write(writer, *arguments, **options)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        for name in ("parquet", "saveAsTable"):
+            patch.setattr(DataFrameWriter, name, partialmethod(note_and_write, getattr(DataFrameWriter, name)))
         yield plans
 
 

@@ -1,11 +1,14 @@
 """What keeps the memory and the shuffles of the jobs in proportion, under Spark's default broadcast threshold."""
 
+import re
 from datetime import date
 from zlib import crc32
 
+import numpy as np
 import pytest
 
 from haulhouse.analytics import queries as analytics
+from haulhouse.learning import effects
 from haulhouse.model.star import STAR_TABLES
 from haulhouse.plans import queries as jobs
 from haulhouse.plans.monthly_close import CLOSES, close_period
@@ -73,3 +76,20 @@ def test_a_close_broadcasts_no_fact_keys_and_leaves_none_for_readers_to_drop(spa
     assert "shipment_key" not in broadcast_columns(*plans)
     assert not [table.name for table in STAR_TABLES if "Join" in plan_of(star[table.name])]
     assert star[CLOSES].select("year_month", "fact_rows", "shipments_added").collect() == [("2025-01", SHIPMENTS, 0)]
+
+
+@pytest.mark.parametrize("factors", [["worker"], ["worker", "route", "kind"]])
+def test_solving_for_effects_never_shuffles_the_equations_again(cluster_like, monkeypatch, factors):
+    monkeypatch.setattr(effects, "_CELLS_PER_PIECE", 4, raising=False)
+    trips = [(f"w{n % 5}", f"r{n * n % 7}", f"k{n % 2}", n % 11 / 5) for n in range(60)]
+    given = cluster_like.createDataFrame(trips, "worker string, route string, kind string, pace double")
+    with written_plans() as plans:
+        found = dict(effects.ridge_effects(given, factors, "pace", 10.0).select("level", "effect").collect())
+
+    steps = [plan for plan in plans if "partial_sum((cast(n#" in plan]
+    assert steps
+    assert all(re.search(r"FileScan parquet \S*\bn#\S* Batched: true, Bucketed: true", plan) for plan in steps)
+    levels = sorted({level for trip in trips for level in trip[: len(factors)]})
+    design, paces = np.array([[level in trip for level in levels] for trip in trips], float), [t[3] for t in trips]
+    solution = np.linalg.solve(design.T @ design + 10 * np.eye(len(levels)), design.T @ paces)
+    assert found == pytest.approx(dict(zip(levels, solution)), abs=5e-4)
