@@ -50,7 +50,7 @@ def audit_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys, orphans, missing values and overlong text in each of the ten tables of the stored star."""
-    return constraints.scorecard(extract_star(spark, data_dir, *STAR_TABLES), STAR_TABLES)
+    return constraints.run_audit(constraints.scorecard, extract_star(spark, data_dir, *STAR_TABLES), STAR_TABLES)
 
 
 def audit_shipment_plausibility(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from haulhouse.analytics import queries as analytics
+from haulhouse.audits import queries as audits
 from haulhouse.learning import effects
 from haulhouse.model.star import STAR_TABLES
 from haulhouse.plans import queries as jobs
@@ -93,3 +94,16 @@ def test_solving_for_effects_never_shuffles_the_equations_again(cluster_like, mo
     design, paces = np.array([[level in trip for level in levels] for trip in trips], float), [t[3] for t in trips]
     solution = np.linalg.solve(design.T @ design + 10 * np.eye(len(levels)), design.T @ paces)
     assert found == pytest.approx(dict(zip(levels, solution)), abs=5e-4)
+
+
+def key_partitions(*plans: str) -> int:
+    """The number of partitions in which primary keys are counted."""
+    return int(re.search(r"Exchange hashpartitioning\(table#[^)]*, (\d+)\)", "".join(plans))[1])
+
+
+def test_the_star_audit_deals_its_keys_by_their_number(spark, bulky_dir, monkeypatch):
+    monkeypatch.setattr("haulhouse.session._ROWS_PER_PARTITION", 10_000, raising=False)
+    with written_plans() as plans:
+        scores = audits.audit_star(spark, bulky_dir)
+    assert key_partitions(*plans, plan_of(scores)) >= 3 * SHIPMENTS / 10_000
+    assert ("fact_shipment", SHIPMENTS, 0, 0, 0, 0) in scores.collect()
