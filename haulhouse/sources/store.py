@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from haulhouse.model.table import Tables
-from haulhouse.operators.combine import in_parallel, matching, shuffled
+from haulhouse.operators.combine import in_parallel, matching
 from haulhouse.session import bounded_memory
 from haulhouse.sources.buckets import Buckets, read_bucketed, write_bucketed
 from haulhouse.sources.files import Folder
@@ -224,7 +224,8 @@ class Store(Mapping[str, DataFrame]):
         if upserts := [part for part in layout.upserts if part in parts]:
             retired = self._scan(name, upserts).filter(_RETIRES)
             if sum(Folder(self.spark, self._folder(name, part)).size() for part in upserts) > _SMALL_CHANGE_BYTES:
-                retired = shuffled(retired)
+                # A task holds only its share of the retired keys. The table's rows pass by unsorted.
+                retired = retired.hint("shuffle_hash")
             superseded = [rows[c].eqNullSafe(retired[c]) for c in layout.key] + [retired[_PART] > rows[_PART]]
             rows = rows.filter(F.isnull(_RETIRES)).join(retired, superseded, "left_anti")
         return rows.select(self._schema(name).names)

@@ -9,6 +9,7 @@ import pytest
 
 from haulhouse.analytics import queries as analytics
 from haulhouse.audits import queries as audits
+from haulhouse.changes import queries as changes
 from haulhouse.learning import effects
 from haulhouse.model.star import STAR_TABLES
 from haulhouse.plans import queries as jobs
@@ -107,3 +108,9 @@ def test_the_star_audit_deals_its_keys_by_their_number(spark, bulky_dir, monkeyp
         scores = audits.audit_star(spark, bulky_dir)
     assert key_partitions(*plans, plan_of(scores)) >= 3 * SHIPMENTS / 10_000
     assert ("fact_shipment", SHIPMENTS, 0, 0, 0, 0) in scores.collect()
+
+
+def test_merged_links_are_read_without_holding_them_or_all_retired_keys_in_a_task(spark, bulky_dir):
+    links = changes.shipment_links_merge(spark, bulky_dir)
+    assert not re.search("Broadcast|Sort", plan_of(links))
+    assert dict(links.groupBy("linked_id").count().collect()) == dict.fromkeys(["T2", "G1", "W1"], SHIPMENTS)
