@@ -15,17 +15,21 @@ from haulhouse.operators.combine import union_all
 from haulhouse.plans.refresh import extract_star
 from haulhouse.reports import source as source_reports
 from haulhouse.reports import star as star_reports
+from haulhouse.session import bounded_memory
 from haulhouse.sources.extract import Extract
+from haulhouse.sources.scratch import materialize
 from haulhouse.warehouse.calendar import Calendar
 
 
 def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Primary keys that would come twice if the feed's new shipments were appended unchecked."""
     extract = Extract(spark, data_dir)
-    inserts = distinct_records(extract[FEED.name], INSERT)
+    keys = extract[FEED.name].select("feed_id", "op", *SHIPMENTS.key, *FEED_LISTS.values())
+    with bounded_memory(spark):
+        inserts = materialize(distinct_records(keys, INSERT))
     pending = {SHIPMENTS: inserts} | {table: listed_links(inserts, table, distinct=False) for table in FEED_LISTS}
     appended = {t.name: extract[t.name].select(*t.key).union(rows.select(*t.key)) for t, rows in pending.items()}
-    return constraints.repeated_keys(ChainMap(appended, extract), SOURCE_TABLES)
+    return constraints.run_audit(constraints.repeated_keys, ChainMap(appended, extract), SOURCE_TABLES)
 
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

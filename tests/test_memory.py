@@ -114,3 +114,13 @@ def test_merged_links_are_read_without_holding_them_or_all_retired_keys_in_a_tas
     links = changes.shipment_links_merge(spark, bulky_dir)
     assert not re.search("Broadcast|Sort", plan_of(links))
     assert dict(links.groupBy("linked_id").count().collect()) == dict.fromkeys(["T2", "G1", "W1"], SHIPMENTS)
+
+
+def test_the_primary_key_audit_deals_its_keys_by_their_number_and_reads_the_feed_once(spark, bulky_dir, monkeypatch):
+    monkeypatch.setattr("haulhouse.session._ROWS_PER_PARTITION", 10_000, raising=False)
+    with written_plans() as plans:
+        repeated = audits.audit_primary_keys(spark, bulky_dir)
+    plans.append(plan_of(repeated))
+    assert key_partitions(*plans) >= 4 * SHIPMENTS / 10_000
+    assert len(re.findall(r"FileScan parquet \[feed_id#", "".join(plans))) == 1
+    assert repeated.isEmpty()
