@@ -21,6 +21,7 @@ from haulhouse.plans.source_reload import load_summary, reload_source
 from haulhouse.reports import source as source_reports
 from haulhouse.reports import star as star_reports
 from haulhouse.reports.shared import ReportOptions
+from haulhouse.session import bounded_memory
 from haulhouse.sources.extract import Extract, with_distinct_links
 from haulhouse.sources.scratch import materialize, scratch_folder
 from haulhouse.sources.store import scratch_store
@@ -59,9 +60,10 @@ def fact_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals of the extract's star after rolling it forward, with the feed, to the feed's last day."""
     extract = _star_source(spark, data_dir)
     star = partial_star(spark, extract, Calendar(EXTRACT_DAY), *STAR_TABLES)
-    latest = materialize(feed.latest_changes(extract[FEED.name].drop("notes")))
-    roll_forward(star, feed.with_changes(extract, latest), latest, Calendar(FEED_LAST_DAY))
-    return monthly_control_totals(star)
+    with bounded_memory(spark):
+        latest = materialize(feed.latest_changes(extract[FEED.name].drop("notes")))
+        roll_forward(star, feed.with_changes(extract, latest), latest, Calendar(FEED_LAST_DAY))
+        return materialize(monthly_control_totals(star))
 
 
 def dim_customer_late_members(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,5 +38,8 @@ class Extract(Mapping[str, DataFrame]):
 
 
 def with_distinct_links(source: Tables, links: Iterable[Table] = FEED_LISTS) -> Tables:
-    """``source`` with each row of the ``links`` once, to load a star that no source load comes before."""
-    return ChainMap({table.name: source[table.name].distinct() for table in links}, source)
+    """``source`` with each row of the ``links`` once, to load a star that no source load comes before.
+
+    Copies are found within each shipment, so a join by ``shipment_id`` that follows needs no second shuffle.
+    """
+    return ChainMap({table.name: source[table.name].repartition("shipment_id").distinct() for table in links}, source)

@@ -13,10 +13,15 @@ from haulhouse.warehouse.calendar import Calendar
 MEASURES = ("planned_hours", "actual_hours", "planned_toll", "toll_cost", "fuel_cost", "other_cost", "total_cost")
 
 
+def _timed(shipments: DataFrame) -> DataFrame:
+    """Adds the ``seconds`` under way, so that the two times need not be carried through the joins."""
+    return shipments.withColumn("seconds", clock.elapsed_seconds("departed_at", "arrived_at"))
+
+
 def _measures() -> list[Column]:
-    """The seven measures of a shipment on one route. One that does not fit its column fails the job."""
+    """The seven measures of a timed shipment on one route. One that does not fit its column fails the job."""
     derived = {
-        "actual_hours": clock.elapsed_seconds("departed_at", "arrived_at") / clock.SECONDS_PER_HOUR,
+        "actual_hours": F.col("seconds") / clock.SECONDS_PER_HOUR,
         "total_cost": total_cost(),
     }
     return [strict_cast(derived.get(name, name), FACT_SHIPMENT[name].data_type, name) for name in MEASURES]
@@ -32,7 +37,7 @@ def leg_measures(source: Tables) -> DataFrame:
     Plans come from the route and everything else from the shipment, in full on each route.
     """
     legs = source["shipment_routes"].join(_route_plans(source), "route_id")
-    return source["shipments"].join(legs, "shipment_id").select("shipment_id", "route_id", *_measures())
+    return _timed(source["shipments"]).join(legs, "shipment_id").select("shipment_id", "route_id", *_measures())
 
 
 def described_customers(star: Tables) -> DataFrame:
@@ -51,12 +56,12 @@ def fact_rows(source: Tables, star: Tables, calendar: Calendar) -> DataFrame:
     routes = star["dim_route"].select("route_id", "route_key").join(_route_plans(source), "route_id")
     legs = lookup(shuffled(source["shipment_routes"]), routes, ["route_id"])
     return (
-        source["shipments"]
+        _timed(source["shipments"])
         .filter(calendar.covers("departed_at"))
+        .join(F.broadcast(star["dim_date"]), clock.day_of("departed_at") == F.col("date"))
         .join(described_customers(star), "customer_id")
         .join(star["dim_vehicle"].select("plate", "vehicle_key"), "plate")
         .join(shuffled(legs), "shipment_id")
-        .join(F.broadcast(star["dim_date"]), clock.day_of("departed_at") == F.col("date"))
         .select("date_key", "customer_key", "vehicle_key", "route_key", "shipment_id", *_measures())
     )
 
@@ -65,8 +70,8 @@ def crew_bridge(source: Tables, star: Tables) -> DataFrame:
     """Links fact rows to their workers. The role is the one on the worker's record, and must be a known one."""
     roles = F.broadcast(star["dim_role"].withColumnRenamed("role", "crew_role"))
     members = source["workers"].join(roles, "crew_role").join(star["dim_worker"], "worker_id")
-    crews = lookup(shuffled(source["shipment_crew"]), members, ["worker_id"])
-    return star["fact_shipment"].join(shuffled(crews), "shipment_id").select("shipment_key", "worker_key", "role_key")
+    crews = star["fact_shipment"].join(shuffled(source["shipment_crew"]), "shipment_id")
+    return lookup(crews, members, ["worker_id"]).select("shipment_key", "worker_key", "role_key")
 
 
 def cargo_bridge(source: Tables, star: Tables) -> DataFrame:
@@ -93,11 +98,8 @@ def monthly_control_totals(star: Tables) -> DataFrame:
         F.count_distinct("shipment_id").alias("shipments"),
         F.sum("total_cost").cast(MONEY).alias("total_cost"),
     )
-    crew = star["bridge_crew"].select("shipment_key", F.lit(True).alias("is_crew"))
-    cargo = star["bridge_cargo"].select("shipment_key", F.lit(False).alias("is_crew"))
-    links = (
-        fact.join(crew.unionByName(cargo), "shipment_key")
-        .groupBy("year_month")
-        .agg(F.count_if("is_crew").alias("crew_links"), F.count_if(~F.col("is_crew")).alias("cargo_links"))
-    )
-    return totals.join(links, "year_month", "left").fillna(0, ["crew_links", "cargo_links"])
+    # A lookup partitions as the store does to drop retired rows, so upserted tables are not shuffled again.
+    for name, bridge in {"crew_links": "bridge_crew", "cargo_links": "bridge_cargo"}.items():
+        links = lookup(fact, shuffled(star[bridge]), ["shipment_key"])
+        totals = totals.join(links.groupBy("year_month").agg(F.count("*").alias(name)), "year_month", "left")
+    return totals.fillna(0, ["crew_links", "cargo_links"])

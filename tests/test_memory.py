@@ -18,7 +18,9 @@ from haulhouse.plans.refresh import extract_star
 from haulhouse.reports import source as source_reports
 from haulhouse.reports.shared import ReportOptions
 from haulhouse.session import bounded_memory, child_session
-from haulhouse.sources.extract import Extract
+from haulhouse.sources.extract import Extract, with_distinct_links
+from haulhouse.warehouse import facts
+from haulhouse.warehouse.calendar import Calendar
 from tests.support.extracts import MASTER_DATA, change, linked, shipment, write_extract
 from tests.support.plans import broadcast_columns, plan_of, written_plans
 
@@ -124,3 +126,14 @@ def test_the_primary_key_audit_deals_its_keys_by_their_number_and_reads_the_feed
     assert key_partitions(*plans) >= 4 * SHIPMENTS / 10_000
     assert len(re.findall(r"FileScan parquet \[feed_id#", "".join(plans))) == 1
     assert repeated.isEmpty()
+
+
+def test_a_star_load_shuffles_no_times_and_finds_repeated_links_by_shipment(cluster_like, tmp_path):
+    tables = MASTER_DATA | linked(shipment("S1", toll_cost=5), shipment("S2")) | {"shipment_crew": []}
+    folder = write_extract(tmp_path, **tables)
+    star = extract_star(cluster_like, folder, *STAR_TABLES)
+    load = plan_of(facts.fact_rows(Extract(cluster_like, folder), star, Calendar(date(2025, 6, 30))))
+    assert not re.search(r"Exchange hashpartitioning.*\n.*(departed|arrived)_at", load)
+    bridge = plan_of(facts.cargo_bridge(with_distinct_links(Extract(cluster_like, folder)), star))
+    assert not re.search(r"Exchange hashpartitioning\(shipment_id#\d+, cargo_type_id#", bridge)
+    assert facts.monthly_control_totals(star).collect() == [("2025-01", 2, 2, 5, 0, 2)]
