@@ -1,6 +1,7 @@
 """What keeps the memory and the shuffles of the jobs in proportion, under Spark's default broadcast threshold."""
 
 import re
+from base64 import b64encode
 from datetime import date
 from zlib import crc32
 
@@ -30,7 +31,7 @@ SHIPMENTS = 60_000
 @pytest.fixture(scope="module")
 def bulky_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Many shipments in files of under a megabyte. The feed moves each to another route. The ids are made up."""
-    ids = [f"{crc32(number.to_bytes(4)):08x}" for number in range(SHIPMENTS)]
+    ids = [b64encode(crc32(number.to_bytes(4)).to_bytes(4)).decode()[:6] for number in range(SHIPMENTS)]
     moved = {"departed_at": "2025-01-10 08:00", "route_ids": ["T2"], "cargo_type_ids": ["G1"], "worker_ids": ["W1"]}
     feed = [change(number, "U", shipment_id, **moved) for number, shipment_id in enumerate(ids)]
     tables = MASTER_DATA | linked(*map(shipment, ids))
